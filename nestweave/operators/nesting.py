@@ -77,8 +77,8 @@ def flatten(documents: DataFrame, key: str, name: str, length: str) -> DataFrame
 
     A document without entries gives one row whose entry fields are null.
     """
-    hot = HotKeys.find(documents, key, entry_count(name))
-    counted = lookup(documents, list_lengths(documents, key, name, length), key, hot=hot)
+    lengths = list_lengths(documents, key, name, length)
+    counted = lookup(documents, lengths, key, weight=entry_count(name))
     return counted.select(*documents.drop(PIECE, name).columns, length, F.inline_outer(name))
 
 

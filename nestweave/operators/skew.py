@@ -90,18 +90,19 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
+    like: DataFrame | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Join many ``facts`` per key to a ``table`` with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts a table within
-    the session's size limit. Beyond it, hot values of the first key column are salted; pass
-    ``hot`` if they are known already.
+    the session's size limit. Beyond it, hot values of the first key column are salted. They are
+    looked for in ``facts``, or in a frame ``like`` it that is cheaper to scan.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return facts.join(table, keys, how)
-    hot = HotKeys.find(facts, keys[0]) if hot is None else hot
+    hot = HotKeys.find(facts if like is None else like, keys[0], weight)
     salted = hot.scatter(facts, keys[0])
     return salted.join(hot.replicate(table, keys[0]), keys + hot.columns, how).drop(hot.salt)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nestweave.jobs.academic import stored_roster
 from nestweave.operators import academic, records
 from nestweave.operators.documents import find_by_key
-from nestweave.plans.migration import course_documents, instructor_documents
+from nestweave.plans.inputs import course_documents, course_fields, instructor_documents
 from nestweave.sources import scratch
 from nestweave.sources.tables import load
 
@@ -38,7 +38,8 @@ def average_class_size(
 def department_courses(spark: SparkSession, data_dir: str, dept_name: str = "CSE") -> DataFrame:
     """List the courses of the first department with the given name."""
     named = find_by_key(load(spark, data_dir, "department"), "name", dept_name)
-    return academic.department_courses(_courses(spark, data_dir), named.agg(F.min("id")).scalar())
+    dept_id = named.agg(F.min("id")).scalar()
+    return academic.department_courses(course_fields(spark, data_dir), dept_id)
 
 
 def students_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +50,14 @@ def students_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_courses(spark: SparkSession, data_dir: str, dept_name: str = "CSE") -> DataFrame:
     """List the core courses of the departments with the given name."""
     departments = load(spark, data_dir, "department")
-    return academic.core_courses(_courses(spark, data_dir), departments, dept_name)
+    return academic.core_courses(course_fields(spark, data_dir), departments, dept_name)
 
 
 def taught_all_core(spark: SparkSession, data_dir: str, dept_name: str = "CSE") -> DataFrame:
     """Find the instructors who have taught every core course of a department."""
     return academic.taught_all_core(
         instructor_documents(spark, data_dir),
-        _courses(spark, data_dir),
+        course_fields(spark, data_dir),
         load(spark, data_dir, "department"),
         dept_name,
     )
@@ -70,7 +71,7 @@ def top_courses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def top_courses_per_department(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find each department's courses with the most enrollments."""
     enrollment = load(spark, data_dir, "enrollment")
-    return academic.top_courses_per_department(_courses(spark, data_dir), enrollment, k)
+    return academic.top_courses_per_department(course_fields(spark, data_dir), enrollment, k)
 
 
 def course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +88,15 @@ def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_coverage_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each department's core courses each instructor has taught."""
-    return academic.core_coverage(instructor_documents(spark, data_dir), _courses(spark, data_dir))
+    instructors = instructor_documents(spark, data_dir)
+    return academic.core_coverage(instructors, course_fields(spark, data_dir))
 
 
 def students_completed_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each student has enrolled in all core courses of their department."""
     return academic.completed_core(
         load(spark, data_dir, "student"),
-        _courses(spark, data_dir),
+        course_fields(spark, data_dir),
         load(spark, data_dir, "enrollment"),
     )
 
@@ -105,7 +107,7 @@ def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "department"),
         load(spark, data_dir, "student"),
         load(spark, data_dir, "instructor"),
-        _courses(spark, data_dir),
+        course_fields(spark, data_dir),
         load(spark, data_dir, "enrollment"),
     )
 
@@ -115,8 +117,3 @@ def approx_students_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     return academic.approx_students_per_course(
         load(spark, data_dir, "course"), load(spark, data_dir, "enrollment")
     )
-
-
-def _courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The courses collection without its lists, for reports that do not read them."""
-    return records.distinct_courses(load(spark, data_dir, "course"))

@@ -8,6 +8,7 @@ from nestweave.operators import records
 from nestweave.operators.academic import with_counts
 from nestweave.operators.documents import find_by_key
 from nestweave.operators.nesting import entry_count, flatten, list_lengths
+from nestweave.plans.inputs import course_documents, instructor_documents
 from nestweave.sources import scratch
 from nestweave.sources.collections import read_collection, write_collection
 from nestweave.sources.store import Store
@@ -146,19 +147,6 @@ def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def course_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested courses collection."""
-    courses = records.distinct_courses(load(spark, data_dir, "course"))
-    return records.nest_enrollments(courses, load(spark, data_dir, "enrollment"))
-
-
-def instructor_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested instructors collection."""
-    return records.nest_offerings(
-        load(spark, data_dir, "instructor"), load(spark, data_dir, "course")
-    )
-
-
 def _split_off(rows: DataFrame, semester: str) -> tuple[DataFrame, DataFrame]:
     """The rows of all other semesters, null included, and those of the given one."""
     chosen = F.col("semester").eqNullSafe(semester)

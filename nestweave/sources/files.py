@@ -3,8 +3,10 @@
 import posixpath
 import uuid
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -64,13 +66,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Make ``path`` appear complete or not at all.
+def write_parquet(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
+    """Write a new Parquet folder; return its ``rows`` and the aggregates ``metrics`` over them."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    frame.observe(observation, F.count("*").alias("rows"), *named).write.parquet(path)
+    return dict(observation.get)
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], Any]) -> Any:
+    """Make ``path`` appear complete or not at all, and return what ``write`` returns.
 
     ``write`` fills a hidden sibling, which is then renamed. A run that stops leaves ``path`` free
     for the next one, and a finished ``path`` is never replaced.
     """
     refuse_existing(spark, path)
     draft = posixpath.join(posixpath.dirname(path.rstrip("/")), unique_name("_draft"))
-    write(draft)
+    result = write(draft)
     rename(spark, draft, path)
+    return result

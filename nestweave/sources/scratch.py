@@ -5,13 +5,13 @@ outlives any executor, and its true size lets Spark choose the right join for th
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from nestweave.sources import files
 from nestweave.sources.store import Store
@@ -69,10 +69,7 @@ def save(frame: DataFrame, label: str, **metrics: Column) -> Saved:
     """Write ``frame`` to scratch space, evaluating the aggregates ``metrics`` on the way."""
     spark = frame.sparkSession
     folder = new_folder(spark, label)
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    frame.observe(observation, F.count("*").alias("rows"), *named).write.parquet(folder)
-    observed = dict(observation.get)
+    observed = files.write_parquet(frame, folder, **metrics)
     table = spark.read.schema(frame.schema).parquet(folder)
     return Saved(table, observed.pop("rows"), observed, folder)
 
@@ -82,6 +79,16 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return save(frame, label).table
 
 
+@contextmanager
+def temporary(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``frame`` computed once, for use within a ``with`` block only."""
+    saved = save(frame, label)
+    try:
+        yield saved.table
+    finally:
+        saved.discard()
+
+
 def repeat(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, label: str
 ) -> DataFrame:

@@ -16,8 +16,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nestweave.frames import run_together
@@ -107,9 +106,7 @@ class Store:
         """Write rows to a fresh folder and list it, unless there were none."""
         part = files.unique_name("rows")
         folder = f"{self.location}/{name}/{part}"
-        observation = Observation()
-        frame.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
-        if observation.get["rows"]:
+        if files.write_parquet(frame, folder)["rows"]:
             return [part]
         files.remove(self.spark, folder)
         return []
