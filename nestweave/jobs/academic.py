@@ -101,10 +101,15 @@ def merge_courses(store: Store, batch: str, course: DataFrame, enrollment: DataF
 
 
 def update_instructors(store: Store, updates: DataFrame) -> Store:
-    """Set each field of the stored instructors to its latest non-null value among all updates.
+    """Apply updates to the stored instructors, as one new version."""
+    return store.commit(updated_instructors(store, updates))
 
-    The table ``instructor_changes`` remembers when each field was last set, so updates may be
-    resent or come late. Updates for unknown instructors are dropped.
+
+def updated_instructors(store: Store, updates: DataFrame) -> dict[str, DataFrame]:
+    """The tables after setting each field to its latest non-null value among all updates so far.
+
+    ``instructor_changes`` remembers when each field was last set, so updates may be resent or come
+    late. Updates for unknown instructors are dropped.
     """
     instructors = store.read("instructors")
     arrived = updates.select(
@@ -118,12 +123,10 @@ def update_instructors(store: Store, updates: DataFrame) -> Store:
         .agg(*(F.max(column).alias(column) for column in arrived.drop("id").columns))
     )
     values = latest.select("id", *(F.col(field).value.alias(field) for field in _UPDATED_FIELDS))
-    return store.commit(
-        {
-            "instructors": update_documents(instructors, values, "id"),
-            "instructor_changes": find_by_key(latest, "id", instructors.select("id")),
-        }
-    )
+    return {
+        "instructors": update_documents(instructors, values, "id"),
+        "instructor_changes": find_by_key(latest, "id", instructors.select("id")),
+    }
 
 
 def _apply_once(

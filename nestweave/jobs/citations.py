@@ -11,26 +11,25 @@ from nestweave.operators.similarity import closest_papers, most_similar
 from nestweave.operators.simrank import DECAY, approximate_simrank, simrank
 from nestweave.sources import scratch
 from nestweave.sources.citations import read_citations
-from nestweave.sources.lines import rejected_lines, require_valid, without_valid_text
+from nestweave.sources.lines import newly_rejected, require_valid, without_valid_text
 from nestweave.sources.store import Store
 
-_KEYS = {"vertices": ("id",), "edges": ENDS, "quarantine": ("file_name", "line")}
 
+def new_graph_rows(store: Store, vertices: DataFrame, edges: DataFrame) -> dict[str, DataFrame]:
+    """Those of the distinct ``vertices`` and ``edges`` that are not stored yet, by table.
 
-def upsert_graph(store: Store, **tables: DataFrame) -> Store:
-    """Add the distinct ``vertices``, ``edges`` and ``quarantine`` rows that are not stored yet.
-
-    Only new rows are written and they appear together, so no edge lacks its vertices and a replay
-    changes nothing.
+    Appended in one commit, they leave no edge without its vertices, and a replay adds nothing.
     """
-    new_rows = {name: store.missing(name, rows, *_KEYS[name]) for name, rows in tables.items()}
-    return store.commit(append=new_rows)
+    return {
+        "vertices": store.missing("vertices", vertices, "id"),
+        "edges": store.missing("edges", edges, *ENDS),
+    }
 
 
 def load_links(store: Store, links: DataFrame) -> Store:
     """Merge a table of ``(src, dst)`` mentions. An id beside a null still becomes a vertex."""
     edges = complete_edges(links).distinct()
-    return upsert_graph(store, vertices=vertices_from_edges(links), edges=edges)
+    return store.commit(append=new_graph_rows(store, vertices_from_edges(links), edges))
 
 
 def load_citations(
@@ -44,11 +43,9 @@ def load_citations(
     with scratch.temporary(parsed, "citations") as records:
         if strict:
             require_valid(records)
-        vertices, edges = citation_graph(records.where("valid"))
         store = Store.open(spark, location)
-        return upsert_graph(
-            store, vertices=vertices, edges=edges, quarantine=rejected_lines(records)
-        )
+        new_rows = new_graph_rows(store, *citation_graph(records.where("valid")))
+        return store.commit(append={**new_rows, "quarantine": newly_rejected(records, store)})
 
 
 def similar_papers(

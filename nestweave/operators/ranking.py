@@ -62,3 +62,21 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     offset = F.col(name).bitwiseAND(2**_OFFSET_BITS - 1)
     numbered = ranged.join(F.broadcast(starts), "_range").withColumn(name, F.col("_start") + offset)
     return numbered.select(*rows.columns, name)
+
+
+def running_total(
+    rows: DataFrame, group: Sequence[str], buckets: Sequence[str], order: str, value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over a group's earlier rows, by ``buckets`` and then ``order``.
+
+    Each bucket is summed on its own and shifted by the totals of the buckets before it, so only
+    one row per bucket of a large group meets in a task.
+    """
+    keys = [*group, *buckets]
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = F.sum("_total").over(before.partitionBy(*group).orderBy(*buckets))
+    earlier_rows = F.sum(value).over(before.partitionBy(*keys).orderBy(order))
+    totals = rows.groupBy(keys).agg(F.sum(value).alias("_total"))
+    shifted = rows.join(totals.select(*keys, earlier_buckets.alias("_start")), keys)
+    total = F.coalesce("_start", F.lit(0)) + F.coalesce(earlier_rows, F.lit(0))
+    return shifted.select(*rows.columns, total.alias(name))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestweave.jobs.citations import load_citations
 from nestweave.operators import records
-from nestweave.operators.graph import complete_edges
-from nestweave.sources import replay
+from nestweave.operators.graph import complete_edges, simple_edges
+from nestweave.sources import replay, scratch
 from nestweave.sources.store import Store
 from nestweave.sources.tables import load
 
@@ -43,6 +43,11 @@ def follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_edges(load(spark, data_dir, "social_edges"))
 
 
+def simple_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct social edges between different accounts, saved for jobs that scan them often."""
+    return scratch.materialize(simple_edges(load(spark, data_dir, "social_edges")), "edges")
+
+
 def edge_lines(spark: SparkSession, data_dir: str, has_header: bool) -> DataFrame:
     """The archived lines of the edge files of one layout."""
     lines = load(spark, data_dir, "edge_lines")

@@ -6,6 +6,8 @@ Parsers keep every input line and add a ``valid`` column, so that no line is los
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestweave.sources.store import Store
+
 
 class InvalidLine(ValueError):
     """A line could not be parsed in strict mode."""
@@ -38,7 +40,8 @@ def without_valid_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The quarantine of parsed files: ``(file_name, line, copies)``."""
-    rejected = parsed.where(~F.col("valid"))
-    return rejected.groupBy("file_name", "line").agg(F.count("*").alias("copies"))
+def newly_rejected(parsed: DataFrame, store: Store) -> DataFrame:
+    """``(file_name, line, copies)`` for the invalid lines not yet in the store's ``quarantine``."""
+    keys = ("file_name", "line")
+    rejected = parsed.where(~F.col("valid")).groupBy(*keys).agg(F.count("*").alias("copies"))
+    return store.missing("quarantine", rejected, *keys)

@@ -60,6 +60,11 @@ class Store:
         schema = StructType.fromJson(self.tables[name]["schema"]) if name in self else empty
         return self.spark.read.schema(schema).parquet(*self.folders(name))
 
+    def added_since(self, earlier: Store, name: str) -> DataFrame:
+        """The rows of a table that were written after an earlier version."""
+        folders = set(self.folders(name)) - set(earlier.folders(name))
+        return self.spark.read.schema(self.read(name).schema).parquet(*sorted(folders))
+
     def missing(self, name: str, rows: DataFrame, *keys: str) -> DataFrame:
         """Those of ``rows`` whose keys the table does not hold yet."""
         if name not in self:
