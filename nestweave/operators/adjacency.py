@@ -32,7 +32,7 @@ class Adjacency:
         self._lists = lists.sortWithinPartitions(self._keys)
 
     def __enter__(self) -> Adjacency:
-        self._lists.persist()
+        self._lists.persist().count()
         return self
 
     def __exit__(self, *exception) -> None:
@@ -53,7 +53,7 @@ class Adjacency:
         reductions such as a minimum or a union.
         """
         receivers = F.array_append("neighbors", F.col("id")) if to_self else F.col("neighbors")
-        senders = self._lists.join(self._hubs.replicate(values, "id"), self._keys)
+        senders = self._lists.hint("merge").join(self._hubs.replicate(values, "id"), self._keys)
         return senders.select(F.explode(receivers).alias("id"), *values.drop("id").columns)
 
 

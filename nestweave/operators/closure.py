@@ -17,17 +17,15 @@ def citing_closure(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """
     citations = edges.select(F.col("dst").alias("paper"), "src")
     reached = targets.select(targets[0].alias("paper"), F.lit(0).alias("hops"))
-    depth, previous = 0, None
+    depth, saved = 0, None
     while True:
         levels = [reached.where(F.col("hops") == depth)]
         for _ in range(_HOPS_PER_SAVE):
             citers = lookup(citations, levels[-1], "paper")
             levels.append(citers.select("src", F.col("hops") + 1).toDF("paper", "hops").distinct())
-        nearest = union_all([reached, *levels[1:]]).groupBy("paper").agg(F.min("hops").alias("hops"))
-        saved = scratch.save(nearest, "closure", depth=F.max("hops"))
-        if previous:
-            previous.discard()
-        depth += _HOPS_PER_SAVE
+        found = union_all([reached, *levels[1:]])
+        nearest = found.groupBy("paper").agg(F.min("hops").alias("hops"))
+        saved = scratch.save(nearest, "closure", replaces=saved, depth=F.max("hops"))
+        reached, depth = saved.table, depth + _HOPS_PER_SAVE
         if saved.metrics["depth"] != depth:
-            return saved.table
-        previous, reached = saved, saved.table
+            return reached

@@ -24,15 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """``(id, group)``, where the group is some vertex that stands for the whole component."""
-    levels, previous = [], None
-    while True:
-        levels.append(_choose_groups(edges, seed=len(levels)))
-        remaining = scratch.save(simple_edges(regroup(edges, levels[-1])), "contracted")
-        if previous:
-            previous.discard()
-        if not remaining.rows:
-            return follow_groups(levels)
-        previous, edges = remaining, remaining.table
+    levels, remaining = [], None
+    while remaining is None or remaining.rows:
+        levels.append(_choose_groups(edges))
+        contracted = simple_edges(regroup(edges, levels[-1]))
+        remaining = scratch.save(contracted, "contracted", replaces=remaining)
+        edges = remaining.table
+    return follow_groups(levels)
 
 
 def regroup(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -44,7 +42,8 @@ def regroup(edges: DataFrame, groups: DataFrame) -> DataFrame:
 def follow_groups(levels: Sequence[DataFrame]) -> DataFrame:
     """The last group of each id in the first level, where each level groups the groups before it.
 
-    The small late levels are combined first, so the full table is joined only once.
+    A group that one level omits is final. The small late levels are combined first, so the full
+    table is joined only once.
     """
     last = levels[-1]
     for joins, level in enumerate(reversed(levels[:-1])):
@@ -64,21 +63,18 @@ def name_groups(groups: DataFrame) -> DataFrame:
     return lookup(groups, names, "group").select("id", "component", "component_size")
 
 
-def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each vertex at the lowest-ranked of itself and its neighbours, and follow the pointers.
+def _choose_groups(edges: DataFrame) -> DataFrame:
+    """Point each vertex at its lowest-ranked neighbour and group it by where the pointers lead.
 
-    Ranks are drawn anew at each level, so no numbering of the vertices makes contraction slow.
+    They always end in two vertices that point at each other; the lower one names the group. Ranks
+    are hashes, so that no numbering of the vertices makes contraction slow.
     """
-
-    def rank(vertex: str):
-        return F.xxhash64(F.lit(str(seed)), vertex)
-
-    nearest = both_directions(edges).groupBy("id").agg(F.min_by("neighbor", rank("neighbor")))
-    lowest = F.when(rank("nearest") < rank("id"), F.col("nearest")).otherwise(F.col("id"))
-    pointers = nearest.toDF("id", "nearest").select("id", lowest.alias("group"))
-    pointers = scratch.materialize(pointers, "pointers")
-    groups = pointers
-    for _ in range(_JUMPS):
-        jumped = lookup(groups, pointers.toDF("group", "next"), "group", like=pointers)
-        groups = jumped.select("id", F.col("next").alias("group"))
-    return scratch.materialize(groups, "groups")
+    lowest = F.min_by("neighbor", F.xxhash64("neighbor")).alias("at")
+    with scratch.temporary(both_directions(edges).groupBy("id").agg(lowest), "hooks") as hooks:
+        walk = hooks
+        for _ in range(_JUMPS):
+            moved = lookup(walk, hooks.toDF("at", "next"), "at", like=hooks)
+            walk = moved.select("id", "at", "next").toDF("id", "before", "at")
+        lower = F.xxhash64("before") < F.xxhash64("at")
+        group = F.when(lower, F.col("before")).otherwise(F.col("at"))
+        return scratch.materialize(walk.select("id", group.alias("group")), "groups")

@@ -1,8 +1,8 @@
 """Documents with an embedded list of any length.
 
 A list too long for one row is stored in pieces: several rows that repeat the document's own fields
-and differ in ``piece``. Every document has piece 0; further numbers rise but may have gaps. The
-readers here also accept plain collections, which have no ``piece`` column.
+and differ in ``piece``. Every document has piece 0, the only one that may be empty; further numbers
+may have gaps. The readers here also accept plain collections, which have no ``piece`` column.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +44,7 @@ def nest(owners: DataFrame, entries: DataFrame, key: str, name: str) -> DataFram
     joined = hot.replicate(owners, key).join(pack(scattered, keys, "entry", name), keys, "left")
     piece = F.coalesce(PIECE, F.lit(0))
     if hot:
+        joined = joined.where((F.col(hot.salt) == 0) | F.col(name).isNotNull())
         piece = piece * hot.ways_of(key) + F.col(hot.salt)
     return joined.select(
         *owners.columns, piece.alias(PIECE), F.coalesce(name, F.array()).alias(name)
@@ -79,6 +80,7 @@ def flatten(documents: DataFrame, key: str, name: str, length: str) -> DataFrame
     """
     lengths = list_lengths(documents, key, name, length)
     counted = lookup(documents, lengths, key, weight=entry_count(name))
+    counted = counted.where((entry_count(name) > 0) | (F.col(length) == 0))
     return counted.select(*documents.drop(PIECE, name).columns, length, F.inline_outer(name))
 
 

@@ -1,21 +1,119 @@
-"""Estimating how many vertices lie within a few hops of a vertex (Boldi, Rosa and Vigna, 2011)."""
+"""Estimating how many vertices lie within a few hops of a vertex: the size of its ball.
 
-from pyspark.sql import DataFrame
+A sketch precise enough for every vertex would send kilobytes along each edge. Only the mean is
+wanted, so two light passes do instead. The first guesses all ball sizes from a few minimum hashes
+(Cohen, 1997). The second measures exactly the balls of a fixed number of vertices, drawn in
+proportion to those guesses, with one bit per drawn vertex. The measurements then correct the sum
+of the guesses, to a standard error of about 2% whatever the shape of the graph.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import accumulate
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestweave.frames import small_table
+from nestweave.functions.numbers import uniform
+from nestweave.functions.vectors import column_sum
 from nestweave.operators.adjacency import Adjacency
+from nestweave.operators.ranking import require_positive
 from nestweave.sources import scratch
 
+SOURCES_PER_HOP = 504
+
+_HASHES = 8
+_BITS_PER_WORD = 63
+
+
+class _Source(NamedTuple):
+    """A drawn vertex, its bit, and the number of vertices that its ball stands for."""
+
+    id: Any
+    word: str
+    bit: int
+    factor: float
+
 
 def approx_reach(edges: DataFrame, hops: int) -> DataFrame:
-    report, best = [], 1.0
+    """``(hops, vertices, mean_reach)`` for 1 to ``hops``; a ball includes its own vertex.
+
+    The result is exact for graphs of up to ``SOURCES_PER_HOP`` vertices.
+    """
+    require_positive("hops", hops)
     with Adjacency(edges) as graph:
-        state = graph.vertices().withColumn("ball", F.col("id"))
-        for hop in range(1, hops + 1):
-            merged = F.hll_sketch_agg("ball", 11) if hop == 1 else F.hll_union_agg("ball")
-            balls = graph.send(state, to_self=True).groupBy("id").agg(merged.alias("ball"))
-            saved = scratch.save(balls, "balls", total=F.sum(F.hll_sketch_estimate("ball")))
-            state = saved.table
-            report.append((hop, saved.rows, saved.metrics["total"] / saved.rows))
+        vertices, sources = _draw_sources(graph, hops)
+        totals = _measure(graph, sources) if vertices else []
+    means = accumulate((min(max(total / vertices, 1), vertices) for total in totals), max)
+    report = [(hop, vertices, float(mean)) for hop, mean in enumerate(means, 1)]
     return small_table(edges.sparkSession, report, "hops INT, vertices BIGINT, mean_reach DOUBLE")
+
+
+def _draw_sources(graph: Adjacency, hops: int) -> tuple[int, list[list[_Source]]]:
+    """The number of vertices, and for each hop those whose balls will be measured."""
+    names = [f"least_{at}" for at in range(_HASHES)]
+    draws = [(-F.log1p(-uniform(at, "id"))).alias(name) for at, name in enumerate(names)]
+    least = [F.min(name).alias(name) for name in names]
+    # Guesses are rounded to powers of two, so that many sources share a factor.
+    guess = F.pow(F.lit(2), F.rint(F.log2(_HASHES / column_sum(map(F.col, names)))))
+    state, previous, sources = graph.vertices().select("id", *draws), None, []
+    for hop in range(1, hops + 1):
+        merged = graph.send(state, to_self=True).groupBy("id").agg(*least)
+        previous = scratch.save(merged, "minima", replaces=previous, total=F.sum(guess))
+        state = previous.table
+        guesses = state.select("id", guess.alias("guess"))
+        sources.append(_priority_sample(guesses, previous.metrics["total"], hop))
+    return previous.rows, sources
+
+
+def _priority_sample(guesses: DataFrame, total: float, hop: int) -> list[_Source]:
+    """Draw vertices in proportion to their guess (Duffield, Lund and Thorup, 2007).
+
+    Those too large to be missed stand only for themselves; the others share the rest of the total.
+    """
+    prioritized = guesses.withColumn("priority", F.col("guess") / (1 - uniform(-hop, "id")))
+    drawn = prioritized.orderBy(F.desc("priority"), "id").limit(SOURCES_PER_HOP + 1).collect()
+    bar = drawn.pop().priority if len(drawn) > SOURCES_PER_HOP else 0.0
+    certain = [row.guess for row in drawn if row.guess >= bar]
+
+    def factor(guess: float) -> float:
+        return 1.0 if guess >= bar else (total - sum(certain)) / (len(drawn) - len(certain)) / guess
+
+    places = (divmod(at, _BITS_PER_WORD) for at in range(len(drawn)))
+    return [
+        _Source(row.id, f"hop_{hop}_word_{word}", 1 << bit, factor(row.guess))
+        for row, (word, bit) in zip(sorted(drawn, key=lambda row: row.guess), places)
+    ]
+
+
+def _measure(graph: Adjacency, sources: Sequence[Sequence[_Source]]) -> list[float]:
+    """Spread each source's bit for its number of hops, and estimate the summed ball sizes."""
+    words = [sorted({source.word for source in drawn}) for drawn in sources]
+    vertices = graph.vertices()
+    seeds = small_table(
+        vertices.sparkSession,
+        [(source.id, source.word, source.bit) for drawn in sources for source in drawn],
+        f"{vertices.schema.toDDL()}, word STRING, bit BIGINT",
+    )
+    state = seeds.groupBy("id").pivot("word", sum(words, [])).agg(F.sum("bit")).fillna(0)
+    previous, totals = None, []
+    for hop, drawn in enumerate(sources):
+        unions = [F.bit_or(word).alias(word) for word in sum(words[hop:], [])]
+        reached = graph.send(state, to_self=True).groupBy("id").agg(*unions)
+        previous = scratch.save(reached, "reached", replaces=previous, total=F.sum(_worth(drawn)))
+        state = previous.table
+        totals.append(float(previous.metrics["total"]))
+    previous.discard()
+    return totals
+
+
+def _worth(drawn: Sequence[_Source]) -> Column:
+    """The total factor of the sources that reached a vertex; a decimal, so that sums are exact."""
+    masks = defaultdict(int)
+    for source in drawn:
+        masks[source.word, source.factor] |= source.bit
+    return column_sum(
+        F.bit_count(F.col(word).bitwiseAND(mask)) * factor for (word, factor), mask in masks.items()
+    ).cast("decimal(28, 6)")

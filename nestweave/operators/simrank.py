@@ -23,12 +23,12 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestweave.frames import small_table, union_all
+from nestweave.frames import fits_broadcast, small_table, union_all
 from nestweave.operators.closure import citing_closure
 from nestweave.operators.documents import find_by_key
 from nestweave.operators.graph import per_end, transition_weights, vertices_from_edges
 from nestweave.operators.ranking import require_positive
-from nestweave.operators.skew import balanced_join, lookup
+from nestweave.operators.skew import HotKeys, balanced_join, lookup
 from nestweave.sources import files, scratch
 
 DECAY = 0.9
@@ -162,6 +162,7 @@ class _Walks:
 
     def __init__(self, links: DataFrame):
         links = links.select("src", "dst", "weight", "wanted")
+        self._small = fits_broadcast(links)
         self._from_a = links.toDF("a", "x", "x_weight", "x_wanted")
         self._from_b = links.toDF("b", "y", "y_weight", "y_wanted")
         self._wanted = F.col("x_wanted") | F.col("y_wanted")
@@ -182,12 +183,14 @@ class _Walks:
         One side moves at a time, with a sum in between, so a pair costs the sum of its papers'
         list lengths and not their product.
         """
+        papers = pairs.select(per_end(id=("a", "b")))
+        hot = HotKeys() if self._small else HotKeys.find(papers, "id")
         half = (
-            lookup(pairs, self._from_a, "a")
+            hot.join(pairs, self._from_a, ["a"], "inner")
             .groupBy("x", "x_wanted", "b")
             .agg(F.sum(F.col("score") * F.col("x_weight")).alias("x_weight"))
         )
-        cited = lookup(half, self._from_b, "b", like=pairs)
+        cited = hot.join(half, self._from_b, ["b"], "inner")
         return cited.where((F.col("x") != F.col("y")) & self._wanted).select(self._pair)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestweave.frames import fits_broadcast
@@ -22,8 +22,9 @@ DEFAULT_MIN_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SALT = "_salt"
 
-# A hot key is cut into slices of at most this share of an average shuffle partition.
-_SLICE = 0.25
+# A key is hot from this share of an average shuffle partition, and is cut into slices of this one.
+_HOT_SHARE = 1 / 4
+_SLICE_SHARE = 1 / 16
 # How many sampled rows stand for the smallest key that may be hot.
 _SAMPLED_ROWS = 100
 
@@ -45,9 +46,9 @@ class HotKeys:
             return cls()
         stride = max(_min_rows(rows) / _SAMPLED_ROWS, 1.0)
         weight = F.lit(1) if weight is None else weight
-        sample = rows.select(key, weight.alias("load")).where(F.rand(0) * stride < F.col("load"))
-        loads = sample.groupBy(key).agg(F.sum(F.greatest("load", F.lit(stride))).alias("load"))
-        return cls({row[key]: ways for row, ways in _heaviest(loads)})
+        loads = rows.select(F.col(key).alias("key"), weight.alias("load"))
+        sample = loads.where(F.rand(0) * stride < F.col("load"))
+        return cls(_ways_to_split(sample.withColumn("load", F.greatest("load", F.lit(stride)))))
 
     def __bool__(self) -> bool:
         return bool(self.ways)
@@ -84,6 +85,12 @@ class HotKeys:
             return rows
         return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self.ways_of(key) - 1)))
 
+    def join(self, facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+        """Join scattered ``facts`` to a replicated ``table``; the first key is the salted one."""
+        copies = self.replicate(table, keys[0])
+        joined = self.scatter(facts, keys[0]).join(copies, keys + self.columns, how)
+        return joined.drop(self.salt) if self else joined
+
 
 def lookup(
     facts: DataFrame,
@@ -103,8 +110,7 @@ def lookup(
     if fits_broadcast(table):
         return facts.join(table, keys, how)
     hot = HotKeys.find(facts if like is None else like, keys[0], weight)
-    salted = hot.scatter(facts, keys[0])
-    return salted.join(hot.replicate(table, keys[0]), keys + hot.columns, how).drop(hot.salt)
+    return hot.join(facts, table, keys, how)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -113,17 +119,18 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     A key's load is the number of rows it yields. For the heaviest keys the longer side is
     scattered and the shorter one copied.
     """
-    loads = (
+    sizes = (
         left.groupBy(key)
         .agg(F.count("*").alias("left_rows"))
         .join(right.groupBy(key).agg(F.count("*").alias("right_rows")), key)
-        .withColumn("load", F.col("left_rows").cast("double") * F.col("right_rows"))
     )
-    heaviest = _heaviest(loads)
-    if not heaviest:
+    load = F.col("left_rows").cast("double") * F.col("right_rows")
+    sided = F.struct(key, F.col("left_rows") >= F.col("right_rows"))
+    heavy = _ways_to_split(sizes.select(sided.alias("key"), load.alias("load")))
+    if not heavy:
         return left.join(right, key)
-    long_left = {row[key]: ways for row, ways in heaviest if row.left_rows >= row.right_rows}
-    long_right = {row[key]: ways for row, ways in heaviest if row.left_rows < row.right_rows}
+    long_left = {value: ways for (value, is_left), ways in heavy.items() if is_left}
+    long_right = {value: ways for (value, is_left), ways in heavy.items() if not is_left}
     on_left, on_right = HotKeys(long_left, "_left_salt"), HotKeys(long_right, "_right_salt")
     salts = on_left.columns + on_right.columns
     # Shuffle even small inputs: it is the output that must not come from one task.
@@ -144,13 +151,21 @@ def _min_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 
 
-def _heaviest(loads: DataFrame) -> list[tuple[Row, int]]:
-    """The rows of ``loads`` that exceed one slice of a partition, with their slice counts."""
-    share = F.col("load") / loads.agg(F.sum("load")).scalar()
-    candidates = (
-        loads.where(F.col("load") >= _min_rows(loads))
-        .withColumn("slices", share * shuffle_partitions(loads) / _SLICE)
-        .orderBy(F.desc("load"))
-        .limit(MAX_HOT_KEYS)
+def _ways_to_split(loads: DataFrame) -> dict[Any, int]:
+    """The hot keys among rows of ``(key, load)``, heaviest first, with their numbers of slices."""
+    min_rows = _min_rows(loads)
+    heaviest = (
+        loads.rollup("key")
+        .agg(F.sum("load").alias("load"), F.grouping("key").alias("is_total"))
+        .where(F.col("load") >= min_rows)
+        .orderBy(F.desc("is_total"), F.desc("load"))
+        .limit(MAX_HOT_KEYS + 1)
+        .collect()
     )
-    return [(row, math.ceil(row.slices)) for row in candidates.collect() if row.slices > 1]
+    if not heaviest:
+        return {}
+    total, *keys = heaviest
+    partition = total.load / shuffle_partitions(loads)
+    slice_load = max(partition, min_rows) * _SLICE_SHARE
+    hot = (row for row in keys if row.load > partition * _HOT_SHARE)
+    return {row.key: math.ceil(row.load / slice_load) for row in hot}

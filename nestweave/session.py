@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     # Iterative jobs run the same stages again and again; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Such jobs also build many plans; do not record a call site per expression or keep old plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.retainedExecutions": "20",
 }
 
 

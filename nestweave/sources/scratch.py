@@ -65,11 +65,16 @@ class Saved:
         files.remove(self.table.sparkSession, self._folder)
 
 
-def save(frame: DataFrame, label: str, **metrics: Column) -> Saved:
-    """Write ``frame`` to scratch space, evaluating the aggregates ``metrics`` on the way."""
+def save(frame: DataFrame, label: str, replaces: Saved | None = None, **metrics: Column) -> Saved:
+    """Write ``frame`` to scratch space, evaluating the aggregates ``metrics`` on the way.
+
+    The saved state that it ``replaces`` is discarded once the write has succeeded.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, label)
     observed = files.write_parquet(frame, folder, **metrics)
+    if replaces:
+        replaces.discard()
     table = spark.read.schema(frame.schema).parquet(folder)
     return Saved(table, observed.pop("rows"), observed, folder)
 
@@ -93,12 +98,10 @@ def repeat(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, label: str
 ) -> DataFrame:
     """Apply ``step`` a number of times, saving the state every few steps and at the end."""
-    previous = None
+    saved = None
     for done in range(0, max(times, 1), STEPS_PER_SAVE):
         for _ in range(min(STEPS_PER_SAVE, times - done)):
             state = step(state)
-        saved = save(state, label)
-        if previous:
-            previous.discard()
-        previous, state = saved, saved.table
+        saved = save(state, label, replaces=saved)
+        state = saved.table
     return state

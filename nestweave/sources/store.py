@@ -17,9 +17,10 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestweave.frames import run_together
+from nestweave.frames import run_together, union_all
 from nestweave.sources import files
 
 
@@ -60,6 +61,13 @@ class Store:
         schema = StructType.fromJson(self.tables[name]["schema"]) if name in self else empty
         return self.spark.read.schema(schema).parquet(*self.folders(name))
 
+    def sizes(self) -> DataFrame:
+        """``(table, rows)`` for every table."""
+        return union_all(
+            self.read(name).select(F.lit(name).alias("table"), F.count("*").alias("rows"))
+            for name in self.tables
+        )
+
     def added_since(self, earlier: Store, name: str) -> DataFrame:
         """The rows of a table that were written after an earlier version."""
         folders = set(self.folders(name)) - set(earlier.folders(name))

@@ -1,6 +1,7 @@
 """Helpers for comparing DataFrames with expected rows and with SQL run by DuckDB."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -9,9 +10,38 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from nestweave.frames import small_table
 from nestweave.schemas import TABLES
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def settings(spark, values: dict):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def edge_table(spark, edges) -> DataFrame:
+    return small_table(spark, list(edges), "src BIGINT, dst BIGINT")
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """The rows of a DataFrame as sorted tuples."""
     return sorted(map(tuple, frame.collect()), key=_sort_key)
@@ -30,6 +60,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return _tuples(run_sql(data_dir, sql))
+
+
+def complete_pairs(data_dir: str, table: str) -> list[tuple]:
+    """The rows of an edge table that have both ends."""
+    return sql_rows(data_dir, f"FROM {table} WHERE src IS NOT NULL AND dst IS NOT NULL")
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """The DataFrame has the columns, types and rows of the SQL result."""
     actual, expected = frame.toArrow(), run_sql(data_dir, sql)
