@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -37,6 +38,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A part of ``table`` that holds all matches for the rows of ``keys``.
+
+    If few keys meet a large table, it is filtered while it is scanned. An outer or anti join from
+    those keys, which could not broadcast them, then need not shuffle the table.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

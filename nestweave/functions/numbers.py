@@ -23,7 +23,7 @@ def stable_sum(value: Column) -> Column:
 def comparable(value: Column) -> Column:
     """A value between 0 and 1 rounded to nine decimals, for ranking and for thresholds.
 
-    It is nudged first, so that sums lying half-way round up whatever order they were added in.
+    It is nudged first, so that sums lying half-way go up whatever order they were added in.
     """
     scale = 10.0**_COMPARED_DECIMALS
     return F.floor((value + _SUMMATION_NOISE) * scale + 0.5) / scale

@@ -69,8 +69,9 @@ def similar_papers(
 
 def store_closest_papers(store: Store, edges: DataFrame, k: int = 5) -> Store:
     """Store the ``k`` most similar papers of every paper as ``closest_papers``."""
-    run = simrank(edges, progress=_progress(store))
-    return store.commit({"closest_papers": closest_papers(run.similarities(), k)})
+    with scratch.scope(store.spark):
+        run = simrank(edges, progress=_progress(store))
+        return store.commit({"closest_papers": closest_papers(run.similarities(), k)})
 
 
 def refresh_scores(store: Store, error: float, decay: float = DECAY) -> Store:
@@ -79,7 +80,8 @@ def refresh_scores(store: Store, error: float, decay: float = DECAY) -> Store:
     Scores stored earlier serve as the starting point, and stay readable until the new ones are in.
     """
     old = store.read("scores") if "scores" in store else None
-    return store.commit({"scores": approximate_simrank(store.read("edges"), error, decay, old)})
+    with scratch.scope(store.spark):
+        return store.commit({"scores": approximate_simrank(store.read("edges"), error, decay, old)})
 
 
 def _progress(store: Store) -> str:

@@ -22,7 +22,7 @@ from nestweave.operators.graph import (
     vertex_index,
 )
 from nestweave.operators.modularity import community_sizes
-from nestweave.operators.propagation import label_propagation
+from nestweave.operators.propagation import labels_without_hubs
 from nestweave.operators.skew import balanced_join, lookup
 from nestweave.sources import scratch
 
@@ -85,7 +85,7 @@ def _random_non_edges(examples: DataFrame, edges: DataFrame, seed: int) -> DataF
 
 def _communities(edges: DataFrame) -> DataFrame:
     """Majority labels, each with how unlikely it is to fall into that community by chance."""
-    labels = label_propagation(edges)
+    labels = labels_without_hubs(edges).drop("degree")
     rarity = F.log(labels.agg(F.count("*")).scalar() / F.col("vertices"))
     rarities = community_sizes(labels).select("label", rarity.alias("rarity"))
     return scratch.materialize(lookup(labels, rarities, "label"), "communities")

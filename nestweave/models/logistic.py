@@ -48,7 +48,7 @@ class LogisticModel:
 
 
 def quality(scored: DataFrame, probability: str, label: str) -> DataFrame:
-    """One row: ``examples``, ``accuracy`` at 0.5 and the exact area under the ROC curve, ``auc``."""
+    """One row: ``examples``, ``accuracy`` at 0.5 and ``auc``, the area under the ROC curve."""
     score = F.col("score")
     counts = scored.groupBy(F.col(probability).alias("score")).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")

@@ -1,4 +1,4 @@
-"""Building blocks for graphs held as two tables: ``vertices(id, ...)`` and ``edges(src, dst, ...)``.
+"""Building blocks for graphs held as ``vertices(id, ...)`` and ``edges(src, dst, ...)``.
 
 Edges must have both ends; the first three functions prepare raw rows. Ids may be of any orderable
 type. Repeated edges and self-loops count unless a function says otherwise.

@@ -30,6 +30,7 @@ def community_layout(edges: DataFrame, labels: DataFrame) -> DataFrame:
     members in the middle. Discs never overlap, no two vertices coincide, and closely linked
     communities follow each other on the curve.
     """
+    labels = labels.select("id", "label")
     links = scratch.materialize(community_graph(edges, labels).toDF(*ENDS, "edges"), "communities")
     hosts = choose_merges(links, edges.count()).toDF("label", "host")
     members = lookup(labels.join(degrees(edges), "id"), hosts, "label", "left", like=labels)

@@ -35,9 +35,11 @@ DECAY = 0.9
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 1000
 
-# Residuals above this share of the allowed size are passed on, so that few iterations are spent
-# on stragglers that only just exceed it.
-_EAGERNESS = 0.25
+# Residuals above this share of the allowed size are passed on, so that those set aside in
+# different iterations seldom add up to too much.
+_EAGERNESS = 1 / 8
+# Keeps thresholds off short decimals, where the order of a sum could decide what is kept.
+_MARGIN = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -197,27 +199,31 @@ class _Walks:
 def _settle(walks: _Walks, error: float, decay: float, start: DataFrame | None = None) -> DataFrame:
     """Solve the SimRank equations by passing on residuals until all are small.
 
-    A pair's residual is the change that its equation still asks for. Once none exceeds
-    ``error * (1 - decay)``, all that would follow from them adds up to at most ``error * decay``.
-    That leaves room to omit the scores no larger than a residual.
+    A pair's residual is the change that its equation still asks for. Large ones are added to the
+    score and passed on; small ones are set aside, and taken up again only if their sum is too
+    large. Once none exceeds ``error * (1 - decay)``, all that would follow from them adds up to at
+    most ``error * decay``. That leaves room to omit the scores no larger than a residual.
     """
     _require_fraction("decay", decay)
     _require_fraction("error", error)
-    allowed = error * (1 - decay)
+    allowed = error * (1 - decay) * _MARGIN
     decayed = F.col("score") * decay
     large = F.abs("score") > allowed * _EAGERNESS
-    settled, owed = [], [walks.first_meetings().withColumn("score", decayed)]
+    settled, aside, owed = [], [], [walks.first_meetings().withColumn("score", decayed)]
     if start is not None:
         settled.append(start)
         owed.append(walks.advance(start).withColumn("score", decayed))
         owed.append(start.withColumn("score", -F.col("score")))
     while True:
         residuals = scratch.save(_summed(union_all(owed)), "residuals", peak=F.max(F.abs("score")))
-        if (residuals.metrics["peak"] or 0.0) <= allowed:
+        if (residuals.metrics["peak"] or 0.0) > allowed:
+            settled.append(residuals.table.where(large))
+            aside.append(residuals.table.where(~large))
+            owed = [walks.advance(settled[-1]).withColumn("score", decayed)]
+        elif aside:
+            owed, aside = [residuals.table, *aside], []
+        else:
             break
-        settled.append(residuals.table.where(large))
-        passed_on = walks.advance(settled[-1]).withColumn("score", decayed)
-        owed = [passed_on, residuals.table.where(~large)]
     scores = _summed(union_all([*settled, residuals.table])).where(F.col("score") > allowed)
     return scores.withColumn("score", F.least("score", F.lit(decay)))
 

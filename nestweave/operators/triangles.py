@@ -63,8 +63,8 @@ def approx_transitivity(edges: DataFrame, sample: int = WEDGE_SAMPLE) -> DataFra
     """
     wedges = int(degrees(edges).agg(_wedge_count()).first()[0] or 0)
     bucket = F.pmod(F.xxhash64("id", "neighbor"), max(math.ceil(wedges / sample), 1))
-    arcs = both_directions(edges).select("id", bucket, "neighbor")
-    chosen = arcs.toDF("id", "bucket", "src").join(arcs.toDF("id", "bucket", "dst"), ["id", "bucket"])
+    arcs, keys = both_directions(edges).select("id", bucket, "neighbor"), ["id", "bucket"]
+    chosen = arcs.toDF(*keys, "src").join(arcs.toDF(*keys, "dst"), keys)
     ends = chosen.where(F.col("src") < F.col("dst")).groupBy(*ENDS).count()
     checked = ends.join(edges.withColumn("closed", F.lit(1)), list(ENDS), "left").fillna(0)
     share = F.try_divide(F.sum(F.col("count") * F.col("closed")), F.sum("count"))

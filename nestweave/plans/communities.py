@@ -84,9 +84,9 @@ def optimize_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def social_graph_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every vertex in the plane, each majority community in a disc of its own."""
+    """Place every vertex in the plane, each community in a disc of its own."""
     edges = follows(spark, data_dir)
-    return community_layout(edges, propagation.label_propagation(edges))
+    return community_layout(edges, propagation.labels_without_hubs(edges))
 
 
 def init_membership(

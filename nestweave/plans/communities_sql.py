@@ -157,7 +157,7 @@ SELECT id, community, membership FROM diffused WHERE round_no = 10
 """
 
 OVERLAPPING_COMMUNITIES = f"""
-WITH members AS (SELECT id, community FROM ({DIFFUSE_MEMBERSHIP}) WHERE round(membership, 9) >= 0.25)
+WITH members AS (FROM ({DIFFUSE_MEMBERSHIP}) WHERE round(membership, 9) >= 0.25)
 SELECT a::INT AS community_a, b::INT AS community_b,
        (SELECT count(*) FROM members x JOIN members y USING (id)
         WHERE x.community = a AND y.community = b) AS vertices

@@ -11,7 +11,6 @@ from nestweave.operators.nesting import entry_count, flatten, list_lengths
 from nestweave.plans.inputs import course_documents, instructor_documents
 from nestweave.sources import scratch
 from nestweave.sources.collections import read_collection, write_collection
-from nestweave.sources.store import Store
 from nestweave.sources.tables import TableSource, load, read_table
 
 _INSTRUCTOR_DOCUMENT = """

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.app.name": "nestweave",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Graph joins turn few shuffled bytes into many rows; do not merge their tasks too eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Iterative jobs run the same stages again and again; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -69,4 +69,4 @@ def _one_line() -> Column:
     mark, which readers strip, become characters that JSON and CSV treat in the same way.
     """
     line = F.coalesce("line", F.lit(""))
-    return F.replace(F.replace(line, F.lit("\n"), F.lit("\r")), F.lit("﻿"), F.lit("�"))
+    return F.replace(F.replace(line, F.lit("\n"), F.lit("\r")), F.lit("\ufeff"), F.lit("\ufffd"))

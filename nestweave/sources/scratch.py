@@ -2,15 +2,19 @@
 
 Iterative jobs cut their lineage by writing Parquet under ``spark.checkpoint.dir``. Such a table
 outlives any executor, and its true size lets Spark choose the right join for the next step.
+All of it lies in one folder that this process makes for itself and removes when it ends.
 """
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from nestweave.sources import files
@@ -19,6 +23,8 @@ from nestweave.sources.store import Store
 STEPS_PER_SAVE = 5
 
 _RUN = files.unique_name("nestweave")
+_run_folders: dict[str, SparkSession] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @cache
@@ -34,12 +40,33 @@ def run_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_root()
-    return f"{root.rstrip('/')}/{_RUN}"
+    folder = f"{root.rstrip('/')}/{_RUN}"
+    _run_folders[folder] = spark
+    return folder
+
+
+@atexit.register
+def _remove_run_folders() -> None:
+    for folder, spark in _run_folders.items():
+        with suppress(Py4JError, OSError):
+            files.remove(spark, folder)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in scratch space."""
-    return f"{run_folder(spark)}/{files.unique_name(label)}"
+    return f"{_scope_folder.get() or run_folder(spark)}/{files.unique_name(label)}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch tables made within the block, for jobs that store their results."""
+    folder = new_folder(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        files.remove(spark, folder)
 
 
 def new_store(spark: SparkSession, **tables: DataFrame) -> Store:
@@ -48,7 +75,7 @@ def new_store(spark: SparkSession, **tables: DataFrame) -> Store:
 
 
 def clear(spark: SparkSession) -> None:
-    """Remove this process's scratch tables. Results that still read them become unusable."""
+    """Remove this process's scratch tables now. Results that still read them become unusable."""
     files.remove(spark, run_folder(spark))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestweave.frames import run_together, union_all
+from nestweave.frames import narrowed, run_together, union_all
 from nestweave.sources import files
 
 
@@ -77,7 +77,8 @@ class Store:
         """Those of ``rows`` whose keys the table does not hold yet."""
         if name not in self:
             return rows
-        return rows.join(self.read(name), list(keys), "left_anti").select(rows.columns)
+        stored = narrowed(self.read(name), rows.select(*keys))
+        return rows.join(stored, list(keys), "left_anti").select(rows.columns)
 
     def create(self, **tables: DataFrame) -> Store:
         """Commit new tables, refusing to touch any that exist."""

@@ -80,7 +80,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         raise SchemaMismatch(f"expected columns for {schema.names}, found only {rows.columns}")
     for found, declared in zip(rows.schema, schema):
         if not _widens_to(found.dataType, declared.dataType):
-            raise SchemaMismatch(f"{found.simpleString()} cannot serve as {declared.simpleString()}")
+            raise SchemaMismatch(f"expected {declared.simpleString()}, not {found.simpleString()}")
     numbered = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))
     return numbered.select(
         [F.col(f"_{at}").cast(kept.dataType).alias(kept.name) for at, kept in enumerate(schema)]

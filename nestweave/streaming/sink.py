@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from nestweave.sources import scratch
 from nestweave.sources.store import Store
 
+# A table that batches append to is gathered into one folder when it has more than this many.
+MAX_FOLDERS = 500
+
 
 @dataclass
 class Changes:
@@ -81,10 +85,13 @@ def fold_into_store(
         if number <= store.notes.get(note, -1):
             return
         try:
-            changes = fold(store, batch.persist())
-            store.commit(changes.replace, changes.append, {note: number})
+            with scratch.scope(store.spark):
+                changes = fold(store, batch.persist())
+                store = store.commit(changes.replace, changes.append, {note: number})
         finally:
             batch.unpersist()
+        scattered = (table for table in changes.append if len(store.folders(table)) > MAX_FOLDERS)
+        store.commit({table: store.read(table) for table in scattered})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)

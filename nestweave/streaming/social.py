@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nestweave.frames import narrowed
 from nestweave.operators.components import connected_components, regroup
-from nestweave.operators.graph import ENDS, complete_edges, per_end
+from nestweave.operators.graph import ENDS, complete_edges, per_end, simple_edges
 from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
 from nestweave.sources.edge_files import parse_headerless
@@ -47,18 +48,7 @@ def track_components(edges: DataFrame, location: str, every: str | None = None)
 
     def fold(store: Store, batch: DataFrame) -> Changes:
         known = store.read("components", _COMPONENTS_SCHEMA)
-        between = regroup(batch, known.select("id", F.col("component").alias("group")))
-        with scratch.temporary(between.where(F.col("src") != F.col("dst")), "bridges") as bridges:
-            merges = connected_components(bridges).select("id", "component")
-        arrived = batch.select(per_end(id=ENDS, component=ENDS, edges=(F.lit(1), F.lit(0))))
-        members = (
-            arrived.unionByName(known)
-            .groupBy("id")
-            .agg(F.min("component").alias("component"), F.sum("edges").alias("edges"))
-        )
-        renamed = lookup(members, merges.toDF("component", "merged"), "component", "left", known)
-        component = F.coalesce("merged", "component").alias("component")
-        return Changes(replace={"components": renamed.select("id", component, "edges")})
+        return Changes(replace={"components": _with_batch(known, batch)})
 
     return fold_into_store(complete_edges(edges), location, "components", fold, every)
 
@@ -67,3 +57,20 @@ def component_summary(store: Store) -> DataFrame:
     """``(component, vertices, edges)`` from the table that :func:`track_components` maintains."""
     members = store.read("components", _COMPONENTS_SCHEMA).groupBy("component")
     return members.agg(F.count("*").alias("vertices"), F.sum("edges").alias("edges"))
+
+
+def _with_batch(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The components table after a batch. A small batch scans the table but never shuffles it."""
+    ends = batch.select(per_end(id=ENDS, added=(F.lit(1), F.lit(0))))
+    counts = ends.groupBy("id").agg(F.sum("added").alias("added"))
+    groups = narrowed(known, counts.select("id")).select("id", F.col("component").alias("group"))
+    touched = scratch.materialize(counts.join(groups, "id", "left"), "touched")
+    bridges = simple_edges(regroup(batch, touched.drop("added")))
+    merges = connected_components(scratch.materialize(bridges, "bridges")).drop("component_size")
+
+    edge_count = F.col("edges") + F.coalesce("added", F.lit(0))
+    old = known.join(touched, "id", "left").select("id", "component", edge_count.alias("edges"))
+    members = old.union(touched.where(F.isnull("group")).select("id", "id", "added"))
+    renamed = lookup(members, merges.toDF("component", "merged"), "component", "left", like=known)
+    component = F.coalesce("merged", "component").alias("component")
+    return renamed.select("id", component, "edges")

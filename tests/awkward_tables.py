@@ -58,7 +58,7 @@ AWKWARD_TABLES = {
         ("CSE101", "Undated", 2, 13, None, None),
         *[("CSE101", "Intro", 1, 10, "2024-2", True)] * 5,
         ("CSE102", "\U0001f989", 2, 10, "2024-1", False),
-        ("CSE102", "～", 2, 10, "2024-1", True),
+        ("CSE102", "\uff5e", 2, 10, "2024-1", True),
         ("CSE102", None, 2, None, "2024-1", False),
         ("CSE103", None, 1, 11, "2024-1", None),
         ("NEW'1", "New", None, 99, "2024-2", True),
@@ -115,7 +115,7 @@ AWKWARD_TABLES = {
         *_file("only header.csv", True, ["src,dst"]),
         *_file("d.csv", False, ["src,dst", "1,2,x", "2,1", "9,9", f"{SMALLEST},{LARGEST}", "1;2"]),
         *_file("e.csv", False, ["90,91", f"1,{LARGEST + 1}", "1.0,2", " 1,2", '"1",2', "1,2\r"]),
-        *_file("f.csv", False, ["﻿1,2", "١,2", "1,", ",", "1,2\n", None, "91,92"]),
+        *_file("f.csv", False, ["\ufeff1,2", "\u0661,2", "1,", ",", "1,2\n", None, "91,92"]),
     ],
     "developer": [
         (1, "one", True, [5, 5, 3], [1.0, 0.0, 2.0, 0.0, 1.0]),

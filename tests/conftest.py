@@ -48,8 +48,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def at_scale(spark):
     """Make small inputs take the paths of large ones: no broadcasts, salting, lists in pieces."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_ROWS_SETTING: 4, MAX_ENTRIES_SETTING: 3}
-    with settings(spark, large):
+    low_limits = {MIN_ROWS_SETTING: 4, MAX_ENTRIES_SETTING: 3}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **low_limits}):
         yield
 
 

@@ -138,7 +138,8 @@ def test_a_second_export_replaces_the_rosters(spark, source, tmp_path):
 def test_the_audit_stores_each_failing_row_with_its_link(spark, source, tmp_path):
     jobs.audit_links(spark, source, str(tmp_path))
     broken = rows(Store.open(spark, str(tmp_path)).read("broken_links"))
-    assert [(link, problem, json.loads(row)[link.split(".")[1]]) for link, problem, row in broken] == [
+    keys = [(link, problem, json.loads(row)[link.split(".")[1]]) for link, problem, row in broken]
+    assert keys == [
         ("course.instructor_id", "unknown_key", 99),
         ("enrollment.course_id", "unknown_key", "XXX999"),
         ("enrollment.roll_no", "unknown_key", 7),

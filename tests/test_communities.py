@@ -106,6 +106,16 @@ def test_optimized_communities_keep_their_promises(spark, request, tables):
         assert score >= brute_force.modularity(edges, rival(edges)) - 1e-12
 
 
+def test_a_hub_that_floods_the_labels_does_not_hide_the_communities(spark):
+    cliques = [(a, b) for a, b in combinations(range(10, 90), 2) if a // 5 == b // 5]
+    edges = cliques + [(0, at) for at in range(10, 90)]
+    assert brute_force.modularity(edges, brute_force.majority_labels(edges)) == 0
+    labels = dict(rows(merging.optimize_modularity(edge_table(spark, edges))))
+    planted = {vertex: max(vertex, 10) // 5 for vertex in labels}
+    best = brute_force.modularity(edges, planted)
+    assert brute_force.modularity(edges, labels) == pytest.approx(best)
+
+
 def test_many_communities_join_a_hub_at_once_but_only_while_that_gains(spark, at_scale):
     spokes = [edge for leaf in range(1, 61) for edge in [(0, leaf), (leaf, leaf)]]
     edges = spokes + [(0, 0)] * 20 + [(99, 99)] * 60
@@ -120,9 +130,10 @@ def test_many_communities_join_a_hub_at_once_but_only_while_that_gains(spark, at
 
 
 def test_the_layout_keeps_vertices_and_communities_apart(spark, sample_dir):
-    labels = brute_force.majority_labels(complete_pairs(sample_dir, "social_edges"))
+    edges = complete_pairs(sample_dir, "social_edges")
     placed = rows(communities.social_graph_layout(spark, sample_dir))
-    assert [row[:2] for row in placed] == sorted(labels.items())
+    assert [row[0] for row in placed] == sorted(brute_force.neighbors(edges))
+    assert brute_force.modularity(edges, dict(row[:2] for row in placed)) > 0.7
     assert min(math.dist(a[2:], b[2:]) for a, b in combinations(placed, 2)) > 0.1
     points = defaultdict(list)
     for _, label, x, y in placed:

@@ -41,7 +41,7 @@ def damaged(line: str, draw: random.Random) -> str:
     return line[:at] + insert + line[at + draw.choice([0, 0, 1, 2]) :]
 
 
-def test_citation_lines_are_judged_as_by_a_standard_json_parser(spark):
+def test_citation_lines_are_read_as_by_a_standard_json_parser(spark):
     draw = random.Random(3)
     lines = CITATION_LINES + [damaged(line or "", draw) for line in CITATION_LINES * 300]
     parsed = parse_citations(small_table(spark, [(line,) for line in lines], "line STRING"))
@@ -150,12 +150,22 @@ def test_a_store_opens_at_its_newest_version_and_refuses_stale_writers(spark, tm
         store.read("absent")
 
 
+def test_a_small_batch_finds_its_new_rows_without_shuffling_the_table(spark, tmp_path):
+    store = Store.open(spark, str(tmp_path)).create(ids=spark.range(5, 20_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
+        new_rows = store.missing("ids", spark.range(3, 8), "id")
+        assert "LeftSemi, BuildRight" in physical_plan(new_rows)
+        assert rows(new_rows) == [(3,), (4,)]
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder_and_only_they_are_cleared(spark, tmp_path):
     (tmp_path / "other job").mkdir()
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             state = scratch.repeat(spark.range(1), lambda t: t.selectExpr("id + 1 id"), 12, "n")
             assert rows(state) == [(12,)]
+            with scratch.scope(spark):
+                scratch.materialize(spark.range(1), "passing")
             assert len(list(Path(scratch.run_folder(spark)).iterdir())) == 1
             scratch.clear(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["other job"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nestweave.frames import small_table
 from nestweave.schemas import TABLES
 from nestweave.sources.store import Store
-from nestweave.streaming import academic, citations, social
+from nestweave.streaming import academic, citations, sink, social
 from nestweave.streaming.sink import RunningTable, read_inbox
 from tests.awkward_tables import at
 from tests.support import rows, settings
@@ -72,6 +72,14 @@ def test_a_running_table_is_rewritten_only_now_and_then(spark, tmp_path):
     assert parts == [1, 2, 3, 1, 2]
 
 
+def test_appended_tables_are_gathered_before_their_folders_pile_up(deliver, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_FOLDERS", 1)
+    deliver(social.track_degrees, "edge_lines", edge_lines("first"))
+    store = deliver(social.track_degrees, "edge_lines", edge_lines("second"))
+    assert len(store.folders("feed_quarantine")) == 1
+    assert rows(store.read("feed_quarantine").select("line")) == [("first",), ("second",)]
+
+
 def test_a_late_line_moves_the_first_sighting_but_adds_no_edge(deliver):
     line = '{"paper": 1, "reference": [2]}'
     deliver(citations.upsert_citations, "citation_lines", [(1, at(9), line), (2, at(9), "{")])
