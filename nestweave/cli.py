@@ -17,21 +17,56 @@ from nestweave.jobs import citations as citation_jobs
 from nestweave.jobs import social as social_jobs
 from nestweave.operators import academic
 from nestweave.plans.catalog import all_queries
+from nestweave.schemas import TABLES
 from nestweave.session import build_session
-from nestweave.sources import files, scratch
+from nestweave.sources import files
 from nestweave.sources.store import Store
-from nestweave.sources.tables import TableSource
-
+from nestweave.sources.tables import Partitioning, TableSource
+from nestweave.streaming import academic as academic_streams
+from nestweave.streaming import citations as citation_streams
+from nestweave.streaming import social as social_streams
+from nestweave.streaming.sink import read_inbox
+
+# Each streaming job, with the table whose schema its feed has.
+_STREAMS = {
+    "citations": (citation_streams.upsert_citations, "citation_lines"),
+    "feed-health": (citation_streams.monitor_feed, "citation_lines"),
+    "degrees": (social_streams.track_degrees, "edge_lines"),
+    "components": (social_streams.track_components, "social_edges"),
+    "enrollments": (academic_streams.count_enrollments, "enrollment"),
+    "instructor-updates": (academic_streams.apply_instructor_updates, "instructor_updates"),
+}
+
+
+def migrate(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    format: str = "parquet",
+    options: Sequence[str] = (),
+    splits: Sequence[str] = (),
+) -> DataFrame:
+    """Migrate the five academic tables in a folder, or at a JDBC URL, into four collections.
 
-def migrate(spark: SparkSession, source: str, target: str, format: str = "parquet") -> DataFrame:
-    """Migrate the five academic tables in a folder, or at a JDBC URL, into four collections."""
-    store = academic_jobs.migrate(spark, TableSource(source, format), target)
+    Reader options are NAME=VALUE. JDBC scans are split by TABLE:COLUMN:LOWER:UPPER:PARTITIONS.
+    """
+    store = academic_jobs.migrate(spark, _source(source, format, options, splits), target)
     return academic_jobs.migration_report(store)
 
 
-def audit(spark: SparkSession, source: str, target: str, format: str = "parquet") -> DataFrame:
-    """Count and store the rows of the academic tables whose links are broken."""
-    return academic_jobs.audit_links(spark, TableSource(source, format), target)
+def audit(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    format: str = "parquet",
+    options: Sequence[str] = (),
+    splits: Sequence[str] = (),
+) -> DataFrame:
+    """Count and store the rows of the academic tables whose links are broken.
+
+    The source is given as for migrate.
+    """
+    return academic_jobs.audit_links(spark, _source(source, format, options, splits), target)
 
 
 def roster(spark: SparkSession, collections: str, code: str) -> DataFrame:
@@ -104,6 +139,20 @@ def merge_crawls(
     return social_jobs.merge_crawls(Store.open(spark, graph), with_headers, headerless).sizes()
 
 
+def follow(
+    spark: SparkSession, job: str, inbox: str, location: str, every: str | None = None
+) -> DataFrame:
+    """Fold the Parquet files that arrive in an inbox into a store, once or every so often.
+
+    The job is citations, feed-health, degrees, components, enrollments or instructor-updates. The
+    last two work on a location that holds the migrated collections.
+    """
+    start, feed = _STREAMS[job]
+    static = _read(spark, location, "courses") if job == "enrollments" else []
+    start(read_inbox(spark, inbox, TABLES[feed]), location, *static, every).awaitTermination()
+    return Store.open(spark, location).sizes()
+
+
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table of a store, such as its quarantine."""
     return Store.open(spark, location).read(name)
@@ -132,34 +181,32 @@ COMMANDS = (
     majority_communities,
     min_label_communities,
     merge_crawls,
+    follow,
     table,
     query,
 )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, print or save its result, and clear its scratch tables."""
+    """Run one command and print or save its result."""
     arguments = vars(_parser().parse_args(argv))
     command, save, shown = (arguments.pop(name) for name in ("command", "save", "show"))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("nestweave").setLevel(logging.INFO)
     spark = build_session()
-    try:
-        result = command(spark, **arguments)
-        if save:
-            files.publish(spark, save, result.write.parquet)
-        else:
-            result.show(shown, truncate=False)
-    finally:
-        scratch.clear(spark)
+    result = command(spark, **arguments)
+    if save:
+        files.publish(spark, save, result.write.parquet)
+    else:
+        result.show(shown, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nestweave")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        name = command.__name__.replace("_", "-")
-        _declare(commands.add_parser(name, help=command.__doc__), command)
+        name, summary = command.__name__.replace("_", "-"), command.__doc__.splitlines()[0]
+        _declare(commands.add_parser(name, help=summary), command)
     return parser
 
 
@@ -171,6 +218,8 @@ def _declare(parser: argparse.ArgumentParser, command: Callable[..., DataFrame])
         option = "--" + name.replace("_", "-")
         if parameter.default is parameter.empty:
             parser.add_argument(name, type=kind)
+        elif parameter.default == ():
+            parser.add_argument(option, type=kind, nargs="+", default=())
         elif kind is bool:
             parser.add_argument(option, action="store_true")
         else:
@@ -179,6 +228,16 @@ def _declare(parser: argparse.ArgumentParser, command: Callable[..., DataFrame])
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (20)")
 
 
+def _source(
+    location: str, format: str, options: Sequence[str], splits: Sequence[str]
+) -> TableSource:
+    partitioning = {
+        name: Partitioning(column, *map(int, numbers))
+        for name, column, *numbers in (split.split(":") for split in splits)
+    }
+    return TableSource(location, format, dict(pair.split("=", 1) for pair in options), partitioning)
+
+
 def _read(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
     store = Store.open(spark, location)
     return [store.read(name) for name in names]

@@ -46,7 +46,7 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
 def run_together(

@@ -54,17 +54,19 @@ def similar_papers(
     paper: int,
     k: int = 5,
     location: str | None = None,
+    error: float | None = None,
     line_end: str | None = None,
 ) -> DataFrame:
     """Load citation files and rank the ``k`` papers closest to one by the stored edges.
 
     The graph and the progress of the scoring are kept in ``location``, if one is given, so a later
-    question about the same graph is answered without iterating again.
+    question about the same graph is answered without iterating again. Allowing an ``error``
+    confines the work to the part of the graph that the paper's scores rest on.
     """
     require_positive("k", k)
     location = location or scratch.new_folder(spark, "graph")
     store = load_citations(spark, path, location, line_end=line_end)
-    return most_similar(store.read("edges"), paper, k, progress=_progress(store))
+    return most_similar(store.read("edges"), paper, k, error, _progress(store))
 
 
 def store_closest_papers(store: Store, edges: DataFrame, k: int = 5) -> Store:

@@ -87,9 +87,11 @@ def taught_all_core(
 def core_coverage(instructors: DataFrame, courses: DataFrame) -> DataFrame:
     """How many of each department's core courses an instructor has taught, if any."""
     core = _core(courses)
-    taught = count_held(_taught(instructors), core, "code", "core_taught")
-    return lookup(taught, _count(core, "core_total", "dept_id"), "dept_id").withColumn(
-        "taught_all", F.col("core_taught") == F.col("core_total")
+    required = lookup(core, _count(core, "core_total", "dept_id"), "dept_id")
+    return (
+        count_held(_taught(instructors), required, "code", "core_taught")
+        .select("dept_id", "instructor_id", "core_taught", "core_total")
+        .withColumn("taught_all", F.col("core_taught") == F.col("core_total"))
     )
 
 

@@ -6,7 +6,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestweave.frames import fits_broadcast
 from nestweave.operators.skew import lookup
+from nestweave.sources import scratch
 
 
 def find_by_key(
@@ -56,8 +58,14 @@ def update_documents(documents: DataFrame, updates: DataFrame, key: str) -> Data
 def check_links(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     """Add ``problem``: ``null_key``, ``unknown_key``, or null where ``column`` leads to a target.
 
-    The first column of ``targets`` lists the valid keys, repeated or not.
+    The first column of ``targets`` lists the valid keys, repeated or not. If they are too many to
+    broadcast, the distinct keys are checked first, and the rows meet only the unknown ones.
     """
-    known = targets.select(targets[0].alias(column)).distinct().withColumn("_known", F.lit(True))
-    problem = F.when(F.isnull(column), "null_key").when(F.isnull("_known"), "unknown_key")
-    return lookup(rows, known, column, "left").select(*rows.columns, problem.alias("problem"))
+    keys, listed_are_known = targets.select(targets[0].alias(column)).distinct(), True
+    if not fits_broadcast(keys):
+        unknown = rows.select(column).distinct().join(keys, column, "left_anti")
+        keys, listed_are_known = scratch.materialize(unknown, "unknown"), False
+    marked = lookup(rows, keys.withColumn("_listed", F.lit(True)), column, "left")
+    is_unknown = F.isnull("_listed") == listed_are_known
+    problem = F.when(F.isnull(column), "null_key").when(is_unknown, "unknown_key")
+    return marked.select(*rows.columns, problem.alias("problem"))

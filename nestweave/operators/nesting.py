@@ -30,15 +30,18 @@ def pack(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     )
 
 
-def nest(owners: DataFrame, entries: DataFrame, key: str, name: str) -> DataFrame:
+def nest(
+    owners: DataFrame, entries: DataFrame, key: str, name: str, like: DataFrame | None = None
+) -> DataFrame:
     """Embed in each owner, as the list ``name``, the other columns of the entries with its key.
 
     An owner without entries gets an empty list, and entries without an owner are left out. The
-    entries are shuffled once; those of a hot owner are packed by several tasks.
+    entries are shuffled once; those of a hot owner are packed by several tasks. Hot owners are
+    looked for in ``entries``, or in a frame ``like`` it that is cheaper to scan.
     """
     fields = [column for column in entries.columns if column != key]
     entries = entries.where(F.col(key).isNotNull())
-    hot = HotKeys.find(entries, key)
+    hot = HotKeys.find(entries if like is None else like, key)
     keys = [key, *hot.columns]
     scattered = hot.scatter(entries, key).select(*keys, F.struct(*fields).alias("entry"))
     joined = hot.replicate(owners, key).join(pack(scattered, keys, "entry", name), keys, "left")

@@ -61,12 +61,11 @@ def nest_offerings(instructors: DataFrame, course: DataFrame) -> DataFrame:
 
 
 def nest_transcripts(students: DataFrame, courses: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """Each student with ``entries``: one ``(code, course_name, is_core, semester)`` per
-    enrollment in a known course."""
+    """Students with ``entries`` of ``(code, course_name, is_core, semester)`` in known courses."""
     details = heads(courses).select("code", F.col("name").alias("course_name"), "is_core")
     entries = lookup(_enrollment_entries(enrollment), details, "code")
     entries = entries.select("roll_no", *details.columns, "semester")
-    return nest(students, entries, "roll_no", "entries")
+    return nest(students, entries, "roll_no", "entries", like=enrollment)
 
 
 def append_offerings(instructors: DataFrame, course: DataFrame) -> DataFrame:
@@ -87,7 +86,8 @@ def all_rosters(course: DataFrame, enrollment: DataFrame, students: DataFrame) -
     """One row per enrollment of a known student in a known course, with the student's fields."""
     codes = course.select("code").distinct()
     entries = lookup(_enrollment_entries(enrollment), codes, "code", "left_semi")
-    return lookup(entries, students, "roll_no").select("code", "semester", *students.columns)
+    rosters = lookup(entries, students, "roll_no", like=enrollment)
+    return rosters.select("code", "semester", *students.columns)
 
 
 def broken_links(tables: AcademicTables) -> DataFrame:

@@ -6,11 +6,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestweave.frames import union_all
+from nestweave.frames import small_table, union_all
 from nestweave.functions.numbers import comparable
-from nestweave.operators.graph import in_degrees
+from nestweave.operators.graph import in_degrees, vertices_from_edges
 from nestweave.operators.ranking import require_positive, top_k, top_k_per_group
-from nestweave.operators.simrank import simrank
+from nestweave.operators.simrank import simrank, single_source_simrank
 
 
 def most_cited(edges: DataFrame, k: int) -> DataFrame:
@@ -26,17 +26,28 @@ def closest_papers(similarities: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("paper", "place", "similar_paper", "score")
 
 
-def most_similar(edges: DataFrame, paper: Any, k: int = 5, **settings: Any) -> DataFrame:
+def most_similar(
+    edges: DataFrame,
+    paper: Any,
+    k: int = 5,
+    error: float | None = None,
+    progress: str | None = None,
+) -> DataFrame:
     """``(place, paper, score)`` for the ``k`` papers closest to one; zero scores fill the list.
 
-    ``settings`` are passed to :func:`~nestweave.operators.simrank.simrank`.
+    By default the scores are those of a run over all pairs, saved under ``progress``. With an
+    ``error`` they are computed to within it from the paper's own citers, which is far less work.
     """
     require_positive("k", k)
     if edges.where((F.col("src") == paper) | (F.col("dst") == paper)).isEmpty():
         raise ValueError(f"paper {paper} neither cites nor is cited")
-    run = simrank(edges, **settings)
-    others = run.papers.where(F.col("id") != paper).toDF("paper")
-    scores = run.similarities(paper).select(F.col("similar_paper").alias("paper"), "score")
+    if error is None:
+        scores = simrank(edges, progress=progress).similarities(paper)
+    else:
+        wanted = small_table(edges.sparkSession, [(paper,)], edges.select("dst").schema)
+        scores = single_source_simrank(edges, wanted, error)
+    others = vertices_from_edges(edges).where(F.col("id") != paper).toDF("paper")
+    scores = scores.select(F.col("similar_paper").alias("paper"), "score")
     candidates = others.join(scores, "paper", "left").fillna(0.0, ["score"])
     return top_k(candidates, [comparable(F.col("score")).desc(), "paper"], k)
 

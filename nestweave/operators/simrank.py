@@ -23,7 +23,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestweave.frames import fits_broadcast, small_table, union_all
+from nestweave.frames import fits_broadcast, narrowed, small_table, union_all
 from nestweave.operators.closure import citing_closure
 from nestweave.operators.documents import find_by_key
 from nestweave.operators.graph import per_end, transition_weights, vertices_from_edges
@@ -167,7 +167,6 @@ class _Walks:
         self._small = fits_broadcast(links)
         self._from_a = links.toDF("a", "x", "x_weight", "x_wanted")
         self._from_b = links.toDF("b", "y", "y_weight", "y_wanted")
-        self._wanted = F.col("x_wanted") | F.col("y_wanted")
         self._pair = [
             F.least("x", "y").alias("a"),
             F.greatest("x", "y").alias("b"),
@@ -176,8 +175,9 @@ class _Walks:
 
     def first_meetings(self) -> DataFrame:
         """For papers with a common citer, the chance that both step to the same one."""
-        cited = balanced_join(self._from_a.withColumnRenamed("a", "b"), self._from_b, "b")
-        return _summed(cited.where((F.col("x") < F.col("y")) & self._wanted).select(self._pair))
+        wanted = self._from_a.where("x_wanted").withColumnRenamed("a", "b")
+        once = (F.col("x") < F.col("y")) | ~F.col("y_wanted")
+        return _summed(balanced_join(wanted, self._from_b, "b").where(once).select(self._pair))
 
     def advance(self, pairs: DataFrame) -> DataFrame:
         """What ``pairs`` contribute to the pairs they cite, not yet summed.
@@ -192,8 +192,8 @@ class _Walks:
             .groupBy("x", "x_wanted", "b")
             .agg(F.sum(F.col("score") * F.col("x_weight")).alias("x_weight"))
         )
-        cited = hot.join(half, self._from_b, ["b"], "inner")
-        return cited.where((F.col("x") != F.col("y")) & self._wanted).select(self._pair)
+        cited = hot.join(half, narrowed(self._from_b, pairs.select("b")), ["b"], "inner")
+        return cited.where("x != y AND (x_wanted OR y_wanted)").select(self._pair)
 
 
 def _settle(walks: _Walks, error: float, decay: float, start: DataFrame | None = None) -> DataFrame:

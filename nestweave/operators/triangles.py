@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nestweave.operators.graph import ENDS, both_directions, degrees, triplets
 from nestweave.operators.nesting import PIECE, pack
 from nestweave.operators.skew import lookup
+from nestweave.sources import scratch
 
 # This many sampled wedges give transitivity a standard error below 0.001, and far less near 0.
 WEDGE_SAMPLE = 400_000
@@ -30,6 +31,7 @@ def count_triangles(edges: DataFrame) -> DataFrame:
         F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("id"),
         F.when(forward, F.col("dst")).otherwise(F.col("src")).alias("target"),
     )
+    pointed = scratch.materialize(pointed, "pointed")
     lists = pack(pointed, ["id"], "target", "targets").drop(PIECE)
     far = lookup(pointed, lists.toDF("target", "further"), "target")
     common = F.size(F.array_intersect("targets", "further"))

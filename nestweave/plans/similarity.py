@@ -57,6 +57,14 @@ def similar_papers(
     return jobs.similar_papers(spark, path, paper, k, line_end=replay.LINE_END)
 
 
+def similar_papers_local(
+    spark: SparkSession, data_dir: str, paper: int = 2982615777, k: int = 5, error: float = 0.001
+) -> DataFrame:
+    """Find the papers most similar to a given one from its own citers, within a small error."""
+    path = replay.as_line_files(load(spark, data_dir, "citation_lines"))
+    return jobs.similar_papers(spark, path, paper, k, error=error, line_end=replay.LINE_END)
+
+
 def similar_papers_for_all(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Store a lookup table of the most similar papers of every paper, and read it back."""
     store = jobs.store_closest_papers(scratch.new_store(spark), citations(spark, data_dir), k)

@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.app.name": "nestweave",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Graph joins turn few shuffled bytes into many rows; do not merge their tasks too eagerly.
@@ -22,7 +21,10 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over ``spark-submit``, which wins over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # What spark-submit was given can only be seen once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for name, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.config(conf=conf).appName("nestweave").getOrCreate()

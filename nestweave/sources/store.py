@@ -14,13 +14,14 @@ import json
 from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestweave.frames import narrowed, run_together, union_all
+from nestweave.frames import narrowed, run_together, small_table
 from nestweave.sources import files
 
 
@@ -63,10 +64,9 @@ class Store:
 
     def sizes(self) -> DataFrame:
         """``(table, rows)`` for every table."""
-        return union_all(
-            self.read(name).select(F.lit(name).alias("table"), F.count("*").alias("rows"))
-            for name in self.tables
-        )
+        counts = (self.read(name).select(F.lit(name), F.count("*")) for name in self.tables)
+        none = small_table(self.spark, [], "table STRING, rows BIGINT")
+        return reduce(DataFrame.union, counts, none)
 
     def added_since(self, earlier: Store, name: str) -> DataFrame:
         """The rows of a table that were written after an earlier version."""

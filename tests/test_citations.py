@@ -13,6 +13,7 @@ from nestweave.operators.similarity import most_similar
 from nestweave.operators.simrank import approximate_simrank, simrank, single_source_simrank
 from nestweave.plans import similarity
 from nestweave.plans.citations_sql import CITATION_IN_DEGREES, CITATION_RECORDS
+from nestweave.plans.similarity_sql import SIMILAR_PAPERS
 from nestweave.sources.lines import InvalidLine
 from nestweave.sources.store import Store
 from tests import brute_force
@@ -139,6 +140,12 @@ def test_refreshed_scores_are_those_of_the_merged_graph(spark, sample_dir):
     assert_within(similarity.simrank_refresh_after_merge(spark, sample_dir), merged, 0.002)
 
 
+def test_local_scoring_finds_the_same_closest_papers(spark, sample_dir):
+    expected = sorted(sql_rows(sample_dir, SIMILAR_PAPERS))
+    found = rows(similarity.similar_papers_local(spark, sample_dir))
+    assert found == [(*row[:2], pytest.approx(row[2], abs=0.001)) for row in expected]
+
+
 def test_a_refresh_can_lower_scores_and_a_stop_keeps_the_old_ones(spark, tmp_path, stop_at):
     store = jobs.load_links(Store.open(spark, str(tmp_path)), edge_table(spark, [(1, 2), (1, 3)]))
     store = jobs.load_links(jobs.refresh_scores(store, 0.002), edge_table(spark, [(9, 3)]))

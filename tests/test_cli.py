@@ -23,7 +23,7 @@ def run(spark, tmp_path):
 def test_academic_commands(run, awkward_dir, tmp_path):
     target = tmp_path / "collections"
     assert run("audit", awkward_dir, target).count() == 6
-    assert run("migrate", awkward_dir, target).count() == 4
+    assert run("migrate", awkward_dir, target, "--options", "mergeSchema=true").count() == 4
     assert rows(run("roster", target, "NEW'1").select("roll_no")) == [(4,), (4,)]
     assert rows(run("class-size", target, "--instructor", 12)) == [(12, 0, 0, None)]
     assert rows(run("department-courses", target, 3)) == [("cse101", "Lower")]
@@ -31,6 +31,9 @@ def test_academic_commands(run, awkward_dir, tmp_path):
     assert rows(run("taught-all-core", target, "--department", "cse")) == [(11,)]
     assert rows(run("top-courses", target, "--count", 1)) == [(1, "CSE101", "Intro", 14)]
 
+    followed = run("follow", "enrollments", f"{awkward_dir}/enrollment.*", target)
+    assert {("enrollment_counts", 9), ("unmatched", 7)} < set(rows(followed))
+
 
 def test_citation_commands(run, tmp_path):
     path, graph = tmp_path / "citations.json", tmp_path / "graph"

@@ -22,6 +22,7 @@ SQL = ChainMap(
     *map(vars, (social_sql, communities_sql, streams_sql)),
 )
 STATED = [name for name in QUERIES if name.upper() in SQL]
+NEED_A_PAPER = ["similar_papers", "similar_papers_local"]
 
 
 def check(spark, name, data_dir):
@@ -42,17 +43,18 @@ def test_on_awkward_tables_at_scale(spark, awkward_dir, at_scale, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name != "similar_papers"])
+@pytest.mark.parametrize("name", [name for name in STATED if name not in NEED_A_PAPER])
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
-def test_similar_papers_fails_on_empty_tables(spark, empty_dir):
+@pytest.mark.parametrize("name", NEED_A_PAPER)
+def test_asking_about_a_paper_fails_on_empty_tables(spark, empty_dir, name):
     with pytest.raises(ValueError, match="neither cites nor is cited"):
-        QUERIES["similar_papers"](spark, empty_dir)
+        QUERIES[name](spark, empty_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED + NEED_A_PAPER])
 def test_estimates_and_models_on_empty_tables(spark, empty_dir, name):
     expected = {"approx_students_per_course": [(None, 0, 0)], "approx_transitivity": [(0, None)]}
     assert QUERIES[name](spark, empty_dir).collect() == expected.get(name, [])
