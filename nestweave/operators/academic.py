@@ -12,6 +12,7 @@ from nestweave.operators.documents import find_by_key
 from nestweave.operators.nesting import heads, list_lengths, unnest
 from nestweave.operators.ranking import top_k, top_k_per_group
 from nestweave.operators.skew import lookup
+from nestweave.sources import scratch
 
 # Sketches of 2^14 roll numbers are exact up to that size; beyond it the standard error is 0.8%.
 _SKETCH_BITS = 14
@@ -86,8 +87,8 @@ def taught_all_core(
 
 def core_coverage(instructors: DataFrame, courses: DataFrame) -> DataFrame:
     """How many of each department's core courses an instructor has taught, if any."""
-    core = _core(courses)
-    required = lookup(core, _count(core, "core_total", "dept_id"), "dept_id")
+    core = scratch.measured(_core(courses), "core")
+    required = lookup(core, _core_totals(core), "dept_id")
     return (
         count_held(_taught(instructors), required, "code", "core_taught")
         .select("dept_id", "instructor_id", "core_taught", "core_total")
@@ -97,10 +98,10 @@ def core_coverage(instructors: DataFrame, courses: DataFrame) -> DataFrame:
 
 def completed_core(students: DataFrame, courses: DataFrame, enrollment: DataFrame) -> DataFrame:
     """For each student, whether they enrolled in all core courses of their own department."""
-    core = _core(courses)
+    core = scratch.measured(_core(courses), "core")
     enrolled = enrollment.select("roll_no", F.col("course_id").alias("code"))
     taken = count_held(enrolled, core, "code", "core_taken")
-    totals = _count(core, "core_total", "dept_id")
+    totals = _core_totals(core)
     return (
         lookup(students.select("roll_no", "dept_id"), totals, "dept_id", "left")
         .join(taken, ["roll_no", "dept_id"], "left")
@@ -198,6 +199,10 @@ def _core(courses: DataFrame) -> DataFrame:
     return heads(courses).where(required).select("code", "dept_id")
 
 
+def _core_totals(core: DataFrame) -> DataFrame:
+    return scratch.measured(_count(core, "core_total", "dept_id"), "totals")
+
+
 def _taught(instructors: DataFrame) -> DataFrame:
     return unnest(instructors, "id", "courses").select(F.col("id").alias("instructor_id"), "code")
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestweave.operators.skew import lookup
+from nestweave.sources import scratch
 
 
 def count_held(holdings: DataFrame, required: DataFrame, item: str, name: str) -> DataFrame:
     """Count distinct required items by the other columns of both tables; no row stands for 0."""
-    matched = lookup(holdings, required, item).distinct()
+    matched = lookup(holdings, scratch.measured(required, "required"), item).distinct()
     return matched.groupBy(matched.drop(item).columns).agg(F.count("*").alias(name))
 
 

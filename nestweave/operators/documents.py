@@ -11,12 +11,17 @@ from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
 
 
+def distinct_keys(table: DataFrame, name: str) -> DataFrame:
+    """The distinct values of a table's first column, under the given name, ready for a lookup."""
+    return scratch.measured(table.select(table[0].alias(name)).distinct(), "keys")
+
+
 def find_by_key(
     documents: DataFrame, key: str, wanted: Any, fields: Sequence[str] | None = None
 ) -> DataFrame:
     """The documents with a wanted key: one value, or a DataFrame whose first column lists them."""
     if isinstance(wanted, DataFrame):
-        found = lookup(documents, wanted.select(wanted[0].alias(key)).distinct(), key, "left_semi")
+        found = lookup(documents, distinct_keys(wanted, key), key, "left_semi")
     else:
         found = documents.where(F.col(key) == F.lit(wanted))
     return found.select(*(fields or documents.columns))
@@ -61,7 +66,7 @@ def check_links(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     The first column of ``targets`` lists the valid keys, repeated or not. If they are too many to
     broadcast, the distinct keys are checked first, and the rows meet only the unknown ones.
     """
-    keys, listed_are_known = targets.select(targets[0].alias(column)).distinct(), True
+    keys, listed_are_known = distinct_keys(targets, column), True
     if not fits_broadcast(keys):
         unknown = rows.select(column).distinct().join(keys, column, "left_anti")
         keys, listed_are_known = scratch.materialize(unknown, "unknown"), False

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestweave.operators.documents import distinct_keys
 from nestweave.operators.nesting import PIECE, max_entries
 from nestweave.operators.ranking import number_rows, sort_positions
 from nestweave.operators.skew import lookup
@@ -146,7 +147,7 @@ def join_vertices(
 
 def induced_subgraph(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
     """The edges with both ends among the ids in the first column of ``vertex_ids``."""
-    ids = vertex_ids.select(vertex_ids[0]).distinct()
+    ids = distinct_keys(vertex_ids, "id")
     kept = edges
     for end in ENDS:
         kept = lookup(kept, ids.toDF(end), end, "left_semi", like=edges)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestweave.operators.skew import HotKeys, lookup
+from nestweave.sources import scratch
 
 PIECE = "piece"
 MAX_ENTRIES_SETTING = "spark.nestweave.lists.maxEntries"
@@ -101,7 +102,7 @@ def append_entries(documents: DataFrame, entries: DataFrame, key: str, name: str
         F.max(PIECE).alias("_last"), F.max_by(entry_count(name), PIECE).alias("_filled")
     )
     packed = nest(heads(documents).drop(name).join(tails, key), entries, key, name)
-    packed = packed.where(entry_count(name) > 0)
+    packed = scratch.materialize(packed.where(entry_count(name) > 0), "entries")
     fits = (F.col(PIECE) == 0) & (F.col("_filled") + entry_count(name) <= max_entries(documents))
     extensions = packed.where(fits).select(
         key, F.col("_last").alias(PIECE), F.col(name).alias("_added")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestweave.frames import union_all
-from nestweave.operators.documents import check_links, first_per_key
+from nestweave.operators.documents import check_links, find_by_key, first_per_key
 from nestweave.operators.nesting import PIECE, append_entries, heads, nest
 from nestweave.operators.skew import lookup
 
@@ -84,8 +84,7 @@ def merge_courses(courses: DataFrame, course: DataFrame, enrollment: DataFrame)
 
 def all_rosters(course: DataFrame, enrollment: DataFrame, students: DataFrame) -> DataFrame:
     """One row per enrollment of a known student in a known course, with the student's fields."""
-    codes = course.select("code").distinct()
-    entries = lookup(_enrollment_entries(enrollment), codes, "code", "left_semi")
+    entries = find_by_key(_enrollment_entries(enrollment), "code", course.select("code"))
     rosters = lookup(entries, students, "roll_no", like=enrollment)
     return rosters.select("code", "semester", *students.columns)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nestweave.functions.parsing import text_id
 from nestweave.operators.skew import lookup
+from nestweave.sources import scratch
 from nestweave.sources.lines import read_lines, require_valid
 
 
@@ -28,7 +29,7 @@ def parse_with_headers(lines: DataFrame, src: str = "src", dst: str = "dst") ->
     layouts = lines.where(is_header).select(
         "file_name", _field_number(src).alias("_src_at"), _field_number(dst).alias("_dst_at")
     )
-    return _parse_by_layout(lines.where(~is_header), layouts)
+    return _parse_by_layout(_with_layouts(lines.where(~is_header), layouts))
 
 
 def read_edges_headerless(
@@ -43,19 +44,19 @@ def read_edges_csv(
     spark: SparkSession, path: str, src: str = "src", dst: str = "dst", line_end: str | None = None
 ) -> DataFrame:
     """Parse the data lines of the files under ``path``, each by its own header."""
-    # A file scan yields the same rows in the same order every time, so these numbers are stable.
-    lines = read_lines(spark, path, line_end).withColumn("_row", F.monotonically_increasing_id())
+    lines = read_lines(spark, path, line_end)
     layouts = (
         lines.where(F.col("split_start") == 0)
+        .withColumn("row", F.monotonically_increasing_id())
         .groupBy("file_name")
         .agg(
-            F.min("_row").alias("_header_row"),
-            F.min_by(_field_number(src), "_row").alias("_src_at"),
-            F.min_by(_field_number(dst), "_row").alias("_dst_at"),
+            F.min_by(F.xxhash64("line"), "row").alias("_header"),
+            F.min_by(_field_number(src), "row").alias("_src_at"),
+            F.min_by(_field_number(dst), "row").alias("_dst_at"),
         )
     )
-    parsed = _parse_by_layout(lines, layouts).where(F.col("_row") != F.col("_header_row"))
-    return parsed.select("file_name", "line", "valid", "src", "dst")
+    data = _without_headers(_with_layouts(lines, layouts))
+    return _parse_by_layout(data.drop("split_start", "_header"))
 
 
 def valid_edges(parsed: DataFrame) -> DataFrame:
@@ -68,9 +69,24 @@ def _field_number(name: str) -> Column:
     return F.find_in_set(F.lit(name), F.col("line"))
 
 
-def _parse_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    located = lookup(lines, layouts, "file_name", "left")
-    return _with_ends(located, F.col("_src_at"), F.col("_dst_at")).drop("_src_at", "_dst_at")
+def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    return lookup(lines, scratch.measured(layouts, "layouts"), "file_name", "left")
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop one copy of each file's header text; stray copies stay.
+
+    Going by text and not by row number keeps this right however a scan splits the files.
+    """
+    like_header = F.xxhash64("line") == F.col("_header")
+    strays = F.col("count") - (F.col("split_start") == 0).cast("int")
+    copies = lines.where(like_header).groupBy(lines.columns).count()
+    kept = copies.withColumn("copy", F.explode(F.array_repeat(F.lit(0), strays.cast("int"))))
+    return lines.where(~like_header).union(kept.select(lines.columns))
+
+
+def _parse_by_layout(lines: DataFrame) -> DataFrame:
+    return _with_ends(lines, F.col("_src_at"), F.col("_dst_at")).drop("_src_at", "_dst_at")
 
 
 def _with_ends(lines: DataFrame, src_at: Column, dst_at: Column) -> DataFrame:

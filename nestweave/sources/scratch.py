@@ -17,6 +17,7 @@ from typing import Any
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from nestweave.frames import fits_broadcast
 from nestweave.sources import files
 from nestweave.sources.store import Store
 
@@ -111,6 +112,15 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return save(frame, label).table
 
 
+def measured(frame: DataFrame, label: str) -> DataFrame:
+    """``frame``, saved first if Spark takes it to be too large to broadcast.
+
+    Spark assumes that a filter or an aggregation is about as large as its input. Once saved, the
+    true size decides, which often spares the other side of a join its shuffle.
+    """
+    return frame if fits_broadcast(frame) else materialize(frame, label)
+
+
 @contextmanager
 def temporary(frame: DataFrame, label: str) -> Iterator[DataFrame]:
     """``frame`` computed once, for use within a ``with`` block only."""

@@ -69,6 +69,12 @@ def test_each_file_is_read_by_its_own_header_across_splits(spark, tmp_path):
     assert edges == [(at, -at, 1.0) for at in range(-399, 400) if at]
 
 
+def test_an_edge_that_reads_like_its_header_is_kept(spark, tmp_path):
+    (tmp_path / "numbered.csv").write_text("0,1\n0,1\n2,3\n0,1\n")
+    parsed = edge_files.read_edges_csv(spark, str(tmp_path), src="0", dst="1")
+    assert rows(parsed.select("src", "dst")) == [(0, 1), (0, 1), (2, 3)]
+
+
 def test_a_long_archived_file_is_replayed_in_parts_with_its_header(spark):
     lines = [("big", 1, "dst,src"), *(("big", at, f"0,{at}") for at in range(2, 50))]
     table = small_table(spark, lines[::-1], "file_name STRING, line_no BIGINT, line STRING")
