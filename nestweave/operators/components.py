@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestweave.operators.graph import ENDS, both_directions, simple_edges, triplets
-from nestweave.operators.skew import lookup
+from nestweave.operators.skew import HotKeys, lookup
 from nestweave.sources import scratch
 
+# How many further pointers are followed in each level.
 _JUMPS = 3
 
 
@@ -69,12 +70,14 @@ def _choose_groups(edges: DataFrame) -> DataFrame:
     They always end in two vertices that point at each other; the lower one names the group. Ranks
     are hashes, so that no numbering of the vertices makes contraction slow.
     """
-    lowest = F.min_by("neighbor", F.xxhash64("neighbor")).alias("at")
+    lowest = F.min_by("neighbor", F.xxhash64("neighbor")).alias("via")
     with scratch.temporary(both_directions(edges).groupBy("id").agg(lowest), "hooks") as hooks:
-        walk = hooks
+        hubs = HotKeys.find(hooks, "via")
+        # The last two vertices of each walk. A walk grows at its start, so the hot keys stay put.
+        walks = hooks.select("id", "id", "via").toDF("id", "before", "last")
         for _ in range(_JUMPS):
-            moved = lookup(walk, hooks.toDF("at", "next"), "at", like=hooks)
-            walk = moved.select("id", "at", "next").toDF("id", "before", "at")
-        lower = F.xxhash64("before") < F.xxhash64("at")
-        group = F.when(lower, F.col("before")).otherwise(F.col("at"))
-        return scratch.materialize(walk.select("id", group.alias("group")), "groups")
+            longer = hubs.join(hooks, walks.withColumnRenamed("id", "via"), ["via"], "inner")
+            walks = longer.drop("via")
+        lower = F.xxhash64("before") < F.xxhash64("last")
+        group = F.when(lower, F.col("before")).otherwise(F.col("last"))
+        return scratch.materialize(walks.select("id", group.alias("group")), "groups")

@@ -2,12 +2,10 @@ import os
 
 import pytest
 
-from nestweave.operators.nesting import MAX_ENTRIES_SETTING
-from nestweave.operators.skew import MIN_ROWS_SETTING
 from nestweave.session import build_session
 from nestweave.sources import files, scratch
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import Stopped, settings, write_tables
+from tests.support import AT_SCALE, Stopped, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +13,7 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -47,9 +46,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, salting, lists in pieces."""
-    low_limits = {MIN_ROWS_SETTING: 4, MAX_ENTRIES_SETTING: 3}
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **low_limits}):
+    with settings(spark, AT_SCALE):
         yield
 
 

@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nestweave.frames import small_table
+from nestweave.operators.nesting import MAX_ENTRIES_SETTING
+from nestweave.operators.skew import MIN_ROWS_SETTING
 from nestweave.schemas import TABLES
 
+# These make small inputs take the paths of large ones: no broadcasts, salting, lists in pieces.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_ROWS_SETTING: 4, MAX_ENTRIES_SETTING: 3}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""

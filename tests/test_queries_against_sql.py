@@ -1,6 +1,7 @@
 """Each query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
 from collections import ChainMap
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,7 +15,7 @@ from nestweave.plans import (
     streams_sql,
 )
 from nestweave.plans.catalog import all_queries
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import AT_SCALE, assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 SQL = ChainMap(
@@ -25,7 +26,7 @@ STATED = [name for name in QUERIES if name.upper() in SQL]
 NEED_A_PAPER = ["similar_papers", "similar_papers_local"]
 
 
-def check(spark, name, data_dir):
+def check(name, spark, data_dir):
     result = QUERIES[name](spark, data_dir)
     plan = physical_plan(result)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "Python"):
@@ -33,19 +34,31 @@ def check(spark, name, data_dir):
     assert_matches_sql(result, data_dir, SQL[name.upper()])
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_at_scale(spark, awkward_dir, at_scale, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", [name for name in STATED if name not in NEED_A_PAPER])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Start all selected comparisons, a few at a time: tiny queries leave most cores idle."""
+    large = spark.newSession()
+    for name, value in AT_SCALE.items():
+        large.conf.set(name, value)
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward_at_scale": (large, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(check, name, *inputs[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [(name, tables) for name in STATED for tables in ("sample", "awkward_at_scale")]
+    + [(name, "empty") for name in STATED if name not in NEED_A_PAPER],
+)
+def test_query_matches_its_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
 
 
 @pytest.mark.parametrize("name", NEED_A_PAPER)
