@@ -27,7 +27,8 @@ class Adjacency:
         arcs = both_directions(edges)
         self._hubs = HotKeys.find(arcs, "id")
         self._keys = ["id", *self._hubs.columns]
-        placed = self._hubs.scatter(arcs, "id").repartition(_partitions(edges), *self._keys)
+        self._partitions = _partitions(edges)
+        placed = self._hubs.scatter(arcs, "id").repartition(self._partitions, *self._keys)
         lists = pack(placed, self._keys, "neighbor", "neighbors").drop(PIECE)
         self._lists = lists.sortWithinPartitions(self._keys)
 
@@ -53,7 +54,11 @@ class Adjacency:
         reductions such as a minimum or a union.
         """
         receivers = F.array_append("neighbors", F.col("id")) if to_self else F.col("neighbors")
-        senders = self._lists.hint("merge").join(self._hubs.replicate(values, "id"), self._keys)
+        copies = self._hubs.replicate(values, "id")
+        if self._partitions != shuffle_partitions(values):
+            # Otherwise Spark would move the lists to the values, which have more partitions.
+            copies = copies.repartition(self._partitions, *self._keys)
+        senders = self._lists.hint("merge").join(copies, self._keys)
         return senders.select(F.explode(receivers).alias("id"), *values.drop("id").columns)
 
 

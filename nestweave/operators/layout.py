@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nestweave.functions.vectors import column_sum
 from nestweave.operators.graph import ENDS, degrees
-from nestweave.operators.merging import choose_merges
+from nestweave.operators.merging import admit, merge_applications
 from nestweave.operators.modularity import community_graph
 from nestweave.operators.ranking import number_rows
 from nestweave.operators.skew import lookup
@@ -32,7 +32,8 @@ def community_layout(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """
     labels = labels.select("id", "label")
     links = scratch.materialize(community_graph(edges, labels).toDF(*ENDS, "edges"), "communities")
-    hosts = choose_merges(links, edges.count()).toDF("label", "host")
+    applications = scratch.materialize(merge_applications(links, edges.count()), "applied")
+    hosts = scratch.materialize(admit(applications).toDF("label", "host"), "hosts")
     members = lookup(labels.join(degrees(edges), "id"), hosts, "label", "left", like=labels)
     order = [F.coalesce("host", "label"), "label", F.desc("degree"), "id"]
     numbered = number_rows(members, order, "number")

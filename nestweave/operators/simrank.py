@@ -112,6 +112,7 @@ def simrank(
     weights = transition_weights(edges)
     links = scratch.save(weights, "links", digest=F.bit_xor(F.xxhash64("src", "dst")))
     root = progress or scratch.new_folder(spark, "simrank")
+    # The folder is named after the edges, so that steps saved for another graph are never used.
     graph = f"{root}/graph-{links.rows}-{links.metrics['digest']}"
     walks = _Walks(links.table.withColumn("wanted", F.lit(True)))
     meetings, peaks = walks.first_meetings(), []
@@ -119,7 +120,7 @@ def simrank(
     for step in range(1, max_iterations + 1):
         folder = f"{graph}/step={step}"
         peaks.append(_save_step(meetings, folder))
-        if decay**step * peaks[-1] < tolerance:
+        if decay**step * peaks[-1] < tolerance or not peaks[-1]:
             break
         meetings = _summed(walks.advance(spark.read.schema(schema).parquet(folder)))
     saved = spark.read.schema(schema).parquet(graph).where(F.col("step") <= len(peaks))

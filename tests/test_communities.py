@@ -121,7 +121,7 @@ def test_many_communities_join_a_hub_at_once_but_only_while_that_gains(spark, at
     edges = spokes + [(0, 0)] * 20 + [(99, 99)] * 60
     labels = {vertex: vertex for vertex in brute_force.neighbors(edges)}
     links = edge_table(spark, edges).groupBy("src", "dst").count().toDF("src", "dst", "edges")
-    merges = rows(merging.choose_merges(links, len(edges)))
+    merges = rows(merging.admit(merging.merge_applications(links, len(edges))))
     assert 5 < len(merges) < 60
     for leaf, host in merges:
         before = brute_force.modularity(edges, labels)

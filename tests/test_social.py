@@ -12,7 +12,7 @@ from nestweave.operators.components import connected_components
 from nestweave.operators.reach import approx_reach
 from nestweave.plans import social
 from tests import brute_force
-from tests.support import assert_rows, complete_pairs, edge_table, rows
+from tests.support import assert_rows, complete_pairs, edge_table, physical_plan, rows, settings
 
 
 def mean_reach(edges, hops: int) -> list[float]:
@@ -54,6 +54,16 @@ def test_a_hub_reaches_every_neighbour_once_per_edge(spark, at_scale):
     assert delivered == sorted(edges + [(b, a) for a, b in edges])
 
 
+@pytest.mark.parametrize("partitions", [2, 200])
+def test_sending_never_shuffles_the_neighbour_lists(spark, partitions):
+    fixed_plan = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": False}
+    edges = edge_table(spark, brute_force.random_edges(3, 20, 40))
+    with settings(spark, fixed_plan), Adjacency(edges) as lists:
+        plan = physical_plan(lists.send(graph.degrees(edges)))
+    above_the_lists = plan[: plan.index("InMemoryTableScan")]
+    assert "Exchange" not in above_the_lists and "Sort [" not in above_the_lists
+
+
 def test_components_of_long_chains_stars_and_islands(spark):
     shuffled = random.Random(5).sample(range(5000, 7000), 2000)
     edges = [
