@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestweave.frames import union_all
+from nestweave.frames import fits_broadcast, union_all
 from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
 
-_HOPS_PER_SAVE = 3
+_SMALL_GRAPH_STRIDE = 3
 
 
 def citing_closure(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -17,15 +17,18 @@ def citing_closure(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """
     citations = edges.select(F.col("dst").alias("paper"), "src")
     reached = targets.select(targets[0].alias("paper"), F.lit(0).alias("hops"))
+    # A large graph goes hop by hop: a saved frontier has a known size, so a small one is broadcast
+    # and the edges are scanned but not shuffled.
+    stride = _SMALL_GRAPH_STRIDE if fits_broadcast(citations) else 1
     depth, saved = 0, None
     while True:
-        levels = [reached.where(F.col("hops") == depth)]
-        for _ in range(_HOPS_PER_SAVE):
+        levels = [scratch.measured(reached.where(F.col("hops") == depth), "frontier")]
+        for _ in range(stride):
             citers = lookup(citations, levels[-1], "paper")
             levels.append(citers.select("src", F.col("hops") + 1).toDF("paper", "hops").distinct())
         found = union_all([reached, *levels[1:]])
         nearest = found.groupBy("paper").agg(F.min("hops").alias("hops"))
         saved = scratch.save(nearest, "closure", replaces=saved, depth=F.max("hops"))
-        reached, depth = saved.table, depth + _HOPS_PER_SAVE
+        reached, depth = saved.table, depth + stride
         if saved.metrics["depth"] != depth:
             return reached

@@ -123,8 +123,9 @@ def simrank(
         if decay**step * peaks[-1] < tolerance or not peaks[-1]:
             break
         meetings = _summed(walks.advance(spark.read.schema(schema).parquet(folder)))
-    saved = spark.read.schema(schema).parquet(graph).where(F.col("step") <= len(peaks))
-    return SimRankRun(vertices_from_edges(links.table), saved, peaks, decay, tolerance)
+    saved = spark.read.schema(f"{schema.toDDL()}, step INT").parquet(graph)
+    terms = saved.where(F.col("step") <= len(peaks))
+    return SimRankRun(vertices_from_edges(links.table), terms, peaks, decay, tolerance)
 
 
 def approximate_simrank(
