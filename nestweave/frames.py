@@ -32,10 +32,10 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's size limit for broadcast joins."""
+def fits_broadcast(frame: DataFrame, share: float = 1.0) -> bool:
+    """Whether ``frame`` is within the session's size limit for broadcasts, or a share of it."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= share * settings.autoBroadcastJoinThreshold()
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:

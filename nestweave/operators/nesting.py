@@ -45,7 +45,9 @@ def nest(
     hot = HotKeys.find(entries if like is None else like, key)
     keys = [key, *hot.columns]
     scattered = hot.scatter(entries, key).select(*keys, F.struct(*fields).alias("entry"))
-    joined = hot.replicate(owners, key).join(pack(scattered, keys, "entry", name), keys, "left")
+    # The lists are larger than Spark estimates and already partitioned, so the owners move.
+    lists = pack(scattered, keys, "entry", name).hint("merge")
+    joined = hot.replicate(owners, key).join(lists, keys, "left")
     piece = F.coalesce(PIECE, F.lit(0))
     if hot:
         joined = joined.where((F.col(hot.salt) == 0) | F.col(name).isNotNull())

@@ -166,7 +166,7 @@ class _Walks:
 
     def __init__(self, links: DataFrame):
         links = links.select("src", "dst", "weight", "wanted")
-        self._small = fits_broadcast(links)
+        self._links_fit = fits_broadcast(links)
         self._from_a = links.toDF("a", "x", "x_weight", "x_wanted")
         self._from_b = links.toDF("b", "y", "y_weight", "y_wanted")
         self._pair = [
@@ -187,14 +187,17 @@ class _Walks:
         One side moves at a time, with a sum in between, so a pair costs the sum of its papers'
         list lengths and not their product.
         """
-        papers = pairs.select(per_end(id=("a", "b")))
-        hot = HotKeys() if self._small else HotKeys.find(papers, "id")
+        if self._links_fit:
+            hot, from_a, from_b = HotKeys(), F.broadcast(self._from_a), F.broadcast(self._from_b)
+        else:
+            hot = HotKeys.find(pairs.select(per_end(id=("a", "b"))), "id")
+            from_a, from_b = self._from_a, narrowed(self._from_b, pairs.select("b"))
         half = (
-            hot.join(pairs, self._from_a, ["a"], "inner")
+            hot.join(pairs, from_a, ["a"], "inner")
             .groupBy("x", "x_wanted", "b")
             .agg(F.sum(F.col("score") * F.col("x_weight")).alias("x_weight"))
         )
-        cited = hot.join(half, narrowed(self._from_b, pairs.select("b")), ["b"], "inner")
+        cited = hot.join(half, from_b, ["b"], "inner")
         return cited.where("x != y AND (x_wanted OR y_wanted)").select(self._pair)
 
 

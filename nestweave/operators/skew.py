@@ -42,7 +42,7 @@ class HotKeys:
 
         ``weight`` says how many rows each row stands for, such as the length of a list in it.
         """
-        if fits_broadcast(rows):
+        if _too_small_to_skew(rows):
             return cls()
         stride = max(_min_rows(rows) / _SAMPLED_ROWS, 1.0)
         weight = F.lit(1) if weight is None else weight
@@ -102,13 +102,14 @@ def lookup(
 ) -> DataFrame:
     """Join many ``facts`` per key to a ``table`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts a table within
-    the session's size limit. Beyond it, hot values of the first key column are salted. They are
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table within the session's
+    size limit is broadcast. Beyond it, hot values of the first key column are salted. They are
     looked for in ``facts``, or in a frame ``like`` it that is cheaper to scan.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return facts.join(table, keys, how)
+        # Inside a larger plan the estimate may differ, and a shuffle here would be unsalted.
+        return facts.join(table if _too_small_to_skew(facts) else F.broadcast(table), keys, how)
     hot = HotKeys.find(facts if like is None else like, keys[0], weight)
     return hot.join(facts, table, keys, how)
 
@@ -147,6 +148,11 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def _too_small_to_skew(rows: DataFrame) -> bool:
+    """Stricter than the broadcast limit, because the rows of a hot key compress very well."""
+    return fits_broadcast(rows, share=1 / 4)
+
+
 def _min_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 

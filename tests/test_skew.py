@@ -52,6 +52,13 @@ def test_lookup_spreads_copies_of_one_row(spark, facts, at_scale):
         assert largest_share(lookup(facts, table, "key")) < 0.25
 
 
+def test_a_table_that_passed_the_size_check_is_never_shuffled_unsalted(spark, facts):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
+        joined = lookup(facts, spark.range(10).toDF("key"), "key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        assert "BroadcastHashJoin" in physical_plan(joined)
+
+
 def test_balanced_join_spreads_a_key_that_is_long_on_both_sides(spark, at_scale):
     def side(name, lengths):
         keys = [key for key, length in enumerate(lengths) for _ in range(length)]
