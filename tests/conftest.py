@@ -44,6 +44,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Runs a test on the sample tables and on the hand-made corner cases."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def at_scale(spark):
     with settings(spark, AT_SCALE):

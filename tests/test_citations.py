@@ -109,9 +109,9 @@ def test_hubs_long_lists_and_text_ids_are_scored_in_full(spark, at_scale):
     assert_rows(run.scores(), score_rows(brute_force.simrank(edges, tolerance=0.05)))
 
 
-def test_approximate_scores_keep_their_bound(spark, sample_dir):
-    edges = complete_pairs(sample_dir, "citation_links")
-    assert_within(similarity.simrank_approximate(spark, sample_dir), edges, 0.02)
+def test_approximate_scores_keep_their_bound(spark, data_dir):
+    edges = complete_pairs(data_dir, "citation_links")
+    assert_within(similarity.simrank_approximate(spark, data_dir), edges, 0.02)
 
 
 def test_the_bound_holds_where_many_small_changes_add_up(spark):
@@ -119,11 +119,11 @@ def test_the_bound_holds_where_many_small_changes_add_up(spark):
     assert_within(approximate_simrank(edge_table(spark, complete), error=0.1), complete, 0.1)
 
 
-def test_single_source_scores_keep_their_bound(spark, sample_dir):
-    ranked = sql_rows(sample_dir, f"{CITATION_IN_DEGREES} ORDER BY in_degree DESC, paper LIMIT 20")
+def test_single_source_scores_keep_their_bound(spark, data_dir):
+    ranked = sql_rows(data_dir, f"{CITATION_IN_DEGREES} ORDER BY in_degree DESC, paper LIMIT 20")
     assert_within(
-        similarity.simrank_single_source(spark, sample_dir),
-        complete_pairs(sample_dir, "citation_links"),
+        similarity.simrank_single_source(spark, data_dir),
+        complete_pairs(data_dir, "citation_links"),
         0.005,
         lambda a, b: a != b and a in dict(ranked),
     )
@@ -134,15 +134,15 @@ def test_a_single_source_is_compared_with_papers_outside_its_closure(spark):
     assert_rows(found, [(4, 5, 0.4275)])
 
 
-def test_refreshed_scores_are_those_of_the_merged_graph(spark, sample_dir):
-    delivered = sql_rows(sample_dir, f"WITH {CITATION_RECORDS} SELECT src, dst FROM mentions")
-    merged = complete_pairs(sample_dir, "citation_links") + delivered
-    assert_within(similarity.simrank_refresh_after_merge(spark, sample_dir), merged, 0.002)
+def test_refreshed_scores_are_those_of_the_merged_graph(spark, data_dir):
+    delivered = sql_rows(data_dir, f"WITH {CITATION_RECORDS} SELECT src, dst FROM mentions")
+    merged = complete_pairs(data_dir, "citation_links") + delivered
+    assert_within(similarity.simrank_refresh_after_merge(spark, data_dir), merged, 0.002)
 
 
-def test_local_scoring_finds_the_same_closest_papers(spark, sample_dir):
-    expected = sorted(sql_rows(sample_dir, SIMILAR_PAPERS))
-    found = rows(similarity.similar_papers_local(spark, sample_dir))
+def test_local_scoring_finds_the_same_closest_papers(spark, data_dir):
+    expected = sorted(sql_rows(data_dir, SIMILAR_PAPERS))
+    found = rows(similarity.similar_papers_local(spark, data_dir))
     assert found == [(*row[:2], pytest.approx(row[2], abs=0.001)) for row in expected]
 
 

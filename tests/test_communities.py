@@ -91,9 +91,7 @@ def test_merging_the_same_crawls_again_changes_nothing(spark, tmp_path):
     assert store.read("quarantine").count() == 2
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_optimized_communities_keep_their_promises(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_optimized_communities_keep_their_promises(spark, data_dir):
     edges = complete_pairs(data_dir, "social_edges")
     found = rows(communities.optimize_modularity(spark, data_dir))
     labels = {vertex: label for vertex, label, _ in found}
@@ -143,6 +141,13 @@ def test_the_layout_keeps_vertices_and_communities_apart(spark, sample_dir):
         assert any(high < other_low) or any(other_high < low)
 
 
+def test_the_layout_gives_every_awkward_vertex_its_own_place(spark, awkward_dir):
+    vertices = sorted(brute_force.neighbors(complete_pairs(awkward_dir, "social_edges")))
+    placed = rows(communities.social_graph_layout(spark, awkward_dir))
+    assert [row[0] for row in placed] == vertices
+    assert min(math.dist(a[2:], b[2:]) for a, b in combinations(placed, 2)) > 0.1
+
+
 def test_diffusion_worked_out_by_hand(spark):
     vectors = [(1, [2.0, 0.0]), (2, [0.0, 1.0])]
     start = small_table(spark, vectors, "id BIGINT, membership ARRAY<DOUBLE>")
@@ -151,15 +156,15 @@ def test_diffusion_worked_out_by_hand(spark):
     assert np.allclose([vector for _, vector in rows(found)], expected)
 
 
-def test_random_memberships_diffuse_as_by_brute_force(spark, sample_dir):
-    lists = brute_force.neighbors(complete_pairs(sample_dir, "social_edges"))
-    drawn = [value for *_, value in rows(communities.init_membership(spark, sample_dir))]
+def test_random_memberships_diffuse_as_by_brute_force(spark, data_dir):
+    lists = brute_force.neighbors(complete_pairs(data_dir, "social_edges"))
+    drawn = [value for *_, value in rows(communities.init_membership(spark, data_dir))]
     vectors = dict(zip(sorted(lists), np.reshape(drawn, (-1, 5)), strict=True))
     for _ in range(10):
         sums = {vertex: sum(vectors[other] for other in lists[vertex]) for vertex in lists}
         vectors = {vertex: total / total.sum() for vertex, total in sums.items()}
     assert_rows(
-        communities.diffuse_random_membership(spark, sample_dir),
+        communities.diffuse_random_membership(spark, data_dir),
         [(vertex, at, float(vectors[vertex][at])) for vertex in lists for at in range(5)],
     )
 

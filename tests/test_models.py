@@ -77,9 +77,8 @@ def test_pairs_with_unseen_vertices_and_extreme_ids_are_scored(spark):
     assert all(0 <= row[3] <= 1 for row in found)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_affiliations_explain_the_edges_better_than_degrees(spark, request, tables):
-    edges = brute_force.simple(complete_pairs(request.getfixturevalue(tables), "social_edges"))
+def test_affiliations_explain_the_edges_better_than_degrees(spark, data_dir):
+    edges = brute_force.simple(complete_pairs(data_dir, "social_edges"))
     store = jobs.fit_affiliation_model(scratch.new_store(spark), edge_table(spark, edges))
     lists = brute_force.neighbors(edges)
     strengths = {vertex: [] for vertex in lists}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestweave.frames import small_table
 from nestweave.operators import ranking
+from nestweave.operators.nesting import nest, unnest
 from nestweave.operators.skew import HotKeys, balanced_join, lookup
 from tests.support import physical_plan, rows, settings
 
@@ -52,6 +53,12 @@ def test_lookup_spreads_copies_of_one_row(spark, facts, at_scale):
         assert largest_share(lookup(facts, table, "key")) < 0.25
 
 
+def test_a_hot_document_is_packed_by_many_tasks(spark, facts, at_scale):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        documents = nest(spark.range(3000).toDF("key"), facts, "key", "values")
+        assert largest_share(unnest(documents, "key", "values")) < 0.25
+
+
 def test_a_table_that_passed_the_size_check_is_never_shuffled_unsalted(spark, facts):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
         joined = lookup(facts, spark.range(10).toDF("key"), "key")

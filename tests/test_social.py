@@ -1,5 +1,6 @@
 """Message passing, connected components and the figures that describe a graph."""
 
+import math
 import random
 
 import pytest
@@ -103,6 +104,19 @@ def test_degree_quantiles_are_within_their_rank_error(spark, larger_dir):
         assert sum(other <= degree for other in degrees) / len(degrees) >= quantile - 0.0005
 
 
+def test_transitivity_and_quantiles_are_exact_for_a_small_graph(spark, awkward_dir):
+    edges = complete_pairs(awkward_dir, "social_edges")
+    distinct = brute_force.neighbors(brute_force.simple(edges)).values()
+    wedges = sum(math.comb(len(others), 2) for others in distinct)
+    closed = 3 * brute_force.triangles(edges) / wedges
+    assert_rows(social.approx_transitivity(spark, awkward_dir), [(wedges, closed)])
+    degrees = sorted(map(len, brute_force.neighbors(edges).values()))
+    assert_rows(
+        social.approx_degree_quantiles(spark, awkward_dir),
+        [(share, degrees[math.ceil(share * len(degrees)) - 1]) for share in social.QUANTILES],
+    )
+
+
 def test_reach_is_close(spark, larger_dir):
     edges = complete_pairs(larger_dir, "social_edges")
     found = rows(social.approx_reach_by_hops(spark, larger_dir))
