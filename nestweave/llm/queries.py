@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from nestweave.frames import small_table
 from nestweave.llm.columns import words
 from nestweave.llm.embeddings import embedding_groups
+from nestweave.llm.extraction import extract_main_text, fit_extraction_model
 from nestweave.llm.mixing import mix_sources, repeating_weights
 from nestweave.llm.packing import pack_pieces
+from nestweave.llm.page_layouts import starter_pages
 from nestweave.llm.quality import judge_quality
 from nestweave.llm.simhash import simhash_groups
 from nestweave.llm.substrings import remove_repeated_passages
 from nestweave.llm.tokens import tokenize_pieces
+from nestweave.llm.toxicity import fit_from_labels, score_toxicity
 from nestweave.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 TABLES = {
@@ -29,6 +32,7 @@ TABLES = {
 
 TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_SCORE = 0.7
 # Host, path prefix and verdict.
 URL_RULES = (
     ("com", "/", ALLOW),
@@ -62,6 +66,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules).drop("url")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with a model fitted on the starter pages."""
+    model = fit_extraction_model(starter_pages(spark))
+    pages = extract_main_text(load(spark, data_dir, "pages"), model)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words in passages that an earlier one holds, and digest the rest."""
     cut = remove_repeated_passages(load(spark, data_dir, "documents").select("doc_id", "text"))
@@ -82,6 +93,21 @@ def packed_sequences(
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from two thirds of the labels."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = fit_from_labels(docs, load(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("spans").alias("n_spans"),
+        F.get("spans", 0).start.alias("first_offset"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it against the others of its language and source."""
     return judge_quality(load(spark, data_dir, "documents")).select(
