@@ -45,21 +45,20 @@ def judge_urls(
     entries = _rule_entries(rules)
     if urls is not None:
         entries = entries.unionByName(_url_entries(urls), allowMissingColumns=True)
-    strictest = F.max("verdict").alias("verdict")
-    listed = scratch.save(
-        entries.dropna(subset="verdict").groupBy(entries.drop("verdict").columns).agg(strictest),
-        "listed",
-        # There are no more different counts and lengths than the longest rule has characters.
-        labels=F.collect_set("labels"),
-        path_lengths=F.collect_set("path_length"),
-        unknown=F.max(F.when(~F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))),
-    )
-    for verdict in (default, listed.metrics["unknown"]):
+    distinct = entries.dropna(subset="verdict").groupBy(entries.drop("verdict").columns)
+    listed = scratch.save(distinct.agg(F.max("verdict").alias("verdict")), "listed")
+    # There are no more different counts and lengths than the longest rule has characters.
+    labels, path_lengths, unknown = listed.table.agg(
+        F.collect_set("labels"),
+        F.collect_set("path_length"),
+        F.max(F.when(~F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict"))),
+    ).first()
+    for verdict in (default, unknown):
         if verdict not in (ALLOW, BLOCK, None):
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {verdict}")
 
     rows = boxed(pages, url=or_empty(url_column))
-    fitting = _fitting_rules(list(listed.metrics["labels"]), list(listed.metrics["path_lengths"]))
+    fitting = _fitting_rules(labels, path_lengths)
     if urls is not None:
         fitting = F.array_append(fitting, F.concat(F.lit(_SINGLE), canonical_url("url")))
     split = rows.select("url", url_host("url").alias("host"), url_path("url").alias("path"))
