@@ -48,7 +48,6 @@ SIGNALS = (
     Signal("word_length", "word_chars", "n_words", min_spread=0.6, two_sided=True),
     Signal("symbols_per_word", "n_symbols", "n_words", min_spread=0.04),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.15),
-    Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.09),
 )
 
 

@@ -101,7 +101,7 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
 
 def test_bin_completion_is_optimal_also_where_best_fit_is_not():
     random, improved = Random(0), 0
-    for _ in range(300):
+    for _ in range(800):
         least, most = random.choice([(1, 40), (8, 20), (6, 17)])
         lengths = [random.randint(least, most) for _ in range(random.randint(0, 10))]
         bins = pack_lengths(lengths, 40, max_steps=10**6)

@@ -32,15 +32,17 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-def test_sample_documents_match_a_comparison_of_all_pairs(spark, larger_dir):
-    texts = read_rows(larger_dir, "documents", "doc_id", "text")
+def test_sample_documents_and_edits_match_a_comparison_of_all_pairs(spark, larger_dir, tmp_path):
+    growing = [(-at, prose(0, 600 + at * at // 20)) for at in range(1, 60)]
+    texts = read_rows(larger_dir, "documents", "doc_id", "text") + growing
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
     close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
     component = smallest_reachable(prints, close)
     sizes = Counter(component.values())
     assert any(prints[a] != prints[b] for a, b in close)
     assert_rows(
-        simhash_duplicates(spark, larger_dir),
+        simhash_duplicates(spark, str(tmp_path)),
         [(doc, f"{prints[doc]:016x}", component[doc], sizes[component[doc]]) for doc in prints],
     )
 
