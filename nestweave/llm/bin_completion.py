@@ -126,7 +126,7 @@ class _Stock:
                     pending.append(([*filling, length], missing - length, length))
 
     def _dominated(self, filling: Bin, waste: int) -> bool:
-        """Whether an item outside could be added, or take the place of a smaller one or of several."""
+        """Whether an item outside could be added, or replace a smaller one or several."""
         outside = self.available
         for length, count in Counter(filling).items():
             if count == self._counts[length]:

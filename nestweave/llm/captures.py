@@ -41,7 +41,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is_answer = F.col("type").isin(*ANSWERS)
     answers, companions = rows.where(is_answer), rows.where(~is_answer)
 
-    links = both_directions(rows.select(F.col("id").alias("src"), F.explode("concurrent_to").alias("dst")))
+    links = both_directions(rows.select("id", F.explode("concurrent_to")).toDF("src", "dst"))
     named = answers.select("id", F.col("id").alias("capture_id")).distinct()
     direct = scratch.materialize(_spread(named, links), "linked")
     joined = lookup(companions, direct, "id", "left")
@@ -67,7 +67,8 @@ def with_originals(captures: DataFrame, records: DataFrame) -> DataFrame:
     originals = referred.agg(F.min(F.struct("*")).alias("original"))
     rows = boxed(captures, id=F.coalesce("response.refers_to", F.concat(F.lit("-"), "capture_id")))
     wanted = records.select(F.col("refers_to").alias("id")).dropna()
-    joined = lookup(rows, originals.join(wanted.distinct(), "id", "left_semi"), "id", "left", wanted)
+    needed = originals.join(wanted.distinct(), "id", "left_semi")
+    joined = lookup(rows, needed, "id", "left", like=wanted)
     return unboxed(joined, {"original": F.col("original")})
 
 
@@ -79,7 +80,7 @@ def page_records(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """A record for every page, fetched at ``date``, that stores no payload twice; and the page's id.
+    """Each page's id and a record of it, fetched at ``date``; no payload is stored twice.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     a response and the others are revisits of it. A null id comes last, and between equal ids the
@@ -91,7 +92,8 @@ def page_records(
         F.col(url_column).alias("target_uri"),
         utf8(html_column).alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
-    rows = rows.withColumn("record_id", record_id(F.to_json(F.struct("id", "target_uri", "digest"))))
+    identity = F.to_json(F.struct("id", "target_uri", "digest"))
+    rows = rows.withColumn("record_id", record_id(identity))
 
     large = rows.where(F.length("payload") >= min_revisit_bytes).select("id", "digest", "record_id")
     with scratch.temporary(large, "digests") as digests:
@@ -99,7 +101,7 @@ def page_records(
         firsts = digests.groupBy("digest").agg(first, F.count("*").alias("copies"))
         shared = scratch.measured(firsts.where(F.col("copies") > 1), "shared")
         later = lookup(digests, shared, "digest").where(F.col("record_id") != F.col("refers_to"))
-        revisits = scratch.materialize(later.select("record_id", "refers_to").distinct(), "revisits")
+        revisits = scratch.materialize(later.select("record_id", "refers_to").distinct(), "later")
         marked = lookup(rows, revisits, "record_id", "left", like=digests)
 
     stored = F.col("refers_to").isNull()
@@ -126,7 +128,7 @@ def record_id(name: Column) -> Column:
 
 
 def _spread(captures: DataFrame, links: DataFrame) -> DataFrame:
-    """``(id, capture_id)``: the smallest capture among the records that each record is linked to."""
+    """``(id, capture_id)``: for each record, the smallest capture of those it is linked to."""
     reached = lookup(links, captures.withColumnRenamed("id", "neighbor"), "neighbor")
     return reached.groupBy("id").agg(F.min("capture_id").alias("capture_id"))
 
@@ -141,7 +143,8 @@ def _place_loose(companions: DataFrame, direct: DataFrame, links: DataFrame) ->
 
 def _with_pieces(members: DataFrame) -> DataFrame:
     """Deal the records of a capture that has too many for one row into pieces, by hash."""
-    sizes = members.groupBy("capture_id").agg(F.ceil(F.count("*") / max_entries(members)).alias("pieces"))
+    needed = F.ceil(F.count("*") / max_entries(members))
+    sizes = members.groupBy("capture_id").agg(needed.alias("pieces"))
     large = scratch.measured(sizes.where(F.col("pieces") > 1), "large")
     piece = F.pmod(F.hash("id"), F.coalesce("pieces", F.lit(1))).cast("int")
     return lookup(members, large, "capture_id", "left").withColumn(PIECE, piece)

@@ -26,7 +26,8 @@ def forward_backward(emissions: np.ndarray, couplings: np.ndarray) -> ChainMargi
     if not len(emissions):
         return ChainMarginals(emissions, emissions, 0.0)
     alone = np.exp(emissions.clip(-_LARGEST_SCORE, _LARGEST_SCORE))
-    joined, ones = alone * np.exp(couplings.clip(-_LARGEST_SCORE, _LARGEST_SCORE)), np.ones_like(alone)
+    joined = alone * np.exp(couplings.clip(-_LARGEST_SCORE, _LARGEST_SCORE))
+    ones = np.ones_like(alone)
     forward = _messages(alone, ones, joined)
     backward = np.append(_messages(ones, alone[::-1], joined[::-1])[::-1][1:], 1.0)
     tagged = forward * backward / (1 + forward * backward)

@@ -37,7 +37,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Node:
-    """An element or, with the tag ``TEXT``, a run of text; ``names`` are its classes and the like."""
+    """An element, with its classes and id as ``names``, or a run of text with the tag ``TEXT``."""
 
     tag: str
     parent: int

@@ -39,7 +39,7 @@ def node_features(nodes: Sequence[Node]) -> Iterator[list[str]]:
         nearest, enclosing = zones[node.parent]
         to_headline = page.position(at, headline)
         place = f"{to_headline},{page.position(at, page.densest)}"
-        around = f"{page.position(node.parent, headline)},{page.position(node.parent, page.densest)}"
+        around = ",".join(page.position(node.parent, mark) for mark in (headline, page.densest))
         links = round(4 * page.linked[at] / max(page.chars[at], 1))
         size = min(page.chars[at].bit_length(), 10)
         kind = "text" if node.tag == TEXT else "paragraph" if node.tag in _PARAGRAPHS else "box"
@@ -98,7 +98,9 @@ class _Totals:
         """Where a node lies in relation to another."""
         if landmark is None:
             return "none"
-        return "after" if node > landmark else "around" if self._last[node] >= landmark else "before"
+        if node > landmark:
+            return "after"
+        return "around" if self._last[node] >= landmark else "before"
 
 
 def _region(node: Node) -> str:

@@ -62,12 +62,15 @@ def embedding_groups(
     )
     known = rows.where(F.col("digest").isNotNull())
     collapsed = known.groupBy("digest").agg(
-        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id")
+        F.first("vector").alias("vector"),
+        F.count("*").alias("copies"),
+        F.min("id").alias("first_id"),
     )
     nodes = scratch.save(collapsed.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     tables = StableHashTables.sized_for(nodes.rows, threshold, recall, seed)
-    with scratch.temporary(_verified_links(nodes.table, tables, threshold, tile_rows), "links") as links:
+    verified = _verified_links(nodes.table, tables, threshold, tile_rows)
+    with scratch.temporary(verified, "links") as links:
         verdicts = scratch.materialize(_verdicts(nodes.table, links), "verdicts")
     nodes.discard()
 
@@ -92,7 +95,9 @@ class StableHashTables:
     _drawn: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
-    def sized_for(cls, vectors: int, threshold: float, recall: float, seed: int) -> StableHashTables:
+    def sized_for(
+        cls, vectors: int, threshold: float, recall: float, seed: int
+    ) -> StableHashTables:
         """Enough projections to keep buckets small, and then enough tables for the recall."""
         for name, value in (("threshold", threshold), ("recall", recall)):
             if not 0 < value < 1:
@@ -113,9 +118,11 @@ class StableHashTables:
 
     def _draw(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if length not in self._drawn:
-            random, count = np.random.default_rng([self.seed, length]), self.tables * self.projections
+            random = np.random.default_rng([self.seed, length])
+            count = self.tables * self.projections
             multipliers = random.integers(-(2**63), 2**63, (self.tables, self.projections + 1))
-            self._drawn[length] = random.normal(size=(length, count)), random.random(count), multipliers
+            directions, shifts = random.normal(size=(length, count)), random.random(count)
+            self._drawn[length] = directions, shifts, multipliers
         return self._drawn[length]
 
 
@@ -143,7 +150,7 @@ def _verified_links(
     )
     tile = F.xxhash64("bucket", F.least("stripe", "other"), F.greatest("stripe", "other"))
     side = F.signum(F.col("stripe") - F.col("other")).cast("int")
-    tiles = striped.select(tile.alias("tile"), side.alias("side"), "table", "node", "copies", "vector")
+    tiles = striped.withColumns({"tile": tile, "side": side}).drop("bucket", "stripe", "other")
     ordered = tiles.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile")
     compare = partial(_compare_tiles, tables=tables, threshold=threshold)
     return ordered.mapInArrow(compare, "src LONG, dst LONG, links LONG")

@@ -94,7 +94,7 @@ class Mixture:
         uses = uses.agg(spans, F.sum("length").alias("taken"))
 
         def taken_words(spaced: Column) -> Column:
-            passages = F.transform("spans", lambda span: F.slice(spaced, span.skip + 1, span.length))
+            passages = F.transform("spans", lambda at: F.slice(spaced, at.skip + 1, at.length))
             return F.rtrim(F.concat_ws("", F.flatten(passages)), F.lit(" \t\n\v\f\r"))
 
         text = F.col(ROW)[self.text_column]
@@ -109,7 +109,7 @@ class Mixture:
     def _segments(self) -> DataFrame:
         """Each document's part in each block: ``length`` words after ``skip``, at ``offset``."""
         start, end = F.col("start"), F.col("start") + F.col("size")
-        touched = F.sequence(_quotient(start, self.block_words), _quotient(end - 1, self.block_words))
+        touched = F.sequence(*(_quotient(word, self.block_words) for word in (start, end - 1)))
         block_start = F.col("block") * self.block_words
         first, last = F.greatest(start, block_start), F.least(end, block_start + self.block_words)
         parts = self.placed.where(F.col("size") > 0).withColumn("block", F.explode(touched))
@@ -172,7 +172,7 @@ def mix_sources(
 def repeating_weights(
     docs: DataFrame, pattern: Sequence[float], source_column: str = "source"
 ) -> DataFrame:
-    """``(source, weight)``: the sources by code point, null last, weighted by turns of a pattern."""
+    """``(source, weight)``: the sources by code point, null last, under a repeating pattern."""
     names = docs.select(F.col(source_column).alias("source")).distinct()
     numbered = number_rows(names, [F.asc_nulls_last("source")], "number")
     turn = (F.col("number") % len(pattern)).cast("int")
@@ -206,7 +206,8 @@ def _end_to_end(
     order = F.xxhash64(F.lit(seed), key)
     bucket = F.shiftright(order, 63 - count.bit_length() // 2)
     shuffled = rows.withColumns({"order": F.struct(order, key), "bucket": bucket})
-    return running_total(shuffled, group, ["bucket"], "order", size, "start").drop("order", "bucket")
+    summed = running_total(shuffled, group, ["bucket"], "order", size, "start")
+    return summed.drop("order", "bucket")
 
 
 def _targets(placed: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -214,7 +215,8 @@ def _targets(placed: DataFrame, weights: DataFrame, budget: float, max_epochs: i
 
     The words per unit of weight are raised until no further source reaches its limit.
     """
-    wanted = weights.where(F.col("weight") > 0).groupBy(group_key("source").alias("stream"), "source")
+    positive = weights.where(F.col("weight") > 0)
+    wanted = positive.groupBy(group_key("source").alias("stream"), "source")
     sizes = placed.groupBy("stream").agg(F.sum("size").alias("source_size"))
     joined = sizes.join(wanted.agg(F.sum("weight").alias("weight")), "stream", "left")
     sources = scratch.materialize(joined.fillna({"weight": 0}), "sources")
@@ -248,7 +250,8 @@ def _shard_counts(sources: DataFrame, block_words: int, shard_blocks: int, seed:
     numbered = _end_to_end(holders.table, holders.rows, [], "stream", "tickets", seed)
 
     last = F.col("start") + F.col("tickets") - 1
-    stretches = numbered.withColumn("first", F.explode(F.sequence("start", last, F.lit(_SLOTS_PER_ROW))))
+    firsts = F.sequence("start", last, F.lit(_SLOTS_PER_ROW))
+    stretches = numbered.withColumn("first", F.explode(firsts))
     ticket = F.explode(F.sequence("first", F.least(F.col("first") + _SLOTS_PER_ROW - 1, last)))
     dealt = stretches.repartition(shuffle_partitions(sources), "first").withColumn("ticket", ticket)
     total = holders.metrics["total"] or 1

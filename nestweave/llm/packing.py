@@ -53,7 +53,7 @@ def pack_pieces(
         return _pack_pool(pool, max_tokens, steps_per_piece)
 
     full = saved.table.where(length == max_tokens)
-    alone = full.select(ROW, F.col("number").alias("sequence"), F.lit(0).cast("long").alias("offset"))
+    alone = full.select(ROW, F.col("number").alias("sequence"), F.lit(0).alias("offset"))
     pools = max(math.ceil(saved.metrics["short"] / pool_pieces), 1)
     pool = F.pmod(F.xxhash64("number"), pools)
     short = saved.table.where(length < max_tokens).withColumn("pool", pool)

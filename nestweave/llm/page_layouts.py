@@ -26,7 +26,8 @@ _SEMANTIC_TAGS = {
 def starter_pages(spark: SparkSession, count: int = 600, seed: int = 42) -> DataFrame:
     """``(html, text)``: composed pages and their main texts, the same for the same seed."""
     random = Random(seed)
-    return small_table(spark, [_Page(random).compose() for _ in range(count)], "html STRING, text STRING")
+    pages = [_Page(random).compose() for _ in range(count)]
+    return small_table(spark, pages, "html STRING, text STRING")
 
 
 class _Page:
@@ -73,7 +74,7 @@ class _Page:
         return whole if self._chance(0.08) else self._region(MAIN, whole)
 
     def _block(self, paragraph: str) -> str:
-        """One paragraph of the article, now and then after a list, a table, a figure or an insert."""
+        """A paragraph of the article, at times after a list, a table, a figure or an insert."""
         extra, some = "", range(self._random.randint(2, 5))
         match self._random.randrange(36):
             case 0 | 1 | 2:
@@ -88,13 +89,17 @@ class _Page:
                 extra = f"<pre><code>{self._line(self._phrase(3, 30))}</code></pre>"
             case 7:
                 cells = ["th", *("td" for _ in some)]
-                rows = ("".join(f"<{cell}>{self._line(self._phrase(1, 6))}" for _ in some) for cell in cells)
+                rows = (
+                    "".join(f"<{cell}>{self._line(self._phrase(1, 6))}" for _ in some)
+                    for cell in cells
+                )
                 extra = f"<table><tr>{'<tr>'.join(rows)}</table>"
             case 8:
                 caption = self._line(self._phrase(3, 14))
                 extra = f"<figure><img src=x><figcaption>{caption}</figcaption></figure>"
             case 9 | 10 if self._style in ("tags", "names"):
-                extra = self._random.choice([self._advert, self._sidebar, self._form, self._notice])()
+                inserts = [self._advert, self._sidebar, self._form, self._notice]
+                extra = self._random.choice(inserts)()
             case 9:
                 extra = self._random.choice([self._sharing, self._form])()
         words = self._line(self._phrase(1, 6) if self._chance(0.2) else self._prose()).split()
@@ -114,7 +119,9 @@ class _Page:
 
     def _sidebar(self) -> str:
         heading = f"<h3>{self._words(1, 3)}</h3>" * self._chance(0.7)
-        teaser = self._pick("<div><h4><a>{}</a></h4><p>{}</p></div> <article><a>{}</a><p>{}</article>")
+        teaser = self._random.choice(
+            ["<div><h4><a>{}</a></h4><p>{}</p></div>", "<article><a>{}</a><p>{}</article>"]
+        )
         teasers = "".join(teaser.format(self._words(3, 8), self._prose(2)) for _ in range(3))
         about = f"<p>{self._prose()}</p>"
         body = self._random.choice([self._links(2, 9), self._links(1, 3) + about, teasers, about])
@@ -143,12 +150,14 @@ class _Page:
 
     def _comments(self) -> str:
         author = self._pick("<b>{0}</b> <div><a>{0}</a></div> <h4>{0}</h4> <p><b>{0}</b></p> <img>")
-        said = self._random.choice(["<p>{1}</p>", "<p>{1}</p>", " {1}", self._region(MAIN, "<p>{1}")])
+        in_a_box = self._region(MAIN, "<p>{1}")
+        said = self._random.choice(["<p>{1}</p>", "<p>{1}</p>", " {1}", in_a_box])
         tag = self._pick("div div li article" if self._style == "tags" else "div div li")
         comment = self._region(self._pick("comments comments item"), author + said, tag)
         count = self._random.choice([1, 2, 3, 4, 6, 20])
         thread = "".join(comment.format(self._words(1, 3), self._prose()) for _ in range(count))
-        heading = "<{0}>{1}</{0}>".format(self._pick("h2 h3"), self._words(1, 3)) * self._chance(0.7)
+        heading = "<{0}>{1}</{0}>".format(self._pick("h2 h3"), self._words(1, 3))
+        heading *= self._chance(0.7)
         return self._region("comments", heading + (f"<ol>{thread}</ol>" if tag == "li" else thread))
 
     def _footer(self) -> str:

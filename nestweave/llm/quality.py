@@ -74,7 +74,7 @@ def judge_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per input row: its id, ``COUNTS``, ``base_failed``, the signals that are ``outliers``, ``kept``.
+    """Per row: its id, ``COUNTS``, ``base_failed``, the signals that are ``outliers``, ``kept``.
 
     A null or empty text has zero counts and fails the base rules. Null is a language or source
     like any other. Every row counts and is judged, also a repeated one or one without an id.
@@ -95,7 +95,8 @@ def filter_by_quality(
     measures = _measure(docs, rules, groups, id_column, text_column)
     rejected = _judge(measures, rules).where(~F.col("kept")).select("key").distinct()
     rows = boxed(docs, key=row_key(id_column, text_column, *groups))
-    return unboxed(lookup(rows, scratch.measured(rejected, "rejected"), "key", "left_anti", measures))
+    rejected = scratch.measured(rejected, "rejected")
+    return unboxed(lookup(rows, rejected, "key", "left_anti", like=measures))
 
 
 def text_counts(text: Column | str) -> Column:

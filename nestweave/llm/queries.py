@@ -77,7 +77,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words in passages that an earlier one holds, and digest the rest."""
     cut = remove_repeated_passages(load(spark, data_dir, "documents").select("doc_id", "text"))
     digest = F.sha2(F.concat_ws(" ", words("text")), 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, F.size("removed").alias("n_passages"))
+    passages = F.size("removed").alias("n_passages")
+    return cut.select("doc_id", "n_words", "n_removed", digest, passages)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
-    """``(src, dst)``: each pair of different values of ``fingerprint`` within the distance, once."""
+    """``(src, dst)``: each pair of different ``fingerprint`` values within the distance, once."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
     distinct = scratch.materialize(fingerprints.select("fingerprint").distinct(), "fingerprints")

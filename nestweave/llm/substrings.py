@@ -63,7 +63,7 @@ def remove_repeated_passages(
 def without_repeated_passages(
     docs: DataFrame, window_words: int = 50, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """As ``remove_repeated_passages``, but adding no column and dropping rows that lose all words."""
+    """As ``remove_repeated_passages``, but with no added column and no row that lost all words."""
     rows = _with_cuts(docs, window_words, id_column, text_column)
     left = rows.where(F.col("cut.rest").isNull() | (F.length("cut.rest") > 0))
     return unboxed(left, {text_column: _remaining_text(text_column)})

@@ -67,7 +67,7 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
     whole = partial(_encode, tokenizer)
     if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
         return whole
-    marked = [f"{letter}e{letter}{_MARKS[at % len(_MARKS) :]}" for at, letter in enumerate(_LETTERS)]
+    marked = [f"{one}e{one}{_MARKS[at % len(_MARKS) :]}" for at, one in enumerate(_LETTERS)]
     trial = f" One  two\tTHREE\n\nit's 42,\r\n\v\f{' '.join(marked)} \n".encode()
     cache = _WordCache(tokenizer)
     return cache.encode if cache.encode(trial) == whole(trial) else whole
@@ -83,7 +83,8 @@ class _WordCache(dict):
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model, self._spelling = tokenizer, tokenizer.model, {}
         for letter in _LETTERS:
-            parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+            normalized = tokenizer.normalizer.normalize_str(letter)
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
             self._spelling[ord(letter)] = "".join(part for part, _ in parts)
 
     def encode(self, text: bytes) -> bytes:

@@ -138,4 +138,5 @@ def _hash_join(probes: DataFrame, listed: DataFrame) -> DataFrame:
     """A long list is partitioned, and the entries that very many URLs hit are salted."""
     if fits_broadcast(listed):
         return probes.join(F.broadcast(listed), "entry")
-    return HotKeys.find(probes, "entry").join(probes, listed.hint("shuffle_hash"), ["entry"], "inner")
+    hot = HotKeys.find(probes, "entry")
+    return hot.join(probes, listed.hint("shuffle_hash"), ["entry"], "inner")

@@ -85,7 +85,8 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
     lines = spark.read.text(location, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     chunk = F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE))
     streamed = lines.select(F.col("_metadata.file_path").alias("path"), chunk.alias("content"))
-    whole = spark.read.load(location, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
+    plain = spark.read.load(location, "binaryFile", pathGlobFilter="*.warc")
+    whole = plain.select("path", "content")
     schema = StructType.fromDDL(f"{RECORD}, file STRING, offset BIGINT, error STRING")
     arrow_schema = to_arrow_schema(schema)
 
@@ -129,7 +130,8 @@ def _serialized() -> Column:
         F.filter("headers", lambda line: or_empty(line).contains(":")),
         F.array(field("Content-Length", length)),
     ]
-    header = F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *(F.transform(part, on_one_line) for part in lines))
+    safe_lines = [F.transform(part, on_one_line) for part in lines]
+    header = F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *safe_lines)
     return F.concat(utf8(header), F.lit(_BLANK_LINE), head, payload, F.lit(_BLANK_LINE))
 
 

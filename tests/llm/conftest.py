@@ -1,22 +1,15 @@
 import pytest
 
-from nestweave.sources import files
 from tests.support import physical_plan
 
 
 @pytest.fixture
-def assert_native(monkeypatch):
+def assert_native(saved_plans):
     """Checks that a result, and every table saved on the way to it, needs no Python worker."""
-    plans, write = [], files.write_parquet
-
-    def recording(frame, path, **metrics):
-        plans.append(physical_plan(frame))
-        return write(frame, path, **metrics)
 
     def check(result) -> None:
-        for plan in [*plans, physical_plan(result)]:
+        for plan in [*saved_plans, physical_plan(result)]:
             for unwanted in ("Python", "Pandas", "InArrow", "Cartesian", "NestedLoop"):
                 assert unwanted not in plan
 
-    monkeypatch.setattr(files, "write_parquet", recording)
     return check

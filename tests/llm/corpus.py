@@ -38,7 +38,7 @@ def prose(seed: int, count: int) -> str:
 
 
 def documents(spark, rows):
-    """A documents table from rows of ``(doc_id, text)``, optionally with ``lang`` and ``source``."""
+    """A documents table from rows of ``(doc_id, text)`` or ``(doc_id, text, lang, source)``."""
     filled = [(*row, *("en", "web")[len(row) - 2 :], len(row[1] or "")) for row in rows]
     return small_table(spark, filled, TABLES["documents"])
 

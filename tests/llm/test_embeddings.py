@@ -26,11 +26,13 @@ def at_cosine(vectors: np.ndarray, cosine: float, random) -> np.ndarray:
 def brute_force(vectors: np.ndarray) -> list[tuple]:
     linked = units(vectors) @ units(vectors).T >= 0.9
     component = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    return [(at, int(row.sum()) - 1, component[at], component[at] == at) for at, row in enumerate(linked)]
+    links = (linked.sum(axis=1) - 1).tolist()
+    return [(at, count, component[at], component[at] == at) for at, count in enumerate(links)]
 
 
 def test_sample_vectors_match_brute_force(spark, sample_dir):
-    vectors = np.array([vector for _, vector in sorted(read_rows(sample_dir, "embeddings", "vec_id", "embedding"))])
+    stored = sorted(read_rows(sample_dir, "embeddings", "vec_id", "embedding"))
+    vectors = np.array([vector for _, vector in stored])
     assert_rows(embedding_duplicates(spark, sample_dir), brute_force(vectors))
 
 
@@ -42,14 +44,15 @@ def test_a_dense_group_in_many_tiles_a_chain_and_copies_match_brute_force(spark,
     for _ in range(12):
         chain.append(at_cosine(chain[-1], 0.92, random))
     vectors = random.permutation(np.vstack([others, dense, dense[:9], 3 * others[2:5], *chain]))
-    found = embedding_groups(table(spark, enumerate(vectors.tolist())), recall=1 - 1e-9, tile_rows=32)
+    given = table(spark, enumerate(vectors.tolist()))
+    found = embedding_groups(given, recall=1 - 1e-9, tile_rows=32)
     assert_rows(found, brute_force(vectors))
 
 
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(spark):
     random = np.random.default_rng(1)
     firsts = units(random.normal(size=(3000, 64)))
-    seconds = [at_cosine(firsts[:2000], 0.900001, random), at_cosine(firsts[2000:], 0.899999, random)]
+    seconds = at_cosine(firsts[:2000], 0.900001, random), at_cosine(firsts[2000:], 0.899999, random)
     found = embedding_groups(table(spark, enumerate(np.vstack([firsts, *seconds]).tolist())))
     dropped = found.where("NOT kept").collect()
     assert all(row.vec_id - 3000 == row.component_id < 2000 and row.n_links == 1 for row in dropped)

@@ -1,4 +1,4 @@
-"""The pages here are made up, by hand and apart from the starter pages that the model learns from."""
+"""The pages here are made up by hand, apart from the starter pages that the model learns from."""
 
 import html
 import re
@@ -40,7 +40,8 @@ LAYOUTS = {
         </div><div class=sidebar><h3>More</h3><p>{blurb}</p></div><div class=commentList>
         <div class=item><b>Sam</b><p>{essay}</p></div><div class=item><b>Kim</b><p>{blurb}</p></div>
         </div></div><div class=site-footer>{blurb}</div>""",
-    "inserts": """<nav>{inline}</nav><article><h1>{title}</h1>{start}<div class=ad-slot>{blurb}</div>
+    "inserts": """<nav>{inline}</nav><article><h1>{title}</h1>{start}
+        <div class=ad-slot>{blurb}</div>
         <aside><ul>{links}</ul></aside><form><label>Mail</label><input><button>Go</button></form>
         <script>document.write("<p>no</p>")</script><p hidden>{blurb}</p>{end}</article>""",
     "opaque": """<div class=x1><ul>{links}</ul></div><div class=x2>{blurb}</div><div class=x3>
@@ -48,7 +49,8 @@ LAYOUTS = {
         </div><div class=x6>&copy; {blurb}</div>""",
     "divs": """<div class=top>{inline}</div><div class=story><h1>{title}</h1>{divs}</div>
         <div class=bottom>{blurb}</div>""",
-    "table": """<TABLE><TR><TD COLSPAN=2>{inline}<TR><TD><UL>{links}</UL><TD><H1>{title}</H1>{broken}
+    "table": """<TABLE><TR><TD COLSPAN=2>{inline}
+        <TR><TD><UL>{links}</UL><TD><H1>{title}</H1>{broken}
         <TR><TD COLSPAN=2>&copy; {blurb}</TABLE>""",
     "plain": "<h1>{title}</h1>{body}",
 }
@@ -80,7 +82,8 @@ def test_other_layouts_give_the_same_article(spark, model, layout):
 
 
 def test_held_out_labelled_pages(spark, model):
-    found = extract_main_text(starter_pages(spark, 200, seed=1), model, text_column="found").collect()
+    unseen = starter_pages(spark, 200, seed=1)
+    found = extract_main_text(unseen, model, text_column="found").collect()
     pairs = [(set(row.found.splitlines()), set(row.text.splitlines())) for row in found]
     right = sum(len(ours & true) for ours, true in pairs)
     assert right >= 0.97 * sum(len(ours) for ours, _ in pairs)
@@ -127,7 +130,7 @@ def test_runs_of_text_in_broken_markup(page, runs):
 def test_sum_product_matches_a_sum_over_all_labellings():
     parents, depths = [-1, 0, 0, 1, 1, 4, -1, 6], [0, 1, 1, 2, 2, 3, 0, 1]
     potentials = np.random.default_rng(0).normal(0, 2, (len(PAIRS), len(parents)))
-    labellings = np.array([[*labels, True] for labels in product([False, True], repeat=len(parents))])
+    labellings = np.array([[*own, True] for own in product([False, True], repeat=len(parents))])
     above, own = labellings[:, parents], labellings[:, :-1]
     active = np.stack([(above == one) & (own == other) for one, other in PAIRS], axis=1)
     weights = np.exp((active * potentials).sum(axis=(1, 2)))

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ def plain_targets(sizes: dict, weights: dict) -> dict:
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = (sum(sizes.values()) - sum(full.values())) / sum(rest.values())
-        over = {source: 3 * sizes[source] for source in rest if level * rest[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in rest if level * rest[name] > 3 * sizes[name]}
         if not over:
             return full | {source: level * weight for source, weight in rest.items()}
         full |= over
@@ -44,7 +45,7 @@ def test_sample_sources_meet_their_targets(spark, larger_dir, assert_native):
     sizes, taken = Counter(), Counter()
     for _, text, source in docs:
         sizes[source] += len(split(text))
-    targets = plain_targets(sizes, {name: (5, 2, 1)[at % 3] for at, name in enumerate(sorted(sizes))})
+    targets = plain_targets(sizes, dict(zip(sorted(sizes), cycle((5, 2, 1)))))
     result = source_mix(spark, larger_dir)
     assert_native(result)
     found = {row.doc_id: row for row in result.collect()}
@@ -62,9 +63,10 @@ def test_blocks_documents_and_usage_describe_the_same_mix(spark, at_scale, uneve
     mixture = mix(spark, uneven)
     blocks = mixture.blocks().collect()
     drawn = Counter(token for block in blocks for token in block.tokens)
-    assert drawn == Counter(word for row in mixture.documents().collect() for word in split(row.text))
+    assert drawn == Counter(split(" ".join(row.text for row in mixture.documents().collect())))
     per_document = Counter(int(token.partition(".")[0]) for token in drawn.elements())
-    assert_rows(mixture.usage().select("doc_id", "taken"), [(d, per_document[d]) for d, *_ in uneven])
+    taken = [(doc_id, per_document[doc_id]) for doc_id, *_ in uneven]
+    assert_rows(mixture.usage().select("doc_id", "taken"), taken)
 
     words = {source: [] for *_, source in uneven}
     for _, text, _, source in uneven:
@@ -92,7 +94,7 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark, uneven):
 
 
 def test_null_ids_repeated_rows_and_sources_without_weight(spark):
-    given = [(1, "a b\n"), (1, "a b\n"), (None, "c d"), (2, ""), (3, None), (4, "e " * 6, "en", "x")]
+    given = [*[(1, "a b\n")] * 2, (None, "c d"), (2, ""), (3, None), (4, "e " * 6, "en", "x")]
     docs = with_clashing_columns(documents(spark, given))
     weights = small_table(spark, [("web", 1.0), ("x", None)], "source STRING, weight DOUBLE")
     mixture = mix_sources(docs, weights)

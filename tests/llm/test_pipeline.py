@@ -19,19 +19,21 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     shared, own, long = prose(1, 70), prose(2, 80), prose(3, 20_000)
     clean = [(20, f"{prose(4, 90)} {shared}"), (22, long), (None, prose(5, 50))]
     copies = [(22, long), (23, long.upper()), (24, f"{long} more")]
-    given = [*enumerate(ODD_TEXTS), *clean, *copies, (21, f"{shared}\n{own}", None, None), (25, shared)]
+    quoting = [(21, f"{shared}\n{own}", None, None), (25, shared)]
+    given = [*enumerate(ODD_TEXTS), *clean, *copies, *quoting]
     docs = with_clashing_columns(documents(spark, [*given, (26, "the same eight words " * 30)]))
     good, distinct, cut, mixed, packed = stage_outputs(spark, docs)
 
     assert all(output.columns == docs.columns for output in (good, distinct, cut, mixed))
     assert_rows(good.select("doc_id"), [(n,) for n in (20, 21, 22, 22, 23, 24, 25, None)])
     assert_rows(distinct.select("doc_id"), [(n,) for n in (20, 21, 22, 25, None)])
-    assert_rows(cut.select("doc_id", "text", "n_chars"), [(*row, len(row[1])) for row in [*clean, (21, own)]])
+    left = [(doc_id, text, len(text)) for doc_id, text in [*clean, (21, own)]]
+    assert_rows(cut.select("doc_id", "text", "n_chars"), left)
 
     texts = [(row.doc_id, row.text) for row in mixed.collect()]
     assert texts.count((21, own)) == 3
     assert sum(len(split(text)) for _, text in texts) == 160 + 80 + 20_000 + 50
-    assert_rows(packed.select("doc_id", "piece", "start", "length", "ids"), plain_pieces(texts, 2048))
+    assert_rows(packed.drop("ids_crc32", "sequence_id", "offset"), plain_pieces(texts, 2048))
     count_gapless_sequences(packed.collect(), 2048)
 
 

@@ -9,7 +9,7 @@ from nestweave.llm.queries import quality_verdicts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, split, with_clashing_columns
 from tests.support import assert_rows, rows
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def plain_counts(doc_id: int, text: str | None) -> tuple:

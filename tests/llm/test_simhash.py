@@ -71,13 +71,14 @@ def test_every_close_pair_is_linked_once_also_in_crowded_cells(spark, distance):
         values |= {near(centres[0], half, 5) for _ in range(1000)}
     table = small_table(spark, [(signed(value),) for value in values] * 2, "fingerprint BIGINT")
     found = sorted(tuple(sorted(link)) for link in hamming_links(table, distance).collect())
-    close = (pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance)
     assert found == sorted(tuple(sorted(map(signed, pair))) for pair in close)
 
 
 def test_null_ids_empty_texts_and_repeated_rows(spark, at_scale):
     text = prose(2, 40)
-    given = [(7, text), (7, text), (None, text.upper()), (None, "alone"), (3, None), (2, ""), (9, " ")]
+    given = [(7, text), (7, text), (None, text.upper()), (None, "alone")]
+    given += [(3, None), (2, ""), (9, " ")]
     docs = with_clashing_columns(documents(spark, given))
     assert_rows(
         simhash_groups(docs).drop("fingerprint"),

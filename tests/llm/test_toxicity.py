@@ -22,8 +22,10 @@ def examples():
     """``(id, text, spans)``; every third text holds a run of two insults."""
     random, made = Random(0), []
     for number in range(150):
-        before, insult = prose(number, 20), " ".join(random.choices(INSULTS, k=2)) * (number % 3 == 0)
-        spans = [{"start": len(before) + 1, "end": len(before) + 1 + len(insult)}] if insult else None
+        before = prose(number, 20)
+        insult = " ".join(random.choices(INSULTS, k=2)) * (number % 3 == 0)
+        start = len(before) + 1
+        spans = [{"start": start, "end": start + len(insult)}] if insult else None
         made.append((number, f"{before} {insult} {prose(-number - 1000, 20)}", spans))
     return made
 
@@ -44,7 +46,7 @@ def test_held_out_sample_documents_are_recognised(spark, larger_dir):
     scored = {row.doc_id: row for row in toxicity_scores(spark, larger_dir).collect()}
     assert len(scored) == len(read_rows(larger_dir, "documents", "doc_id"))
     labels = read_rows(larger_dir, "labels", "doc_id", "toxic")
-    outcomes = [(toxic, scored[doc_id].predicted) for doc_id, toxic in labels if scored[doc_id].held_out]
+    outcomes = [(toxic, scored[doc].predicted) for doc, toxic in labels if scored[doc].held_out]
     assert outcomes.count((1, 1)) >= 5 * outcomes.count((1, 0))
     assert outcomes.count((0, 1)) <= 0.02 * outcomes.count((0, 0))
 
@@ -60,8 +62,8 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
 
 def test_spans_point_at_the_offending_words_even_in_a_very_long_text(spark, model):
     texts = ["😀 abc\n\nZORBLAX, vrüxy! def zorblaxed", f"{prose(5, 100_000)} zorblax quux-wit"]
-    short, long = score_toxicity(documents(spark, list(enumerate(texts))), model).sort("doc_id").collect()
-    assert [short.text[span.start : span.end] for span in short.spans] == ["ZORBLAX, vrüxy!", "zorblaxed"]
+    short, long = sorted(score_toxicity(documents(spark, list(enumerate(texts))), model).collect())
+    assert [short.text[at.start : at.end] for at in short.spans] == ["ZORBLAX, vrüxy!", "zorblaxed"]
     assert [long.text[span.start : span.end] for span in long.spans] == ["zorblax quux-wit"]
     assert short.score >= 0.7
 
@@ -71,7 +73,7 @@ def test_clean_odd_and_repeated_texts_score_low(spark, model):
     docs = with_clashing_columns(documents(spark, given))
     scored = score_toxicity(docs, model)
     assert scored.columns == [*docs.columns, "score", "spans"]
-    assert [0 <= row.score < 0.1 and not row.spans for row in scored.collect()] == [True] * len(given)
+    assert sum(0 <= row.score < 0.1 and not row.spans for row in scored.collect()) == len(given)
 
 
 def test_empty_tables(spark):

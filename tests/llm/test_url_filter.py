@@ -12,7 +12,7 @@ RULES = "host STRING, path STRING, verdict STRING"
 LONG_HOST = "a." * 20_000 + "net"
 CASES = [
     ("https://example.com/en/1", "example.com", "/en/1", "example.com/en/", "block"),
-    ("http://A.WWW.Example.COM/en/?q#f", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+    ("x://A.WWW.Example.COM/en/?q#f", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     ("http://badexample.com/en/1", "badexample.com", "/en/1", "com/", "allow"),
     ("http://example.com/EN/1", "example.com", "/EN/1", "com/", "allow"),
     ("http://example.com/en", "example.com", "/en", "com/", "allow"),
@@ -39,7 +39,8 @@ def test_sample_pages_match_the_sql(spark, larger_dir, assert_native):
 
 def test_odd_and_repeated_urls_with_a_partitioned_list(spark, at_scale):
     given = with_clashing_columns(pages(spark, [case[0] for case in CASES] * 2))
-    judged = judge_urls(given.withColumn("rule", F.lit(1)), small_table(spark, queries.URL_RULES, RULES))
+    rules = small_table(spark, queries.URL_RULES, RULES)
+    judged = judge_urls(given.withColumn("rule", F.lit(1)), rules)
     assert "ShuffledHashJoin" in physical_plan(judged)
     assert judged.columns == [*given.columns, "rule", "host", "path", "verdict"]
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), CASES * 2)
@@ -49,14 +50,16 @@ def test_ties_odd_entries_and_single_urls(spark):
     rules = [("a.org", "/x", "allow"), ("org", "/xyz", "block"), ("B.org", None, "allow")]
     rules += [("b.org", "", "block"), (None, "/", "allow"), ("c.org", "/", None)]
     urls = [("https://b.org/p?y=2&x=1", "allow"), (None, "allow")]
-    asked = ["http://a.org/xyz", "http://b.org", "http://c.org/", "ftp://b.org:80/p?x=1&utm_id=7&y=2#z"]
+    asked = ["http://a.org/xyz", "http://b.org", "http://c.org/"]
+    asked.append("ftp://b.org:80/p?x=1&utm_id=7&y=2#z")
     judged = judge_urls(
         pages(spark, asked),
         small_table(spark, rules, RULES),
         small_table(spark, urls, "url STRING, verdict STRING"),
         default="block",
     )
-    expected = [("a.org/x", "allow"), ("b.org", "block"), (None, "block"), ("b.org/p?x=1&y=2", "allow")]
+    expected = [("a.org/x", "allow"), ("b.org", "block"), (None, "block")]
+    expected.append(("b.org/p?x=1&y=2", "allow"))
     assert_rows(judged.select("rule", "verdict"), expected)
 
 
@@ -76,13 +79,15 @@ def test_the_filter_loses_no_key_and_passes_few_others(spark):
 
 
 def test_canonical_form(spark):
-    found = pages(spark, ["HTTP://me@Site.org.:443?b=&&a=1&gclid=x#top"]).select(canonical_url("url"))
+    given = pages(spark, ["HTTP://me@Site.org.:443?b=&&a=1&gclid=x#top"])
+    found = given.select(canonical_url("url"))
     assert rows(found) == [("site.org/?a=1&b=",)]
 
 
 def test_empty_tables_and_unknown_verdicts(spark):
     none, some = small_table(spark, [], RULES), small_table(spark, queries.URL_RULES, RULES)
     assert rows(judge_urls(pages(spark, []), some)) == []
-    assert rows(judge_urls(pages(spark, ["a://b/c"]), none)) == [("a://b/c", "b", "/c", None, "allow")]
+    unlisted = judge_urls(pages(spark, ["a://b/c"]), none)
+    assert rows(unlisted) == [("a://b/c", "b", "/c", None, "allow")]
     with pytest.raises(ValueError, match="maybe"):
         judge_urls(pages(spark, []), small_table(spark, [("a", "/", "maybe")], RULES))

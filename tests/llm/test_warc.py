@@ -49,7 +49,7 @@ def test_written_files_follow_the_standard_with_one_member_per_record(spark, tmp
     )
     assert gzip.decompress(path.read_bytes()) == expected * 2
     assert zlib.decompressobj(wbits=31).decompress(path.read_bytes()) == expected
-    back = read_warc(spark, f"{tmp_path}/out").select("offset", "concurrent_to", "http_head", "payload")
+    back = read_warc(spark, f"{tmp_path}/out")["offset", "concurrent_to", "http_head", "payload"]
     assert_rows(back, [(at, ["<b>", "<c>"], "GET /", b"body") for at in (0, len(expected))])
 
 
@@ -103,7 +103,7 @@ def test_a_capture_with_very_many_records_goes_on_in_pieces(spark, at_scale):
 
 def test_equal_payloads_are_stored_once_and_found_again(spark, at_scale, tmp_path):
     large, small = "é" * 50, "x" * 99
-    given = [(5, "u5", large), (3, "u3", large), (None, "u", large), (9, None, large), (9, None, large)]
+    given = [(5, "u5", large), (3, "u3", large), (None, "u", large), *[(9, None, large)] * 2]
     given += [(1, "u1", small), (2, "u2", small), (6, "u6", None), (7, "u7", "")]
     pages = with_clashing_columns(small_table(spark, given, TABLES["pages"]))
     write_warc(page_records(pages, F.lit(DATE)), f"{tmp_path}/out")
@@ -117,5 +117,6 @@ def test_equal_payloads_are_stored_once_and_found_again(spark, at_scale, tmp_pat
 
 
 def test_empty_table(spark, tmp_path):
-    write_warc(page_records(small_table(spark, [], TABLES["pages"]), F.lit(DATE)), f"{tmp_path}/out")
+    none = small_table(spark, [], TABLES["pages"])
+    write_warc(page_records(none, F.lit(DATE)), f"{tmp_path}/out")
     assert rows(assemble_captures(read_warc(spark, f"{tmp_path}/out"))) == []
