@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nestweave.jobs import academic as academic_jobs
 from nestweave.jobs import citations as citation_jobs
 from nestweave.jobs import social as social_jobs
-from nestweave.operators import academic
+from nestweave.jobs.academic import STORE
+from nestweave.operators import academic, membership, simrank
 from nestweave.plans.catalog import all_queries
 from nestweave.schemas import TABLES
 from nestweave.session import build_session
@@ -36,6 +37,13 @@ _STREAMS = {
     "enrollments": (academic_streams.count_enrollments, "enrollment"),
     "instructor-updates": (academic_streams.apply_instructor_updates, "instructor_updates"),
 }
+# The tables that are stored as changes, and how to read each as it now stands.
+_READERS = {
+    "instructors": academic_jobs.current_instructors,
+    "components": social_streams.stored_components,
+    "degrees": social_streams.DEGREES.read,
+    "first_sightings": citation_streams.FIRST_SIGHTINGS.read,
+}
 
 
 def migrate(
@@ -45,13 +53,37 @@ def migrate(
     format: str = "parquet",
     options: Sequence[str] = (),
     splits: Sequence[str] = (),
+    stored_as: str = STORE,
 ) -> DataFrame:
     """Migrate the five academic tables in a folder, or at a JDBC URL, into four collections.
 
-    Reader options are NAME=VALUE. JDBC scans are split by TABLE:COLUMN:LOWER:UPPER:PARTITIONS.
+    Reader options are NAME=VALUE. JDBC scans are split by their first integer column, or else by
+    TABLE:COLUMN:LOWER:UPPER:PARTITIONS. The collections go into a store, where they can be updated,
+    or with --stored-as into plain files such as json or parquet.
     """
-    store = academic_jobs.migrate(spark, _source(source, format, options, splits), target)
-    return academic_jobs.migration_report(store)
+    tables = _source(source, format, options, splits)
+    if stored_as == STORE:
+        academic_jobs.migrate(spark, tables, target)
+    else:
+        academic_jobs.migrate_to_files(spark, tables, target, stored_as)
+    return academic_jobs.migration_report(spark, target, stored_as)
+
+
+def reconcile(
+    spark: SparkSession,
+    source: str,
+    collections: str,
+    format: str = "parquet",
+    options: Sequence[str] = (),
+    splits: Sequence[str] = (),
+    stored_as: str = STORE,
+) -> DataFrame:
+    """List the migrated documents that are missing, extra or different from their source tables.
+
+    The source and the collections are given as for migrate.
+    """
+    tables = _source(source, format, options, splits)
+    return academic_jobs.reconcile(spark, tables, collections, stored_as)
 
 
 def audit(
@@ -69,36 +101,46 @@ def audit(
     return academic_jobs.audit_links(spark, _source(source, format, options, splits), target)
 
 
-def roster(spark: SparkSession, collections: str, code: str) -> DataFrame:
+def roster(spark: SparkSession, collections: str, code: str, stored_as: str = STORE) -> DataFrame:
     """List the students enrolled in a course."""
-    return academic_jobs.stored_roster(spark, collections, code)
+    return academic_jobs.stored_roster(spark, collections, code, stored_as)
 
 
-def class_size(spark: SparkSession, collections: str, instructor: int | None = None) -> DataFrame:
+def class_size(
+    spark: SparkSession, collections: str, instructor: int | None = None, stored_as: str = STORE
+) -> DataFrame:
     """Give the average class size of one instructor, or of all."""
-    nested = _read(spark, collections, "instructors", "courses")
+    nested = _read(spark, collections, stored_as, "instructors", "courses")
     return academic.average_class_size(*nested, instructor)
 
 
-def department_courses(spark: SparkSession, collections: str, dept_id: int) -> DataFrame:
+def department_courses(
+    spark: SparkSession, collections: str, dept_id: int, stored_as: str = STORE
+) -> DataFrame:
     """List the courses of a department."""
-    return academic.department_courses(*_read(spark, collections, "courses"), dept_id)
+    return academic.department_courses(*_read(spark, collections, stored_as, "courses"), dept_id)
 
 
-def students_per_department(spark: SparkSession, collections: str) -> DataFrame:
+def students_per_department(
+    spark: SparkSession, collections: str, stored_as: str = STORE
+) -> DataFrame:
     """Count the students of each department."""
-    return academic.students_per_department(*_read(spark, collections, "students"))
+    return academic.students_per_department(*_read(spark, collections, stored_as, "students"))
 
 
-def taught_all_core(spark: SparkSession, collections: str, department: str = "CSE") -> DataFrame:
+def taught_all_core(
+    spark: SparkSession, collections: str, department: str = "CSE", stored_as: str = STORE
+) -> DataFrame:
     """Find the instructors who have taught every core course of a department."""
-    stored = _read(spark, collections, "instructors", "courses", "departments")
+    stored = _read(spark, collections, stored_as, "instructors", "courses", "departments")
     return academic.taught_all_core(*stored, department)
 
 
-def top_courses(spark: SparkSession, collections: str, count: int = 10) -> DataFrame:
+def top_courses(
+    spark: SparkSession, collections: str, count: int = 10, stored_as: str = STORE
+) -> DataFrame:
     """List the courses with the most enrollments."""
-    return academic.top_courses(*_read(spark, collections, "courses"), count)
+    return academic.top_courses(*_read(spark, collections, stored_as, "courses"), count)
 
 
 def load_citations(spark: SparkSession, path: str, graph: str, strict: bool = False) -> DataFrame:
@@ -107,10 +149,23 @@ def load_citations(spark: SparkSession, path: str, graph: str, strict: bool = Fa
 
 
 def similar_papers(
-    spark: SparkSession, path: str, paper: int, count: int = 5, graph: str | None = None
+    spark: SparkSession,
+    path: str,
+    paper: int,
+    count: int = 5,
+    graph: str | None = None,
+    error: float | None = None,
+    decay: float = simrank.DECAY,
+    tolerance: float = simrank.TOLERANCE,
+    max_iterations: int = simrank.MAX_ITERATIONS,
 ) -> DataFrame:
-    """From JSON-lines citation files, rank the papers closest to a given one."""
-    return citation_jobs.similar_papers(spark, path, paper, count, graph)
+    """From JSON-lines citation files, rank the papers closest to a given one.
+
+    Scores are iterated until none changes by the tolerance, or with --error to within that.
+    """
+    return citation_jobs.similar_papers(
+        spark, path, paper, count, graph, error, decay, tolerance, max_iterations
+    )
 
 
 def refresh_scores(spark: SparkSession, graph: str, error: float = 0.002) -> DataFrame:
@@ -132,6 +187,18 @@ def min_label_communities(
     return social_jobs.detect_by_min_label(spark, path, output, hops, strict)
 
 
+def diffuse_memberships(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    communities: int = membership.COMMUNITIES,
+    iterations: int = membership.ITERATIONS,
+    seed: int = membership.SEED,
+) -> DataFrame:
+    """From CSV edge files with headers, store soft memberships spread between neighbours."""
+    return social_jobs.diffuse_from_files(spark, path, output, communities, iterations, seed)
+
+
 def merge_crawls(
     spark: SparkSession, graph: str, with_headers: str | None = None, headerless: str | None = None
 ) -> DataFrame:
@@ -148,14 +215,15 @@ def follow(
     last two work on a location that holds the migrated collections.
     """
     start, feed = _STREAMS[job]
-    static = _read(spark, location, "courses") if job == "enrollments" else []
+    static = _read(spark, location, STORE, "courses") if job == "enrollments" else []
     start(read_inbox(spark, inbox, TABLES[feed]), location, *static, every).awaitTermination()
     return Store.open(spark, location).sizes()
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table of a store, such as its quarantine."""
-    return Store.open(spark, location).read(name)
+    store = Store.open(spark, location)
+    return _READERS[name](store) if name in _READERS and name in store else store.read(name)
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -168,6 +236,7 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS = (
     migrate,
+    reconcile,
     audit,
     roster,
     class_size,
@@ -180,6 +249,7 @@ COMMANDS = (
     refresh_scores,
     majority_communities,
     min_label_communities,
+    diffuse_memberships,
     merge_crawls,
     follow,
     table,
@@ -238,6 +308,5 @@ def _source(
     return TableSource(location, format, dict(pair.split("=", 1) for pair in options), partitioning)
 
 
-def _read(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
-    store = Store.open(spark, location)
-    return [store.read(name) for name in names]
+def _read(spark: SparkSession, location: str, format: str, *names: str) -> list[DataFrame]:
+    return [academic_jobs.open_collection(spark, location, name, format) for name in names]

@@ -5,21 +5,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestweave.frames import union_all
-from nestweave.operators import academic, records
-from nestweave.operators.documents import find_by_key, stamped, update_documents
-from nestweave.operators.nesting import list_lengths
+from nestweave.frames import narrowed, run_together, union_all
+from nestweave.operators import academic, nesting, records
+from nestweave.operators.documents import stamped, update_documents
+from nestweave.operators.reconciliation import differences
 from nestweave.operators.records import AcademicTables
-from nestweave.sources import scratch
+from nestweave.schemas import COLLECTIONS
+from nestweave.sources import files, scratch
+from nestweave.sources.collections import read_collection, write_collection
+from nestweave.sources.running import MAX_PARTS, Changes, RunningTable
 from nestweave.sources.store import Store
 from nestweave.sources.tables import TableSource, read_table
 
-COLLECTIONS = ("departments", "students", "instructors", "courses")
+# The format of collections in a store, where they can be changed. Any other names plain files.
+STORE = "store"
 
-# The key and the embedded list of the nested collections.
-_LISTS = {"instructors": ("id", "courses"), "courses": ("code", "enrollments")}
+_KEYS = {"departments": "id", "students": "roll_no", "instructors": "id", "courses": "code"}
+_LISTS = {"instructors": "courses", "courses": "enrollments"}
 _UPDATED_FIELDS = ("name", "dept_id")
 _UPDATE_ORDER = ("updated_at", "update_id")
+_STAMP = "updated_at TIMESTAMP, update_id BIGINT"
+
+# For each updated instructor, the latest value of each field and when it was set.
+INSTRUCTOR_CHANGES = RunningTable(
+    "instructor_changes",
+    f"id BIGINT, name STRUCT<{_STAMP}, value STRING>, dept_id STRUCT<{_STAMP}, value BIGINT>, "
+    "last_updated_at TIMESTAMP",
+    dict.fromkeys([*_UPDATED_FIELDS, "last_updated_at"], F.max),
+    MAX_PARTS,
+)
 
 
 def read_records(spark: SparkSession, source: TableSource) -> AcademicTables:
@@ -28,31 +42,56 @@ def read_records(spark: SparkSession, source: TableSource) -> AcademicTables:
 
 
 def migrate(spark: SparkSession, source: TableSource, location: str) -> Store:
-    """Turn the five tables into four collections, which appear in ``location`` all at once.
+    """Turn the five tables into four collections, which appear in a store all at once.
 
     A location that holds a finished migration is refused; one where a run stopped is not.
     """
-    tables = read_records(spark, source)
-    courses = records.distinct_courses(tables.course)
-    return Store.open(spark, location).create(
-        departments=tables.department,
-        students=tables.student,
-        instructors=records.nest_offerings(tables.instructor, tables.course),
-        courses=records.nest_enrollments(courses, tables.enrollment),
-    )
+    return Store.open(spark, location).create(**records.collections(read_records(spark, source)))
+
+
+def migrate_to_files(
+    spark: SparkSession, source: TableSource, location: str, format: str = "json"
+) -> None:
+    """Write the four collections as plain files for other tools, in ``<location>/<collection>``.
+
+    The new folder ``location`` appears complete or not at all. Each document is one row without
+    bookkeeping fields; only a course with a very long list spans several, which repeat its fields.
+    """
+    files.refuse_existing(spark, location)
+    documents = records.collections(read_records(spark, source))
+    documents["instructors"] = nesting.whole_documents(documents["instructors"], "courses")
+
+    def write_all(folder: str) -> None:
+        def write(name: str) -> None:
+            write_collection(documents[name].drop(nesting.PIECE), f"{folder}/{name}", format)
 
+        run_together(spark, write, list(documents))
 
-def migration_report(store: Store) -> DataFrame:
-    """The ``documents``, embedded ``entries`` and ``longest_list`` of each stored collection."""
+    files.publish(spark, location, write_all)
 
-    def summary(collection: str) -> DataFrame:
-        documents = store.read(collection)
-        if collection in _LISTS:
-            lengths = list_lengths(documents, *_LISTS[collection], "length")
+
+def open_collection(
+    spark: SparkSession, location: str, name: str, format: str = STORE
+) -> DataFrame:
+    """A migrated collection: in a store with all its updates, or in files that any tool wrote."""
+    if format != STORE:
+        path = f"{location}/{name}"
+        return read_collection(spark, path, format, COLLECTIONS[name], mode="FAILFAST")
+    store = Store.open(spark, location)
+    return current_instructors(store) if name == "instructors" else store.read(name)
+
+
+def migration_report(spark: SparkSession, location: str, format: str = STORE) -> DataFrame:
+    """The ``documents``, embedded ``entries`` and ``longest_list`` of each migrated collection."""
+
+    def summary(name: str) -> DataFrame:
+        documents = open_collection(spark, location, name, format)
+        if name in _LISTS:
+            lengths = nesting.list_lengths(documents, _KEYS[name], _LISTS[name], "length")
         else:
             lengths = documents.select(F.lit(0).alias("length"))
         return lengths.select(
-            F.lit(collection).alias("collection"),
+            F.lit(name).alias("collection"),
             F.count("*").alias("documents"),
             F.sum("length").alias("entries"),
             F.max("length").alias("longest_list"),
@@ -61,6 +100,32 @@ def migration_report(store: Store) -> DataFrame:
     return union_all(map(summary, COLLECTIONS)).fillna(0)
 
 
+def reconcile(
+    spark: SparkSession, source: TableSource, location: str, format: str = STORE
+) -> DataFrame:
+    """Each migrated document that is missing, extra or not as the source tables say it should be.
+
+    Neither side is changed. The source is compared as flat rows, without nesting it again.
+    """
+    tables = read_records(spark, source)
+    expected = {
+        "departments": (tables.department, None),
+        "students": (tables.student, None),
+        "instructors": (tables.instructor, records.offering_entries(tables.course)),
+        "courses": (
+            records.distinct_courses(tables.course),
+            records.enrollment_entries(tables.enrollment),
+        ),
+    }
+
+    def compare(name: str) -> DataFrame:
+        stored = open_collection(spark, location, name, format)
+        found = differences(stored, _KEYS[name], *expected[name], _LISTS.get(name))
+        return found.select(F.lit(name).alias("collection"), "*")
+
+    return union_all(map(compare, COLLECTIONS))
+
+
 def audit_links(spark: SparkSession, source: TableSource, location: str) -> DataFrame:
     """Store the rows with broken links as ``broken_links`` for repair, and count them per link."""
     tables = read_records(spark, source)
@@ -68,10 +133,10 @@ def audit_links(spark: SparkSession, source: TableSource, location: str) -> Data
     return records.link_report(tables, store.read("broken_links"))
 
 
-def stored_roster(spark: SparkSession, location: str, code: str) -> DataFrame:
+def stored_roster(spark: SparkSession, location: str, code: str, format: str = STORE) -> DataFrame:
     """The roster of one course, from the collections stored in ``location``."""
-    store = Store.open(spark, location)
-    return academic.course_roster(store.read("courses"), store.read("students"), code)
+    stored = (open_collection(spark, location, name, format) for name in ("courses", "students"))
+    return academic.course_roster(*stored, code)
 
 
 def export_rosters(spark: SparkSession, source: TableSource, location: str) -> DataFrame:
@@ -93,50 +158,69 @@ def export_transcripts(spark: SparkSession, source: TableSource, location: str)
 
 def append_offerings(store: Store, batch: str, course: DataFrame) -> Store:
     """Append offerings to the stored instructors, unless the named batch is already in."""
-    return _apply_once(store, "instructors", batch, records.append_offerings, course)
+    return _apply_once(store, "instructors", batch, records.offering_pieces, course)
 
 
 def merge_courses(store: Store, batch: str, course: DataFrame, enrollment: DataFrame) -> Store:
     """Merge courses and enrollments into the stored courses, unless the batch is already in."""
-    return _apply_once(store, "courses", batch, records.merge_courses, course, enrollment)
+    return _apply_once(store, "courses", batch, records.course_pieces, course, enrollment)
 
 
 def update_instructors(store: Store, updates: DataFrame) -> Store:
     """Apply updates to the stored instructors, as one new version."""
-    return store.commit(updated_instructors(store, updates))
+    with scratch.scope(store.spark):
+        changes = instructor_changes(store, updates)
+        return store.commit(changes.replace, changes.append)
 
 
-def updated_instructors(store: Store, updates: DataFrame) -> dict[str, DataFrame]:
-    """The tables after setting each field to its latest non-null value among all updates so far.
+def instructor_changes(store: Store, updates: DataFrame) -> Changes:
+    """What sets each field to its latest non-null value among all updates so far.
 
-    ``instructor_changes`` remembers when each field was last set, so updates may be resent or come
-    late. Updates for unknown instructors are dropped.
+    Updates may be resent or come late, and those for unknown instructors are dropped. They are
+    appended to ``INSTRUCTOR_CHANGES``; the documents are rewritten only when that is compacted.
     """
     instructors = store.read("instructors")
-    arrived = updates.select(
-        "id",
-        *(stamped(field, _UPDATE_ORDER).alias(field) for field in _UPDATED_FIELDS),
-        F.col("updated_at").alias("last_updated_at"),
+    arrived = updates.groupBy("id").agg(
+        *(F.max(stamped(field, _UPDATE_ORDER)).alias(field) for field in _UPDATED_FIELDS),
+        F.max("updated_at").alias("last_updated_at"),
     )
-    latest = (
-        arrived.unionByName(store.read("instructor_changes", arrived.schema))
-        .groupBy("id")
-        .agg(*(F.max(column).alias(column) for column in arrived.drop("id").columns))
-    )
-    values = latest.select("id", *(F.col(field).value.alias(field) for field in _UPDATED_FIELDS))
-    return {
-        "instructors": update_documents(instructors, values, "id"),
-        "instructor_changes": find_by_key(latest, "id", instructors.select("id")),
-    }
+    known = narrowed(instructors.select("id"), arrived.select("id"))
+    changes = INSTRUCTOR_CHANGES.add(store, arrived.join(known, "id", "left_semi"))
+    if changes.replace:
+        compacted = changes.replace[INSTRUCTOR_CHANGES.name]
+        changes.replace["instructors"] = _with_changes(instructors, compacted)
+    return changes
+
+
+def current_instructors(store: Store) -> DataFrame:
+    """The stored instructors with all updates applied."""
+    instructors = store.read("instructors")
+    if INSTRUCTOR_CHANGES.name not in store:
+        return instructors
+    return _with_changes(instructors, INSTRUCTOR_CHANGES.read(store))
+
+
+def _with_changes(instructors: DataFrame, changes: DataFrame) -> DataFrame:
+    values = changes.select("id", *(F.col(field).value.alias(field) for field in _UPDATED_FIELDS))
+    return update_documents(instructors, values, "id")
 
 
 def _apply_once(
-    store: Store, collection: str, batch: str, merge: Callable[..., DataFrame], *rows: DataFrame
+    store: Store, collection: str, batch: str, pieces: Callable[..., DataFrame], *rows: DataFrame
 ) -> Store:
+    """Append a batch's pieces. They are merged into the others when the folders pile up."""
     note = f"batches in {collection}"
     applied = store.notes.get(note, [])
     if batch in applied:
         return store
+    notes, key, name = {note: [*applied, batch]}, _KEYS[collection], _LISTS[collection]
     with scratch.scope(store.spark):
-        merged = merge(store.read(collection), *rows)
-        return store.commit({collection: merged}, notes={note: [*applied, batch]})
+        stored = store.read(collection)
+        added = pieces(stored, *rows)
+        same_form = dict(added.dtypes) == dict(stored.dtypes)
+        if same_form and len(store.folders(collection)) < MAX_PARTS:
+            return store.commit(append={collection: added}, notes=notes)
+        added = scratch.materialize(added, "pieces")
+        everything = nesting.in_pieces(stored, name).unionByName(added)
+        compact = nesting.merge_small_pieces(everything, key, name)
+        return store.commit({collection: compact}, notes=notes)

@@ -5,13 +5,21 @@ A graph store holds ``vertices(id)``, ``edges(src, dst)`` and the ``quarantine``
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestweave.operators.graph import ENDS, citation_graph, complete_edges, vertices_from_edges
+from nestweave.operators.graph import (
+    ENDS,
+    citation_graph,
+    complete_edges,
+    transition_weights,
+    vertices_from_edges,
+)
 from nestweave.operators.ranking import require_positive
 from nestweave.operators.similarity import closest_papers, most_similar
-from nestweave.operators.simrank import DECAY, approximate_simrank, simrank
+from nestweave.operators.simrank import DECAY, MAX_ITERATIONS, TOLERANCE, simrank
+from nestweave.operators.simrank_approximate import refresh, scores_of, solve
+from nestweave.operators.walks import wanting
 from nestweave.sources import scratch
 from nestweave.sources.citations import read_citations
-from nestweave.sources.lines import newly_rejected, require_valid, without_valid_text
+from nestweave.sources.lines import Delivery, newly_rejected, require_valid, without_valid_text
 from nestweave.sources.store import Store
 
 
@@ -33,40 +41,44 @@ def load_links(store: Store, links: DataFrame) -> Store:
 
 
 def load_citations(
-    spark: SparkSession, path: str, location: str, strict: bool = False, line_end: str | None = None
+    spark: SparkSession, source: str | Delivery, location: str, strict: bool = False
 ) -> Store:
-    """Merge the JSON-lines files under ``path`` into the graph stored in ``location``.
+    """Merge the JSON-lines files of a delivery into the graph stored in ``location``.
 
     Invalid lines are quarantined with their text, or fail the job if ``strict``.
     """
-    parsed = without_valid_text(read_citations(spark, path, line_end=line_end))
+    parsed = without_valid_text(read_citations(spark, source))
     with scratch.temporary(parsed, "citations") as records:
         if strict:
             require_valid(records)
         store = Store.open(spark, location)
         new_rows = new_graph_rows(store, *citation_graph(records.where("valid")))
-        return store.commit(append={**new_rows, "quarantine": newly_rejected(records, store)})
+        rejected = newly_rejected(records, source, store)
+        return store.commit(append={**new_rows, "quarantine": rejected})
 
 
 def similar_papers(
     spark: SparkSession,
-    path: str,
+    source: str | Delivery,
     paper: int,
     k: int = 5,
     location: str | None = None,
     error: float | None = None,
-    line_end: str | None = None,
+    decay: float = DECAY,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Load citation files and rank the ``k`` papers closest to one by the stored edges.
 
-    The graph and the progress of the scoring are kept in ``location``, if one is given, so a later
-    question about the same graph is answered without iterating again. Allowing an ``error``
-    confines the work to the part of the graph that the paper's scores rest on.
+    The graph and the progress of the scoring are kept in ``location``, if one is given, so that a
+    stopped job goes on where it was. The other settings are those of ``most_similar``.
     """
     require_positive("k", k)
     location = location or scratch.new_folder(spark, "graph")
-    store = load_citations(spark, path, location, line_end=line_end)
-    return most_similar(store.read("edges"), paper, k, error, _progress(store))
+    store = load_citations(spark, source, location)
+    return most_similar(
+        store.read("edges"), paper, k, error, _progress(store), decay, tolerance, max_iterations
+    )
 
 
 def store_closest_papers(store: Store, edges: DataFrame, k: int = 5) -> Store:
@@ -79,11 +91,20 @@ def store_closest_papers(store: Store, edges: DataFrame, k: int = 5) -> Store:
 def refresh_scores(store: Store, error: float, decay: float = DECAY) -> Store:
     """Bring the table ``scores`` to within ``error`` of SimRank on the stored edges.
 
-    Scores stored earlier serve as the starting point, and stay readable until the new ones are in.
+    The work goes on from ``score_state`` and starts at the papers that have gained citers since.
+    The old scores stay readable until the new ones are in.
     """
-    old = store.read("scores") if "scores" in store else None
+    edges, scored = store.read("edges"), store.notes.get("scored")
     with scratch.scope(store.spark):
-        return store.commit({"scores": approximate_simrank(store.read("edges"), error, decay, old)})
+        if scored and scored["decay"] == decay:
+            earlier = Store.open(store.spark, store.location, scored["version"])
+            added = store.added_since(earlier, "edges")
+            state = refresh(store.read("score_state"), edges, added.select("dst"), error, decay)
+        else:
+            state = solve(wanting(transition_weights(edges)), error, decay)
+        state = scratch.materialize(state, "state")
+        tables = {"score_state": state, "scores": scores_of(state, error, decay)}
+        return store.commit(tables, notes={"scored": {"version": store.version, "decay": decay}})
 
 
 def _progress(store: Store) -> str:

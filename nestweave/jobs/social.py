@@ -4,24 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestweave.frames import union_all
-from nestweave.operators.graph import ENDS, unordered_pairs
+from nestweave.operators import membership
+from nestweave.operators.graph import ENDS, unordered_pairs, vertices_from_edges
 from nestweave.operators.modularity import community_sizes, intra_community_edges, modularity
 from nestweave.operators.propagation import ITERATIONS, label_propagation, min_label_propagation
-from nestweave.sources import files, scratch
+from nestweave.sources import files
 from nestweave.sources.edge_files import read_edges_csv, read_edges_headerless, valid_edges
-from nestweave.sources.lines import newly_rejected, require_valid, without_valid_text
+from nestweave.sources.lines import Delivery, newly_rejected, require_valid
 from nestweave.sources.store import Store
 
 LABELS_SCHEMA = "id BIGINT, label BIGINT"
 
 
-def screen_edges(parsed: DataFrame, store: Store, strict: bool = False) -> DataFrame:
+def screen_edges(
+    parsed: DataFrame, source: str | Delivery, store: Store, strict: bool = False
+) -> DataFrame:
     """The valid edges of parsed lines. The rest go to the ``quarantine``, or fail if ``strict``."""
-    parsed = scratch.materialize(without_valid_text(parsed), "edges")
     if strict:
         require_valid(parsed)
     else:
-        store.commit(append={"quarantine": newly_rejected(parsed, store)})
+        store.commit(append={"quarantine": newly_rejected(parsed, source, store)})
     return valid_edges(parsed)
 
 
@@ -32,11 +34,7 @@ def write_communities(labels: DataFrame, path: str) -> None:
 
 
 def detect_by_majority(
-    spark: SparkSession,
-    path: str,
-    output: str,
-    iterations: int = ITERATIONS,
-    line_end: str | None = None,
+    spark: SparkSession, source: str | Delivery, output: str, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Label the vertices of edge files with headers by neighbour majority.
 
@@ -46,7 +44,7 @@ def detect_by_majority(
     """
     result = f"{output}/labels"
     files.refuse_existing(spark, result)
-    edges = screen_edges(read_edges_csv(spark, path, line_end=line_end), Store.open(spark, output))
+    edges = screen_edges(read_edges_csv(spark, source), source, Store.open(spark, output))
     labels = label_propagation(edges, iterations)
     inside = F.lit(intra_community_edges(edges, labels)).cast("long")
     write_communities(labels, result)
@@ -56,39 +54,59 @@ def detect_by_majority(
 
 def detect_by_min_label(
     spark: SparkSession,
-    path: str,
+    source: str | Delivery,
     output: str,
     hops: int = ITERATIONS,
     strict: bool = False,
-    line_end: str | None = None,
 ) -> DataFrame:
     """Group the vertices of headerless edge files by the smallest id within ``hops``.
 
     Returns each community's size with both modularity scores of the whole graph. Rejected lines
     are quarantined in the store at ``output``, or fail the job if ``strict``.
     """
-    parsed = read_edges_headerless(spark, path, line_end=line_end)
-    edges = screen_edges(parsed, Store.open(spark, output), strict)
+    parsed = read_edges_headerless(spark, source)
+    edges = screen_edges(parsed, source, Store.open(spark, output), strict)
     labels = min_label_propagation(edges, hops)
     scores = modularity(edges, labels).select("modularity", "modularity_half_edges").first()
     constants = {name: F.lit(score).cast("double") for name, score in scores.asDict().items()}
     return community_sizes(labels).withColumns(constants)
 
 
+def diffuse_from_files(
+    spark: SparkSession,
+    source: str | Delivery,
+    output: str,
+    communities: int = membership.COMMUNITIES,
+    iterations: int = membership.ITERATIONS,
+    seed: int = membership.SEED,
+) -> DataFrame:
+    """Diffuse random memberships over edge files with headers.
+
+    Stores and returns ``memberships(id, community, membership)`` in the store at ``output``,
+    refusing to replace a finished result, and quarantines rejected lines there.
+    """
+    Store.open(spark, output).refuse_existing("memberships")
+    edges = screen_edges(read_edges_csv(spark, source), source, Store.open(spark, output))
+    start = membership.init_membership(vertices_from_edges(edges), communities, seed)
+    diffused = membership.diffuse_membership(edges, start, iterations, communities)
+    rows = membership.per_community(diffused, "membership")
+    return Store.open(spark, output).create(memberships=rows).read("memberships")
+
+
 def merge_crawls(
     store: Store,
-    with_headers: str | None = None,
-    headerless: str | None = None,
-    line_end: str | None = None,
+    with_headers: str | Delivery | None = None,
+    headerless: str | Delivery | None = None,
 ) -> Store:
     """Add the unseen pairs in edge files of either layout to the stored ``edges``.
 
     A pair is stored once, smaller id first, so merging the same files again changes nothing.
     """
     readers = [(read_edges_csv, with_headers), (read_edges_headerless, headerless)]
-    crawls = [read(store.spark, path, line_end=line_end) for read, path in readers if path]
+    crawls = [(read(store.spark, source), source) for read, source in readers if source]
     if not crawls:
         raise ValueError("name the files of at least one crawl")
-    with scratch.temporary(without_valid_text(union_all(crawls)), "edges") as parsed:
-        pairs = store.missing("edges", unordered_pairs(parsed), *ENDS)
-        return store.commit(append={"edges": pairs, "quarantine": newly_rejected(parsed, store)})
+    pairs = unordered_pairs(union_all(parsed for parsed, _ in crawls))
+    rejected = union_all(newly_rejected(parsed, source, store) for parsed, source in crawls)
+    unseen = store.missing("edges", pairs, *ENDS)
+    return store.commit(append={"edges": unseen, "quarantine": rejected})

@@ -21,8 +21,8 @@ from nestweave.operators.graph import (
     triplets,
     vertex_index,
 )
+from nestweave.operators.merging import weighted_communities
 from nestweave.operators.modularity import community_sizes
-from nestweave.operators.propagation import labels_without_hubs
 from nestweave.operators.skew import balanced_join, lookup
 from nestweave.sources import scratch
 
@@ -84,8 +84,8 @@ def _random_non_edges(examples: DataFrame, edges: DataFrame, seed: int) -> DataF
 
 
 def _communities(edges: DataFrame) -> DataFrame:
-    """Majority labels, each with how unlikely it is to fall into that community by chance."""
-    labels = labels_without_hubs(edges).drop("degree")
+    """Community labels, each with how unlikely it is to fall into that community by chance."""
+    labels = weighted_communities(edges)
     rarity = F.log(labels.agg(F.count("*")).scalar() / F.col("vertices"))
     rarities = community_sizes(labels).select("label", rarity.alias("rarity"))
     return scratch.materialize(lookup(labels, rarities, "label"), "communities")
@@ -118,7 +118,9 @@ def _common_neighbors(described: DataFrame, edges: DataFrame, vertices: DataFram
     paths = balanced_join(sides, both_directions(edges), "id").withColumns(
         {"src": F.least("neighbor", "other"), "dst": F.greatest("neighbor", "other")}
     )
-    closed = paths.join(edges, list(ENDS))
+    # Very many paths ask about the same two hubs, so it is the pair that must be salted.
+    pair = F.xxhash64(*ENDS)
+    closed = lookup(paths.withColumn("pair", pair), edges.withColumn("pair", pair), ["pair", *ENDS])
     weights = vertices.select(F.col("id").alias("neighbor"), "degree")
     return (
         lookup(closed, weights, "neighbor", like=both_directions(edges))

@@ -58,6 +58,11 @@ def average_class_size(
     )
 
 
+def first_department(departments: DataFrame, dept_name: str) -> Column:
+    """The smallest id of a department with the given name."""
+    return find_by_key(departments, "name", dept_name).agg(F.min("id")).scalar()
+
+
 def department_courses(courses: DataFrame, dept_id: int | Column) -> DataFrame:
     """The code and name of each course of a department."""
     return find_by_key(heads(courses), "dept_id", dept_id, ["code", "name"])
@@ -112,7 +117,8 @@ def completed_core(students: DataFrame, courses: DataFrame, enrollment: DataFram
 
 def top_courses(courses: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` courses with the most enrollments over all semesters; ties go by code."""
-    counts = list_lengths(courses, ["code", "name"], "enrollments", "enrollment_count")
+    # Counting one field of the entries lets a columnar scan skip the others.
+    counts = list_lengths(courses, ["code", "name"], "enrollments.semester", "enrollment_count")
     return top_k(counts, [F.desc("enrollment_count"), "code"], k)
 
 

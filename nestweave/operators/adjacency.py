@@ -21,10 +21,13 @@ class Adjacency:
     The lists are partitioned and sorted by vertex once, so each step shuffles only vertex values
     and pre-aggregated messages. Lists are cut into bounded pieces, and a hub's pieces are spread
     over several partitions. Spark rebuilds cached partitions that are lost with an executor.
+
+    With ``backwards``, values travel only against the direction of the edges.
     """
 
-    def __init__(self, edges: DataFrame):
-        arcs = both_directions(edges)
+    def __init__(self, edges: DataFrame, backwards: bool = False):
+        arcs = edges.select("dst", "src") if backwards else both_directions(edges)
+        arcs = arcs.toDF("id", "neighbor")
         self._hubs = HotKeys.find(arcs, "id")
         self._keys = ["id", *self._hubs.columns]
         self._partitions = _partitions(edges)

@@ -1,13 +1,21 @@
-"""Breadth-first search against the direction of the edges."""
+"""Shortest paths against the direction of the edges, from a set of targets.
+
+The edges are partitioned once. Each pass goes a few hops on from the papers that the last one
+reached, and writes only the distances that it improves. Chains of papers with a single citer are
+shortcut by pointer doubling, so they take passes in proportion to the logarithm of their length.
+"""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestweave.frames import fits_broadcast, union_all
+from nestweave.frames import narrowed, union_all
+from nestweave.operators.adjacency import Adjacency
 from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
 
-_SMALL_GRAPH_STRIDE = 3
+_HOPS_PER_PASS = 4
 
 
 def citing_closure(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -15,20 +23,54 @@ def citing_closure(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     The targets are the ids in the first column of ``targets`` and have 0 hops.
     """
-    citations = edges.select(F.col("dst").alias("paper"), "src")
-    reached = targets.select(targets[0].alias("paper"), F.lit(0).alias("hops"))
-    # A large graph goes hop by hop: a saved frontier has a known size, so a small one is broadcast
-    # and the edges are scanned but not shuffled.
-    stride = _SMALL_GRAPH_STRIDE if fits_broadcast(citations) else 1
-    depth, saved = 0, None
-    while True:
-        levels = [scratch.measured(reached.where(F.col("hops") == depth), "frontier")]
-        for _ in range(stride):
-            citers = lookup(citations, levels[-1], "paper")
-            levels.append(citers.select("src", F.col("hops") + 1).toDF("paper", "hops").distinct())
-        found = union_all([reached, *levels[1:]])
-        nearest = found.groupBy("paper").agg(F.min("hops").alias("hops"))
-        saved = scratch.save(nearest, "closure", replaces=saved, depth=F.max("hops"))
-        reached, depth = saved.table, depth + stride
-        if saved.metrics["depth"] != depth:
-            return reached
+    citations = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    frontier = scratch.measured(targets.select(targets[0], F.lit(0)).toDF("id", "hops"), "targets")
+    reached, shortcuts, longer = [frontier], [], _shortcuts(citations)
+    with Adjacency(citations, backwards=True) as graph:
+        while True:
+            found = scratch.materialize(_paths_from(frontier, graph, shortcuts), "found")
+            known = narrowed(union_all(reached), found.select("id")).toDF("known", "known_hops")
+            no_better = (F.col("id") == F.col("known")) & (F.col("hops") >= F.col("known_hops"))
+            better = scratch.save(
+                found.join(known, no_better, "left_anti"), "frontier", open=F.count_if("open")
+            )
+            reached.append(better.table.drop("open"))
+            if not better.metrics["open"]:
+                return _nearest(union_all(reached)).toDF("paper", "hops")
+            frontier = better.table.where("open").drop("open")
+            if (shortcut := next(longer, None)) is not None:
+                shortcuts.append(shortcut)
+
+
+def _paths_from(frontier: DataFrame, graph: Adjacency, shortcuts: list[DataFrame]) -> DataFrame:
+    """``(id, hops, open)``, where a paper is open if its citers are still to be visited."""
+    steps = [frontier]
+    for _ in range(_HOPS_PER_PASS):
+        steps.append(_nearest(graph.send(steps[-1].withColumn("hops", F.col("hops") + 1))))
+    ends = [steps.pop()]
+    if shortcuts:
+        jumps = frontier.join(union_all(shortcuts), "id")
+        ends.append(jumps.select("far", F.col("hops") + F.col("length")).toDF("id", "hops"))
+    passed = union_all(steps[1:]).withColumn("open", F.lit(False))
+    paths = passed.unionByName(union_all(ends).withColumn("open", F.lit(True)))
+    best = paths.groupBy("id").agg(F.min(F.struct("hops", "open")).alias("best"))
+    return best.select("id", "best.*")
+
+
+def _shortcuts(citations: DataFrame) -> Iterator[DataFrame]:
+    """``(id, far, length)`` along chains of single citers, for the lengths 1, 2, 4 and so on."""
+    citers = citations.groupBy(F.col("dst").alias("id")).agg(
+        F.min("src").alias("far"), F.max("src").alias("last")
+    )
+    jumps, length = scratch.save(citers.where("far = last").drop("last"), "shortcuts"), 1
+    # Only a walk round a cycle is longer than there are papers with a single citer.
+    longest = jumps.rows
+    while jumps.rows and length <= longest:
+        yield jumps.table.withColumn("length", F.lit(length))
+        doubled = lookup(jumps.table.toDF("id", "via"), jumps.table.toDF("via", "far"), "via")
+        jumps = scratch.save(doubled.where("id != far").drop("via"), "shortcuts")
+        length *= 2
+
+
+def _nearest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("id").agg(F.min("hops").alias("hops"))

@@ -2,12 +2,17 @@
 
 A list too long for one row is stored in pieces: several rows that repeat the document's own fields
 and differ in ``piece``. Every document has piece 0, the only one that may be empty; further numbers
-may have gaps. The readers here also accept plain collections, which have no ``piece`` column.
+may have gaps. The readers here also accept plain collections, which have no ``piece`` column but
+may spread a document over several rows in the same way.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from nestweave.operators.documents import find_by_key
 from nestweave.operators.skew import HotKeys, lookup
 from nestweave.sources import scratch
 
@@ -59,9 +64,10 @@ def nest(
 
 def heads(documents: DataFrame) -> DataFrame:
     """One row per document, for reading its own fields."""
-    if PIECE not in documents.columns:
-        return documents
-    return documents.where(F.col(PIECE) == 0).drop(PIECE)
+    if PIECE in documents.columns:
+        return documents.where(F.col(PIECE) == 0).drop(PIECE)
+    lists = [field.name for field in documents.schema if isinstance(field.dataType, ArrayType)]
+    return documents.drop(*lists).distinct() if lists else documents
 
 
 def unnest(documents: DataFrame, key: str, name: str) -> DataFrame:
@@ -90,27 +96,48 @@ def flatten(documents: DataFrame, key: str, name: str, length: str) -> DataFrame
     return counted.select(*documents.drop(PIECE, name).columns, length, F.inline_outer(name))
 
 
-def append_entries(documents: DataFrame, entries: DataFrame, key: str, name: str) -> DataFrame:
-    """Add entries after the old ones in the list ``name``; entries without a document are dropped.
-
-    Old lists are never unpacked. New entries extend a document's last piece if they fit there and
-    form further pieces otherwise.
-    """
+def in_pieces(documents: DataFrame, name: str) -> DataFrame:
+    """Documents with ``piece`` and the list ``name``, also if they were stored without them."""
     if PIECE not in documents.columns:
         documents = documents.withColumn(PIECE, F.lit(0).cast("long"))
-    if name not in documents.columns:
-        documents = documents.withColumn(name, F.array())
-    tails = documents.groupBy(key).agg(
-        F.max(PIECE).alias("_last"), F.max_by(entry_count(name), PIECE).alias("_filled")
-    )
-    packed = nest(heads(documents).drop(name).join(tails, key), entries, key, name)
-    packed = scratch.materialize(packed.where(entry_count(name) > 0), "entries")
-    fits = (F.col(PIECE) == 0) & (F.col("_filled") + entry_count(name) <= max_entries(documents))
-    extensions = packed.where(fits).select(
-        key, F.col("_last").alias(PIECE), F.col(name).alias("_added")
-    )
-    extended = documents.join(extensions, [key, PIECE], "left").withColumn(
-        name, F.concat(F.coalesce(name, F.array()), F.coalesce("_added", F.array()))
-    )
-    further = packed.where(~fits).withColumn(PIECE, F.col("_last") + F.col(PIECE) + 1)
-    return extended.select(documents.columns).unionByName(further.select(documents.columns))
+    return documents if name in documents.columns else documents.withColumn(name, F.array())
+
+
+def further_pieces(documents: DataFrame, entries: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows to add to ``documents`` to put the entries at the end of the list ``name``.
+
+    Old lists are not read, and entries without a document are dropped.
+    """
+    touched = find_by_key(in_pieces(documents, name).drop(name), key, entries.select(key))
+    fields = touched.drop(PIECE).columns
+    packed = nest(touched.groupBy(fields).agg(F.max(PIECE).alias("_last")), entries, key, name)
+    piece = (F.col("_last") + F.col(PIECE) + 1).alias(PIECE)
+    return packed.where(entry_count(name) > 0).select(*fields, piece, name)
+
+
+def append_entries(documents: DataFrame, entries: DataFrame, key: str, name: str) -> DataFrame:
+    """The documents with the entries at the end of their lists, in as few pieces as is cheap."""
+    further = scratch.materialize(further_pieces(documents, entries, key, name), "entries")
+    return merge_small_pieces(in_pieces(documents, name).unionByName(further), key, name)
+
+
+def merge_small_pieces(documents: DataFrame, key: str, name: str) -> DataFrame:
+    """Join neighbouring pieces that are at most half full, keeping the order of the entries."""
+    half = math.ceil(max_entries(documents) / 2)
+    sizes = documents.select(key, PIECE, entry_count(name).alias("_size"))
+    start = F.sum("_size").over(Window.partitionBy(key).orderBy(PIECE)) - F.col("_size")
+    # Small pieces that start within the same half hold less than two halves together.
+    group = F.when(F.col("_size") <= half, F.floor(start / half)).otherwise(-1 - F.col(PIECE))
+    grouped = documents.join(sizes.select(key, PIECE, group.alias("_group")), [key, PIECE])
+    merged = grouped.groupBy(grouped.drop(PIECE, name).columns)
+    return merged.agg(F.min(PIECE).alias(PIECE), _joined(name)).select(documents.columns)
+
+
+def whole_documents(documents: DataFrame, name: str) -> DataFrame:
+    """One row per document with its whole list, for exports whose lists are known to fit a row."""
+    return documents.groupBy(documents.drop(PIECE, name).columns).agg(_joined(name))
+
+
+def _joined(name: str) -> Column:
+    piece = F.struct(PIECE, F.coalesce(name, F.array()).alias("entries"))
+    return F.flatten(F.sort_array(F.collect_list(piece)).entries).alias(name)

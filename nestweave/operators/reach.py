@@ -2,11 +2,12 @@
 
 A sketch precise enough for every vertex would send kilobytes along each edge. Only the mean is
 wanted, so two light passes do instead. The first guesses all ball sizes from a few minimum hashes
-(Cohen, 1997). The second measures exactly the balls of a fixed number of vertices, drawn in
+(Cohen, 1997). The second measures exactly the balls of a sample of the vertices, drawn in
 proportion to those guesses, with one bit per drawn vertex. The measurements then correct the sum
-of the guesses, to a standard error of about 2% whatever the shape of the graph.
+of the guesses, to an error that depends on the size of the sample but not on the graph.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
@@ -19,12 +20,14 @@ from nestweave.frames import small_table
 from nestweave.functions.numbers import uniform
 from nestweave.functions.vectors import column_sum
 from nestweave.operators.adjacency import Adjacency
-from nestweave.operators.ranking import require_positive
+from nestweave.operators.ranking import require_fraction, require_positive
 from nestweave.sources import scratch
 
-SOURCES_PER_HOP = 504
-
 _HASHES = 8
+# The relative standard deviation of a guess from that many hashes, rounded to a power of two.
+_GUESS_DEVIATION = 0.45
+# The allowed error is this many standard errors of the estimate.
+_STANDARD_ERRORS = 5
 _BITS_PER_WORD = 63
 
 
@@ -37,21 +40,24 @@ class _Source(NamedTuple):
     factor: float
 
 
-def approx_reach(edges: DataFrame, hops: int) -> DataFrame:
+def approx_reach(edges: DataFrame, hops: int, error: float = 0.1) -> DataFrame:
     """``(hops, vertices, mean_reach)`` for 1 to ``hops``; a ball includes its own vertex.
 
-    The result is exact for graphs of up to ``SOURCES_PER_HOP`` vertices.
+    To keep within the relative ``error``, ``(2.25 / error) ** 2`` balls are measured for each hop.
+    A graph with no more vertices than that is measured exactly.
     """
+    require_fraction("error", error)
+    sample = math.ceil((_STANDARD_ERRORS * _GUESS_DEVIATION / error) ** 2)
     require_positive("hops", hops)
     with Adjacency(edges) as graph:
-        vertices, sources = _draw_sources(graph, hops)
+        vertices, sources = _draw_sources(graph, hops, sample)
         totals = _measure(graph, sources) if vertices else []
     means = accumulate((min(max(total / vertices, 1), vertices) for total in totals), max)
     report = [(hop, vertices, float(mean)) for hop, mean in enumerate(means, 1)]
     return small_table(edges.sparkSession, report, "hops INT, vertices BIGINT, mean_reach DOUBLE")
 
 
-def _draw_sources(graph: Adjacency, hops: int) -> tuple[int, list[list[_Source]]]:
+def _draw_sources(graph: Adjacency, hops: int, sample: int) -> tuple[int, list[list[_Source]]]:
     """The number of vertices, and for each hop those whose balls will be measured."""
     names = [f"least_{at}" for at in range(_HASHES)]
     draws = [(-F.log1p(-uniform(at, "id"))).alias(name) for at, name in enumerate(names)]
@@ -64,18 +70,18 @@ def _draw_sources(graph: Adjacency, hops: int) -> tuple[int, list[list[_Source]]
         previous = scratch.save(merged, "minima", replaces=previous, total=F.sum(guess))
         state = previous.table
         guesses = state.select("id", guess.alias("guess"))
-        sources.append(_priority_sample(guesses, previous.metrics["total"], hop))
+        sources.append(_priority_sample(guesses, previous.metrics["total"], hop, sample))
     return previous.rows, sources
 
 
-def _priority_sample(guesses: DataFrame, total: float, hop: int) -> list[_Source]:
+def _priority_sample(guesses: DataFrame, total: float, hop: int, sample: int) -> list[_Source]:
     """Draw vertices in proportion to their guess (Duffield, Lund and Thorup, 2007).
 
     Those too large to be missed stand only for themselves; the others share the rest of the total.
     """
     prioritized = guesses.withColumn("priority", F.col("guess") / (1 - uniform(-hop, "id")))
-    drawn = prioritized.orderBy(F.desc("priority"), "id").limit(SOURCES_PER_HOP + 1).collect()
-    bar = drawn.pop().priority if len(drawn) > SOURCES_PER_HOP else 0.0
+    drawn = prioritized.orderBy(F.desc("priority"), "id").limit(sample + 1).collect()
+    bar = drawn.pop().priority if len(drawn) > sample else 0.0
     certain = [row.guess for row in drawn if row.guess >= bar]
 
     def factor(guess: float) -> float:

@@ -5,10 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestweave.frames import union_all
+from nestweave.frames import narrowed, union_all
 from nestweave.operators.documents import check_links, find_by_key, first_per_key
-from nestweave.operators.nesting import PIECE, append_entries, heads, nest
+from nestweave.operators.nesting import further_pieces, heads, in_pieces, nest
 from nestweave.operators.skew import lookup
+from nestweave.sources import scratch
 
 COURSE_FIELDS = ["name", "dept_id", "is_core"]
 
@@ -50,41 +51,52 @@ def course_catalog(course: DataFrame) -> DataFrame:
     return distinct_courses(course).join(counts, "code")
 
 
+def collections(tables: AcademicTables) -> dict[str, DataFrame]:
+    """The four collections that the tables turn into, by name."""
+    return {
+        "departments": tables.department,
+        "students": tables.student,
+        "instructors": nest_offerings(tables.instructor, tables.course),
+        "courses": nest_enrollments(distinct_courses(tables.course), tables.enrollment),
+    }
+
+
 def nest_enrollments(courses: DataFrame, enrollment: DataFrame) -> DataFrame:
     """The courses collection: distinct courses with ``enrollments`` of ``(roll_no, semester)``."""
-    return nest(courses, _enrollment_entries(enrollment), "code", "enrollments")
+    return nest(courses, enrollment_entries(enrollment), "code", "enrollments")
 
 
 def nest_offerings(instructors: DataFrame, course: DataFrame) -> DataFrame:
     """The instructors collection: each instructor with ``courses`` of ``(code, semester)``."""
-    return nest(instructors, _offering_entries(course), "id", "courses")
+    return nest(instructors, offering_entries(course), "id", "courses")
 
 
 def nest_transcripts(students: DataFrame, courses: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Students with ``entries`` of ``(code, course_name, is_core, semester)`` in known courses."""
     details = heads(courses).select("code", F.col("name").alias("course_name"), "is_core")
-    entries = lookup(_enrollment_entries(enrollment), details, "code")
+    entries = lookup(enrollment_entries(enrollment), details, "code")
     entries = entries.select("roll_no", *details.columns, "semester")
     return nest(students, entries, "roll_no", "entries", like=enrollment)
 
 
-def append_offerings(instructors: DataFrame, course: DataFrame) -> DataFrame:
-    """The instructors collection with further offerings at the end of its lists."""
-    return append_entries(instructors, _offering_entries(course), "id", "courses")
+def offering_pieces(instructors: DataFrame, course: DataFrame) -> DataFrame:
+    """The rows that add further offerings to the end of the instructors' lists."""
+    return further_pieces(instructors, offering_entries(course), "id", "courses")
 
 
-def merge_courses(courses: DataFrame, course: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """The courses collection with unseen codes inserted and further enrollments appended."""
-    inserted = distinct_courses(course).join(heads(courses), "code", "left_anti")
-    if PIECE in courses.columns:
-        inserted = inserted.withColumn(PIECE, F.lit(0))
-    documents = courses.unionByName(inserted, allowMissingColumns=True)
-    return append_entries(documents, _enrollment_entries(enrollment), "code", "enrollments")
+def course_pieces(courses: DataFrame, course: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """The rows that insert unseen codes into the courses and add further enrollments to them."""
+    offered = scratch.materialize(distinct_courses(course), "courses")
+    known = narrowed(heads(courses), offered.select("code"))
+    inserted = in_pieces(offered.join(known, "code", "left_anti"), "enrollments")
+    documents = in_pieces(courses, "enrollments").unionByName(inserted, allowMissingColumns=True)
+    further = further_pieces(documents, enrollment_entries(enrollment), "code", "enrollments")
+    return further.unionByName(inserted, allowMissingColumns=True)
 
 
 def all_rosters(course: DataFrame, enrollment: DataFrame, students: DataFrame) -> DataFrame:
     """One row per enrollment of a known student in a known course, with the student's fields."""
-    entries = find_by_key(_enrollment_entries(enrollment), "code", course.select("code"))
+    entries = find_by_key(enrollment_entries(enrollment), "code", course.select("code"))
     rosters = lookup(entries, students, "roll_no", like=enrollment)
     return rosters.select("code", "semester", *students.columns)
 
@@ -120,9 +132,11 @@ def link_report(tables: AcademicTables, broken: DataFrame) -> DataFrame:
     return checked.join(failed, "link", "left").fillna(0)
 
 
-def _enrollment_entries(enrollment: DataFrame) -> DataFrame:
+def enrollment_entries(enrollment: DataFrame) -> DataFrame:
+    """The entries of the courses' lists, each with its ``code``."""
     return enrollment.select(F.col("course_id").alias("code"), "roll_no", "semester")
 
 
-def _offering_entries(course: DataFrame) -> DataFrame:
+def offering_entries(course: DataFrame) -> DataFrame:
+    """The entries of the instructors' lists, each with its ``id``."""
     return course.select(F.col("instructor_id").alias("id"), "code", "semester")

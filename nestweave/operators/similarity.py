@@ -10,7 +10,8 @@ from nestweave.frames import small_table, union_all
 from nestweave.functions.numbers import comparable
 from nestweave.operators.graph import in_degrees, vertices_from_edges
 from nestweave.operators.ranking import require_positive, top_k, top_k_per_group
-from nestweave.operators.simrank import simrank, single_source_simrank
+from nestweave.operators.simrank import DECAY, MAX_ITERATIONS, TOLERANCE, simrank
+from nestweave.operators.simrank_local import simrank_of_paper, single_source_simrank
 
 
 def most_cited(edges: DataFrame, k: int) -> DataFrame:
@@ -32,20 +33,23 @@ def most_similar(
     k: int = 5,
     error: float | None = None,
     progress: str | None = None,
+    decay: float = DECAY,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """``(place, paper, score)`` for the ``k`` papers closest to one; zero scores fill the list.
 
-    By default the scores are those of a run over all pairs, saved under ``progress``. With an
-    ``error`` they are computed to within it from the paper's own citers, which is far less work.
+    By default the scores are those that a run over all pairs stops at, and the steps towards them
+    are saved under ``progress``. With an ``error`` they are within it of the limit instead.
     """
     require_positive("k", k)
     if edges.where((F.col("src") == paper) | (F.col("dst") == paper)).isEmpty():
         raise ValueError(f"paper {paper} neither cites nor is cited")
     if error is None:
-        scores = simrank(edges, progress=progress).similarities(paper)
+        scores = simrank_of_paper(edges, paper, decay, tolerance, max_iterations, progress)
     else:
         wanted = small_table(edges.sparkSession, [(paper,)], edges.select("dst").schema)
-        scores = single_source_simrank(edges, wanted, error)
+        scores = single_source_simrank(edges, wanted, error, decay)
     others = vertices_from_edges(edges).where(F.col("id") != paper).toDF("paper")
     scores = scores.select(F.col("similar_paper").alias("paper"), "score")
     candidates = others.join(scores, "paper", "left").fillna(0.0, ["score"])

@@ -17,30 +17,24 @@ All functions take the distinct ``(src, dst)`` citations, where ``src`` cites ``
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestweave.frames import fits_broadcast, narrowed, small_table, union_all
-from nestweave.operators.closure import citing_closure
+from nestweave.frames import small_table
 from nestweave.operators.documents import find_by_key
-from nestweave.operators.graph import per_end, transition_weights, vertices_from_edges
-from nestweave.operators.ranking import require_positive
-from nestweave.operators.skew import HotKeys, balanced_join, lookup
+from nestweave.operators.graph import transition_weights, vertices_from_edges
+from nestweave.operators.ranking import require_fraction, require_positive
+from nestweave.operators.walks import PairWalks, both_orders, summed, wanting
 from nestweave.sources import files, scratch
 
 DECAY = 0.9
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 1000
 
-# Residuals above this share of the allowed size are passed on, so that those set aside in
-# different iterations seldom add up to too much.
-_EAGERNESS = 1 / 8
-# Keeps thresholds off short decimals, where the order of a sum could decide what is kept.
-_MARGIN = 1 - 1e-9
-
 
 @dataclass(frozen=True)
 class SimRankRun:
@@ -54,9 +48,9 @@ class SimRankRun:
 
     def scores(self) -> DataFrame:
         """``(a, b, score)`` for every ordered pair above 0, and each paper with itself."""
-        pairs = _summed(self._terms(self.decay)).where(F.col("score") > 0)
+        pairs = summed(self._terms(self.decay)).where(F.col("score") > 0)
         diagonal = self.papers.select("id", "id", F.lit(1.0)).toDF("a", "b", "score")
-        return _both_orders(pairs).unionByName(diagonal)
+        return both_orders(pairs).unionByName(diagonal)
 
     def similarities(self, papers: Any = None, decay: float | None = None) -> DataFrame:
         """``(paper, similar_paper, score)`` above 0 for one paper, a table of them, or all.
@@ -65,14 +59,14 @@ class SimRankRun:
         """
         terms = self._terms(self.decay if decay is None else decay)
         if papers is None:
-            pairs = _both_orders(_summed(terms))
+            pairs = both_orders(summed(terms))
         else:
-            pairs = _summed(find_by_key(_both_orders(terms), "a", papers))
+            pairs = summed(find_by_key(both_orders(terms), "a", papers))
         return pairs.where(F.col("score") > 0).toDF("paper", "similar_paper", "score")
 
     def convergence(self) -> DataFrame:
         """Per iteration: ``round_no``, its ``max_change`` and the ordered ``pairs`` above 0."""
-        changes = [(step, self.decay**step * peak) for step, peak in enumerate(self.peaks, 1)]
+        changes = list(enumerate(self.changes(self.decay), 1))
         steps = small_table(self.papers.sparkSession, changes, "step INT, max_change DOUBLE")
         first_steps = self.meetings.groupBy("a", "b").agg(F.min("step").alias("step"))
         # The window runs over one row per iteration.
@@ -84,13 +78,19 @@ class SimRankRun:
             .where(F.col("pairs") > 0)
         )
 
+    def changes(self, decay: float) -> list[float]:
+        """The largest change of a score in each iteration."""
+        return [decay**step * peak for step, peak in enumerate(self.peaks, 1)]
+
+    def stopping_iteration(self, decay: float, tolerance: float) -> int:
+        """The first iteration that changes no score by ``tolerance`` or more, or else the last."""
+        small = (step for step, change in enumerate(self.changes(decay), 1) if change < tolerance)
+        return next(small, len(self.peaks))
+
     def _terms(self, decay: float) -> DataFrame:
         if not 0 < decay <= self.decay:
             raise ValueError(f"decay must be above 0 and at most {self.decay}, not {decay}")
-        settled = (
-            step for step, peak in enumerate(self.peaks, 1) if decay**step * peak < self.tolerance
-        )
-        terms = self.meetings.where(F.col("step") <= next(settled, len(self.peaks)))
+        terms = self.meetings.where(F.col("step") <= self.stopping_iteration(decay, self.tolerance))
         return terms.select("a", "b", (F.col("score") * F.pow(F.lit(decay), "step")).alias("score"))
 
 
@@ -106,150 +106,43 @@ def simrank(
     No score is dropped, however small. Every iteration is saved under ``progress``, by default in
     scratch space; a later run on the same graph and folder goes on from there.
     """
-    _require_fraction("decay", decay)
-    require_positive("max_iterations", max_iterations)
-    spark = edges.sparkSession
-    weights = transition_weights(edges)
-    links = scratch.save(weights, "links", digest=F.bit_xor(F.xxhash64("src", "dst")))
-    root = progress or scratch.new_folder(spark, "simrank")
-    # The folder is named after the edges, so that steps saved for another graph are never used.
-    graph = f"{root}/graph-{links.rows}-{links.metrics['digest']}"
-    walks = _Walks(links.table.withColumn("wanted", F.lit(True)))
-    meetings, peaks = walks.first_meetings(), []
-    schema = meetings.schema
-    for step in range(1, max_iterations + 1):
-        folder = f"{graph}/step={step}"
-        peaks.append(_save_step(meetings, folder))
-        if decay**step * peaks[-1] < tolerance or not peaks[-1]:
-            break
-        meetings = _summed(walks.advance(spark.read.schema(schema).parquet(folder)))
-    saved = spark.read.schema(f"{schema.toDDL()}, step INT").parquet(graph)
-    terms = saved.where(F.col("step") <= len(peaks))
-    return SimRankRun(vertices_from_edges(links.table), terms, peaks, decay, tolerance)
-
-
-def approximate_simrank(
-    edges: DataFrame, error: float, decay: float = DECAY, start: DataFrame | None = None
-) -> DataFrame:
-    """``(a, b, score)`` with ``a < b``, within ``error`` of the limit for every pair.
-
-    Changes too small to matter are not passed on, and pairs too small to matter are left out.
-    ``start`` may hold earlier scores in the same form, such as those from before the graph grew;
-    after one full iteration, only their corrections are then iterated.
-    """
-    with scratch.temporary(transition_weights(edges), "links") as links:
-        return _settle(_Walks(links.withColumn("wanted", F.lit(True))), error, decay, start)
-
-
-def single_source_simrank(
-    edges: DataFrame, papers: DataFrame, error: float, decay: float = DECAY
-) -> DataFrame:
-    """``(paper, similar_paper, score)`` for the given papers, within ``error`` of the limit.
-
-    Their scores rest only on pairs that include one of them or a direct or indirect citer, so no
-    other pair is kept.
-    """
-    with scratch.temporary(transition_weights(edges), "links") as weights:
-        upstream = citing_closure(weights, papers).select("paper", F.lit(True))
-        marked = lookup(weights, upstream.toDF("dst", "wanted"), "dst", "left").fillna(False)
-        with scratch.temporary(marked, "links") as links:
-            pairs = _settle(_Walks(links), error, decay)
-    return find_by_key(_both_orders(pairs), "a", papers).toDF("paper", "similar_paper", "score")
-
+    return iterate(wanting(transition_weights(edges)), decay, tolerance, max_iterations, progress)
 
-class _Walks:
-    """Carries values from pairs of papers to the pairs that they cite.
 
-    ``links`` is ``(src, dst, weight, wanted)``; pairs without a wanted paper are not formed.
-    Tables of pairs are ``(a, b, score)`` with ``a < b``.
-    """
-
-    def __init__(self, links: DataFrame):
-        links = links.select("src", "dst", "weight", "wanted")
-        self._links_fit = fits_broadcast(links)
-        self._from_a = links.toDF("a", "x", "x_weight", "x_wanted")
-        self._from_b = links.toDF("b", "y", "y_weight", "y_wanted")
-        self._pair = [
-            F.least("x", "y").alias("a"),
-            F.greatest("x", "y").alias("b"),
-            (F.col("x_weight") * F.col("y_weight")).alias("score"),
-        ]
-
-    def first_meetings(self) -> DataFrame:
-        """For papers with a common citer, the chance that both step to the same one."""
-        wanted = self._from_a.where("x_wanted").withColumnRenamed("a", "b")
-        once = (F.col("x") < F.col("y")) | ~F.col("y_wanted")
-        return _summed(balanced_join(wanted, self._from_b, "b").where(once).select(self._pair))
-
-    def advance(self, pairs: DataFrame) -> DataFrame:
-        """What ``pairs`` contribute to the pairs they cite, not yet summed.
-
-        One side moves at a time, with a sum in between, so a pair costs the sum of its papers'
-        list lengths and not their product.
-        """
-        if self._links_fit:
-            hot, from_a, from_b = HotKeys(), F.broadcast(self._from_a), F.broadcast(self._from_b)
-        else:
-            hot = HotKeys.find(pairs.select(per_end(id=("a", "b"))), "id")
-            from_a, from_b = self._from_a, narrowed(self._from_b, pairs.select("b"))
-        half = (
-            hot.join(pairs, from_a, ["a"], "inner")
-            .groupBy("x", "x_wanted", "b")
-            .agg(F.sum(F.col("score") * F.col("x_weight")).alias("x_weight"))
-        )
-        cited = hot.join(half, from_b, ["b"], "inner")
-        return cited.where("x != y AND (x_wanted OR y_wanted)").select(self._pair)
-
-
-def _settle(walks: _Walks, error: float, decay: float, start: DataFrame | None = None) -> DataFrame:
-    """Solve the SimRank equations by passing on residuals until all are small.
+def iterate(
+    links: DataFrame, decay: float, tolerance: float, max_iterations: int, progress: str | None
+) -> SimRankRun:
+    """:func:`simrank` for the pairs that ``links`` want.
 
-    A pair's residual is the change that its equation still asks for. Large ones are added to the
-    score and passed on; small ones are set aside, and taken up again only if their sum is too
-    large. Once none exceeds ``error * (1 - decay)``, all that would follow from them adds up to at
-    most ``error * decay``. That leaves room to omit the scores no larger than a residual.
+    A step's terms are written to a fresh folder and count only once a small marker names it, so
+    what a stopped run left half-written is never read.
     """
-    _require_fraction("decay", decay)
-    _require_fraction("error", error)
-    allowed = error * (1 - decay) * _MARGIN
-    decayed = F.col("score") * decay
-    large = F.abs("score") > allowed * _EAGERNESS
-    settled, aside, owed = [], [], [walks.first_meetings().withColumn("score", decayed)]
-    if start is not None:
-        settled.append(start)
-        owed.append(walks.advance(start).withColumn("score", decayed))
-        owed.append(start.withColumn("score", -F.col("score")))
-    while True:
-        residuals = scratch.save(_summed(union_all(owed)), "residuals", peak=F.max(F.abs("score")))
-        if (residuals.metrics["peak"] or 0.0) > allowed:
-            settled.append(residuals.table.where(large))
-            aside.append(residuals.table.where(~large))
-            owed = [walks.advance(settled[-1]).withColumn("score", decayed)]
-        elif aside:
-            owed, aside = [residuals.table, *aside], []
-        else:
-            break
-    scores = _summed(union_all([*settled, residuals.table])).where(F.col("score") > allowed)
-    return scores.withColumn("score", F.least("score", F.lit(decay)))
-
-
-def _save_step(meetings: DataFrame, folder: str) -> float:
-    """Write one step's terms unless an earlier run did, and return the largest."""
-    spark, peak = meetings.sparkSession, F.coalesce(F.max("score"), F.lit(0.0))
-    if files.exists(spark, folder):
-        return spark.read.schema(meetings.schema).parquet(folder).agg(peak).first()[0]
-    observed = files.publish(spark, folder, lambda at: files.write_parquet(meetings, at, peak=peak))
-    return observed["peak"]
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("a", "b").agg(F.sum("score").alias("score"))
-
-
-def _both_orders(pairs: DataFrame) -> DataFrame:
-    return pairs.select(per_end(a=("a", "b"), b=("b", "a")), "score")
-
-
-def _require_fraction(name: str, value: float) -> None:
-    if not 0 < value < 1:
-        raise ValueError(f"{name} must lie between 0 and 1, not {value}")
+    require_fraction("decay", decay)
+    require_positive("max_iterations", max_iterations)
+    spark, ids = links.sparkSession, links.schema["dst"].dataType.simpleString()
+    schema = f"a {ids}, b {ids}, score DOUBLE"
+    saved = scratch.save(links, "links", digest=F.bit_xor(F.xxhash64("src", "dst", "wanted")))
+    root = progress or scratch.new_folder(spark, "simrank")
+    # The folder is named after the links, so that steps saved for another graph are never used.
+    graph = f"{root}/graph-{saved.rows}-{saved.metrics['digest']}"
+    folders, peaks = [], []
+    with PairWalks(saved.table) as walks:
+        for step in range(1, max_iterations + 1):
+            marker = f"{graph}/step={step}.json"
+            if not files.exists(spark, marker):
+                previous = [spark.read.schema(schema).parquet(folder) for folder in folders[-1:]]
+                terms = summed(walks.advance(*previous)) if previous else walks.first_meetings()
+                _save_step(terms.withColumn("step", F.lit(step)), graph, marker)
+            done = json.loads(files.read_text(spark, marker))
+            folders.append(f"{graph}/{done['folder']}")
+            peaks.append(done["peak"])
+            if decay**step * peaks[-1] < tolerance or not done["rows"]:
+                break
+    terms = spark.read.schema(f"{schema}, step INT").parquet(*folders)
+    return SimRankRun(vertices_from_edges(saved.table), terms, peaks, decay, tolerance)
+
+
+def _save_step(terms: DataFrame, graph: str, marker: str) -> None:
+    folder = files.unique_name("terms")
+    written = files.write_parquet(terms, f"{graph}/{folder}", peak=F.zeroifnull(F.max("score")))
+    files.publish_text(terms.sparkSession, marker, json.dumps({"folder": folder, **written}))

@@ -19,7 +19,6 @@ from nestweave.frames import fits_broadcast
 
 MIN_ROWS_SETTING = "spark.nestweave.skew.minRows"
 DEFAULT_MIN_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
 SALT = "_salt"
 
 # A key is hot from this share of an average shuffle partition, and is cut into slices of this one.
@@ -31,7 +30,7 @@ _SAMPLED_ROWS = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` key values, each with the number of ways to split it."""
+    """Key values, a few per shuffle partition at most, each with the number of ways to split it."""
 
     ways: Mapping[Any, int] = field(default_factory=dict)
     salt: str = SALT
@@ -67,16 +66,16 @@ class HotKeys:
             ways = ways.when(F.col(key).isin(list(named)), table[F.col(key)])
         return ways.otherwise(1)
 
-    def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Give each row one salt of its key.
+    def scatter(self, rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row one salt of its key, chosen ``by`` some columns or by the whole row.
 
-        The input partition takes part so that copies of one row spread too. Unlike a random
-        salt, this one is the same when a lost task is run again.
+        With the whole row the input partition takes part, so that copies of one row spread too.
+        Unlike a random salt, this one is the same when a lost task is run again.
         """
         if not self:
             return rows
         ways = self.ways_of(key)
-        spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
+        spread = F.pmod(F.hash(*(by or [F.spark_partition_id(), *rows.columns])), ways)
         return rows.withColumn(self.salt, F.when(ways > 1, spread).otherwise(0))
 
     def replicate(self, rows: DataFrame, key: str) -> DataFrame:
@@ -159,19 +158,21 @@ def _min_rows(frame: DataFrame) -> int:
 
 def _ways_to_split(loads: DataFrame) -> dict[Any, int]:
     """The hot keys among rows of ``(key, load)``, heaviest first, with their numbers of slices."""
-    min_rows = _min_rows(loads)
+    min_rows, partitions = _min_rows(loads), shuffle_partitions(loads)
+    # More keys than this cannot each hold that share of a partition, so no hot key is missed.
+    most_hot_keys = math.ceil(partitions / _HOT_SHARE)
     heaviest = (
         loads.rollup("key")
         .agg(F.sum("load").alias("load"), F.grouping("key").alias("is_total"))
         .where(F.col("load") >= min_rows)
         .orderBy(F.desc("is_total"), F.desc("load"))
-        .limit(MAX_HOT_KEYS + 1)
+        .limit(most_hot_keys + 1)
         .collect()
     )
     if not heaviest:
         return {}
     total, *keys = heaviest
-    partition = total.load / shuffle_partitions(loads)
+    partition = total.load / partitions
     slice_load = max(partition, min_rows) * _SLICE_SHARE
     hot = (row for row in keys if row.load > partition * _HOT_SHARE)
     return {row.key: math.ceil(row.load / slice_load) for row in hot}

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from nestweave.operators.graph import ENDS, both_directions, degrees, triplets
 from nestweave.operators.nesting import PIECE, pack
+from nestweave.operators.ranking import require_fraction
 from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
 
-# This many sampled wedges give transitivity a standard error below 0.001, and far less near 0.
-WEDGE_SAMPLE = 400_000
+# A normal estimate is within this many standard errors in 99 of 100 cases.
+_STANDARD_ERRORS = 2.58
 
 
 def count_triangles(edges: DataFrame) -> DataFrame:
@@ -56,13 +57,16 @@ def graph_profile(edges: DataFrame) -> DataFrame:
     ).drop("wedges")
 
 
-def approx_transitivity(edges: DataFrame, sample: int = WEDGE_SAMPLE) -> DataFrame:
+def approx_transitivity(edges: DataFrame, error: float = 0.002) -> DataFrame:
     """One row: the exact number of ``wedges`` and an estimate of ``transitivity``.
 
     Each vertex hashes its neighbours into buckets, and the wedges within a bucket are checked. All
-    wedges are equally likely to be chosen, and the number of buckets is set so that about
-    ``sample`` of them are, however large the graph and its hubs. Smaller graphs are counted whole.
+    wedges are equally likely to be chosen. The number of buckets is set so that enough are for the
+    absolute ``error`` at 99% confidence, about ``(1.29 / error) ** 2``, however large the graph and
+    its hubs. A graph with no more wedges than that is counted whole.
     """
+    require_fraction("error", error)
+    sample = (_STANDARD_ERRORS / 2 / error) ** 2
     wedges = int(degrees(edges).agg(_wedge_count()).first()[0] or 0)
     bucket = F.pmod(F.xxhash64("id", "neighbor"), max(math.ceil(wedges / sample), 1))
     arcs, keys = both_directions(edges).select("id", bucket, "neighbor"), ["id", "bucket"]

@@ -2,5 +2,6 @@
 
 Each query is a function of ``(spark, data_dir)`` that returns a DataFrame; ``data_dir`` holds
 ``<table>.parquet`` for the tables in :mod:`nestweave.schemas`. Queries that store something do
-so in scratch space. A ``*_sql`` module states the results of the module beside it in DuckDB SQL.
+so in scratch space unless they are given a location. A ``*_sql`` module states the results of the
+module beside it in DuckDB SQL.
 """

@@ -1,7 +1,6 @@
 """Reports over the academic records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nestweave.jobs.academic import stored_roster
 from nestweave.operators import academic, records
@@ -23,22 +22,24 @@ def semester_enrollments(
     spark: SparkSession, data_dir: str, code: str = "CSE101", semester: str = "2024-1"
 ) -> DataFrame:
     """List one semester's entries from a course's embedded enrollments."""
-    return academic.semester_enrollments(course_documents(spark, data_dir), code, semester)
+    return academic.semester_enrollments(course_documents(spark, data_dir, code), code, semester)
 
 
 def average_class_size(
     spark: SparkSession, data_dir: str, instructor_id: int | None = None
 ) -> DataFrame:
     """Give each instructor's mean number of enrollments per offering."""
-    return academic.average_class_size(
-        instructor_documents(spark, data_dir), course_documents(spark, data_dir), instructor_id
-    )
+    codes = None
+    if instructor_id is not None:
+        course = load(spark, data_dir, "course")
+        codes = find_by_key(course, "instructor_id", instructor_id, ["code"])
+    instructors = instructor_documents(spark, data_dir, instructor_id)
+    return academic.average_class_size(instructors, course_documents(spark, data_dir, codes))
 
 
 def department_courses(spark: SparkSession, data_dir: str, dept_name: str = "CSE") -> DataFrame:
     """List the courses of the first department with the given name."""
-    named = find_by_key(load(spark, data_dir, "department"), "name", dept_name)
-    dept_id = named.agg(F.min("id")).scalar()
+    dept_id = academic.first_department(load(spark, data_dir, "department"), dept_name)
     return academic.department_courses(course_fields(spark, data_dir), dept_id)
 
 

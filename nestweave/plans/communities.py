@@ -8,25 +8,25 @@ from nestweave.jobs.social import detect_by_majority, detect_by_min_label
 from nestweave.operators import membership, merging, modularity, propagation
 from nestweave.operators.graph import vertices_from_edges
 from nestweave.operators.layout import community_layout
-from nestweave.plans.inputs import edge_lines, follows
-from nestweave.sources import replay, scratch
+from nestweave.plans.inputs import edge_delivery, follows
+from nestweave.sources import scratch
 from nestweave.sources.tables import load
 
 
 def detect_communities_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the edge files with headers, write majority labels and count the edges inside them."""
-    path = replay.as_headed_files(edge_lines(spark, data_dir, has_header=True))
+    delivery = edge_delivery(spark, data_dir, has_header=True)
     output = scratch.new_folder(spark, "communities")
-    return detect_by_majority(spark, path, output, line_end=replay.LINE_END)
+    return detect_by_majority(spark, delivery, output)
 
 
 def detect_communities_min_label(
     spark: SparkSession, data_dir: str, hops: int = propagation.ITERATIONS
 ) -> DataFrame:
     """From the headerless edge files, group vertices by smallest nearby id and score the result."""
-    path = replay.as_line_files(edge_lines(spark, data_dir, has_header=False))
+    delivery = edge_delivery(spark, data_dir, has_header=False)
     output = scratch.new_folder(spark, "communities")
-    return detect_by_min_label(spark, path, output, hops, line_end=replay.LINE_END)
+    return detect_by_min_label(spark, delivery, output, hops)
 
 
 def min_label_propagation(
@@ -70,7 +70,7 @@ def compare_community_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = follows(spark, data_dir)
     scores = union_all(
         modularity.modularity(edges, labels).select(F.lit(method).alias("method"), "*")
-        for method, labels in propagation.both_labelings(edges).items()
+        for method, labels in propagation.labelings(edges).items()
     )
     return scores.where(F.col("edges") > 0).drop("edges", "modularity_half_edges")
 
@@ -86,7 +86,7 @@ def optimize_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def social_graph_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every vertex in the plane, each community in a disc of its own."""
     edges = follows(spark, data_dir)
-    return community_layout(edges, propagation.labels_without_hubs(edges))
+    return community_layout(edges, merging.weighted_communities(edges))
 
 
 def init_membership(
@@ -124,11 +124,12 @@ def diffuse_random_membership(
 
 
 def overlapping_communities(
-    spark: SparkSession, data_dir: str, threshold: float = 0.25
+    spark: SparkSession, data_dir: str, threshold: float = 0.25, location: str | None = None
 ) -> DataFrame:
     """Store the communities in which each diffused membership is strong, and count overlaps."""
     diffused = _diffused_affinity(spark, data_dir, membership.ITERATIONS)
-    store = scratch.new_store(spark, members=membership.assign_communities(diffused, threshold))
+    members = membership.assign_communities(diffused, threshold)
+    store = scratch.new_store(spark, location, members=members)
     return membership.community_overlaps(store.read("members"))
 
 

@@ -1,9 +1,13 @@
 """The collections and graphs that several queries derive from the tables."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nestweave.jobs.citations import load_citations
 from nestweave.operators import records
+from nestweave.operators.documents import find_by_key
 from nestweave.operators.graph import complete_edges, simple_edges
 from nestweave.sources import replay, scratch
 from nestweave.sources.store import Store
@@ -15,16 +19,17 @@ def course_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.distinct_courses(load(spark, data_dir, "course"))
 
 
-def course_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The courses collection with its enrollments embedded."""
-    enrollment = load(spark, data_dir, "enrollment")
-    return records.nest_enrollments(course_fields(spark, data_dir), enrollment)
+def course_documents(spark: SparkSession, data_dir: str, codes: Any = None) -> DataFrame:
+    """The courses with their enrollments embedded: all, one code, or those that a table lists."""
+    enrollment = _only(load(spark, data_dir, "enrollment"), "course_id", codes)
+    courses = _only(course_fields(spark, data_dir), "code", codes)
+    return records.nest_enrollments(courses, enrollment)
 
 
-def instructor_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instructors collection with their offerings embedded."""
-    course = load(spark, data_dir, "course")
-    return records.nest_offerings(load(spark, data_dir, "instructor"), course)
+def instructor_documents(spark: SparkSession, data_dir: str, ids: Any = None) -> DataFrame:
+    """The instructors with their offerings embedded: all, one id, or those that a table lists."""
+    course = _only(load(spark, data_dir, "course"), "instructor_id", ids)
+    return records.nest_offerings(_only(load(spark, data_dir, "instructor"), "id", ids), course)
 
 
 def citations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +37,16 @@ def citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_edges(load(spark, data_dir, "citation_links")).distinct()
 
 
+def citation_delivery(spark: SparkSession, data_dir: str) -> replay.Replay:
+    """The archived citation lines as files; a line's number is its ``line_id``."""
+    lines = load(spark, data_dir, "citation_lines").withColumnRenamed("line_id", "line_no")
+    unnamed = lines.withColumn("file_name", F.lit(None).cast("string"))
+    return replay.as_line_files(unnamed, "citation_lines")
+
+
 def merge_citation_lines(store: Store, data_dir: str) -> Store:
     """A graph store after the archived citation lines were loaded into it as files."""
-    path = replay.as_line_files(load(store.spark, data_dir, "citation_lines"))
-    return load_citations(store.spark, path, store.location, line_end=replay.LINE_END)
+    return load_citations(store.spark, citation_delivery(store.spark, data_dir), store.location)
 
 
 def follows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +63,14 @@ def edge_lines(spark: SparkSession, data_dir: str, has_header: bool) -> DataFram
     """The archived lines of the edge files of one layout."""
     lines = load(spark, data_dir, "edge_lines")
     return lines.where(lines.has_header == has_header)
+
+
+def edge_delivery(spark: SparkSession, data_dir: str, has_header: bool) -> replay.Replay:
+    """The archived edge files of one layout, as files again."""
+    write = replay.as_headed_files if has_header else replay.as_line_files
+    return write(edge_lines(spark, data_dir, has_header), "edge_lines")
+
+
+def _only(rows: DataFrame, key: str, wanted: Any) -> DataFrame:
+    """Rows are chosen before they are nested, because Spark moves no filter past a salt."""
+    return rows if wanted is None else find_by_key(rows, key, wanted)

@@ -1,45 +1,97 @@
-"""Queries that move the academic records into stored collections and change them there."""
+"""Queries that move the academic records into stored collections and change them there.
+
+Where a query takes a ``location``, its collections stay there, and existing ones are refused.
+"""
+
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from nestweave.frames import union_all
 from nestweave.jobs import academic as jobs
-from nestweave.operators import records
-from nestweave.operators.academic import with_counts
+from nestweave.operators import academic, records
 from nestweave.operators.documents import find_by_key
-from nestweave.operators.nesting import entry_count, flatten, list_lengths
+from nestweave.operators.nesting import entry_count, flatten, list_lengths, whole_documents
 from nestweave.plans.inputs import course_documents, instructor_documents
+from nestweave.schemas import COLLECTIONS
 from nestweave.sources import scratch
 from nestweave.sources.collections import read_collection, write_collection
 from nestweave.sources.tables import TableSource, load, read_table
 
-_INSTRUCTOR_DOCUMENT = """
-    id BIGINT, name STRING, dept_id BIGINT, courses ARRAY<STRUCT<code STRING, semester STRING>>
+_ALL_REPORTS = """
+    report STRING, id BIGINT, code STRING, name STRING, dept_id BIGINT, semester STRING, place INT,
+    offerings BIGINT, total BIGINT, average_size DOUBLE
 """
+_SHARED_NAMES = {
+    **dict.fromkeys(["roll_no", "instructor_id"], "id"),
+    **dict.fromkeys(["enrollments", "students", "enrollment_count"], "total"),
+}
 
 
-def migrate_academic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_academic_records(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Migrate the five tables into four collections and count what was stored."""
-    location = scratch.new_folder(spark, "collections")
-    return jobs.migration_report(jobs.migrate(spark, TableSource(data_dir), location))
+    location = location or scratch.new_folder(spark, "collections")
+    jobs.migrate(spark, TableSource(data_dir), location)
+    return jobs.migration_report(spark, location)
+
+
+def migrate_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    format: str = "json",
+    code: str = "CSE101",
+    dept_name: str = "CSE",
+) -> DataFrame:
+    """Migrate the tables into plain files, and answer the six reports from those files alone."""
+    location = location or scratch.new_folder(spark, "collections")
+    jobs.migrate_to_files(spark, TableSource(data_dir), location, format)
+    departments, students, instructors, courses = (
+        jobs.open_collection(spark, location, name, format) for name in COLLECTIONS
+    )
+    dept_id = academic.first_department(departments, dept_name)
+    reports = {
+        "course_roster": academic.course_roster(courses, students, code),
+        "average_class_size": academic.average_class_size(instructors, courses),
+        "department_courses": academic.department_courses(courses, dept_id),
+        "students_per_department": academic.students_per_department(students),
+        "taught_all_core": academic.taught_all_core(instructors, courses, departments, dept_name),
+        "top_courses": academic.top_courses(courses),
+    }
+    schema = StructType.fromDDL(_ALL_REPORTS)
+    return union_all(
+        rows.withColumnsRenamed(_SHARED_NAMES).withColumn("report", F.lit(name)).to(schema)
+        for name, rows in reports.items()
+    )
 
 
-def migrate_course_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_course_documents(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store each course with its enrollments embedded, and read back one row per entry."""
-    store = scratch.new_store(spark, courses=course_documents(spark, data_dir))
+    store = scratch.new_store(spark, location, courses=course_documents(spark, data_dir))
     return flatten(store.read("courses"), "code", "enrollments", "enrollment_count")
 
 
-def migrate_instructor_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_instructor_documents(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Store each instructor with their offerings embedded, and read back one row per entry."""
-    store = scratch.new_store(spark, instructors=instructor_documents(spark, data_dir))
+    store = scratch.new_store(spark, location, instructors=instructor_documents(spark, data_dir))
     return flatten(store.read("instructors"), "id", "courses", "course_count")
 
 
-def migrate_student_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_student_documents(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Copy the student table into a collection, column by position, and read it back."""
     students = read_table(spark, TableSource(data_dir), "student")
-    return scratch.new_store(spark, students=students).read("students")
+    return scratch.new_store(spark, location, students=students).read("students")
 
 
 def migration_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,23 +100,32 @@ def migration_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_course_enrollments(
-    spark: SparkSession, data_dir: str, code: str = "CSE101"
+    spark: SparkSession,
+    data_dir: str,
+    value: Any = "CSE101",
+    column: str = "course_id",
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read only one course's rows from the enrollment table, filtering at the source."""
-    return read_table(spark, TableSource(data_dir), "enrollment", where={"course_id": code})
+    source = TableSource(data_dir, format, options or {})
+    return read_table(spark, source, "enrollment", where={column: value})
 
 
-def read_collection_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_collection_inferred(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Export the instructors as sparse JSON documents and summarise them without a schema."""
-    location = scratch.new_folder(spark, "instructors")
-    sparse = instructor_documents(spark, data_dir).withColumn(
-        "courses", F.when(entry_count("courses") > 0, F.col("courses"))
-    )
+    location = location or scratch.new_folder(spark, "instructors")
+    whole = whole_documents(instructor_documents(spark, data_dir), "courses")
+    sparse = whole.withColumn("courses", F.when(entry_count("courses") > 0, F.col("courses")))
     write_collection(sparse, location)
-    documents = read_collection(spark, location, expected=_INSTRUCTOR_DOCUMENT)
-    return documents.groupBy("id", "name", "dept_id").agg(
-        F.sum(entry_count("courses")).alias("course_count"),
-        F.max(F.array_max("courses.semester")).alias("last_semester"),
+    return read_collection(spark, location, expected=COLLECTIONS["instructors"].toDDL()).select(
+        "id",
+        "name",
+        "dept_id",
+        entry_count("courses").alias("course_count"),
+        F.array_max("courses.semester").alias("last_semester"),
     )
 
 
@@ -78,9 +139,9 @@ def update_instructor_documents(spark: SparkSession, data_dir: str) -> DataFrame
     """Apply the feed of updates to the stored instructors and count the updates of each."""
     updates = load(spark, data_dir, "instructor_updates")
     store = scratch.new_store(spark, instructors=load(spark, data_dir, "instructor"))
-    updated = jobs.update_instructors(store, updates).read("instructors")
+    updated = jobs.current_instructors(jobs.update_instructors(store, updates))
     matched = updates.groupBy("id").agg(F.count_distinct("update_id").alias("updates"))
-    return with_counts(updated, matched, "id")
+    return academic.with_counts(updated, matched, "id")
 
 
 def append_semester_offerings(

@@ -1,5 +1,6 @@
 """The results of :mod:`nestweave.plans.migration`, stated in DuckDB SQL."""
 
+from nestweave.plans import academic_sql
 from nestweave.plans.academic_sql import COURSES
 
 MIGRATE_ACADEMIC_RECORDS = """
@@ -20,6 +21,28 @@ LEFT JOIN lists USING (collection)
 GROUP BY collection
 """
 
+MIGRATE_AND_REPORT = f"""
+SELECT report, id, code, name, dept_id, semester, place, offerings, total, average_size
+FROM (
+    SELECT 'course_roster' AS report, roll_no AS id, name, dept_id, semester
+    FROM ({academic_sql.COURSE_ROSTER})
+    UNION ALL BY NAME
+    SELECT 'average_class_size' AS report, instructor_id AS id, offerings, enrollments AS total,
+           average_size
+    FROM ({academic_sql.AVERAGE_CLASS_SIZE})
+    UNION ALL BY NAME
+    SELECT 'department_courses' AS report, code, name FROM ({academic_sql.DEPARTMENT_COURSES})
+    UNION ALL BY NAME
+    SELECT 'students_per_department' AS report, dept_id, students AS total
+    FROM ({academic_sql.STUDENTS_PER_DEPARTMENT})
+    UNION ALL BY NAME
+    SELECT 'taught_all_core' AS report, instructor_id AS id FROM ({academic_sql.TAUGHT_ALL_CORE})
+    UNION ALL BY NAME
+    SELECT 'top_courses' AS report, place, code, name, enrollment_count AS total
+    FROM ({academic_sql.TOP_COURSES})
+)
+"""
+
 MIGRATE_COURSE_DOCUMENTS = f"""
 WITH {COURSES}
 SELECT courses.*, roll_no, semester FROM courses LEFT JOIN enrollment ON course_id = code

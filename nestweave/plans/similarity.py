@@ -8,20 +8,13 @@ from pyspark.sql import functions as F
 from nestweave.jobs import citations as jobs
 from nestweave.operators import closure, similarity
 from nestweave.operators.matrix import max_abs_diff
-from nestweave.operators.simrank import (
-    DECAY,
-    MAX_ITERATIONS,
-    TOLERANCE,
-    approximate_simrank,
-    simrank,
-    single_source_simrank,
-)
-from nestweave.plans.inputs import citations, merge_citation_lines
-from nestweave.sources import replay, scratch
+from nestweave.operators.simrank import DECAY, MAX_ITERATIONS, TOLERANCE, simrank
+from nestweave.operators.simrank_approximate import approximate_simrank
+from nestweave.operators.simrank_local import NEGLIGIBLE_CHANGE, single_source_simrank
+from nestweave.plans.inputs import citation_delivery, citations, merge_citation_lines
+from nestweave.sources import scratch
 from nestweave.sources.tables import load
 
-_NEGLIGIBLE_CHANGE = 1e-12
-
 
 def simrank_all_pairs(
     spark: SparkSession,
@@ -39,7 +32,7 @@ def simrank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each iteration how much the scores changed and how many there are."""
     change = F.col("max_change")
     report = simrank(citations(spark, data_dir)).convergence()
-    return report.withColumn("max_change", F.when(change < _NEGLIGIBLE_CHANGE, 0).otherwise(change))
+    return report.withColumn("max_change", F.when(change < NEGLIGIBLE_CHANGE, 0).otherwise(change))
 
 
 def simrank_early_stop_error(spark: SparkSession, data_dir: str, iterations: int = 5) -> DataFrame:
@@ -53,16 +46,14 @@ def similar_papers(
     spark: SparkSession, data_dir: str, paper: int = 2982615777, k: int = 5
 ) -> DataFrame:
     """From the raw citation lines, find the papers most similar to a given one."""
-    path = replay.as_line_files(load(spark, data_dir, "citation_lines"))
-    return jobs.similar_papers(spark, path, paper, k, line_end=replay.LINE_END)
+    return jobs.similar_papers(spark, citation_delivery(spark, data_dir), paper, k)
 
 
 def similar_papers_local(
     spark: SparkSession, data_dir: str, paper: int = 2982615777, k: int = 5, error: float = 0.001
 ) -> DataFrame:
     """Find the papers most similar to a given one from its own citers, within a small error."""
-    path = replay.as_line_files(load(spark, data_dir, "citation_lines"))
-    return jobs.similar_papers(spark, path, paper, k, error=error, line_end=replay.LINE_END)
+    return jobs.similar_papers(spark, citation_delivery(spark, data_dir), paper, k, error=error)
 
 
 def similar_papers_for_all(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from nestweave.jobs.social import merge_crawls, screen_edges
 from nestweave.operators import components, graph, triangles
 from nestweave.operators.reach import approx_reach
-from nestweave.plans.inputs import edge_lines, follows, simple_follows
-from nestweave.sources import edge_files, replay, scratch
+from nestweave.plans.inputs import edge_delivery, edge_lines, follows, simple_follows
+from nestweave.sources import edge_files, scratch
 from nestweave.sources.tables import load
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99, 0.999)
@@ -23,9 +23,9 @@ def read_edges_with_header(
 
 def read_edges_headerless(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Read the headerless files into edges of weight 1, setting bad lines aside."""
-    path = replay.as_line_files(edge_lines(spark, data_dir, has_header=False))
-    parsed = edge_files.read_edges_headerless(spark, path, line_end=replay.LINE_END)
-    return screen_edges(parsed, scratch.new_store(spark), strict)
+    delivery = edge_delivery(spark, data_dir, has_header=False)
+    parsed = edge_files.read_edges_headerless(spark, delivery)
+    return screen_edges(parsed, delivery, scratch.new_store(spark), strict)
 
 
 def merge_social_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,8 @@ def merge_social_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     before = scratch.new_store(spark, edges=graph.unordered_pairs(follows(spark, data_dir)))
     after = merge_crawls(
         before,
-        with_headers=replay.as_headed_files(edge_lines(spark, data_dir, has_header=True)),
-        headerless=replay.as_line_files(edge_lines(spark, data_dir, has_header=False)),
-        line_end=replay.LINE_END,
+        with_headers=edge_delivery(spark, data_dir, has_header=True),
+        headerless=edge_delivery(spark, data_dir, has_header=False),
     )
     old = before.read("edges").withColumn("is_new", F.lit(False))
     return old.unionByName(after.added_since(before, "edges").withColumn("is_new", F.lit(True)))
@@ -91,9 +90,9 @@ def social_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.graph_profile(simple_follows(spark, data_dir))
 
 
-def approx_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the transitivity without counting every triangle."""
-    return triangles.approx_transitivity(simple_follows(spark, data_dir))
+def approx_transitivity(spark: SparkSession, data_dir: str, error: float = 0.002) -> DataFrame:
+    """Estimate the transitivity to within an absolute error, without counting every triangle."""
+    return triangles.approx_transitivity(simple_follows(spark, data_dir), error)
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +100,8 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.approx_degree_quantiles(follows(spark, data_dir), QUANTILES)
 
 
-def approx_reach_by_hops(spark: SparkSession, data_dir: str, hops: int = 5) -> DataFrame:
-    """Estimate how many vertices a label can reach in each iteration of propagation."""
-    return approx_reach(follows(spark, data_dir), hops)
+def approx_reach_by_hops(
+    spark: SparkSession, data_dir: str, hops: int = 5, error: float = 0.1
+) -> DataFrame:
+    """Estimate, within a relative error, how many vertices a label can reach in each iteration."""
+    return approx_reach(follows(spark, data_dir), hops, error)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nestweave.jobs.academic import INSTRUCTOR_CHANGES, current_instructors
 from nestweave.plans.inputs import edge_lines
 from nestweave.sources import replay, scratch
 from nestweave.sources.store import Store
@@ -43,8 +44,8 @@ def stream_instructor_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch.new_store(spark, instructors=load(spark, data_dir, "instructor"))
     updates = load(spark, data_dir, "instructor_updates")
     store = _replay(updates, academic.apply_instructor_updates, store)
-    changes = store.read("instructor_changes", "id BIGINT, last_updated_at TIMESTAMP")
-    return store.read("instructors").join(changes.select("id", "last_updated_at"), "id", "left")
+    changes = INSTRUCTOR_CHANGES.read(store).select("id", "last_updated_at")
+    return current_instructors(store).join(changes, "id", "left")
 
 
 def stream_vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

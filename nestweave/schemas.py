@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables."""
+"""Declared schemas of the input tables and of the collections made from them."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -45,3 +45,19 @@ TABLES = {
         affinity=ArrayType(FloatType()),
     ),
 }
+
+# The documents that a migration makes of the academic tables.
+COLLECTIONS = {
+    "departments": TABLES["department"],
+    "students": TABLES["student"],
+    "instructors": _schema(
+        id=_ID, name=_TEXT, dept_id=_ID, courses=ArrayType(_schema(code=_TEXT, semester=_TEXT))
+    ),
+    "courses": _schema(
+        code=_TEXT,
+        name=_TEXT,
+        dept_id=_ID,
+        is_core=_FLAG,
+        enrollments=ArrayType(_schema(roll_no=_ID, semester=_TEXT)),
+    ),
+}

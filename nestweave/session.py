@@ -16,6 +16,7 @@ DEFAULT_SETTINGS = {
     # Such jobs also build many plans; do not record a call site per expression or keep old plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

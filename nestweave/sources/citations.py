@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestweave.functions.parsing import json_id, json_ids, json_object
-from nestweave.sources.lines import read_lines, require_valid
+from nestweave.sources.lines import Delivery, require_valid
 
 # Variants keep the JSON type of each value, so that "12" and 12.0 can be told from 12.
 RECORD_SCHEMA = "paper VARIANT, reference VARIANT"
@@ -30,8 +30,6 @@ def parse_citations(lines: DataFrame, strict: bool = False) -> DataFrame:
     return require_valid(parsed) if strict else parsed
 
 
-def read_citations(
-    spark: SparkSession, path: str, strict: bool = False, line_end: str | None = None
-) -> DataFrame:
-    """Parse every line of the JSON-lines files under ``path``."""
-    return parse_citations(read_lines(spark, path, line_end).drop("split_start"), strict)
+def read_citations(spark: SparkSession, source: str | Delivery, strict: bool = False) -> DataFrame:
+    """Parse every line of the JSON-lines files of a delivery."""
+    return parse_citations(Delivery.of(source).lines(spark).drop("split_start"), strict)

@@ -3,6 +3,8 @@
 Fields split at commas, without quoting or trimming. A line is a valid edge if both its ``src`` and
 ``dst`` fields are 64-bit integers. Spark's CSV reader is not used because it applies one header to
 all files and skips empty lines silently.
+
+The readers scan the files once and save the parsed lines, with the text of the invalid ones only.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from nestweave.functions.parsing import text_id
 from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
-from nestweave.sources.lines import read_lines, require_valid
+from nestweave.sources.lines import Delivery, require_valid, without_valid_text
 
 
 def parse_headerless(lines: DataFrame) -> DataFrame:
@@ -29,34 +31,35 @@ def parse_with_headers(lines: DataFrame, src: str = "src", dst: str = "dst") ->
     layouts = lines.where(is_header).select(
         "file_name", _field_number(src).alias("_src_at"), _field_number(dst).alias("_dst_at")
     )
-    return _parse_by_layout(_with_layouts(lines.where(~is_header), layouts))
+    layouts = scratch.measured(layouts, "layouts")
+    return _parse_by_layout(lookup(lines.where(~is_header), layouts, "file_name", "left"))
 
 
 def read_edges_headerless(
-    spark: SparkSession, path: str, strict: bool = False, line_end: str | None = None
+    spark: SparkSession, source: str | Delivery, strict: bool = False
 ) -> DataFrame:
-    """Parse every line of the headerless files under ``path``; ``strict`` fails on a bad one."""
-    parsed = parse_headerless(read_lines(spark, path, line_end).drop("split_start"))
-    return require_valid(parsed) if strict else parsed
+    """Parse every line of a delivery of headerless files; ``strict`` fails on a bad one."""
+    parsed = parse_headerless(Delivery.of(source).lines(spark).drop("split_start"))
+    saved = scratch.materialize(without_valid_text(parsed), "edges")
+    return require_valid(saved) if strict else saved
 
 
 def read_edges_csv(
-    spark: SparkSession, path: str, src: str = "src", dst: str = "dst", line_end: str | None = None
+    spark: SparkSession, source: str | Delivery, src: str = "src", dst: str = "dst"
 ) -> DataFrame:
-    """Parse the data lines of the files under ``path``, each by its own header."""
-    lines = read_lines(spark, path, line_end)
-    layouts = (
-        lines.where(F.col("split_start") == 0)
-        .withColumn("row", F.monotonically_increasing_id())
-        .groupBy("file_name")
-        .agg(
-            F.min_by(F.xxhash64("line"), "row").alias("_header"),
-            F.min_by(_field_number(src), "row").alias("_src_at"),
-            F.min_by(_field_number(dst), "row").alias("_dst_at"),
-        )
+    """Parse the data lines of a delivery's files, each by its own header."""
+    delivery = Delivery.of(source)
+    layouts = delivery.first_lines(spark).select(
+        "file_name",
+        F.xxhash64("line").alias("_header"),
+        _field_number(src).alias("_src_at"),
+        _field_number(dst).alias("_dst_at"),
     )
-    data = _without_headers(_with_layouts(lines, layouts))
-    return _parse_by_layout(data.drop("split_start", "_header"))
+    layouts = scratch.measured(layouts, "layouts")
+    parsed = _parse_by_layout(lookup(delivery.lines(spark), layouts, "file_name", "left"))
+    like_header = (F.col("split_start") == 0) & (F.xxhash64("line") == F.col("_header"))
+    marked = without_valid_text(parsed.withColumn("_header", like_header).drop("split_start"))
+    return _without_headers(scratch.materialize(marked, "edges")).drop("_header")
 
 
 def valid_edges(parsed: DataFrame) -> DataFrame:
@@ -69,20 +72,14 @@ def _field_number(name: str) -> Column:
     return F.find_in_set(F.lit(name), F.col("line"))
 
 
-def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    return lookup(lines, scratch.measured(layouts, "layouts"), "file_name", "left")
-
-
 def _without_headers(lines: DataFrame) -> DataFrame:
     """Drop one copy of each file's header text; stray copies stay.
 
     Going by text and not by row number keeps this right however a scan splits the files.
     """
-    like_header = F.xxhash64("line") == F.col("_header")
-    strays = F.col("count") - (F.col("split_start") == 0).cast("int")
-    copies = lines.where(like_header).groupBy(lines.columns).count()
-    kept = copies.withColumn("copy", F.explode(F.array_repeat(F.lit(0), strays.cast("int"))))
-    return lines.where(~like_header).union(kept.select(lines.columns))
+    copies = lines.where("_header").groupBy(lines.columns).count()
+    strays = F.explode(F.array_repeat(F.lit(0), (F.col("count") - 1).cast("int")))
+    return lines.where("NOT _header").union(copies.withColumn("copy", strays).select(lines.columns))
 
 
 def _parse_by_layout(lines: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """File operations on whichever file system the session's Hadoop settings give for a path."""
 
+import codecs
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_PARALLEL_READS = 16
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -57,13 +61,37 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    system, target = _resolve(spark, path)
-    stream = system.create(target, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+def first_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None) -> list[bytes]:
+    """The first line of each file, compressed or not, as Spark's text reader would give it."""
+    settings, java = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache
+    open_file = java.spark.sql.execution.datasources.CodecStreams.createInputStream
+    new_path, new_text = java.hadoop.fs.Path, java.hadoop.io.Text
+    new_reader = java.hadoop.util.LineReader
+
+    def first_line(path: str) -> bytes:
+        stream, line = open_file(settings, new_path(path)), new_text()
+        try:
+            new_reader(stream, settings, line_end and line_end.encode()).readLine(line)
+            return bytes(line.copyBytes()).removeprefix(codecs.BOM_UTF8)
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+        return list(pool.map(first_line, paths))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears complete or not at all, also on an object store."""
+
+    def write(draft: str) -> None:
+        system, target = _resolve(spark, draft)
+        stream = system.create(target, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    publish(spark, path, write)
 
 
 def write_parquet(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:

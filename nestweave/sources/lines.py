@@ -3,9 +3,15 @@
 Parsers keep every input line and add a ``valid`` column, so that no line is lost unnoticed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestweave.frames import small_table
+from nestweave.sources import files
 from nestweave.sources.store import Store
 
 
@@ -13,18 +19,50 @@ class InvalidLine(ValueError):
     """A line could not be parsed in strict mode."""
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """``(file_name, line, split_start)`` for each line of all files under ``path``.
+@dataclass(frozen=True)
+class Delivery:
+    """The line files under ``path``, whose lines end at ``line_end`` or else at LF, CR or CRLF.
 
-    Lines end at ``line_end``, or by default at any of LF, CR and CRLF. Large files are read in
-    splits; ``split_start`` is the byte offset of the split that holds the line.
+    ``name`` identifies the delivery in a quarantine wherever its files lie; by default it is the
+    path. Every function that takes a delivery also takes a plain path.
     """
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
+
+    path: str
+    name: str | None = None
+    line_end: str | None = None
+
+    @staticmethod
+    def of(source: str | Delivery) -> Delivery:
+        return source if isinstance(source, Delivery) else Delivery(source)
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """``(file_name, line, split_start)`` for each line.
+
+        Large files are read in splits; ``split_start`` is the byte offset of the line's split.
+        """
+        text = spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
+        return text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            self.decode(F.col("value")).alias("line"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+        )
+
+    def first_lines(self, spark: SparkSession) -> DataFrame:
+        """``(file_name, line)`` for each file that Spark lists, read without scanning the rest."""
+        listed = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        paths = dict(listed.select("_metadata.file_path", "path").collect())
+        found = files.first_lines(spark, list(paths.values()), self.line_end)
+        table = small_table(spark, list(zip(paths, found)), "file_name STRING, line BINARY")
+        return table.withColumn("line", self.decode(F.col("line").cast("string")))
+
+    def decode(self, line: Column) -> Column:
+        """The text that a line of the files stands for."""
+        return line
+
+    def origins(self, lines: DataFrame) -> DataFrame:
+        """``(file_name, line_no, line)`` for some of the lines; a split scan knows no numbers."""
+        name = F.substring_index("file_name", "/", -1).alias("file_name")
+        return lines.select(name, F.lit(None).cast("long").alias("line_no"), "line")
 
 
 def require_valid(parsed: DataFrame) -> DataFrame:
@@ -40,8 +78,15 @@ def without_valid_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))
 
 
-def newly_rejected(parsed: DataFrame, store: Store) -> DataFrame:
-    """``(file_name, line, copies)`` for the invalid lines not yet in the store's ``quarantine``."""
-    keys = ("file_name", "line")
-    rejected = parsed.where(~F.col("valid")).groupBy(*keys).agg(F.count("*").alias("copies"))
-    return store.missing("quarantine", rejected, *keys)
+def newly_rejected(parsed: DataFrame, source: str | Delivery, store: Store) -> DataFrame:
+    """The invalid lines of a delivery that the store's ``quarantine`` does not hold yet.
+
+    A row is ``(delivery, file_name, line_no, line, copies, reject_id)``; the last is a hash of the
+    first four.
+    """
+    delivery = Delivery.of(source)
+    traced = delivery.origins(parsed.where(~F.col("valid")))
+    named = traced.select(F.lit(delivery.name or delivery.path).alias("delivery"), "*")
+    rejected = named.groupBy(named.columns).agg(F.count("*").alias("copies"))
+    reject_id = F.sha2(F.to_json(F.struct(named.columns)), 256)
+    return store.missing("quarantine", rejected.withColumn("reject_id", reject_id), "reject_id")

@@ -1,25 +1,52 @@
 """Replaying archived feeds: tables turned back into the files or deliveries they arrived as."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestweave.operators.skew import lookup
 from nestweave.sources import files, scratch
+from nestweave.sources.lines import Delivery
 
-# Read replayed files with this line end, so that a carriage return stays part of its line.
-LINE_END = "\n"
 LINES_PER_FILE = 1_000_000
 
+# With this line end a carriage return stays part of its line.
+_LINE_END = "\n"
+# Starts a line that stands for null, or for the text whose bytes follow in hexadecimal.
+_ESCAPE = "\x1b"
+_ESCAPED_NULL = f"{_ESCAPE}null"
 
-def as_line_files(lines: DataFrame) -> str:
-    """Write the ``line`` column as text files in scratch space and return their folder."""
+
+@dataclass(frozen=True)
+class Replay(Delivery):
+    """Files written from an ``archive`` of ``(file_name, line_no, line)``, which they give back."""
+
+    archive: DataFrame = field(kw_only=True)
+
+    def decode(self, line: Column) -> Column:
+        escaped = F.unhex(F.substr(F.nullif(line, F.lit(_ESCAPED_NULL)), F.lit(2)))
+        return F.when(line.startswith(_ESCAPE), escaped.cast("string")).otherwise(line)
+
+    def origins(self, lines: DataFrame) -> DataFrame:
+        """The archived rows of the lines, found by their text and the header they stood under."""
+        text = F.md5(F.to_json(F.struct("line")))
+        written_as = F.regexp_extract("file_name", r"/file=(\w+)-\d+/[^/]*$", 1)
+        wanted = lines.select(F.concat(written_as, text).alias("key")).distinct()
+        keyed = self.archive.withColumn("key", F.concat("written_as", text))
+        found = lookup(keyed, scratch.materialize(wanted, "rejected"), "key", "left_semi")
+        return found.select("file_name", "line_no", "line")
+
+
+def as_line_files(lines: DataFrame, name: str) -> Replay:
+    """Write ``(file_name, line_no, line)`` as text files in scratch space, in no order."""
     folder = scratch.new_folder(lines.sparkSession, "lines")
-    lines.select(_one_line()).write.text(folder, lineSep=LINE_END)
-    return folder
+    lines.select(_one_line()).write.text(folder, lineSep=_LINE_END)
+    return Replay(folder, name, _LINE_END, archive=lines.withColumn("written_as", F.lit("")))
 
 
-def as_headed_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> str:
+def as_headed_files(lines: DataFrame, name: str, lines_per_file: int = LINES_PER_FILE) -> Replay:
     """Write ``(file_name, line_no, line)`` as text files that each start with their line 1.
 
     A long file becomes several, each with a copy of the header, so no task writes it alone.
@@ -41,9 +68,10 @@ def as_headed_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> s
         .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
         .select("file", _one_line())
         .write.partitionBy("file")
-        .text(folder, lineSep=LINE_END)
+        .text(folder, lineSep=_LINE_END)
     )
-    return folder
+    archive = data.withColumn("written_as", F.md5("file_name"))
+    return Replay(folder, name, _LINE_END, archive=archive)
 
 
 def deliveries(rows: DataFrame, count: int) -> Iterator[str]:
@@ -63,10 +91,11 @@ def deliveries(rows: DataFrame, count: int) -> Iterator[str]:
 
 
 def _one_line() -> Column:
-    """The line as text that reads back as one line and parses as the original does.
+    """The line as it is, or escaped if a text file could not give it back.
 
-    A null is written as an empty line. A line feed, which would split the line, and a byte order
-    mark, which readers strip, become characters that JSON and CSV treat in the same way.
+    A line feed would split it, a leading byte order mark would be stripped, and null has no text.
     """
-    line = F.coalesce("line", F.lit(""))
-    return F.replace(F.replace(line, F.lit("\n"), F.lit("\r")), F.lit("\ufeff"), F.lit("\ufffd"))
+    line = F.col("line")
+    fragile = line.contains("\n") | line.startswith("\ufeff") | line.startswith(_ESCAPE)
+    escaped = F.when(fragile, F.concat(F.lit(_ESCAPE), F.hex(line))).otherwise(line)
+    return F.coalesce(escaped, F.lit(_ESCAPED_NULL))

@@ -70,9 +70,9 @@ def scope(spark: SparkSession) -> Iterator[None]:
         files.remove(spark, folder)
 
 
-def new_store(spark: SparkSession, **tables: DataFrame) -> Store:
-    """A store in scratch space that starts with the given tables."""
-    return Store(spark, new_folder(spark, "store")).create(**tables)
+def new_store(spark: SparkSession, location: str | None = None, **tables: DataFrame) -> Store:
+    """A store with the given new tables, in ``location`` or, without one, in scratch space."""
+    return Store.open(spark, location or new_folder(spark, "store")).create(**tables)
 
 
 def clear(spark: SparkSession) -> None:

@@ -39,9 +39,9 @@ class Store:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> Store:
-        """The newest version in ``location``."""
-        version = _newest_version(spark, location)
+    def open(cls, spark: SparkSession, location: str, version: int | None = None) -> Store:
+        """A version of the store in ``location``, by default the newest."""
+        version = _newest_version(spark, location) if version is None else version
         if not version:
             return cls(spark, location)
         manifest = json.loads(files.read_text(spark, _manifest_path(location, version)))
@@ -80,11 +80,14 @@ class Store:
         stored = narrowed(self.read(name), rows.select(*keys))
         return rows.join(stored, list(keys), "left_anti").select(rows.columns)
 
+    def refuse_existing(self, *names: str) -> None:
+        """Fail if any of the tables exists."""
+        if taken := sorted(name for name in names if name in self):
+            raise FileExistsError(f"{self.location} already holds {', '.join(taken)}")
+
     def create(self, **tables: DataFrame) -> Store:
         """Commit new tables, refusing to touch any that exist."""
-        taken = sorted(name for name in tables if name in self)
-        if taken:
-            raise FileExistsError(f"{self.location} already holds {', '.join(taken)}")
+        self.refuse_existing(*tables)
         return self.commit(replace=tables)
 
     def commit(
@@ -109,11 +112,8 @@ class Store:
         manifest = {"tables": tables, "notes": {**self.notes, **(notes or {})}}
         if manifest == {"tables": self.tables, "notes": self.notes}:
             return self
-        files.publish(
-            self.spark,
-            _manifest_path(self.location, self.version + 1),
-            lambda draft: files.write_text(self.spark, draft, json.dumps(manifest)),
-        )
+        path = _manifest_path(self.location, self.version + 1)
+        files.publish_text(self.spark, path, json.dumps(manifest))
         return Store(self.spark, self.location, self.version + 1, **manifest)
 
     def _write(self, name: str, frame: DataFrame) -> list[str]:

@@ -1,7 +1,7 @@
 """Relational tables, from files or over JDBC."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,10 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, Str
 
 from nestweave.schemas import TABLES
 
+# Without a fetch size, some drivers hold a whole result in memory.
+JDBC_FETCH_SIZE = 10_000
+JDBC_CONNECTIONS = 32
+
 
 class SchemaMismatch(ValueError):
     """A source does not have the columns that were declared for it."""
@@ -27,18 +31,24 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class TableSource:
-    """Where tables live: a folder of ``<table>.<format>``, or a URL if the format is ``jdbc``."""
+    """Where tables live: a folder of ``<table>.<format>``, or a URL if the format is ``jdbc``.
+
+    A JDBC table without ``partitioning`` is read over ``connections`` ranges of its first integer
+    column, between the bounds that the database reports.
+    """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partitioning: Mapping[str, Partitioning] = field(default_factory=dict)
+    connections: int = JDBC_CONNECTIONS
 
     def reader_options(self, table: str) -> dict[str, Any]:
         """The options that make Spark's reader scan one table."""
         if self.format != "jdbc":
             return {**self.options, "path": f"{self.location}/{table}.{self.format}"}
-        options = {**self.options, "url": self.location, "dbtable": table}
+        options = {"fetchsize": JDBC_FETCH_SIZE, **self.options}
+        options.update(url=self.location, dbtable=table)
         if split := self.partitioning.get(table):
             options.update(
                 partitionColumn=split.column,
@@ -48,6 +58,11 @@ class TableSource:
             )
         return options
 
+    def scan(self, spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+        """A table as the source describes it, or parsed strictly under a ``schema``."""
+        reader = spark.read.format(self.format).options(**self.reader_options(table))
+        return reader.load(schema=schema, mode="FAILFAST") if schema else reader.load()
+
 
 def read_table(
     spark: SparkSession,
@@ -58,14 +73,19 @@ def read_table(
 ) -> DataFrame:
     """Scan a table under its declared schema, whole or only where columns equal given values.
 
-    Values are bound as literals and pushed down to the source; they never become SQL text here.
+    Columns are mapped by position, but the fields of JSON, which have no order, by name. Further
+    ones are dropped. Values are bound as literals and pushed down; they never become SQL text here.
     """
     schema = schema or TABLES[table]
-    reader = spark.read.format(source.format).options(**source.reader_options(table))
-    if source.format == "csv":
-        # CSV carries no types, so it is checked row by row while it is parsed.
-        reader = reader.schema(schema).option("mode", "FAILFAST")
-    rows = conform(reader.load(), schema)
+    if source.format == "json":
+        rows = _scan_json(spark, source, table, schema)
+    elif source.format == "csv":
+        rows = _scan_csv(spark, source, table, schema)
+    elif source.format == "jdbc" and table not in source.partitioning:
+        rows = _with_found_bounds(spark, source, table).scan(spark, table)
+    else:
+        rows = source.scan(spark, table)
+    rows = conform(rows, schema)
     for column, value in (where or {}).items():
         rows = rows.where(F.col(column) == F.lit(value))
     return rows
@@ -87,6 +107,44 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _scan_json(
+    spark: SparkSession, source: TableSource, table: str, schema: StructType
+) -> DataFrame:
+    """A field that no document has reads as null, unless another one may have taken its place."""
+    rows = source.scan(spark, table, schema)
+    if any(rows.where(rows[name].isNotNull()).isEmpty() for name in schema.names):
+        found, declared = set(source.scan(spark, table).columns), set(schema.names)
+        if declared - found and found - declared:
+            raise SchemaMismatch(f"expected the fields {schema.names}, found {sorted(found)}")
+    return rows
+
+
+def _scan_csv(
+    spark: SparkSession, source: TableSource, table: str, schema: StructType
+) -> DataFrame:
+    """CSV carries no types, so it is checked row by row while it is parsed."""
+    widened = StructType(list(schema))
+    for at in range(len(schema), len(source.scan(spark, table).columns)):
+        widened.add(f"_further_{at}", "string")
+    return source.scan(spark, table, widened)
+
+
+def _with_found_bounds(spark: SparkSession, source: TableSource, table: str) -> TableSource:
+    """The source with the table split by its first integer column, if that has any value."""
+    fields = source.scan(spark, table).schema
+    key = next((found.name for found in fields if _widens_to(found.dataType, LongType())), None)
+    if key is None:
+        raise ValueError(f"{table} has no integer column to split its scan by; give a Partitioning")
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(source.location)
+    quoted = dialect.quoteIdentifier(key)
+    bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) bounds"
+    lower, upper = source.scan(spark, bounds).first()
+    if lower is None:
+        return source
+    split = Partitioning(key, int(lower), int(upper), source.connections)
+    return replace(source, partitioning={table: split})
+
+
 def _widens_to(found: DataType, declared: DataType) -> bool:
     if isinstance(declared, LongType):
         small_decimal = isinstance(found, DecimalType) and not found.scale and found.precision < 19

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nestweave.jobs.academic import updated_instructors
+from nestweave.jobs.academic import instructor_changes
 from nestweave.operators.documents import check_links
+from nestweave.sources.running import Changes, RunningTable
 from nestweave.sources.store import Store
-from nestweave.streaming.sink import Changes, RunningTable, fold_into_store
+from nestweave.streaming.sink import fold_into_store
 
 ENROLLMENT_COUNTS = RunningTable(
     "enrollment_counts", "code STRING, semester STRING, enrollments BIGINT", {"enrollments": F.sum}
@@ -34,8 +35,4 @@ def apply_instructor_updates(
     updates: DataFrame, location: str, every: str | None = None
 ) -> StreamingQuery:
     """Update the stored ``instructors``. A late update never overwrites a newer value."""
-
-    def fold(store: Store, batch: DataFrame) -> Changes:
-        return Changes(replace=updated_instructors(store, batch))
-
-    return fold_into_store(updates, location, "instructor_updates", fold, every)
+    return fold_into_store(updates, location, "instructor_updates", instructor_changes, every)

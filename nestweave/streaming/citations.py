@@ -11,14 +11,15 @@ from nestweave.jobs.citations import new_graph_rows
 from nestweave.operators.graph import citation_graph
 from nestweave.sources.citations import parse_citations
 from nestweave.sources.lines import without_valid_text
+from nestweave.sources.running import MAX_PARTS, Changes, RunningTable
 from nestweave.sources.store import Store
-from nestweave.streaming.sink import Changes, RunningTable, fold_into_store
+from nestweave.streaming.sink import fold_into_store
 
 FIRST_SIGHTINGS = RunningTable(
     "first_sightings",
     "src BIGINT, dst BIGINT, first_fetched_at TIMESTAMP",
     {"first_fetched_at": F.min},
-    max_parts=16,
+    max_parts=MAX_PARTS,
 )
 FEED_HEALTH = RunningTable(
     "feed_health",

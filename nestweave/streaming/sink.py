@@ -3,61 +3,23 @@
 The stored tables are the only state. There is no watermark, so no row is ever too late.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+import json
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from nestweave.sources import scratch
+from nestweave.sources import files, scratch
+from nestweave.sources.running import Changes
 from nestweave.sources.store import Store
 
 # A table that batches append to is gathered into one folder when it has more than this many.
 MAX_FOLDERS = 500
 
 
-@dataclass
-class Changes:
-    """What one batch does to a store: the tables that it replaces and the rows that it adds."""
-
-    replace: dict[str, DataFrame] = field(default_factory=dict)
-    append: dict[str, DataFrame] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A stored aggregate whose partial results can be combined, such as sums and maxima.
-
-    A batch appends only its own partial results, and readers combine them. After ``max_parts``
-    batches the table is rewritten with one row per key, so a large one is rewritten rarely.
-    """
-
-    name: str
-    schema: str
-    combine: Mapping[str, Callable[[str], Column]]
-    max_parts: int = 1
-
-    def read(self, store: Store) -> DataFrame:
-        """The table with one row per key."""
-        stored = store.read(self.name, self.schema)
-        return self._combined(stored) if len(store.folders(self.name)) > 1 else stored
-
-    def add(self, store: Store, rows: DataFrame, **append: DataFrame) -> Changes:
-        """The changes that fold ``rows`` into the table and append rows to other tables."""
-        if len(store.folders(self.name)) < self.max_parts:
-            return Changes(append={self.name: self._combined(rows), **append})
-        everything = rows.select(self._columns).unionByName(store.read(self.name))
-        return Changes({self.name: self._combined(everything)}, append)
-
-    @property
-    def _columns(self) -> Sequence[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        keys = [column for column in self._columns if column not in self.combine]
-        values = [combine(column).alias(column) for column, combine in self.combine.items()]
-        return rows.groupBy(keys).agg(*values)
+class CheckpointMismatch(RuntimeError):
+    """A stream's checkpoint and store do not belong together; rows would be lost or doubled."""
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, **options: str) -> DataFrame:
@@ -76,18 +38,25 @@ def fold_into_store(
     """Start applying ``fold`` to each batch, until the input is used up or ``every`` so often.
 
     A batch's number is committed together with its changes. When Spark offers a batch again after
-    a stop, it is therefore either skipped or applied to a store that holds nothing of it.
+    a stop, it is therefore either skipped or applied to a store that holds nothing of it. Numbers
+    mean something only within one checkpoint, so the stream fails if that was reset or if the store
+    was put back to an earlier state without it.
     """
-    note = f"last batch of {name}"
+    note, checkpoint = f"progress of {name}", f"{location}/_streams/{name}"
 
     def apply(batch: DataFrame, number: int) -> None:
         store = Store.open(batch.sparkSession, location)
-        if number <= store.notes.get(note, -1):
+        query = json.loads(files.read_text(store.spark, f"{checkpoint}/metadata"))["id"]
+        last = store.notes.get(note, {"query": query, "batch": -1})
+        if last["query"] != query or number not in (last["batch"], last["batch"] + 1):
+            raise CheckpointMismatch(f"{checkpoint} offers batch {number} of {query} after {last}")
+        if number == last["batch"]:
             return
+        progress = {note: {"query": query, "batch": number}}
         try:
             with scratch.scope(store.spark):
                 changes = fold(store, batch.persist())
-                store = store.commit(changes.replace, changes.append, {note: number})
+                store = store.commit(changes.replace, changes.append, progress)
         finally:
             batch.unpersist()
         scattered = (table for table in changes.append if len(store.folders(table)) > MAX_FOLDERS)

@@ -11,18 +11,21 @@ from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
 from nestweave.sources.edge_files import parse_headerless
 from nestweave.sources.lines import without_valid_text
+from nestweave.sources.running import MAX_PARTS, Changes, RunningTable
 from nestweave.sources.store import Store
-from nestweave.streaming.sink import Changes, RunningTable, fold_into_store
+from nestweave.streaming.sink import fold_into_store
 
 DEGREES = RunningTable(
     "degrees",
     "id BIGINT, degree BIGINT, last_fetched_at TIMESTAMP",
     {"degree": F.sum, "last_fetched_at": F.max},
-    max_parts=16,
+    max_parts=MAX_PARTS,
 )
 
-# "edges" counts the edge rows that have the vertex as their src.
+# A row for each batch that touched the vertex; "edges" counts its edge rows with that src.
 _COMPONENTS_SCHEMA = "id BIGINT, component BIGINT, edges BIGINT"
+# The present label of each one that was merged away since the table above was last rewritten.
+_MERGES_SCHEMA = "retired BIGINT, component BIGINT"
 
 
 def track_degrees(lines: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -40,37 +43,58 @@ def track_degrees(lines: DataFrame, location: str, every: str | None = None) ->
 
 
 def track_components(edges: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Maintain the table ``components``, which gives each id the smallest id connected to it.
+    """Maintain for each id the smallest id connected to it; :func:`stored_components` reads it.
 
     Earlier edges are never needed again: a batch is solved on the graph whose vertices are the
-    components known so far.
+    components known so far. It writes only the vertices that it touches and the labels that merge.
     """
+    return fold_into_store(complete_edges(edges), location, "components", _component_changes, every)
 
-    def fold(store: Store, batch: DataFrame) -> Changes:
-        known = store.read("components", _COMPONENTS_SCHEMA)
-        return Changes(replace={"components": _with_batch(known, batch)})
 
-    return fold_into_store(complete_edges(edges), location, "components", fold, every)
+def stored_components(store: Store) -> DataFrame:
+    """``(id, component, edges)`` for each vertex that :func:`track_components` has seen."""
+    # Labels only fall, and all that a vertex ever had lead to its present one.
+    vertices = store.read("components", _COMPONENTS_SCHEMA).groupBy("id")
+    latest = vertices.agg(F.min("component").alias("component"), F.sum("edges").alias("edges"))
+    return _relabelled(latest, store.read("component_merges", _MERGES_SCHEMA))
 
 
 def component_summary(store: Store) -> DataFrame:
-    """``(component, vertices, edges)`` from the table that :func:`track_components` maintains."""
-    members = store.read("components", _COMPONENTS_SCHEMA).groupBy("component")
+    """``(component, vertices, edges)`` for the components that are stored."""
+    members = stored_components(store).groupBy("component")
     return members.agg(F.count("*").alias("vertices"), F.sum("edges").alias("edges"))
 
 
-def _with_batch(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """The components table after a batch. A small batch scans the table but never shuffles it."""
-    ends = batch.select(per_end(id=ENDS, added=(F.lit(1), F.lit(0))))
-    counts = ends.groupBy("id").agg(F.sum("added").alias("added"))
-    groups = narrowed(known, counts.select("id")).select("id", F.col("component").alias("group"))
-    touched = scratch.materialize(counts.join(groups, "id", "left"), "touched")
-    bridges = simple_edges(regroup(batch, touched.drop("added")))
-    merges = connected_components(scratch.materialize(bridges, "bridges")).drop("component_size")
-
-    edge_count = F.col("edges") + F.coalesce("added", F.lit(0))
-    old = known.join(touched, "id", "left").select("id", "component", edge_count.alias("edges"))
-    members = old.union(touched.where(F.isnull("group")).select("id", "id", "added"))
-    renamed = lookup(members, merges.toDF("component", "merged"), "component", "left", like=known)
-    component = F.coalesce("merged", "component").alias("component")
-    return renamed.select("id", component, "edges")
+def _component_changes(store: Store, batch: DataFrame) -> Changes:
+    """A small batch scans the stored vertices, but neither shuffles nor rewrites them."""
+    ends = batch.select(per_end(id=ENDS, edges=(F.lit(1), F.lit(0))))
+    counts = ends.groupBy("id").agg(F.sum("edges").alias("edges"))
+    earlier = store.read("component_merges", _MERGES_SCHEMA)
+    known = narrowed(store.read("components", _COMPONENTS_SCHEMA), counts.select("id"))
+    labels = known.groupBy("id").agg(F.min("component").alias("component"))
+    arrived = counts.join(labels, "id", "left").select(
+        "id",
+        F.coalesce("component", "id").alias("component"),
+        "edges",
+        F.isnotnull("component").alias("is_stored"),
+    )
+    touched = scratch.materialize(_relabelled(arrived, earlier), "touched")
+    bridges = simple_edges(regroup(batch, touched.select("id", F.col("component").alias("group"))))
+    joined = connected_components(scratch.materialize(bridges, "bridges"))
+    changed = joined.where(F.col("id") != F.col("component")).select("id", "component")
+    merges = scratch.materialize(changed.toDF("retired", "component"), "merges")
+
+    added = _relabelled(touched.drop("is_stored"), merges)
+    in_use = touched.where("is_stored").select(F.col("component").alias("retired")).distinct()
+    pending = _relabelled(earlier, merges).union(merges.join(in_use, "retired", "left_semi"))
+    if len(store.folders("components")) < MAX_PARTS:
+        return Changes({"component_merges": pending}, {"components": added})
+    everything = _relabelled(store.read("components"), scratch.materialize(pending, "merges"))
+    compact = everything.union(added).groupBy("id", "component").agg(F.sum("edges").alias("edges"))
+    return Changes({"components": compact, "component_merges": pending.limit(0)})
+
+
+def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """The rows with each retired ``component`` replaced by the one that it was merged into."""
+    joined = lookup(rows, merges.toDF("component", "merged"), "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).select(rows.columns)

@@ -5,7 +5,13 @@ import pytest
 from nestweave.session import build_session
 from nestweave.sources import files, scratch
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import AT_SCALE, Stopped, settings, write_tables
+from tests.support import AT_SCALE, Stopped, physical_plan, settings, write_tables
+
+
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
@@ -26,12 +32,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +62,19 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture
+def saved_plans(monkeypatch):
+    """The physical plans of all tables that are saved during a test."""
+    plans, write = [], files.write_parquet
+
+    def recording(frame, path, **metrics):
+        plans.append(physical_plan(frame))
+        return write(frame, path, **metrics)
+
+    monkeypatch.setattr(files, "write_parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Stop a job, once, just before it publishes the first path that contains a given text."""

@@ -1,6 +1,7 @@
 """The migration, the jobs that change its collections, and the questions asked of them."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from nestweave.frames import small_table
 from nestweave.jobs import academic as jobs
 from nestweave.operators import academic
 from nestweave.operators.documents import find_by_key
+from nestweave.plans import academic as reports
+from nestweave.plans import migration
 from nestweave.plans.academic import approx_students_per_course
 from nestweave.schemas import TABLES
 from nestweave.sources.store import Store
@@ -68,11 +71,90 @@ def test_a_stopped_migration_is_finished_by_a_rerun_and_then_refused(
     stop_at("_versions")
     with pytest.raises(Stopped):
         jobs.migrate(spark, source, str(tmp_path))
-    assert rows(jobs.migration_report(jobs.migrate(spark, source, str(tmp_path)))) == REPORT
+    jobs.migrate(spark, source, str(tmp_path))
+    assert rows(jobs.migration_report(spark, str(tmp_path))) == REPORT
     with pytest.raises(FileExistsError):
         jobs.migrate(spark, source, str(tmp_path))
 
 
+@pytest.mark.parametrize("format", ["parquet", "json", "csv"])
+def test_copies_of_the_tables_with_a_further_column_migrate_alike(spark, source, tmp_path, format):
+    for name, table in jobs.read_records(spark, source)._asdict().items():
+        table.withColumn("added", F.lit("x")).write.save(f"{tmp_path}/{name}.{format}", format)
+    jobs.migrate(spark, TableSource(str(tmp_path), format), f"{tmp_path}/out")
+    assert rows(jobs.migration_report(spark, f"{tmp_path}/out")) == REPORT
+    assert rows(jobs.reconcile(spark, source, f"{tmp_path}/out")) == []
+
+
+def json_lines(folder) -> list[dict]:
+    return [json.loads(line) for part in folder.glob("*.json") for line in part.open()]
+
+
+def test_exported_json_is_plain_and_only_a_long_course_spans_lines(
+    spark, awkward_dir, tmp_path, at_scale
+):
+    migration.read_collection_inferred(spark, awkward_dir, f"{tmp_path}/sparse")
+    jobs.migrate_to_files(spark, TableSource(awkward_dir), f"{tmp_path}/all")
+    for instructors in (json_lines(tmp_path / "sparse"), json_lines(tmp_path / "all/instructors")):
+        lengths = sorted((found["id"], len(found.get("courses", []))) for found in instructors)
+        assert lengths == [(10, 9), (11, 3), (12, 0), (13, 1)]
+        assert set().union(*instructors) == {"id", "name", "dept_id", "courses"}
+    courses = json_lines(tmp_path / "all/courses")
+    assert set().union(*courses) == {"code", "name", "dept_id", "is_core", "enrollments"}
+    assert sum(course["code"] != "CSE101" for course in courses) == 5 < len(courses) - 1
+    with pytest.raises(FileExistsError):
+        jobs.migrate_to_files(spark, TableSource(awkward_dir), f"{tmp_path}/all")
+
+
+def test_reconciliation_names_every_difference_in_files_of_another_tool(spark, tmp_path):
+    tables = {
+        "department": [(1, "CSE"), (2, None)],
+        "instructor": [(10, "", 1)],
+        "course": [("A", "a", 1, 10, "s", True), ("B", "b", 1, None, "s", None)],
+        "enrollment": [*[(1, "A", "s")] * 2, (None, "A", None), (2, "B", "s"), (3, "C", "s")],
+    }
+    course = {"code": "A", "name": "a", "dept_id": 1, "is_core": True}
+    stored = {
+        "departments": [{"id": 1, "name": "cse"}, {"id": 2}],
+        "students": [{"roll_no": 5}],
+        "instructors": [{"id": 10}],
+        "courses": [
+            {**course, "enrollments": [{}, {"roll_no": 9}]},
+            {**course, "enrollments": [{"roll_no": 1, "semester": "s"}]},
+            {"code": "C", "enrollments": [{"roll_no": 3, "semester": "s"}]},
+        ],
+    }
+    for name, documents in stored.items():
+        (tmp_path / name).write_text("\n".join(map(json.dumps, documents)))
+    source = TableSource(write_tables(tmp_path, **tables))
+    assert rows(jobs.reconcile(spark, source, str(tmp_path), "json")) == [
+        ("courses", "A", "changed", "", 1, 1),
+        ("courses", "B", "missing", "", 1, 0),
+        ("courses", "C", "extra", "", 0, 1),
+        ("departments", "1", "changed", "name", 0, 0),
+        ("instructors", "10", "changed", "dept_id,name", 1, 0),
+        ("students", "5", "extra", "", 0, 0),
+    ]
+
+
+def test_single_collections_outlive_their_queries_and_are_never_replaced(spark, source, tmp_path):
+    for kind in ("course", "instructor", "student"):
+        query = getattr(migration, f"migrate_{kind}_documents")
+        query(spark, source.location, str(tmp_path))
+        with pytest.raises(FileExistsError):
+            query(spark, source.location, str(tmp_path))
+    stored = rows(Store.open(spark, str(tmp_path)).sizes())
+    assert stored == [("courses", 4), ("instructors", 3), ("students", 4)]
+
+
+def test_filters_reach_the_scans_although_hot_keys_are_salted(spark, awkward_dir, at_scale):
+    plan = physical_plan(reports.semester_enrollments(spark, awkward_dir))
+    assert "_salt" in plan and "EqualTo(course_id,CSE101)" in plan
+    one_instructor = reports.average_class_size(spark, awkward_dir, 10)
+    assert "EqualTo(instructor_id,10)" in physical_plan(one_instructor)
+    assert_rows(one_instructor, [(10, 9, 18, 2.0)])
+
+
 def test_lists_without_entries_are_stored_empty(migrated):
     assert rows(find_by_key(migrated["courses"], "code", "CSE201", ["enrollments"])) == [([],)]
     assert rows(find_by_key(migrated["instructors"], "id", 12, ["courses"])) == [([],)]
@@ -115,17 +197,35 @@ def test_a_batch_is_applied_once_despite_stops_and_replays(spark, store, stop_at
     for _ in range(2):
         store = jobs.merge_courses(Store.open(spark, store.location), "2025", course, enrollment)
         store = jobs.append_offerings(store, "2025", course)
-    changed = set(rows(jobs.migration_report(store))) - set(REPORT)
+    changed = set(rows(jobs.migration_report(spark, store.location))) - set(REPORT)
     assert changed == {("courses", 5, 8, 5), ("instructors", 3, 6, 3)}
+    first = Store.open(spark, store.location, version=1)
+    assert {row.code for row in store.added_since(first, "courses").collect()} == {"NEW1", "CSE101"}
+    assert rows(store.added_since(first, "instructors").select("id")) == [(12,)]
+
+
+def test_appended_pieces_and_updates_are_compacted_now_and_then(spark, store, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_PARTS", 3)
+    monkeypatch.setattr(jobs, "INSTRUCTOR_CHANGES", replace(jobs.INSTRUCTOR_CHANGES, max_parts=2))
+    for day, semester in enumerate("cab", 1):
+        course = small_table(spark, [("X", "X", 3, 12, semester, False)], TABLES["course"])
+        renamed = [(day, 12, semester, None, at(day))]
+        update = small_table(spark, renamed, TABLES["instructor_updates"])
+        store = jobs.update_instructors(jobs.append_offerings(store, semester, course), update)
+    assert len(store.folders("instructors")) == len(store.folders("instructor_changes")) == 1
+    stored = find_by_key(store.read("instructors"), "id", 12, ["name", "piece", "courses.semester"])
+    assert rows(stored) == [("b", 0, ["c", "a", "b"])]
 
 
 def test_repeated_and_late_updates_keep_newer_values_and_the_lists(spark, store):
     newer = small_table(spark, [(2, 10, "newer", None, at(5))], TABLES["instructor_updates"])
     late = [(1, 10, "older", 3, at(1)), (3, 99, "unknown", 1, at(1))]
     late = small_table(spark, late, TABLES["instructor_updates"])
+    untouched = store.folders("instructors")
     for updates in (newer, late, late):
         store = jobs.update_instructors(store, updates)
-    found = store.read("instructors").select("id", "name", "dept_id", F.size("courses"))
+    assert store.folders("instructors") == untouched
+    found = jobs.current_instructors(store).select("id", "name", "dept_id", F.size("courses"))
     assert rows(found) == [(10, "newer", 3, 3), (11, "i11", 1, 2), (12, "i12", 2, 0)]
 
 

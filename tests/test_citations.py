@@ -1,5 +1,7 @@
 """The stored citation graph, sparse matrices and SimRank."""
 
+import json
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -7,17 +9,30 @@ import pytest
 
 from nestweave.frames import small_table
 from nestweave.jobs import citations as jobs
-from nestweave.operators import graph, matrix
+from nestweave.operators import graph, matrix, simrank_local
 from nestweave.operators.closure import citing_closure
 from nestweave.operators.similarity import most_similar
-from nestweave.operators.simrank import approximate_simrank, simrank, single_source_simrank
+from nestweave.operators.simrank import simrank
+from nestweave.operators.simrank_approximate import approximate_simrank
+from nestweave.operators.simrank_local import simrank_of_paper, single_source_simrank
 from nestweave.plans import similarity
 from nestweave.plans.citations_sql import CITATION_IN_DEGREES, CITATION_RECORDS
+from nestweave.plans.inputs import merge_citation_lines
 from nestweave.plans.similarity_sql import SIMILAR_PAPERS
+from nestweave.sources import scratch
 from nestweave.sources.lines import InvalidLine
 from nestweave.sources.store import Store
 from tests import brute_force
-from tests.support import Stopped, assert_rows, complete_pairs, edge_table, rows, sql_rows
+from tests.awkward_tables import at
+from tests.support import (
+    Stopped,
+    assert_rows,
+    complete_pairs,
+    edge_table,
+    rows,
+    sql_rows,
+    write_tables,
+)
 
 # A made-up delivery; its last line is cut off on purpose.
 DELIVERY = """\
@@ -69,6 +84,50 @@ def test_loading_is_atomic_and_repeatable(spark, delivery, tmp_path, stop_at):
     assert rows(store.read("quarantine").select("line", "copies")) == [('{"paper": 7, "refer', 1)]
 
 
+def test_a_replay_quarantines_each_bad_line_once_with_its_id_and_text(spark, tmp_path):
+    # Made-up lines that a text file cannot hold as they are; only the last is valid.
+    lines = [None, "", "a\nb", '\ufeff{"paper": 1}', "\x1bnull", "a\rb", "", '{"paper":\n2}']
+    archived = [(line_id, at(1), line) for line_id, line in enumerate(lines)]
+    data_dir = write_tables(tmp_path, citation_lines=archived)
+    store = merge_citation_lines(scratch.new_store(spark), data_dir)
+    assert merge_citation_lines(store, data_dir) == store
+    assert rows(store.read("quarantine").select("line_no", "line")) == list(enumerate(lines[:-1]))
+    assert rows(store.read("vertices")) == [(2,)]
+
+
+@pytest.fixture
+def whole_graph_runs(monkeypatch):
+    """Notes each time that the scores of one paper need a run over all pairs."""
+    runs, wanting = [], simrank_local.wanting
+
+    def noting(weights, papers=None):
+        runs.extend([weights] if papers is None else [])
+        return wanting(weights, papers)
+
+    monkeypatch.setattr(simrank_local, "wanting", noting)
+    return runs
+
+
+def scores_of_paper(edges, paper, **settings) -> list[tuple]:
+    scores = brute_force.simrank(edges, **settings)
+    return [(a, b, score) for (a, b), score in scores.items() if a == paper != b]
+
+
+def test_one_paper_is_scored_exactly_from_its_own_citers(spark, whole_graph_runs, at_scale):
+    edges = ACYCLIC + [(src + 10, dst + 10) for src, dst in CYCLIC]
+    found = simrank_of_paper(edge_table(spark, edges), 4, decay=0.5, tolerance=0.01)
+    assert_rows(found, scores_of_paper(edges, 4, decay=0.5, tolerance=0.01))
+    assert not whole_graph_runs
+
+
+def test_a_distant_component_can_decide_when_the_scores_of_one_paper_stop(spark, whole_graph_runs):
+    ladder = [*pairwise([100, 101, 102, 103, 104]), *pairwise([100, 201, 202, 203, 204])]
+    expected = scores_of_paper(CYCLIC + ladder, 1, tolerance=0.5)
+    assert expected != scores_of_paper(CYCLIC, 1, tolerance=0.5)
+    assert_rows(simrank_of_paper(edge_table(spark, CYCLIC + ladder), 1, tolerance=0.5), expected)
+    assert whole_graph_runs
+
+
 def test_zero_scores_fill_the_list_of_similar_papers(spark, delivery):
     found = jobs.similar_papers(spark, delivery, paper=4, k=3)
     assert_rows(found, [(1, 5, 0.4275), (2, 1, 0.0), (3, 2, 0.0)])
@@ -90,9 +149,13 @@ def test_a_stopped_run_goes_on_from_its_saved_steps(spark, tmp_path, stop_at):
     stop_at("step=4")
     with pytest.raises(Stopped):
         simrank(edges, decay=0.8, progress=progress)
-    saved = set(Path(progress).glob("*/step=*/*.parquet"))
+    finished = {json.loads(marker.read_text())["folder"] for marker in tmp_path.glob("*/step=*")}
+    (unfinished,) = (folder for folder in tmp_path.glob("*/terms-*") if folder.name not in finished)
+    for part in unfinished.glob("*.parquet"):
+        part.write_bytes(b"cut off")
     run = simrank(edges, decay=0.8, progress=progress)
-    assert saved == set(Path(progress).glob("*/step=[123]/*.parquet"))
+    used = {Path(part).parent.name for part in run.meetings.inputFiles()}
+    assert len(finished) == 3 and finished < used and unfinished.name not in used
     assert len(run.peaks) == 17
     assert_rows(run.scores(), score_rows(brute_force.simrank(CYCLIC, decay=0.8)))
 
@@ -134,6 +197,21 @@ def test_a_single_source_is_compared_with_papers_outside_its_closure(spark):
     assert_rows(found, [(4, 5, 0.4275)])
 
 
+def test_a_widely_cited_paper_is_scored_without_any_pairs(spark, monkeypatch):
+    fields = [(src + 6 * at, dst + 6 * at) for at in range(60) for src, dst in ACYCLIC[:-1]]
+    edges = fields + [(paper, 0) for paper in range(1, 360)]
+    monkeypatch.delattr(simrank_local, "solve")
+    found = single_source_simrank(edge_table(spark, edges), spark.range(1), error=0.005)
+    assert_within(found, edges, 0.005, lambda a, b: a == 0 != b)
+
+
+def test_repeated_refreshes_keep_the_bound(spark):
+    edges, store = sorted(set(brute_force.random_edges(2, 30, 70))), scratch.new_store(spark)
+    for end in (40, 42, len(edges)):
+        store = jobs.refresh_scores(jobs.load_links(store, edge_table(spark, edges[:end])), 0.05)
+        assert_within(store.read("scores"), edges[:end], 0.05)
+
+
 def test_refreshed_scores_are_those_of_the_merged_graph(spark, data_dir):
     delivered = sql_rows(data_dir, f"WITH {CITATION_RECORDS} SELECT src, dst FROM mentions")
     merged = complete_pairs(data_dir, "citation_links") + delivered
@@ -163,6 +241,13 @@ def test_the_closure_follows_a_cycle_once(spark, length):
     assert rows(found) == [(paper, paper) for paper in range(length + 1)]
 
 
+def test_a_long_chain_with_a_bypass_closes_in_few_passes(spark):
+    chain = [(paper + 1, paper) for paper in range(2000)]
+    found = citing_closure(edge_table(spark, [*chain, (1500, 1000)]), spark.range(1))
+    assert rows(found) == [(paper, paper - 499 * (paper >= 1500)) for paper in range(2001)]
+    assert len({Path(part).parent for part in found.inputFiles()}) < 30
+
+
 def test_long_adjacency_lists_come_in_ascending_pieces(spark, at_scale):
     edges = edge_table(spark, [(1, cited) for cited in range(30, -10, -1)])
     pieces = [row.neighbors for row in graph.adjacency_list(edges).orderBy("piece").collect()]

@@ -20,6 +20,21 @@ def run(spark, tmp_path):
     return command
 
 
+def test_the_reports_run_on_migrated_json(run, awkward_dir, tmp_path):
+    def on_json(command, *arguments):
+        return run(command, *arguments, "--stored-as", "json")
+
+    target = tmp_path / "collections"
+    assert ("courses", 6, 19, 14) in rows(on_json("migrate", awkward_dir, target))
+    assert rows(on_json("reconcile", awkward_dir, target)) == []
+    assert rows(on_json("roster", target, "NEW'1").select("roll_no")) == [(4,), (4,)]
+    assert rows(on_json("class-size", target, "--instructor", 12)) == [(12, 0, 0, None)]
+    assert rows(on_json("department-courses", target, 3)) == [("cse101", "Lower")]
+    assert on_json("students-per-department", target).count() == 5
+    assert rows(on_json("taught-all-core", target, "--department", "cse")) == [(11,)]
+    assert rows(on_json("top-courses", target, "--count", 1)) == [(1, "CSE101", "Intro", 14)]
+
+
 def test_academic_commands(run, awkward_dir, tmp_path):
     target = tmp_path / "collections"
     assert run("audit", awkward_dir, target).count() == 6
@@ -41,6 +56,7 @@ def test_citation_commands(run, tmp_path):
     loaded = run("load-citations", path, graph, "--strict")
     assert rows(loaded) == [("edges", 2), ("quarantine", 0), ("vertices", 3)]
     assert_rows(run("similar-papers", path, 2, "--count", 1, "--graph", graph), [(1, 3, 0.9)])
+    assert_rows(run("similar-papers", path, 2, "--count", 1, "--decay", 0.5), [(1, 3, 0.5)])
     run("refresh-scores", graph)
     assert_rows(run("table", graph, "scores"), [(2, 3, 0.9)])
 
@@ -52,6 +68,8 @@ def test_social_commands(run, tmp_path):
     assert rows(labels) == [(1, 2, 0), (2, 1, 0), (3, 2, 0)]
     sizes = run("min-label-communities", path, tmp_path / "smallest", "--hops", 1)
     assert rows(sizes.select("label", "vertices")) == [(1, 2), (2, 1)]
+    diffused = run("diffuse-memberships", path, tmp_path / "majority", "--communities", 2)
+    assert_rows(diffused.groupBy("id").sum("membership"), [(1, 1.0), (2, 1.0), (3, 1.0)])
     merged = run("merge-crawls", tmp_path / "graph", "--headerless", path)
     assert rows(merged) == [("edges", 2), ("quarantine", 1)]
 

@@ -12,10 +12,11 @@ from nestweave.jobs import social as jobs
 from nestweave.operators import membership, merging, propagation
 from nestweave.operators.modularity import modularity
 from nestweave.plans import communities
+from nestweave.plans.inputs import edge_delivery
 from nestweave.sources.lines import InvalidLine
 from nestweave.sources.store import Store
 from tests import brute_force
-from tests.support import Stopped, assert_rows, complete_pairs, edge_table, rows
+from tests.support import Stopped, assert_rows, complete_pairs, edge_table, rows, write_tables
 
 BARBELL = [(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (5, 6)]
 PATH = [(vertex, vertex + 1) for vertex in range(1, 8)]
@@ -91,6 +92,19 @@ def test_merging_the_same_crawls_again_changes_nothing(spark, tmp_path):
     assert store.read("quarantine").count() == 2
 
 
+def test_replayed_crawls_quarantine_each_line_once_under_its_own_file(spark, awkward_dir, tmp_path):
+    def merge(store):
+        crawls = [edge_delivery(spark, awkward_dir, has_header) for has_header in (True, False)]
+        return jobs.merge_crawls(store, *crawls)
+
+    store = merge(Store.open(spark, str(tmp_path)))
+    assert merge(store) == store
+    rejected = rows(store.read("quarantine").select("file_name", "line_no", "line"))
+    assert len(rejected) == 23
+    assert {("a.csv", 5, "src,dst"), ("a.csv", 7, None), ("", 2, "80,81")} < set(rejected)
+    assert {("f.csv", 1, "\ufeff1,2"), ("f.csv", 5, "1,2\n"), ("b/c.csv", 4, "1,2")} < set(rejected)
+
+
 def test_optimized_communities_keep_their_promises(spark, data_dir):
     edges = complete_pairs(data_dir, "social_edges")
     found = rows(communities.optimize_modularity(spark, data_dir))
@@ -141,6 +155,21 @@ def test_the_layout_keeps_vertices_and_communities_apart(spark, sample_dir):
         assert any(high < other_low) or any(other_high < low)
 
 
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [(at + 7, at + leaf) for at in (0, 100, 200) for leaf in range(21) if leaf != 7],
+        [*combinations(range(5), 2), *combinations(range(100, 105), 2)] * 3 + [(4, 100)],
+    ],
+    ids=["three stars", "two bridged cliques"],
+)
+def test_the_layout_finds_communities_whose_vertices_have_high_degrees(spark, tmp_path, edges):
+    data_dir = write_tables(tmp_path, social_edges=edges)
+    placed = rows(communities.social_graph_layout(spark, data_dir))
+    found = {(vertex // 100, label) for vertex, label, *_ in placed}
+    assert len(found) == len(dict(found)) == len(set(dict(found).values()))
+
+
 def test_the_layout_gives_every_awkward_vertex_its_own_place(spark, awkward_dir):
     vertices = sorted(brute_force.neighbors(complete_pairs(awkward_dir, "social_edges")))
     placed = rows(communities.social_graph_layout(spark, awkward_dir))

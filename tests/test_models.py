@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestweave.frames import small_table
 from nestweave.jobs import learning as jobs
+from nestweave.models.affiliation import fit_affiliations, log_likelihood
 from nestweave.models.logistic import LogisticModel
 from nestweave.plans import learning
 from nestweave.plans.inputs import follows, simple_follows
@@ -98,3 +99,9 @@ def test_affiliations_are_the_same_in_every_run(spark, sample_dir):
     edges = simple_follows(spark, sample_dir).repartition(3)
     store = jobs.fit_affiliation_model(scratch.new_store(spark), edges)
     assert rows(learning.fit_affiliation_model(spark, sample_dir)) == rows(store.read("strengths"))
+
+
+def test_a_smaller_tolerance_fits_the_affiliations_further(spark, sample_dir):
+    edges = simple_follows(spark, sample_dir)
+    rough, fine = (log_likelihood(edges, fit_affiliations(edges, 5, stop), 5) for stop in (1, 1e-3))
+    assert fine > rough + 1

@@ -29,6 +29,12 @@ def test_only_hot_keys_are_split(facts, at_scale):
     assert set(HotKeys.find(facts, "key").ways) == {7, None}
 
 
+def test_more_partitions_allow_more_hot_keys(spark, at_scale):
+    keys = spark.range(1200 * 5).select((F.col("id") % 1200).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 400}):
+        assert len(HotKeys.find(keys, "key").ways) == 1200
+
+
 def test_small_inputs_are_not_searched_for_hot_keys(facts):
     assert not HotKeys.find(facts, "key")
 

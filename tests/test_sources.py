@@ -1,5 +1,6 @@
 """Readers, stores and scratch space. The malformed lines here are made up for the tests."""
 
+import gzip
 import json
 import random
 from pathlib import Path
@@ -75,10 +76,18 @@ def test_an_edge_that_reads_like_its_header_is_kept(spark, tmp_path):
     assert rows(parsed.select("src", "dst")) == [(0, 1), (0, 1), (2, 3)]
 
 
+def test_headed_files_are_scanned_once_also_if_compressed(spark, tmp_path, saved_plans, at_scale):
+    (tmp_path / "one 100%.csv.gz").write_bytes(gzip.compress("\ufeffdst,src\n1,2\n".encode()))
+    (tmp_path / "empty.csv").touch()
+    parsed = edge_files.read_edges_csv(spark, str(tmp_path))
+    assert rows(parsed.select("src", "dst")) == [(2, 1)]
+    assert "".join([*saved_plans, physical_plan(parsed)]).count("FileScan text") == 1
+
+
 def test_a_long_archived_file_is_replayed_in_parts_with_its_header(spark):
     lines = [("big", 1, "dst,src"), *(("big", at, f"0,{at}") for at in range(2, 50))]
     table = small_table(spark, lines[::-1], "file_name STRING, line_no BIGINT, line STRING")
-    parsed = edge_files.read_edges_csv(spark, replay.as_headed_files(table, lines_per_file=10))
+    parsed = edge_files.read_edges_csv(spark, replay.as_headed_files(table, "crawl", 10))
     assert parsed.select("file_name").distinct().count() == 5
     assert rows(parsed.select("src", "dst")) == [(at, 0) for at in range(2, 50)]
 
@@ -108,6 +117,33 @@ def test_tables_can_be_read_from_csv(spark, tmp_path):
     assert rows(read_table(spark, source, "department")) == [(1, "CSE")]
 
 
+def test_json_fields_are_read_by_name_and_a_renamed_one_is_noticed(spark, tmp_path):
+    (tmp_path / "student.json").write_text('{"roll_no": 2021001, "name": "Ada", "dept_id": 7}')
+    (tmp_path / "instructor.json").write_text('{"id": 1}')
+    (tmp_path / "department.json").write_text('{"id": 1, "title": "CSE"}')
+    source = TableSource(str(tmp_path), "json")
+    assert rows(read_table(spark, source, "student")) == [(2021001, "Ada", 7)]
+    assert rows(read_table(spark, source, "instructor")) == [(1, None, None)]
+    with pytest.raises(SchemaMismatch, match="title"):
+        read_table(spark, source, "department")
+
+
+def test_a_jdbc_scan_finds_its_own_bounds_and_fetches_in_batches(spark, monkeypatch):
+    asked = []
+
+    def answer(source, spark, table):
+        asked.append(source.reader_options(table))
+        if table == "course":
+            return small_table(spark, [], TABLES["course"])
+        return small_table(spark, [(3, 90)], "low INT, high INT")
+
+    monkeypatch.setattr(TableSource, "scan", answer)
+    read_table(spark, TableSource("jdbc:example:records", "jdbc"), "course")
+    assert 'MIN("dept_id")' in asked[1]["dbtable"]
+    split = {"partitionColumn": "dept_id", "lowerBound": 3, "upperBound": 90, "numPartitions": 32}
+    assert asked[2].items() > {**split, "fetchsize": 10_000}.items()
+
+
 def test_jdbc_scans_are_split_by_range():
     split = {"student": Partitioning("roll_no", 0, 1000, 16)}
     source = TableSource("jdbc:example:records", "jdbc", {"fetchsize": "500"}, split)

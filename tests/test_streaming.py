@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from nestweave.frames import small_table
 from nestweave.schemas import TABLES
+from nestweave.sources.running import RunningTable
 from nestweave.sources.store import Store
 from nestweave.streaming import academic, citations, sink, social
-from nestweave.streaming.sink import RunningTable, read_inbox
+from nestweave.streaming.sink import read_inbox
+from tests import brute_force
 from tests.awkward_tables import at
 from tests.support import rows, settings
 
@@ -61,6 +63,14 @@ def test_a_batch_stopped_after_its_commit_is_not_applied_again(deliver, monkeypa
     assert degrees(store) == [(1, 1), (2, 2), (3, 1)]
 
 
+@pytest.mark.parametrize("lost", ["_streams", "_versions"])
+def test_a_checkpoint_and_a_store_that_have_parted_fail_the_stream(deliver, tmp_path, lost):
+    deliver(social.track_degrees, "edge_lines", edge_lines("1,2"))
+    (tmp_path / "store" / lost).rename(tmp_path / "set aside")
+    with pytest.raises(StreamingQueryException, match="CheckpointMismatch"):
+        deliver(social.track_degrees, "edge_lines", edge_lines("8,9"))
+
+
 def test_a_running_table_is_rewritten_only_now_and_then(spark, tmp_path):
     table = RunningTable("totals", "id BIGINT, total BIGINT", {"total": F.sum}, max_parts=3)
     store, parts = Store.open(spark, str(tmp_path)), []
@@ -109,9 +119,24 @@ def test_enrollments_in_unknown_courses_are_set_aside(spark, deliver):
 
 def test_components_are_stored_after_each_batch_and_merge_later(deliver):
     def labels(store):
-        return dict(rows(store.read("components").select("id", "component")))
+        return dict(rows(social.stored_components(store).select("id", "component")))
 
     store = deliver(social.track_components, "social_edges", [(5, 6), (7, 8), (9, 9)])
     assert labels(store) == {5: 5, 6: 5, 7: 7, 8: 7, 9: 9}
     store = deliver(social.track_components, "social_edges", [(6, 1), (1, 8)])
     assert labels(store) == {1: 1, 5: 1, 6: 1, 7: 1, 8: 1, 9: 9}
+
+
+def test_a_batch_of_edges_writes_what_it_changes_until_it_is_time_to_compact(deliver, monkeypatch):
+    monkeypatch.setattr(social, "MAX_PARTS", 3)
+    stars = [(centre, centre + leaf) for centre in (100, 200, 300) for leaf in range(1, 50)]
+    seen, stores = [], []
+    for batch in (stars, [(210, 310)], [(320, 120)], [(7, 330), (8, 8)]):
+        seen += batch
+        stores.append(deliver(social.track_components, "social_edges", batch))
+        stored = rows(social.stored_components(stores[-1]))
+        assert {id: component for id, component, _ in stored} == brute_force.components(seen)
+        assert sum(edges for *_, edges in stored) == len(seen)
+    assert stores[2].added_since(stores[0], "components").count() == 4
+    assert rows(stores[2].read("component_merges")) == [(200, 100), (300, 100)]
+    assert len(stores[3].folders("components")) == 1 and not stores[3].folders("component_merges")
