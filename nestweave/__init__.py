@@ -1,3 +1,3 @@
-"""Nested records, citation similarity and social communities on Apache Spark."""
+"""Nested records, citation similarity, social communities and training corpora on Apache Spark."""
 
 __version__ = "0.1.0"
