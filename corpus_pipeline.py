@@ -2,45 +2,65 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
 again as the next stage's ``docs``, so that no failure makes an earlier stage run twice. All stages
-but the last return the columns that they were given. Nulls, empty texts, repeated rows and further
-columns are treated as the operator of each stage describes.
+but the last return the columns that they were given, whatever further ones there are and whatever
+they are called. Texts of any length are processed whole, and an empty table stays empty.
+
+Run as a script, it writes one row per training sequence.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestweave.llm.mixing import mix_sources, repeating_weights
-from nestweave.llm.packing import pack_pieces
+from nestweave.llm.packing import assemble_sequences, pack_pieces
 from nestweave.llm.quality import filter_by_quality
 from nestweave.llm.queries import SOURCE_WEIGHTS, load, tokenizer_file
 from nestweave.llm.simhash import drop_near_duplicates
 from nestweave.llm.substrings import without_repeated_passages
 from nestweave.llm.tokens import tokenize_pieces
-from nestweave.sources import scratch
+from nestweave.session import build_session
+from nestweave.sources import files, scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Null is a language or source like any other, and each row is judged whatever its id.
+    """
     return filter_by_quality(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A null id comes last, one of repeated rows stays, and null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document holds; one that consisted of them is dropped."""
+    """Cut out passages that an earlier document holds; one that consisted of them is dropped.
+
+    Null and empty texts and rows without an id stay, and rows with one id do not cut each other.
+    """
     return _with_lengths(without_repeated_passages(docs, window_words=50))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the sources to their weights; a repeated document keeps its id."""
+    """Repeat and thin out the sources to their weights; a repeated document keeps its id.
+
+    Null is the last source. Every row is a document of its own, and one without words is dropped.
+    """
     return _with_lengths(mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS)).documents())
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every piece of every row, with its place in a training sequence."""
+    """Give the token ids of every piece of every row, with its place in a training sequence.
+
+    A null or empty text is one end token, and repeated rows are packed each on its own.
+    """
     pieces = tokenize_pieces(docs, tokenizer_file())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -63,5 +83,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session()
+    sequences = assemble_sequences(run(spark, arguments.data_dir))
+    files.publish(spark, arguments.output, sequences.write.parquet)
+
+
 def _with_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
