@@ -22,7 +22,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """``(capture_id, piece, response, requests, metadata)``: one nested row per capture.
 
     ``records`` needs ``record_id``, ``type`` and ``concurrent_to``, and is read several times, so
-    save it first. All its columns are nested, whatever they are; drop a payload that is not needed.
+    save it first. All its columns are nested, whatever their names, and must be sortable; drop a
+    payload that is not needed. An empty table gives no rows.
 
     Every response, revisit or resource record is a capture, named by its id. A request or metadata
     record joins the one that it is linked to in either direction, directly or else through one
@@ -85,7 +86,7 @@ def page_records(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     a response and the others are revisits of it. A null id comes last, and between equal ids the
     record id decides. Null HTML is an empty payload and a null URL is left out. Record ids follow
-    from the row, so repeated rows give the same record again.
+    from the row, so repeated rows give the same record again. Other columns are ignored.
     """
     rows = pages.select(
         F.col(id_column).alias("id"),

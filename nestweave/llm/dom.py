@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 TEXT = "#text"
 
@@ -58,21 +59,28 @@ def parse(html: str) -> list[Node]:
     return parser.nodes
 
 
+class _OpenElement(NamedTuple):
+    """``node`` is the element's own, or for an inline element that of the block around it."""
+
+    tag: str
+    node: int
+    hidden: bool
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes = [Node("#root", -1, 0)]
-        # The open elements, each with the node that it belongs to and whether it is hidden.
-        self._open = [("#root", 0, False)]
+        self._open = [_OpenElement("#root", 0, False)]
         self._open_tags = Counter()
         self._run: list[str] = []
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in UNSEEN or tag in INLINE:
-            if tag == "a" and self._open[-1][0] == "a":
+            if tag == "a" and self._open[-1].tag == "a":
                 self.handle_endtag("a")
-        elif not self._open[-1][2] or self._open[-1][0] in ("p", *_ENDED_BY):
+        elif not self._open[-1].hidden or self._open[-1].tag in ("p", *_ENDED_BY):
             self._end_run()
             while tag != "br" and self._block.tag in ("p", *_ENDED_BY.get(tag, ())):
                 self.handle_endtag(self._block.tag)
@@ -86,17 +94,17 @@ class _BlockParser(HTMLParser):
             self.nodes.append(Node(tag, node, self._block.depth + 1, names))
             node = len(self.nodes) - 1
         if tag not in VOID:
-            self._open.append((tag, node, hidden))
+            self._open.append(_OpenElement(tag, node, hidden))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HEADINGS and self._block.tag in HEADINGS:
             tag = self._block.tag
-        # A stray end tag of an inline element must not close the block around it.
-        if not self._open_tags[tag] or (tag in INLINE and self._open[-1][0] not in INLINE):
-            return
-        while True:
+        if tag in ("p", "br") and not self._open[-1].hidden:
+            self._end_run()
+        while self._open_tags[tag]:
             innermost, _, hidden = self._open[-1]
+            # The end of an inline element must not close a block that was opened within it.
             if tag in INLINE and innermost not in INLINE:
                 return
             if innermost not in INLINE and not hidden:
@@ -106,7 +114,7 @@ class _BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].hidden:
             self._run.append(data)
             self._linked += len(data) if self._open_tags["a"] else 0
 
@@ -123,7 +131,7 @@ class _BlockParser(HTMLParser):
 
     @property
     def _block(self) -> Node:
-        return self.nodes[self._open[-1][1]]
+        return self.nodes[self._open[-1].node]
 
     def _end_run(self) -> None:
         if not self._run:
@@ -131,7 +139,7 @@ class _BlockParser(HTMLParser):
         raw = "".join(self._run)
         if text := " ".join(raw.split()):
             depth, share = self._block.depth + 1, self._linked / len(raw)
-            self.nodes.append(Node(TEXT, self._open[-1][1], depth, text=text, link_share=share))
+            self.nodes.append(Node(TEXT, self._open[-1].node, depth, text=text, link_share=share))
         self._run, self._linked = [], 0
 
 

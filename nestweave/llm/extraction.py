@@ -35,7 +35,8 @@ def extract_main_text(
 
     Character references are decoded and white space within a run becomes one space. Null or empty
     HTML, or a page without content, gives the empty text. Broken markup is read as far as it goes,
-    pages of any length and depth are read whole, and repeated rows give the same text.
+    pages of any length and depth are read whole, and repeated rows give the same text. Other
+    columns pass through, but one named ``text_column`` is replaced. An empty table gives no rows.
     """
 
     @F.arrow_udf("string")

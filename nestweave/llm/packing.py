@@ -32,7 +32,8 @@ def pack_pieces(
 
     No sequence is longer than ``max_tokens``; a length that is null or not from 1 to that is an
     error. Repeated rows are packed each on its own, and between equal lengths the order of the rows
-    decides.
+    decides. Other columns pass through unless they have the name of an added one. An empty table
+    gives no rows.
 
     A pool's search ends when its packing is proven optimal or after ``steps_per_piece`` steps for
     each of its pieces. It then keeps the best packing found; no piece is ever left out.

@@ -78,7 +78,8 @@ def judge_quality(
 
     A null or empty text has zero counts and fails the base rules. Null is a language or source
     like any other. Every row counts and is judged, also a repeated one or one without an id.
-    A value that equals a threshold passes. Texts of any length are measured whole.
+    A value that equals a threshold passes. Texts of any length are measured whole. Other columns
+    are ignored, whatever their names, and an empty table gives no rows.
     """
     judged = _judge(_measure(docs, rules, groups, id_column, text_column), rules)
     return judged.select(F.col("id").alias(id_column), *COUNTS, "base_failed", "outliers", "kept")

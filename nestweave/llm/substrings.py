@@ -47,7 +47,9 @@ def remove_repeated_passages(
 
     Ids are integers. Null texts, texts shorter than a window and rows without an id stay as they
     are and affect no others. Rows with one id, such as repeated rows, never cut each other, and
-    neither does a text cut itself. A text that loses all its words becomes empty.
+    neither does a text cut itself. A text that loses all its words becomes empty, and one of any
+    length is searched whole. Other columns pass through unless they have the name of an added one.
+    An empty table gives no rows.
     """
     cut = F.col("cut")
     intervals = F.arrays_zip(cut.starts, cut.ends).cast("ARRAY<STRUCT<start BIGINT, end BIGINT>>")

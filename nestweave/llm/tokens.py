@@ -43,7 +43,8 @@ def tokenize_pieces(
     A document is the ids of its whole text, without special tokens, followed by ``end_id``. Only
     one longer than ``max_tokens`` is cut, into full pieces and a rest. ``ids`` holds little-endian
     unsigned 32-bit integers. A null or empty text is just the end id. Repeated rows and rows
-    without an id are documents like any other.
+    without an id are documents like any other. Other columns are ignored, whatever their names,
+    and an empty table gives no rows.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; executors need no copy of it.
     """

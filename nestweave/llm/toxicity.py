@@ -43,7 +43,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     A span is ``(start, end, probability)``: the code points of a run of words that are more likely
     toxic than not, end excluded, and the highest marginal among them. Only the text decides, so
     repeated rows score alike. A null or empty text scores as a text without words, near 0, and a
-    long one is read whole.
+    long one is read whole. Other columns pass through unless they have the name of an added one.
+    An empty table gives no rows.
     """
     finding = to_arrow_type(StructType.fromDDL(_FINDINGS))
 

@@ -40,7 +40,9 @@ def judge_urls(
     listed with both verdicts blocks. Where nothing fits, ``rule`` is null and ``default`` holds.
 
     A URL that is null or has no ``://`` has an empty host and path, and nothing fits it. Entries
-    without a host or a verdict are ignored; a null path is empty. Repeated rows are judged alike.
+    without a host or a verdict are ignored; a null path is empty. Repeated rows are judged alike,
+    and URLs of any length whole. Other columns pass through unless they have the name of an added
+    one. An empty table gives no rows, and an empty list the default for all.
     """
     entries = _rule_entries(rules)
     if urls is not None:

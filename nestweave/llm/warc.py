@@ -52,7 +52,8 @@ def write_warc(records: DataFrame, location: str, compression_level: int = 3) ->
 
     The folder appears complete or not at all. Missing and null columns are left out of a record, so
     a null payload is empty, and further columns are ignored. Line breaks within a header value are
-    percent-encoded. Every row is written, also a repeated one.
+    percent-encoded. Every row is written whole, also a repeated one; an empty table gives an empty
+    archive.
     """
 
     @F.arrow_udf("binary")

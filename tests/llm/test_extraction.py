@@ -118,6 +118,7 @@ def test_empty_tables_and_other_columns(spark, model):
     [
         ("<p>a &amp;amp; b&#33;&nbsp;\n c&lt;d&gt;</p>", ["a &amp; b! c<d>"]),
         ("<p>un<b>broken <i>word</b>s</i><p>next<br>line", ["unbroken words", "next", "line"]),
+        ("<p>a<div>b</div>c</p>d<b><div>e</b>f</div>", ["a", "b", "c", "d", "ef"]),
         ("a<script>x</script>b<!-- <p>c --><span style='display: none'>d</span>e", ["abe"]),
         ("<title>t</title><ul><li>a<li hidden>b<li>c</ul></div></b>d", ["a", "c", "d"]),
         ("\ufeff<![weird[x]]>1 < 2<h1>a</h2>b<a href='cut", ["1 < 2", "a", "b"]),
