@@ -129,7 +129,7 @@ def _fitting_rules(labels: list[int], path_lengths: list[int]) -> Column:
     """The rules that would fit a row's ``host`` and ``path``, of the shapes that the list has."""
 
     def under(count: Column) -> Column:
-        domain = F.call_function("substring_index", F.col("host"), F.lit("."), count)
+        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -count)
         lengths = F.lit(path_lengths).cast("array<int>")
         return F.transform(lengths, lambda length: F.concat(domain, F.left("path", length)))
 

@@ -33,7 +33,7 @@ def signed(value: int) -> int:
 
 
 def test_sample_documents_and_edits_match_a_comparison_of_all_pairs(spark, larger_dir, tmp_path):
-    growing = [(-at, prose(0, 600 + at * at // 20)) for at in range(1, 60)]
+    growing = [(-at, prose(0, 900)[: 3000 + at * at // 3]) for at in range(1, 60)]
     texts = read_rows(larger_dir, "documents", "doc_id", "text") + growing
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
