@@ -5,12 +5,13 @@ reached, and writes only the distances that it improves. Chains of papers with a
 shortcut by pointer doubling, so they take passes in proportion to the logarithm of their length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestweave.frames import narrowed, union_all
+from nestweave.frames import narrowed, run_together, union_all
 from nestweave.operators.adjacency import Adjacency
 from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
@@ -23,23 +24,32 @@ def citing_closure(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     The targets are the ids in the first column of ``targets`` and have 0 hops.
     """
+    return citing_closures(edges, [targets])[0]
+
+
+def citing_closures(edges: DataFrame, target_sets: Sequence[DataFrame]) -> list[DataFrame]:
+    """:func:`citing_closure` for a few sets of targets, side by side on one copy of the edges."""
     citations = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    with Adjacency(citations, backwards=True) as graph:
+        return run_together(
+            edges.sparkSession, lambda targets: _search(graph, citations, targets), target_sets
+        )
+
+
+def _search(graph: Adjacency, citations: DataFrame, targets: DataFrame) -> DataFrame:
     frontier = scratch.measured(targets.select(targets[0], F.lit(0)).toDF("id", "hops"), "targets")
     reached, shortcuts, longer = [frontier], [], _shortcuts(citations)
-    with Adjacency(citations, backwards=True) as graph:
-        while True:
-            found = scratch.materialize(_paths_from(frontier, graph, shortcuts), "found")
+    while True:
+        with scratch.temporary(_paths_from(frontier, graph, shortcuts), "found") as found:
             known = narrowed(union_all(reached), found.select("id")).toDF("known", "known_hops")
             no_better = (F.col("id") == F.col("known")) & (F.col("hops") >= F.col("known_hops"))
-            better = scratch.save(
-                found.join(known, no_better, "left_anti"), "frontier", open=F.count_if("open")
-            )
-            reached.append(better.table.drop("open"))
-            if not better.metrics["open"]:
-                return _nearest(union_all(reached)).toDF("paper", "hops")
-            frontier = better.table.where("open").drop("open")
-            if (shortcut := next(longer, None)) is not None:
-                shortcuts.append(shortcut)
+            better = found.join(known, no_better, "left_anti")
+            saved = scratch.save(better, "frontier", open=F.count_if("open"))
+        reached.append(saved.table.drop("open"))
+        if not saved.metrics["open"]:
+            return _nearest(union_all(reached)).toDF("paper", "hops")
+        frontier = saved.table.where("open").drop("open")
+        shortcuts += islice(longer, 1)
 
 
 def _paths_from(frontier: DataFrame, graph: Adjacency, shortcuts: list[DataFrame]) -> DataFrame:

@@ -5,8 +5,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestweave.frames import run_together, small_table, union_all
-from nestweave.operators.closure import citing_closure
+from nestweave.frames import small_table, union_all
+from nestweave.operators.closure import citing_closures
 from nestweave.operators.documents import distinct_keys, find_by_key
 from nestweave.operators.graph import in_degrees, transition_weights
 from nestweave.operators.ranking import require_fraction
@@ -42,13 +42,9 @@ def simrank_of_paper(
     lower bound. If the paper's scores have ceased to change by then, that settles them. Only if
     not are all pairs iterated.
     """
-    spark = edges.sparkSession
+    asked = small_table(edges.sparkSession, [(paper,)], edges.select("dst").schema)
     with scratch.temporary(transition_weights(edges), "links") as weights:
-        starts = [
-            lambda: small_table(spark, [(paper,)], edges.select("dst").schema),
-            lambda: _slowest_papers(weights),
-        ]
-        own, slow = run_together(spark, lambda start: citing_closure(weights, start()), starts)
+        own, slow = citing_closures(weights, [asked, _slowest_papers(weights)])
         run = iterate(wanting(weights, own.union(slow)), decay, tolerance, max_iterations, progress)
         if len(run.peaks) < max_iterations and _still_to_come(run, own) > NEGLIGIBLE_CHANGE:
             run = iterate(wanting(weights), decay, tolerance, max_iterations, progress)

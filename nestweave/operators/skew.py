@@ -8,6 +8,7 @@ how the work is spread, never the result.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -26,6 +27,8 @@ _HOT_SHARE = 1 / 4
 _SLICE_SHARE = 1 / 16
 # How many sampled rows stand for the smallest key that may be hot.
 _SAMPLED_ROWS = 100
+# Spark refuses to hash columns that hold these types.
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,8 @@ class HotKeys:
         if not self:
             return rows
         ways = self.ways_of(key)
-        spread = F.pmod(F.hash(*(by or [F.spark_partition_id(), *rows.columns])), ways)
+        hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        spread = F.pmod(F.hash(*(by or [F.spark_partition_id(), *hashable])), ways)
         return rows.withColumn(self.salt, F.when(ways > 1, spread).otherwise(0))
 
     def replicate(self, rows: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, Str
 
 from nestweave.schemas import TABLES
 
-# Without a fetch size, some drivers hold a whole result in memory.
+# Without a fetch size, some databases send a whole result at once.
 JDBC_FETCH_SIZE = 10_000
 JDBC_CONNECTIONS = 32
 

@@ -198,13 +198,23 @@ IN_PLAIN_PYTHON = [
     normalize_vectors,
     overlapping_communities,
 ]
+EXPECTED = BY_HAND | {rows.__name__: list(rows()) for rows in IN_PLAIN_PYTHON}
 
 
-@pytest.mark.parametrize("name", BY_HAND)
-def test_query_gives_the_rows_worked_out_by_hand(spark, awkward_dir, name):
-    assert_rows(all_queries()[name](spark, awkward_dir), BY_HAND[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Start all selected comparisons, a few at a time: tiny queries leave most cores idle."""
 
+    def compare(name: str) -> None:
+        assert_rows(all_queries()[name](spark, awkward_dir), EXPECTED[name])
 
-@pytest.mark.parametrize("expected", IN_PLAIN_PYTHON)
-def test_query_gives_the_rows_of_plain_python(spark, awkward_dir, expected):
-    assert_rows(all_queries()[expected.__name__](spark, awkward_dir), expected())
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_query_gives_the_expected_rows(comparisons, name):
+    comparisons[name].result()

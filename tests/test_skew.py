@@ -59,6 +59,11 @@ def test_lookup_spreads_copies_of_one_row(spark, facts, at_scale):
         assert largest_share(lookup(facts, table, "key")) < 0.25
 
 
+def test_rows_with_maps_can_be_salted(spark, facts, at_scale):
+    with_map = facts.withColumn("more", F.struct(F.create_map(F.lit(1), "value")))
+    assert lookup(with_map, spark.range(7, 8).toDF("key"), "key").count() == 1000
+
+
 def test_a_hot_document_is_packed_by_many_tasks(spark, facts, at_scale):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         documents = nest(spark.range(3000).toDF("key"), facts, "key", "values")
