@@ -38,7 +38,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Node:
-    """An element, with its classes and id as ``names``, or a run of text with the tag ``TEXT``."""
+    """An element, with its classes and id as ``names``, or a run of text with the tag ``TEXT``.
+
+    A run has names if all of it lies in inline elements that have some.
+    """
 
     tag: str
     parent: int
@@ -65,6 +68,7 @@ class _OpenElement(NamedTuple):
     tag: str
     node: int
     hidden: bool
+    inline_names: str = ""
 
 
 class _BlockParser(HTMLParser):
@@ -74,6 +78,7 @@ class _BlockParser(HTMLParser):
         self._open = [_OpenElement("#root", 0, False)]
         self._open_tags = Counter()
         self._run: list[str] = []
+        self._run_names: set[str] = set()
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -86,15 +91,17 @@ class _BlockParser(HTMLParser):
                 self.handle_endtag(self._block.tag)
         if tag in VOID and tag != "input":
             return
-        _, node, hidden = self._open[-1]
+        _, node, hidden, inline_names = self._open[-1]
         given = {name: value or "" for name, value in attrs}
         hidden = hidden or tag in UNSEEN or (bool(given) and _hides(given))
-        if tag not in INLINE and tag not in UNSEEN:
-            names = " ".join(given[name] for name in _NAMING_ATTRIBUTES if name in given)
+        names = "".join([f"{given[name]} " for name in _NAMING_ATTRIBUTES if given.get(name)])
+        if tag in INLINE or tag in UNSEEN:
+            inline_names = names or inline_names
+        else:
             self.nodes.append(Node(tag, node, self._block.depth + 1, names))
-            node = len(self.nodes) - 1
+            node, inline_names = len(self.nodes) - 1, ""
         if tag not in VOID:
-            self._open.append(_OpenElement(tag, node, hidden))
+            self._open.append(_OpenElement(tag, node, hidden, inline_names))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -103,7 +110,7 @@ class _BlockParser(HTMLParser):
         if tag in ("p", "br") and not self._open[-1].hidden:
             self._end_run()
         while self._open_tags[tag]:
-            innermost, _, hidden = self._open[-1]
+            innermost, _, hidden, _ = self._open[-1]
             # The end of an inline element must not close a block that was opened within it.
             if tag in INLINE and innermost not in INLINE:
                 return
@@ -117,6 +124,8 @@ class _BlockParser(HTMLParser):
         if not self._open[-1].hidden:
             self._run.append(data)
             self._linked += len(data) if self._open_tags["a"] else 0
+            if not data.isspace():
+                self._run_names.add(self._open[-1].inline_names)
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """In HTML these are comments; the standard parser rejects those that it does not know."""
@@ -139,8 +148,9 @@ class _BlockParser(HTMLParser):
         raw = "".join(self._run)
         if text := " ".join(raw.split()):
             depth, share = self._block.depth + 1, self._linked / len(raw)
-            self.nodes.append(Node(TEXT, self._open[-1].node, depth, text=text, link_share=share))
-        self._run, self._linked = [], 0
+            names = "" if "" in self._run_names else "".join(sorted(self._run_names))
+            self.nodes.append(Node(TEXT, self._open[-1].node, depth, names, text, share))
+        self._run, self._run_names, self._linked = [], set(), 0
 
 
 def _hides(attributes: dict[str, str]) -> bool:

@@ -24,13 +24,13 @@ REGION_WORDS = {
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SENTENCE_ENDS = tuple(".!?…。\"”")
-# Text in these counts as running text of the element around them.
 _PARAGRAPHS = frozenset({"p", "pre", "blockquote", *HEADINGS})
 
 
 def node_features(nodes: Sequence[Node]) -> Iterator[list[str]]:
     """The names of the features of each node, in order."""
-    page = _Totals(nodes)
+    paragraphs = _paragraphs(nodes)
+    page = _Totals(nodes, paragraphs)
     headline = _headline(nodes, page.densest)
     twins = Counter((node.parent, node.tag, node.names) for node in nodes)
     # Per element: the nearest region around it, and all that enclose it but not the headline.
@@ -41,30 +41,34 @@ def node_features(nodes: Sequence[Node]) -> Iterator[list[str]]:
         place = f"{to_headline},{page.position(at, page.densest)}"
         around = ",".join(page.position(node.parent, mark) for mark in (headline, page.densest))
         links = round(4 * page.linked[at] / max(page.chars[at], 1))
-        size = min(page.chars[at].bit_length(), 10)
-        kind = "text" if node.tag == TEXT else "paragraph" if node.tag in _PARAGRAPHS else "box"
+        size = min(max(page.chars[at].bit_length(), 4), 10)
+        kind = "text" if node.tag == TEXT else "paragraph" if at in paragraphs else "box"
+        region = _region(node)
+        nearest = region or nearest
+        if region and region != MAIN and to_headline != "around":
+            enclosing = enclosing | {region}
         if kind == "text":
             holder = nodes[node.parent].tag
             own = [f"text in {holder}", f"text in {holder} {around}"]
             own.append(f"sentence {node.text.endswith(_SENTENCE_ENDS)}")
             own.append(f"copyright {'©' in node.text and size < 9}")
         else:
-            region = _region(node)
             own = [f"tag {node.tag}", f"tag {node.tag} {place}", f"tag {node.tag} in {around}"]
             own += [f"region {region}", f"region {region} {to_headline}"]
+            own.append(f"tag {node.tag} links {links}")
             if kind == "box":
                 repeated = twins[node.parent, node.tag, node.names] > 1
                 own.append(f"box {node.tag} {bool(node.names)} {repeated} {min(page.runs[at], 3)}")
                 own.append(f"box fields {page.has_fields[at]} {to_headline}")
-            nearest = region or nearest
-            if region and region != MAIN and to_headline != "around":
-                enclosing = enclosing | {region}
+                share = round(3 * page.chars[at] / max(page.chars[node.parent], 1))
+                own.append(f"box share {share} in {around}")
             zones[at] = nearest, enclosing
         yield [
             *own,
             *(f"{kind} within {region}" for region in enclosing),
             f"{kind} enclosed {bool(enclosing)}",
             f"{kind} nearest {nearest}",
+            f"{kind} nearest {nearest} in {around}",
             f"{kind} place {place}",
             f"{kind} place {place} in {around}",
             f"{kind} size {size}",
@@ -75,7 +79,7 @@ def node_features(nodes: Sequence[Node]) -> Iterator[list[str]]:
 class _Totals:
     """Sums over the subtree of each node, and the element with the most running text."""
 
-    def __init__(self, nodes: Sequence[Node]):
+    def __init__(self, nodes: Sequence[Node], paragraphs: set[int]):
         self.chars = [len(node.text) for node in nodes]
         self.linked = [len(node.text) * node.link_share for node in nodes]
         self.runs = [int(node.tag == TEXT) for node in nodes]
@@ -85,7 +89,7 @@ class _Totals:
         for at in range(len(nodes) - 1, 0, -1):
             parent = nodes[at].parent
             if nodes[at].tag == TEXT:
-                holder = nodes[parent].parent if nodes[parent].tag in _PARAGRAPHS else parent
+                holder = nodes[parent].parent if parent in paragraphs else parent
                 running[holder] += self.chars[at] - self.linked[at]
             self.chars[parent] += self.chars[at]
             self.linked[parent] += self.linked[at]
@@ -103,6 +107,15 @@ class _Totals:
         return "around" if self._last[node] >= landmark else "before"
 
 
+def _paragraphs(nodes: Sequence[Node]) -> set[int]:
+    """The elements whose text is running text of their parent, such as ``div``s in a row."""
+    children = Counter(node.parent for node in nodes)
+    holders = {node.parent for node in nodes if node.tag == TEXT and children[node.parent] == 1}
+    plain = {at: (nodes[at].parent, nodes[at].names) for at in holders if nodes[at].tag == "div"}
+    in_a_row = {at for at, kind in plain.items() if kind in (plain.get(at - 2), plain.get(at + 2))}
+    return in_a_row | {at for at, node in enumerate(nodes) if node.tag in _PARAGRAPHS}
+
+
 def _region(node: Node) -> str:
     """The first region in ``REGION_WORDS`` that the element's tag or names announce."""
     if not node.names:

@@ -23,7 +23,7 @@ _SEMANTIC_TAGS = {
 }
 
 
-def starter_pages(spark: SparkSession, count: int = 600, seed: int = 42) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 800, seed: int = 42) -> DataFrame:
     """``(html, text)``: composed pages and their main texts, the same for the same seed."""
     random = Random(seed)
     pages = [_Page(random).compose() for _ in range(count)]
@@ -35,19 +35,24 @@ class _Page:
 
     def __init__(self, random: Random):
         self._random, self._lines = random, []
-        self._style = random.choice(["tags", "tags", "names", "names", "opaque", "opaque", "bare"])
+        self._style = self._pick("tags tags names names opaque opaque bare table")
+        self._is_marked = self._style in ("tags", "names")
 
     def compose(self) -> tuple[str, str]:
         top = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
         before = self._some(self._sidebar, self._menu, self._advert, chance=0.2)
         middle = self._article() + self._some(self._comments, self._sidebar, self._form, chance=0.4)
-        columns = [before, middle, self._some(self._sidebar, self._advert, chance=0.35)]
-        if self._style != "tags" and self._chance(0.2):
-            body = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</table>"
-        else:
-            body = self._wrapped(columns[0] + self._wrapped(columns[1]) + columns[2])
+        after = self._some(self._sidebar, self._advert, chance=0.35)
         bottom = self._some(self._advert, self._form, self._notice, chance=0.2)
-        page = self._wrapped(top + body + bottom + self._some(self._footer, chance=0.9))
+        bottom += self._some(self._footer, chance=0.9)
+        if self._style == "table":
+            top, bottom = top * self._chance(0.5), bottom * self._chance(0.5)
+            rows = [[top], [before, middle, after], [bottom]]
+            cells = ["".join(f"<td>{cell or self._loose_text()}" for cell in row) for row in rows]
+            page = f"<table><tr>{'<tr>'.join(cells)}</table>"
+        else:
+            body = self._wrapped(before + self._wrapped(middle) + after)
+            page = self._wrapped(top + body + bottom)
         if self._chance(0.04):
             page = f"<form>{page}</form>"
         kind = self._random.choice(["", "", "", "single-post", "has-sidebar", "menu-closed"])
@@ -55,26 +60,29 @@ class _Page:
         return f'<html>{head}<body class="{kind}">{page}</body></html>', "\n".join(self._lines)
 
     def _article(self) -> str:
-        if self._chance(0.03):
+        if self._is_marked and self._chance(0.03):
             return ""
-        level = self._random.choice(["h1"] * 7 + ["h2", ""])
+        level = self._random.choice(["h1"] * 5 + ["h2", "h2", "div", ""])
         title = level and f"<{level}>{self._line(self._phrase(1, 12))}</{level}>"
         title += self._some(self._byline, chance=0.2)
         if level and self._chance(0.2):
             title = self._region("header", title)
-        paragraph = self._random.choice(["<p>{}</p>"] * 7 + ["<p>{}", "<div>{}</div>", "{}<br>"])
+        paragraph = self._random.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>", "{}<br>"])
         sections = self._random.choice([1] * 6 + [2, 4])
         blocks = self._random.choice([1, 1, 2, 3, 5, 8, 12, 40]) // sections + (sections > 1)
         parts = ["".join(self._block(paragraph) for _ in range(blocks)) for _ in range(sections)]
         if sections > 1:
             section = self._random.choice(["<section>{}</section>", self._region(MAIN, "{}")])
             parts = [section.format(part) + self._some(self._advert, chance=0.3) for part in parts]
-        body = self._region(MAIN, "".join(parts)) if self._chance(0.3) else "".join(parts)
+        body = "".join(parts)
+        if self._chance(0.35):
+            body = self._region(self._random.choice([MAIN, MAIN, "inner"]), body)
         whole = title + body + self._some(self._sharing, self._comments, self._footer, chance=0.12)
-        return whole if self._chance(0.08) else self._region(MAIN, whole)
+        unboxed = self._chance(0.7 if self._style == "table" else 0.12)
+        return whole if unboxed else self._region(MAIN, whole)
 
     def _block(self, paragraph: str) -> str:
-        """A paragraph of the article, at times after a list, a table, a figure or an insert."""
+        """A paragraph of the article, at times after a list, a table, verse or an insert."""
         extra, some = "", range(self._random.randint(2, 5))
         match self._random.randrange(36):
             case 0 | 1 | 2:
@@ -97,11 +105,15 @@ class _Page:
             case 8:
                 caption = self._line(self._phrase(3, 14))
                 extra = f"<figure><img src=x><figcaption>{caption}</figcaption></figure>"
-            case 9 | 10 if self._style in ("tags", "names"):
+            case 9 | 10 if self._is_marked:
                 inserts = [self._advert, self._sidebar, self._form, self._notice]
                 extra = self._random.choice(inserts)()
             case 9:
                 extra = self._random.choice([self._sharing, self._form])()
+            case 11:
+                longest, count = self._random.randint(1, 6), self._random.randint(5, 60)
+                verse = [self._line(self._phrase(1, longest)) for _ in range(count)]
+                extra = "".join(map(paragraph.format, verse))
         words = self._line(self._phrase(1, 6) if self._chance(0.2) else self._prose()).split()
         if self._chance(0.3):
             at, tag = self._random.randrange(len(words)), self._pick("a a b em")
@@ -164,6 +176,12 @@ class _Page:
         rights = self._pick("<p>{}</p> {}").format("&copy; " * self._chance(0.7) + self._prose(2))
         return self._region("footer", self._links(1, 3) * self._chance(0.5) + rights)
 
+    def _loose_text(self) -> str:
+        """What an old page puts straight into a cell beside its article."""
+        link = f"<a href=x>{self._words(1, 3)}</a>"
+        count = self._random.randint(1, 4)
+        return "<br>".join(self._random.choices([self._prose(2), link], k=count))
+
     def _links(self, fewest_words: int, most_words: int) -> str:
         count = self._random.randint(2, 7)
         links = [f"<a href=x>{self._words(fewest_words, most_words)}</a>" for _ in range(count)]
@@ -174,9 +192,12 @@ class _Page:
         name = self._pick(REGION_WORDS.get(region, region))
         if self._style == "tags" and not tag and region in _SEMANTIC_TAGS:
             tag, name = _SEMANTIC_TAGS[region], name * (region == "comments" or self._chance(0.3))
-        elif self._style in ("opaque", "bare") or self._chance(0.1):
-            name = f"c{self._random.randrange(1000)}" * (self._style != "bare")
-        return '<{0} class="{1}">'.format(tag or "div", name) + inner + f"</{tag or 'div'}>"
+        elif not self._is_marked or self._chance(0.05):
+            name = f"c{self._random.randrange(1000)}" * (self._style not in ("bare", "table"))
+        elif not tag and region != MAIN and "<" not in inner:
+            tag = self._pick("div div p span")
+        tag = tag or "div"
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         if self._chance(0.5):

@@ -1,8 +1,8 @@
 """A conditional random field on trees with two labels, solved exactly by sum-product.
 
-Each node has one potential for every combination of its own label and its parent's, as a linear
-function of its features. Labels are true for content. Many trees are handled as one forest, a level
-at a time.
+A node with a true label has one potential if its parent's label is true and another if it is false,
+each a linear function of its features. A false label has none. So children can speak for their
+parent, but no number of them against it. Many trees are handled as one forest, a level at a time.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ import numpy as np
 
 from nestweave.llm.fitting import FeatureMatrix, minimize, sigmoid
 
-# The labels of parent and node that have a potential; that of two false labels is fixed at 0.
-PAIRS = ((False, True), (True, False), (True, True))
+# The labels of parent and node that have a potential.
+PAIRS = ((False, True), (True, True))
 
 
 class Forest:
@@ -28,23 +28,23 @@ class Forest:
 
     def sum_product(self, potentials: np.ndarray) -> tuple[np.ndarray, float]:
         """The probability of each of ``PAIRS`` at each node, and the log partition function."""
-        begins, ends, goes_on = potentials
+        begins, goes_on = potentials
         # What each node's subtree says for its label, in log odds. The roots report to the last.
         below = np.zeros(len(self.parents) + 1)
         log_partition = 0.0
         for level in reversed(self._levels):
             if_false = np.logaddexp(0, begins[level] + below[level])
-            if_true = np.logaddexp(ends[level], goes_on[level] + below[level])
+            if_true = np.logaddexp(0, goes_on[level] + below[level])
             np.add.at(below, self.parents[level], if_true - if_false)
             log_partition += if_false.sum()
 
-        under_false, under_true = sigmoid(begins + below[:-1]), sigmoid(goes_on + below[:-1] - ends)
+        under_false, under_true = sigmoid(potentials + below[:-1])
         marginals = np.ones_like(below)
         for level in self._levels:
             above = marginals[self.parents[level]]
             marginals[level] = (1 - above) * under_false[level] + above * under_true[level]
         above = marginals[self.parents]
-        pairs = np.array([(1 - above) * under_false, above * (1 - under_true), above * under_true])
+        pairs = np.array([(1 - above) * under_false, above * under_true])
         return pairs, log_partition + below[-1]
 
 
@@ -77,4 +77,4 @@ class TreeModel:
         """The probability of a true label at each node."""
         matrix = FeatureMatrix(features, self.columns)
         pairs, _ = forest.sum_product(np.array([matrix.scores(row) for row in self.weights]))
-        return sum(row for row, (_, own) in zip(pairs, PAIRS) if own)
+        return pairs.sum(axis=0)

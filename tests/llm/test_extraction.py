@@ -99,6 +99,7 @@ def test_odd_very_long_and_very_deep_pages(spark, model):
         "<script>never closed <p>text": "",
         f"<nav>{PARTS['inline']}</nav>": "",
         f"<article><p>{'<p>'.join(many)}</article>": "\n".join(many),
+        f"<article>{PARTS['body']}{'<p>Oh' * 2000}</article>": "\n".join(LINES + ["Oh"] * 2000),
         f"<article>{PARTS['body']}</article><div id=comments>{comments}": "\n".join(LINES),
         f"{'<div>' * 3000}<article>{PARTS['body']}": "\n".join(LINES),
     }
