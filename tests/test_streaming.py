@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from nestweave.frames import small_table
+from nestweave.jobs.academic import current_instructors
 from nestweave.schemas import TABLES
 from nestweave.sources.running import RunningTable
 from nestweave.sources.store import Store
@@ -117,6 +118,16 @@ def test_enrollments_in_unknown_courses_are_set_aside(spark, deliver):
     assert rows(unmatched) == [(2, "unknown_key"), (3, "null_key")]
 
 
+def test_a_batch_of_updates_leaves_the_stored_instructors_in_place(spark, deliver, tmp_path):
+    instructors = small_table(spark, [(id, "old", 1) for id in range(50)], TABLES["instructor"])
+    before = Store.open(spark, str(tmp_path / "store")).create(instructors=instructors)
+    updates = [(1, 7, "new", None, at(1)), (2, 99, "unknown", None, at(1))]
+    store = deliver(academic.apply_instructor_updates, "instructor_updates", updates)
+    assert store.folders("instructors") == before.folders("instructors")
+    assert store.read("instructor_changes").count() == 1
+    assert rows(current_instructors(store).where("name != 'old'")) == [(7, "new", 1)]
+
+
 def test_components_are_stored_after_each_batch_and_merge_later(deliver):
     def labels(store):
         return dict(rows(social.stored_components(store).select("id", "component")))
