@@ -1,18 +1,22 @@
 """Bin completion (Korf, 2002 and 2003): branch and bound for packing lengths into few bins.
 
 A node of the search fills one whole bin around the largest item left. Only undominated fillings
-are tried, the fullest first, and a branch ends once it has wasted more room than a packing with
-fewer bins than the incumbent can afford. Best-fit decreasing supplies the incumbents.
+are tried, and a branch ends once it has wasted more room than a packing with fewer bins than
+the incumbent can afford. Best-fit decreasing supplies the incumbents.
 
 Bins are lists of lengths. Sets of lengths are held as the bits of an integer.
 """
 
+import sys
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 Bin = list[int]
 
+# The numbers of items in a bin, in the order in which they are tried.
+_ITEM_COUNTS = (range(1, 3), range(3, 4), range(4, 5), range(5, 6), range(6, sys.maxsize))
+
 
 def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     """Pack lengths from 1 to ``capacity``; optimally if the search ends within ``max_steps``.
@@ -21,21 +25,24 @@ def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> list[
     """
     best, fewest = best_fit_decreasing(lengths, capacity), lower_bound(lengths, capacity)
     stock, total = _Stock(lengths, capacity, max_steps), sum(lengths)
-    # For each bin on the current branch, and for the next one, the fillings still to be tried.
     branch: list[Bin] = []
-    choices = [stock.fillings((len(best) - 1) * capacity - total)]
     deepest: list[Bin] = []
     waste = 0
+
+    def affordable() -> int:
+        return (len(best) - 1) * capacity - total - waste
+
+    # For each bin on the current branch, and for the next one, the fillings still to be tried.
+    choices = [stock.fillings(affordable(), len(best) - 1)]
     while choices and len(best) > fewest:
-        affordable = (len(best) - 1) * capacity - total - waste
-        filling = next(choices[-1], None)
-        if filling and capacity - sum(filling) <= affordable:
+        filling = next((one for one in choices[-1] if capacity - sum(one) <= affordable()), None)
+        if filling:
             branch.append(filling)
             stock.move(filling, -1)
             waste += capacity - sum(filling)
             if not stock.available:
                 best = list(branch)
-            choices.append(stock.fillings((len(best) - 1) * capacity - total - waste))
+            choices.append(stock.fillings(affordable(), len(best) - 1 - len(branch)))
             continue
         if len(branch) > len(deepest):
             deepest = list(branch)
@@ -97,36 +104,42 @@ class _Stock:
             if 0 in (before, before + change):
                 self.available ^= 1 << length
 
-    def fillings(self, max_waste: int) -> Iterator[Bin]:
-        """The undominated bins that hold the largest item, by rising waste."""
+    def fillings(self, max_waste: int, bins: int) -> Iterator[Bin]:
+        """The undominated bins that hold the largest item, when ``bins`` may waste so much in all.
+
+        Those within their share of the waste come first, and of them those with few items, which
+        saves the small ones for the gaps that nothing else fits.
+        """
         if not self.available:
             return
         largest = self.available.bit_length() - 1
         room = self._capacity - largest
-        for waste in range(min(room, max_waste) + 1):
-            if self._steps <= 0:
-                return
-            for filling in self._exact_fillings(largest, room - waste):
-                if not self._dominated(filling, waste):
-                    yield filling
-
-    def _exact_fillings(self, largest: int, room: int) -> Iterator[Bin]:
-        """The ways to add exactly ``room`` to the largest item, those with large items first."""
-        pending = [([largest], room, largest)]
+        least, most, max_waste = 0, max_waste // max(bins, 1), min(max_waste, room)
+        while least <= max_waste:
+            for counts in _ITEM_COUNTS:
+                for filling in self._completions(largest, least, min(most, max_waste), counts):
+                    if not self._dominated(filling, self._capacity - sum(filling)):
+                        yield filling
+            least, most = most + 1, 2 * most + 1
+
+    def _completions(self, largest: int, least: int, most: int, counts: range) -> Iterator[Bin]:
+        """The bins around an item with so many items and from ``least`` to ``most`` waste."""
+        pending = [([largest], self._capacity - largest, largest)]
         while pending and self._steps > 0:
             self._steps -= 1
-            filling, missing, longest = pending.pop()
-            if not missing:
+            filling, room, longest = pending.pop()
+            if longest == filling[-1] and room <= most and len(filling) in counts:
                 yield filling
-                continue
-            length = (self.available & ((2 << min(longest, missing)) - 1)).bit_length() - 1
-            if length > 0:
-                pending.append((filling, missing, length - 1))
+            length = (self.available & ((2 << min(longest, room - least)) - 1)).bit_length() - 1
+            places = counts[-1] - len(filling)
+            if length > 0 and places and room - places * length <= most:
+                pending.append((filling, room, length - 1))
                 if filling.count(length) < self._counts[length]:
-                    pending.append(([*filling, length], missing - length, length))
+                    pending.append(([*filling, length], room - length, length))
 
     def _dominated(self, filling: Bin, waste: int) -> bool:
         """Whether an item outside could be added, or replace a smaller one or several."""
+        self._steps -= len(filling)
         outside = self.available
         for length, count in Counter(filling).items():
             if count == self._counts[length]:
