@@ -33,6 +33,8 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# Python refuses to convert a number with so many digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -57,7 +59,7 @@ def parse(html: str) -> list[Node]:
     Character references are decoded and white space is collapsed. A ``br`` ends a run of text.
     """
     parser = _BlockParser()
-    parser.feed(html.removeprefix("\ufeff"))
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     parser.close()
     return parser.nodes
 
@@ -116,7 +118,7 @@ class _BlockParser(HTMLParser):
                 return
             if innermost not in INLINE and not hidden:
                 self._end_run()
-            self._open_tags[self._open.pop()[0]] -= 1
+            self._open_tags[self._open.pop().tag] -= 1
             if innermost == tag:
                 return
 

@@ -3,12 +3,14 @@
 import html
 import re
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
 
 from nestweave.frames import small_table
 from nestweave.llm.dom import parse
+from nestweave.llm.dom_features import node_features
 from nestweave.llm.extraction import extract_main_text, fit_extraction_model
 from nestweave.llm.page_layouts import starter_pages
 from nestweave.llm.queries import main_texts
@@ -129,6 +131,17 @@ def test_runs_of_text_in_broken_markup(page, runs):
     assert [node.text for node in parse(page) if node.text] == runs
 
 
+def test_any_jumble_of_markup_gives_a_tree_with_features():
+    tags = "p li td tr h1 h2 a b div svg script title br input head body select".split()
+    parts = [shape % tag for tag in tags for shape in ("<%s>", "</%s>", "<%s/>", "<%s hidden id>")]
+    parts += ["<", ">", "<!--", "-->", "<![", "<!", "<?", "'", "&#", f"&#{'9' * 5000};", "\0", "x "]
+    random = Random(0)
+    for _ in range(3000):
+        nodes = parse("".join(random.choices(parts, k=25)))
+        assert all(node.parent < at for at, node in enumerate(nodes))
+        assert len(list(node_features(nodes))) == len(nodes)
+
+
 def test_sum_product_matches_a_sum_over_all_labellings():
     parents, depths = [-1, 0, 0, 1, 1, 4, -1, 6], [0, 1, 1, 2, 2, 3, 0, 1]
     potentials = np.random.default_rng(0).normal(0, 2, (len(PAIRS), len(parents)))
