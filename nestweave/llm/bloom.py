@@ -35,22 +35,30 @@ class BlockedBloomFilter:
     ) -> BlockedBloomFilter:
         """The filter of a column's values. At 16 bits a key, about 1 absent key in 1000 passes."""
         blocks = min(max(math.ceil(expected_keys * bits_per_key / _BLOCK_BITS), 1), MAX_BLOCKS)
-        words = [F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits(key))]
+        words = [F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits(F.xxhash64(key)))]
         return cls(rows.groupBy(_block(key, blocks).alias("_block")).agg(*words), blocks)
 
     def possible_hits(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key may be in the filter, found without a shuffle."""
-        probed = rows.withColumn("_block", _block(key, self.blocks))
-        found = [F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits(key))]
-        hits = probed.join(F.broadcast(self.table), "_block").where(reduce(and_, found))
-        return hits.select(rows.columns)
+        return self._probe(rows, key).where("_hit").select(rows.columns)
+
+    def sure_misses(self, rows: DataFrame, key: str) -> DataFrame:
+        """All other rows."""
+        return self._probe(rows, key).where("NOT _hit").select(rows.columns)
+
+    def _probe(self, rows: DataFrame, key: str) -> DataFrame:
+        hashed = rows.withColumns({"_block": _block(key, self.blocks), "_hash": F.xxhash64(key)})
+        bits = _bits(F.col("_hash"))
+        found = [F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, bits)]
+        joined = hashed.join(F.broadcast(self.table), "_block", "left")
+        return joined.withColumn("_hit", F.coalesce(reduce(and_, found), F.lit(False)))
 
 
 def _block(key: str, blocks: int) -> Column:
     return F.pmod(F.hash(key), blocks)
 
 
-def _bits(key: str) -> list[Column]:
+def _bits(hashed: Column) -> list[Column]:
     """One bit for each word, chosen by six bits of a hash that is independent of the block."""
-    places = [F.shiftright(F.xxhash64(key), 6 * word).bitwiseAND(63) for word in range(len(_WORDS))]
+    places = [F.shiftright(hashed, 6 * word).bitwiseAND(63) for word in range(len(_WORDS))]
     return [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestweave.llm import quantiles
+from nestweave.llm.bloom import BlockedBloomFilter
 from nestweave.llm.columns import WORD, boxed, group_key, let, or_empty, row_key, unboxed, words
 from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
@@ -92,12 +93,17 @@ def filter_by_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
+    """The rows that ``judge_quality`` keeps, unchanged.
+
+    Only those that a Bloom filter of the rejected rows cannot clear are shuffled.
+    """
     measures = _measure(docs, rules, groups, id_column, text_column)
-    rejected = _judge(measures, rules).where(~F.col("kept")).select("key").distinct()
+    keys = _judge(measures, rules).where(~F.col("kept")).select("key").distinct()
+    rejected = scratch.save(keys, "rejected")
+    bloom = BlockedBloomFilter.build(rejected.table, "key", rejected.rows)
     rows = boxed(docs, key=row_key(id_column, text_column, *groups))
-    rejected = scratch.measured(rejected, "rejected")
-    return unboxed(lookup(rows, rejected, "key", "left_anti", like=measures))
+    cleared = lookup(bloom.possible_hits(rows, "key"), rejected.table, "key", "left_anti", measures)
+    return unboxed(bloom.sure_misses(rows, "key").unionByName(cleared))
 
 
 def text_counts(text: Column | str) -> Column:

@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from nestweave.frames import union_all
 from nestweave.llm.batches import values
+from nestweave.llm.bloom import BlockedBloomFilter
 from nestweave.llm.columns import boxed, row_key, unboxed, utf8
 from nestweave.operators.components import connected_groups
 from nestweave.operators.ranking import require_positive
@@ -70,10 +71,18 @@ def drop_near_duplicates(
     the text decides, and of repeated rows one stays.
     """
     members = _members(docs, shingle_words, max_distance, id_column, text_column)
-    first = F.min_by("key", F.struct(F.isnull("id"), "id", "key")).alias("key")
-    chosen = members.groupBy("group").agg(first).select("key")
-    rows = boxed(docs, key=row_key(id_column, text_column)).dropDuplicates(["key"])
-    return unboxed(rows.join(chosen, "key", "left_semi"))
+    first = F.min_by("key", F.struct(F.isnull("id"), "id", "key")).alias("first")
+    groups = members.groupBy("group").agg(first, F.count("*").alias("size"))
+    shared = scratch.materialize(groups.where(F.col("size") > 1), "components")
+    contested = scratch.save(lookup(members, shared, "group").select("key", "first"), "contested")
+
+    # Rows that surely have no duplicate pass without a shuffle.
+    bloom = BlockedBloomFilter.build(contested.table, "key", contested.rows)
+    rows = boxed(docs, key=row_key(id_column, text_column))
+    doubtful = bloom.possible_hits(rows, "key").dropDuplicates(["key"])
+    decided = doubtful.join(contested.table.distinct(), "key", "left")
+    winners = decided.where(F.col("key") == F.coalesce("first", "key")).drop("first")
+    return unboxed(bloom.sure_misses(rows, "key").unionByName(winners))
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
