@@ -1,18 +1,16 @@
-"""Near-duplicate vectors by Euclidean p-stable hashing (Datar, Immorlica, Indyk, Mirrokni, 2004).
+"""Near-duplicate vectors: p-stable hash tables propose them, and exact cosines decide.
 
-On the unit sphere a cosine threshold is a distance. Each hash table projects the normalised vectors
-onto random Gaussian directions and quantises the results, so that close vectors tend to share a
-bucket. The vectors of a bucket are then compared exactly.
+A large bucket is cut into tiles that different tasks compare. A tile returns one row per vector,
+its number of new links and a representative, never the pairs.
 
-Equal vectors are hashed once. A large bucket is cut into tiles that different tasks compare, and a
-tile returns one row per vector, its number of new links and a representative, never the pairs.
+Large groups of copies cost no more than other rows. Equal vectors are hashed once. Vectors within
+half the linking angle of one centre are all linked by the triangle inequality, so those of such a
+ball are counted and not compared. Balls only save work: their centres come from a small sample.
 """
 
-from __future__ import annotations
-
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -22,22 +20,27 @@ from pyspark.sql import functions as F
 
 from nestweave.functions.numbers import is_finite
 from nestweave.llm.batches import runs
+from nestweave.llm.stable_hashing import StableHashTables
 from nestweave.operators.components import connected_groups
-from nestweave.operators.ranking import require_positive
+from nestweave.operators.ranking import require_fraction, require_positive
 from nestweave.operators.skew import lookup, shuffle_partitions
 from nestweave.sources import scratch
 
-# The width of a quantisation step, as a multiple of the largest distance that links.
-_STEP_IN_RADII = 4.0
-# How many unrelated vectors may be expected to share a bucket with a vector.
-_STRANGERS = 256
+# A ball is placed where at least so many of so many sampled vectors are close to one of them.
+_BALL_SUPPORT = 8
+_BALL_SAMPLE = 2048
+_NO_BALL = -1
+# Keeps vectors out of a ball whose links rounding could decide.
+_BALL_MARGIN = 1e-9
+# So many rows of a tile are compared at a time.
+_BLOCK_ROWS = 256
 
 
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.9,
     recall: float = 0.99,
-    tile_rows: int = 512,
+    tile_rows: int = 2048,
     seed: int = 42,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -51,8 +54,11 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing, and
     neither do vectors of different lengths. Repeated rows link with each other. A row without an id
-    links like any other, and is kept only if no row of its component has an id.
+    links like any other, and is kept only if no row of its component has an id. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
+    require_fraction("threshold", threshold)
+    require_fraction("recall", recall)
     require_positive("tile_rows", tile_rows)
     vector = F.col(vector_column)
     usable = F.forall(vector, is_finite) & F.exists(vector, lambda part: part != 0)
@@ -66,12 +72,16 @@ def embedding_groups(
         F.count("*").alias("copies"),
         F.min("id").alias("first_id"),
     )
-    nodes = scratch.save(collapsed.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    distinct = scratch.save(collapsed.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    tables = StableHashTables.sized_for(nodes.rows, threshold, recall, seed)
-    verified = _verified_links(nodes.table, tables, threshold, tile_rows)
-    with scratch.temporary(verified, "links") as links:
-        verdicts = scratch.materialize(_verdicts(nodes.table, links), "verdicts")
+    tables = StableHashTables.sized_for(distinct.rows, threshold, recall, seed)
+    place = _place(tables, _ball_centres(distinct.table, threshold), threshold)
+    placed = distinct.table.withColumn("place", place).select(*distinct.table.columns, "place.*")
+    nodes = scratch.save(placed, "nodes", replaces=distinct)
+    compare = partial(_compare_tiles, tables=tables, threshold=threshold)
+    compared = _tiles(nodes.table, tile_rows).mapInArrow(compare, "src LONG, dst LONG, links LONG")
+    with scratch.temporary(compared.union(_ball_links(nodes.table)), "links") as links:
+        verdicts = _verdicts(nodes.table, links)
     nodes.discard()
 
     linked = lookup(known.select("id", "digest"), verdicts, "digest").drop("digest")
@@ -84,76 +94,80 @@ def embedding_groups(
     )
 
 
-@dataclass(frozen=True)
-class StableHashTables:
-    """``tables`` hash functions, each of ``projections`` directions quantised by ``step``."""
-
-    tables: int
-    projections: int
-    step: float
-    seed: int
-    _drawn: dict = field(default_factory=dict, compare=False, repr=False)
-
-    @classmethod
-    def sized_for(
-        cls, vectors: int, threshold: float, recall: float, seed: int
-    ) -> StableHashTables:
-        """Enough projections to keep buckets small, and then enough tables for the recall."""
-        for name, value in (("threshold", threshold), ("recall", recall)):
-            if not 0 < value < 1:
-                raise ValueError(f"{name} must be between 0 and 1, not {value}")
-        radius = math.sqrt(2 - 2 * threshold)
-        step = _STEP_IN_RADII * radius
-        near, unrelated = collision_chance(radius, step), collision_chance(math.sqrt(2), step)
-        projections = max(math.ceil(math.log(_STRANGERS / max(vectors, 1), unrelated)), 1)
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
-        return cls(tables, projections, step, seed)
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """For unit vectors of one length, their bucket in each table as a 64-bit hash."""
-        directions, shifts, multipliers = self._draw(units.shape[1])
-        cells = np.floor(units @ directions / self.step + shifts).astype(np.int64)
-        mixed = cells.reshape(len(units), self.tables, -1) * multipliers[:, 1:]
-        return mixed.sum(axis=2) + multipliers[:, 0]
-
-    def _draw(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if length not in self._drawn:
-            random = np.random.default_rng([self.seed, length])
-            count = self.tables * self.projections
-            multipliers = random.integers(-(2**63), 2**63, (self.tables, self.projections + 1))
-            directions, shifts = random.normal(size=(length, count)), random.random(count)
-            self._drawn[length] = directions, shifts, multipliers
-        return self._drawn[length]
-
-
-def collision_chance(distance: float, step: float) -> float:
-    """The chance that one quantised Gaussian projection is equal for two points this far apart."""
-    ratio = step / distance
-    lost = math.sqrt(2 / math.pi) / ratio * -math.expm1(-(ratio**2) / 2)
-    return math.erf(ratio / math.sqrt(2)) - lost
-
-
-def _verified_links(
-    nodes: DataFrame, tables: StableHashTables, threshold: float, tile_rows: int
-) -> DataFrame:
-    """``(src, dst, links)``: a node, one that it is connected to, and its links found in a tile."""
-    hashed = nodes.select(
-        "node", "copies", "vector", F.posexplode_outer(_buckets(tables)).alias("table", "bucket")
-    )
-    sizes = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("stripes"))
-    large = scratch.materialize(sizes.where(F.col("stripes") > 1), "buckets")
-    stripes = F.coalesce("stripes", F.lit(1))
-    striped = lookup(hashed, large, "bucket", "left").select(
-        *hashed.columns,
-        F.pmod(F.xxhash64("node"), stripes).alias("stripe"),
-        F.explode(F.sequence(F.lit(0), stripes - 1)).alias("other"),
+def _ball_centres(nodes: DataFrame, threshold: float) -> dict[int, np.ndarray]:
+    """For each length of vector, the unit centres of the dense groups in a sample."""
+    sample = nodes.orderBy("digest").limit(_BALL_SAMPLE).select("vector").toArrow()
+    centres = defaultdict(list)
+    for _, units in _by_length(sample["vector"].combine_chunks()):
+        close = units @ units.T >= threshold
+        while (counts := close.sum(axis=1)).max() >= _BALL_SUPPORT:
+            group = close[counts.argmax()].copy()
+            total = units[group].sum(axis=0)
+            centres[len(total)].append(total / np.linalg.norm(total))
+            close[:, group] = False
+    return {length: np.array(found) for length, found in centres.items()}
+
+
+def _place(tables: StableHashTables, centres: dict[int, np.ndarray], threshold: float) -> Column:
+    """A struct of the ``buckets`` of a row's vector, one for each table, and its ``ball``."""
+    inside = math.cos(math.acos(threshold) / 2) + _BALL_MARGIN
+
+    @F.arrow_udf("buckets ARRAY<BIGINT>, ball BIGINT")
+    def place(vectors: pa.Array) -> pa.Array:
+        buckets = np.empty((len(vectors), tables.tables), np.int64)
+        balls = np.full(len(vectors), _NO_BALL, np.int64)
+        for chosen, units in _by_length(vectors):
+            buckets[chosen], length = tables.buckets(units), units.shape[1]
+            if length in centres:
+                cosines = units @ centres[length].T
+                nearest = length * _BALL_SAMPLE + cosines.argmax(axis=1)
+                balls[chosen] = np.where(cosines.max(axis=1) >= inside, nearest, _NO_BALL)
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * tables.tables
+        lists = pa.ListArray.from_arrays(offsets, buckets.ravel())
+        return pa.StructArray.from_arrays([lists, balls], ["buckets", "ball"])
+
+    return place("vector")
+
+
+def _ball_links(nodes: DataFrame) -> DataFrame:
+    """``(src, dst, links)``: a node, the first of its ball, and the other nodes' rows there."""
+    members = nodes.where(F.col("ball") != _NO_BALL).select("ball", "node", "copies")
+    balls = members.groupBy("ball").agg(F.min("node").alias("dst"), F.sum("copies").alias("rows"))
+    # There are fewer balls than sampled vectors.
+    joined = members.join(F.broadcast(balls), "ball")
+    return joined.select("node", "dst", F.col("rows") - F.col("copies"))
+
+
+def _tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
+    """The nodes once for each ``tile`` that they are compared in, ordered by tile within each task.
+
+    A bucket is cut into stripes of about ``tile_rows``, and a tile is two of them. The members of
+    the bucket's largest ball get the last stripes, which are not compared with each other.
+    """
+    kept = ["node", "copies", "vector", "ball"]
+    hashed = nodes.select(*kept, F.posexplode("buckets").alias("table", "bucket"))
+    by_ball = F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball"))
+    counts = hashed.groupBy("bucket", "ball").count().groupBy("bucket")
+    sizes = counts.agg(F.sum("count").alias("rows"), F.max(by_ball).alias("largest"))
+    in_ball = F.zeroifnull("largest.count")
+    large = sizes.where(F.col("rows") > tile_rows).select(
+        "bucket",
+        F.col("largest.ball").alias("main_ball"),
+        F.ceil((F.col("rows") - in_ball) / tile_rows).alias("loose_stripes"),
+        F.ceil(in_ball / tile_rows).alias("ball_stripes"),
     )
+    joined = lookup(hashed, scratch.materialize(large, "buckets"), "bucket", "left")
+
+    loose, packed = F.coalesce("loose_stripes", F.lit(1)), F.zeroifnull("ball_stripes")
+    is_main, spread = F.col("ball").eqNullSafe(F.col("main_ball")), F.xxhash64("node")
+    stripe = F.when(is_main, loose + F.pmod(spread, packed)).otherwise(F.pmod(spread, loose))
+    partners = F.when(is_main, loose).otherwise(loose + packed)
+    other = F.explode(F.sequence(F.lit(0), partners - 1))
+    striped = joined.where(partners > 0).withColumn("stripe", stripe).withColumn("other", other)
     tile = F.xxhash64("bucket", F.least("stripe", "other"), F.greatest("stripe", "other"))
     side = F.signum(F.col("stripe") - F.col("other")).cast("int")
-    tiles = striped.withColumns({"tile": tile, "side": side}).drop("bucket", "stripe", "other")
-    ordered = tiles.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile")
-    compare = partial(_compare_tiles, tables=tables, threshold=threshold)
-    return ordered.mapInArrow(compare, "src LONG, dst LONG, links LONG")
+    tiles = striped.select(*kept, "table", tile.alias("tile"), side.alias("side"))
+    return tiles.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile")
 
 
 def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -169,49 +183,57 @@ def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     members = scratch.materialize(members, "members")
-    names = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return lookup(members, names, "group").select("digest", "n_links", "component_id")
-
-
-def _buckets(tables: StableHashTables) -> Column:
-    @F.arrow_udf("array<long>")
-    def hash_vectors(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        buckets = np.empty((len(vectors), tables.tables), np.int64)
-        for length in np.unique(lengths):
-            buckets[lengths == length] = tables.buckets(_units(vectors.filter(lengths == length)))
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * tables.tables
-        return pa.ListArray.from_arrays(offsets, buckets.ravel())
-
-    return hash_vectors("vector")
+    names = members.where("n_links > 0").groupBy("group").agg(F.min("first_id").alias("name"))
+    named = lookup(members, scratch.materialize(names, "components"), "group", "left")
+    return named.select("digest", "n_links", F.coalesce("name", "first_id").alias("component_id"))
 
 
 def _compare_tiles(
     batches: Iterator[pa.RecordBatch], tables: StableHashTables, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """Compare the two stripes of each tile, or its one stripe with itself.
-
-    A pair counts only in the first table that puts it into one bucket.
-    """
+    """``(src, dst, links)``: a node, one that it is connected to, and its links found in a tile."""
     for tile in runs(batches, "tile"):
-        if len(tile) < 2:
-            continue
-        units, sides = _units(tile["vector"]), tile["side"].to_numpy()
-        left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-        rows, columns = np.nonzero(units[left] @ units[right].T >= threshold)
-        one, other = left[rows], right[columns]
-        if not sides.any():
-            one, other = one[one < other], other[one < other]
-        if len(one):
-            for earlier in tables.buckets(units).T[: tile["table"][0].as_py()]:
-                apart = earlier[one] != earlier[other]
-                one, other = one[apart], other[apart]
-        if len(one):
-            nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for one, other in _new_pairs(tile, tables, threshold):
             ends, partners = np.append(one, other), np.append(other, one)
-            links = np.bincount(ends, copies[partners], len(tile)).astype(np.int64)
-            found = {"src": nodes, "dst": nodes[_roots(len(tile), ends, partners)], "links": links}
-            yield pa.record_batch(found).filter(links > 0)
+            np.add.at(links, ends, copies[partners])
+            roots = _roots(len(tile), roots[ends], roots[partners])[roots]
+        if links.any():
+            found = pa.record_batch({"src": nodes, "dst": nodes[roots], "links": links})
+            yield found.filter(links > 0)
+
+
+def _new_pairs(
+    tile: pa.RecordBatch, tables: StableHashTables, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked rows between a tile's two stripes, or within its only one, a block at a time.
+
+    A pair is left out if it lies in one ball, or shares a bucket in an earlier table.
+    """
+    units, sides, balls = _units(tile["vector"]), tile["side"].to_numpy(), tile["ball"].to_numpy()
+    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    others, one_stripe = units[right], not sides.any()
+    for start in range(0, len(left), _BLOCK_ROWS):
+        block, skipped = left[start : start + _BLOCK_ROWS], start * one_stripe
+        linked = units[block] @ others[skipped:].T >= threshold
+        rows, columns = np.divmod(np.flatnonzero(linked), linked.shape[1])
+        one, other = block[rows], right[skipped + columns]
+        apart = (balls[one] != balls[other]) | (balls[one] == _NO_BALL)
+        pairs = np.array([one, other])[:, apart & (one < other) if one_stripe else apart]
+        if pairs.size:
+            involved, at = np.unique(pairs.ravel(), return_inverse=True)
+            at = at.reshape(pairs.shape)
+            for earlier in tables.buckets(units[involved]).T[: tile["table"][0].as_py()]:
+                at = at[:, earlier[at[0]] != earlier[at[1]]]
+            yield involved[at[0]], involved[at[1]]
+
+
+def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, which of the vectors have it, and those as unit vectors."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        yield lengths == length, _units(vectors.filter(lengths == length))
 
 
 def _units(vectors: pa.ListArray) -> np.ndarray:

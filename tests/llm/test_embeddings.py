@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from nestweave.frames import small_table
+from nestweave.llm import embeddings
 from nestweave.llm.embeddings import StableHashTables, embedding_groups
 from nestweave.llm.queries import embedding_duplicates
 from tests.llm.corpus import read_rows, smallest_reachable, with_clashing_columns
@@ -49,6 +51,22 @@ def test_a_dense_group_in_many_tiles_a_chain_and_copies_match_brute_force(spark,
     assert_rows(found, brute_force(vectors))
 
 
+def test_a_third_of_all_rows_as_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    random, tiled, tiles = np.random.default_rng(3), [], embeddings._tiles
+    others = units(random.normal(size=(1200, 64)))
+    vectors = np.vstack([others, at_cosine(np.repeat(others[:1], 600, axis=0), 0.99, random)])
+
+    def noting(nodes, tile_rows):
+        in_ball = tiles(nodes, tile_rows).where("ball >= 0").groupBy("tile")
+        tiled.extend(in_ball.agg(F.collect_set("side")).collect())
+        return tiles(nodes, tile_rows)
+
+    monkeypatch.setattr(embeddings, "_tiles", noting)
+    found = embedding_groups(table(spark, enumerate(vectors.tolist())), tile_rows=200)
+    assert_rows(found, brute_force(vectors))
+    assert tiled and all(len(sides) == 1 for _, sides in tiled)
+
+
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(spark):
     random = np.random.default_rng(1)
     firsts = units(random.normal(size=(3000, 64)))
