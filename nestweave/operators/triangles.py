@@ -57,16 +57,21 @@ def graph_profile(edges: DataFrame) -> DataFrame:
     ).drop("wedges")
 
 
+def wedge_sample(error: float) -> int:
+    """How many wedges give any closed share to within an absolute error, at 99% confidence."""
+    require_fraction("error", error)
+    return math.ceil((_STANDARD_ERRORS / 2 / error) ** 2)
+
+
 def approx_transitivity(edges: DataFrame, error: float = 0.002) -> DataFrame:
     """One row: the exact number of ``wedges`` and an estimate of ``transitivity``.
 
     Each vertex hashes its neighbours into buckets, and the wedges within a bucket are checked. All
-    wedges are equally likely to be chosen. The number of buckets is set so that enough are for the
-    absolute ``error`` at 99% confidence, about ``(1.29 / error) ** 2``, however large the graph and
-    its hubs. A graph with no more wedges than that is counted whole.
+    wedges are equally likely to be chosen, and the number of buckets is set so that about
+    ``wedge_sample(error)`` are, however large the graph and its hubs. Smaller graphs are counted
+    whole.
     """
-    require_fraction("error", error)
-    sample = (_STANDARD_ERRORS / 2 / error) ** 2
+    sample = wedge_sample(error)
     wedges = int(degrees(edges).agg(_wedge_count()).first()[0] or 0)
     bucket = F.pmod(F.xxhash64("id", "neighbor"), max(math.ceil(wedges / sample), 1))
     arcs, keys = both_directions(edges).select("id", bucket, "neighbor"), ["id", "bucket"]

@@ -88,7 +88,7 @@ def test_sampled_transitivity_is_close(spark, larger_dir):
     edges = brute_force.simple(complete_pairs(larger_dir, "social_edges"))
     degrees = map(len, brute_force.neighbors(edges).values())
     wedges = sum(degree * (degree - 1) // 2 for degree in degrees)
-    assert wedges > triangles.WEDGE_SAMPLE
+    assert wedges > triangles.wedge_sample(0.002)
     expected = pytest.approx(3 * brute_force.triangles(edges) / wedges, rel=0.05)
     assert rows(social.approx_transitivity(spark, larger_dir)) == [(wedges, expected)]
 
