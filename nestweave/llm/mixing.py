@@ -165,7 +165,7 @@ def mix_sources(
     budget = budget_share * (sizes.metrics["words"] or 0)
     sources = _targets(placed, weights, budget, max_epochs)
     counts = _shard_counts(sources, block_words, shard_blocks, seed)
-    slots = _fill_slots(counts, block_words, seed)
+    slots = scratch.materialize(_fill_slots(counts, block_words, seed), "slots")
     return Mixture(docs, id_column, text_column, source_column, block_words, sources, placed, slots)
 
 
@@ -258,9 +258,8 @@ def _shard_counts(sources: DataFrame, block_words: int, shard_blocks: int, seed:
     shard = _quotient(permuted(F.col("ticket"), F.lit(total), F.lit(seed)), shard_blocks)
     counts = dealt.groupBy("stream", "source", "source_size", "quota", shard.alias("shard")).count()
     bucket = F.shiftright("shard", (total // shard_blocks).bit_length() // 2)
-    return running_total(
-        counts.withColumn("bucket", bucket), ["stream"], ["bucket"], "shard", "count", "earlier"
-    )
+    saved = scratch.materialize(counts.withColumn("bucket", bucket), "counts")
+    return running_total(saved, ["stream"], ["bucket"], "shard", "count", "earlier")
 
 
 def _fill_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -273,7 +272,9 @@ def _fill_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     # A source's short last block ends each epoch, so the words before any slot are known.
     block = F.when(turn < full_blocks, let(key, lambda known: permuted(turn, full_blocks, known)))
     missing = F.col("quota") - epoch * size - turn * block_words
-    return counts.withColumn("draw", draws).select(
+    # A few rows of counts become many slots, so they must not be gathered into few tasks.
+    spread = counts.repartition(shuffle_partitions(counts), "stream", "shard")
+    return spread.withColumn("draw", draws).select(
         "shard",
         "stream",
         "source",
