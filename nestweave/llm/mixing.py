@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestweave.functions.numbers import is_finite
 from nestweave.llm.columns import ROW, SPACE, WORD, boxed, group_key, let, row_key, unboxed, words
 from nestweave.operators.ranking import number_rows, require_positive, running_total
 from nestweave.operators.skew import lookup, shuffle_partitions
@@ -144,12 +145,12 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gives nothing, and so does
     a null or empty text. A long text spans many blocks. Every row is a document of its own, also
-    a repeated one or one without an id.
+    a repeated one or one without an id. Other columns play no part, whatever their names, and an
+    empty table gives an empty mix.
     """
-    for name, value in dict(
-        max_epochs=max_epochs, block_words=block_words, shard_blocks=shard_blocks
-    ).items():
-        require_positive(name, value)
+    require_positive("max_epochs", max_epochs)
+    require_positive("block_words", block_words)
+    require_positive("shard_blocks", shard_blocks)
     if budget_share < 0:
         raise ValueError(f"budget_share must not be negative, not {budget_share}")
     measured = docs.select(
@@ -215,7 +216,7 @@ def _targets(placed: DataFrame, weights: DataFrame, budget: float, max_epochs: i
 
     The words per unit of weight are raised until no further source reaches its limit.
     """
-    positive = weights.where(F.col("weight") > 0)
+    positive = weights.where(is_finite(F.col("weight")) & (F.col("weight") > 0))
     wanted = positive.groupBy(group_key("source").alias("stream"), "source")
     sizes = placed.groupBy("stream").agg(F.sum("size").alias("source_size"))
     joined = sizes.join(wanted.agg(F.sum("weight").alias("weight")), "stream", "left")
