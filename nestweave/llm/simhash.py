@@ -47,14 +47,20 @@ def simhash_groups(
 
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits. A component is
     all that links reach, and is named by its smallest id, or null if no row has one. Null and
-    empty texts have fingerprint 0 and link like any other. Repeated rows each get their row.
+    empty texts have fingerprint 0 and link like any other. Texts of any length are hashed whole,
+    and a tied vote leaves a bit unset. Repeated rows each get their row. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, max_distance, id_column, text_column)
     names = members.groupBy("group").agg(
         F.min("id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup(members, names, "group").select(
-        F.col("id").alias(id_column), "fingerprint", "component_id", "component_size"
+    shared = scratch.materialize(names.where(F.col("component_size") > 1), "components")
+    return lookup(members, shared, "group", "left").select(
+        F.col("id").alias(id_column),
+        "fingerprint",
+        F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
     )
 
 
