@@ -48,3 +48,13 @@ def test_sample_documents_become_full_sequences(spark, sample_dir):
     uses = Counter(piece.doc_id for piece in pieces if piece.piece == 0)
     assert max(uses.values()) <= 3
     assert set(uses) < {row.doc_id for row in load(spark, sample_dir, "documents").collect()}
+
+
+def test_the_script_writes_one_row_per_sequence(spark, tmp_path, monkeypatch):
+    given = [(1, prose(1, 40)), (2, prose(2, 30))]
+    documents(spark, given).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/out"])
+    corpus_pipeline.main()
+    (sequence,) = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert sequence.doc_ids == [1, 2]
+    assert sequence.ids == b"".join(ids for *_, ids in plain_pieces(given, 2048))
