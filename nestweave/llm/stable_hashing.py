@@ -13,9 +13,9 @@ import numpy as np
 
 # The width of a quantisation step, as a multiple of the largest distance that links.
 _STEP_IN_RADII = 4.0
-# How many unrelated vectors may be expected to share a bucket with a vector. Comparing them is
-# cheaper than shuffling the vectors for the further tables that smaller buckets would need.
-_STRANGERS = 1024
+# How many unrelated vectors may be expected to share a bucket with a vector. Larger buckets would
+# need fewer tables, but load the tasks less evenly.
+_STRANGERS = 256
 
 
 @dataclass(frozen=True)
