@@ -31,12 +31,12 @@ def slices(
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """One batch per run of rows with an equal integer ``key``, also across input batches."""
+    """One batch per run of rows with an equal ``key``, also across input batches."""
     unfinished = None
     for batch in batches:
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
         unfinished = None
-        for start, end in pairwise(run_bounds(rows[key].to_numpy())):
+        for start, end in pairwise(run_bounds(rows[key].to_numpy(zero_copy_only=False))):
             if unfinished is not None:
                 yield unfinished
             unfinished = rows.slice(start, end - start)

@@ -1,7 +1,9 @@
 """Near-duplicate vectors: p-stable hash tables propose them, and exact cosines decide.
 
-A large bucket is cut into tiles that different tasks compare. A tile returns one row per vector,
-its number of new links and a representative, never the pairs.
+The tables hold sign sketches of a few bytes, whatever the length of the vectors. A large bucket is
+cut into tiles that different tasks screen for clusters of similar sketches. Only the members of
+such a cluster fetch their vectors, and only once however many tables show that cluster. Both steps
+return one row per vector, in the end its number of new links and a representative, never the pairs.
 
 Large groups of copies cost no more than other rows. Equal vectors are hashed once. Vectors within
 half the linking angle of one centre are all linked by the triangle inequality, so those of such a
@@ -17,9 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from nestweave.functions.numbers import is_finite
 from nestweave.llm.batches import runs
+from nestweave.llm.bloom import BlockedBloomFilter
+from nestweave.llm.sign_sketch import SignSketch
 from nestweave.llm.stable_hashing import StableHashTables
 from nestweave.operators.components import connected_groups
 from nestweave.operators.ranking import require_fraction, require_positive
@@ -34,6 +39,11 @@ _NO_BALL = -1
 _BALL_MARGIN = 1e-9
 # So many rows of a tile are compared at a time.
 _BLOCK_ROWS = 256
+# The share of the pairs that may be missed for which sketches, and not tables, may be to blame.
+_SKETCH_SHARE = 0.1
+
+_CLUSTERS = "node LONG, cluster BINARY, table INT, side INT"
+_LINKS = "src LONG, dst LONG, links LONG"
 
 
 def embedding_groups(
@@ -74,14 +84,18 @@ def embedding_groups(
     )
     distinct = scratch.save(collapsed.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    tables = StableHashTables.sized_for(distinct.rows, threshold, recall, seed)
-    place = _place(tables, _ball_centres(distinct.table, threshold), threshold)
+    sketch_miss = _SKETCH_SHARE * (1 - recall)
+    tables = StableHashTables.sized_for(distinct.rows, threshold, recall + sketch_miss, seed)
+    sketch = SignSketch.sized_for(distinct.rows, threshold, sketch_miss, seed)
+    place = _place(tables, sketch, _ball_centres(distinct.table, threshold), threshold)
     placed = distinct.table.withColumn("place", place).select(*distinct.table.columns, "place.*")
     nodes = scratch.save(placed, "nodes", replaces=distinct)
-    compare = partial(_compare_tiles, tables=tables, threshold=threshold)
-    compared = _tiles(nodes.table, tile_rows).mapInArrow(compare, "src LONG, dst LONG, links LONG")
+    clusters = scratch.save(_clusters(_tiles(nodes.table, tile_rows), sketch), "clusters")
+    compare = partial(_compare_clusters, tables=tables, threshold=threshold)
+    compared = _with_vectors(clusters, nodes.table).mapInArrow(compare, _LINKS)
     with scratch.temporary(compared.union(_ball_links(nodes.table)), "links") as links:
         verdicts = _verdicts(nodes.table, links)
+    clusters.discard()
     nodes.discard()
 
     linked = lookup(known.select("id", "digest"), verdicts, "digest").drop("digest")
@@ -108,23 +122,26 @@ def _ball_centres(nodes: DataFrame, threshold: float) -> dict[int, np.ndarray]:
     return {length: np.array(found) for length, found in centres.items()}
 
 
-def _place(tables: StableHashTables, centres: dict[int, np.ndarray], threshold: float) -> Column:
-    """A struct of the ``buckets`` of a row's vector, one for each table, and its ``ball``."""
+def _place(
+    tables: StableHashTables, sketch: SignSketch, centres: dict[int, np.ndarray], threshold: float
+) -> Column:
+    """A struct of a vector's ``buckets``, one for each table, its ``sketch`` and its ``ball``."""
     inside = math.cos(math.acos(threshold) / 2) + _BALL_MARGIN
 
-    @F.arrow_udf("buckets ARRAY<BIGINT>, ball BIGINT")
+    @F.arrow_udf("buckets ARRAY<BIGINT>, sketch BINARY, ball BIGINT")
     def place(vectors: pa.Array) -> pa.Array:
         buckets = np.empty((len(vectors), tables.tables), np.int64)
-        balls = np.full(len(vectors), _NO_BALL, np.int64)
+        sketches, balls = np.empty(len(vectors), object), np.full(len(vectors), _NO_BALL, np.int64)
         for chosen, units in _by_length(vectors):
-            buckets[chosen], length = tables.buckets(units), units.shape[1]
-            if length in centres:
+            buckets[chosen], sketches[chosen] = tables.buckets(units), sketch.pack(units)
+            if (length := units.shape[1]) in centres:
                 cosines = units @ centres[length].T
                 nearest = length * _BALL_SAMPLE + cosines.argmax(axis=1)
                 balls[chosen] = np.where(cosines.max(axis=1) >= inside, nearest, _NO_BALL)
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * tables.tables
         lists = pa.ListArray.from_arrays(offsets, buckets.ravel())
-        return pa.StructArray.from_arrays([lists, balls], ["buckets", "ball"])
+        fields = [lists, pa.array(sketches, pa.binary()), balls]
+        return pa.StructArray.from_arrays(fields, ["buckets", "sketch", "ball"])
 
     return place("vector")
 
@@ -144,7 +161,7 @@ def _tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
     A bucket is cut into stripes of about ``tile_rows``, and a tile is two of them. The members of
     the bucket's largest ball get the last stripes, which are not compared with each other.
     """
-    kept = ["node", "copies", "vector", "ball"]
+    kept = ["node", "sketch", "ball"]
     hashed = nodes.select(*kept, F.posexplode("buckets").alias("table", "bucket"))
     by_ball = F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball"))
     counts = hashed.groupBy("bucket", "ball").count().groupBy("bucket")
@@ -166,8 +183,28 @@ def _tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
     striped = joined.where(partners > 0).withColumn("stripe", stripe).withColumn("other", other)
     tile = F.xxhash64("bucket", F.least("stripe", "other"), F.greatest("stripe", "other"))
     side = F.signum(F.col("stripe") - F.col("other")).cast("int")
-    tiles = striped.select(*kept, "table", tile.alias("tile"), side.alias("side"))
-    return tiles.repartition(shuffle_partitions(tiles), "tile").sortWithinPartitions("tile")
+    return _gathered(striped.select(*kept, "table", tile.alias("tile"), side.alias("side")), "tile")
+
+
+def _clusters(tiles: DataFrame, sketch: SignSketch) -> DataFrame:
+    """``(cluster, node, table, side)``, from the first table that shows each cluster.
+
+    No pair is lost with the later ones: all of it shares a bucket in that table already.
+    """
+    screened = tiles.mapInArrow(partial(_screen_tiles, sketch=sketch), _CLUSTERS)
+    first = [F.min("table").alias("table"), F.min_by("side", "table").alias("side")]
+    return screened.groupBy("cluster", "node").agg(*first)
+
+
+def _with_vectors(clusters: scratch.Saved, nodes: DataFrame) -> DataFrame:
+    """The clusters' members with their vectors. A Bloom filter spares the others the shuffle."""
+    wanted = BlockedBloomFilter.build(clusters.table, "node", clusters.rows)
+    vectors = wanted.possible_hits(nodes.select("node", "copies", "vector", "ball"), "node")
+    return _gathered(lookup(clusters.table, vectors, "node"), "cluster")
+
+
+def _gathered(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key)
 
 
 def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -188,45 +225,68 @@ def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return named.select("digest", "n_links", F.coalesce("name", "first_id").alias("component_id"))
 
 
-def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], tables: StableHashTables, threshold: float
+def _screen_tiles(
+    batches: Iterator[pa.RecordBatch], sketch: SignSketch
 ) -> Iterator[pa.RecordBatch]:
-    """``(src, dst, links)``: a node, one that it is connected to, and its links found in a tile."""
+    """The nodes that similar sketches connect within a tile, under a digest of their cluster."""
     for tile in runs(batches, "tile"):
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for one, other in _new_pairs(tile, tables, threshold):
-            ends, partners = np.append(one, other), np.append(other, one)
-            np.add.at(links, ends, copies[partners])
-            roots = _roots(len(tile), roots[ends], roots[partners])[roots]
+        if len(tile) == 1:
+            continue
+        signs, roots = sketch.signs(tile["sketch"].to_pylist()), np.arange(len(tile))
+        for pairs in _close_pairs(tile, signs, sketch.least_product):
+            roots = _joined(roots, pairs)
+        sizes = np.bincount(roots)
+        if sizes.max() > 1:
+            nodes = tile["node"].to_numpy()
+            names = {
+                root: xxh3_128_digest(np.sort(nodes[roots == root]).tobytes())
+                for root in np.flatnonzero(sizes > 1)
+            }
+            clustered = sizes[roots] > 1
+            members = tile.select(["node", "table", "side"]).filter(clustered)
+            yield members.add_column(1, "cluster", pa.array(map(names.get, roots[clustered])))
+
+
+def _compare_clusters(
+    batches: Iterator[pa.RecordBatch], tables: StableHashTables, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """``(src, dst, links)``: a node, one that it is connected to, and its links in a cluster.
+
+    A pair counts only for the first table in which it shares a bucket.
+    """
+    for cluster in runs(batches, "cluster"):
+        nodes, copies = cluster["node"].to_numpy(), cluster["copies"].to_numpy()
+        links, roots = np.zeros(len(cluster), np.int64), np.arange(len(cluster))
+        units = _units(cluster["vector"])
+        earlier_tables = tables.buckets(units).T[: cluster["table"][0].as_py()]
+        for pairs in _close_pairs(cluster, units, threshold):
+            for buckets in earlier_tables:
+                pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
+            np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
+            roots = _joined(roots, pairs)
         if links.any():
             found = pa.record_batch({"src": nodes, "dst": nodes[roots], "links": links})
             yield found.filter(links > 0)
 
 
-def _new_pairs(
-    tile: pa.RecordBatch, tables: StableHashTables, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked rows between a tile's two stripes, or within its only one, a block at a time.
+def _close_pairs(rows: pa.RecordBatch, points: np.ndarray, least: float) -> Iterator[np.ndarray]:
+    """The two positions of each pair with a dot product of ``least`` or more, a block at a time.
 
-    A pair is left out if it lies in one ball, or shares a bucket in an earlier table.
+    Pairs are formed between the two stripes of the rows, or within their only one, and not within
+    a ball.
     """
-    units, sides, balls = _units(tile["vector"]), tile["side"].to_numpy(), tile["ball"].to_numpy()
+    sides, balls = rows["side"].to_numpy(), rows["ball"].to_numpy()
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    others, one_stripe = units[right], not sides.any()
+    others, one_stripe = points[right], not sides.any()
     for start in range(0, len(left), _BLOCK_ROWS):
         block, skipped = left[start : start + _BLOCK_ROWS], start * one_stripe
-        linked = units[block] @ others[skipped:].T >= threshold
-        rows, columns = np.divmod(np.flatnonzero(linked), linked.shape[1])
-        one, other = block[rows], right[skipped + columns]
+        close = points[block] @ others[skipped:].T >= least
+        down, across = np.divmod(np.flatnonzero(close), close.shape[1])
+        one, other = block[down], right[skipped + across]
         apart = (balls[one] != balls[other]) | (balls[one] == _NO_BALL)
         pairs = np.array([one, other])[:, apart & (one < other) if one_stripe else apart]
         if pairs.size:
-            involved, at = np.unique(pairs.ravel(), return_inverse=True)
-            at = at.reshape(pairs.shape)
-            for earlier in tables.buckets(units[involved]).T[: tile["table"][0].as_py()]:
-                at = at[:, earlier[at[0]] != earlier[at[1]]]
-            yield involved[at[0]], involved[at[1]]
+            yield pairs
 
 
 def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -244,10 +304,11 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _roots(count: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """The smallest row that each row reaches over links that are given in both directions."""
-    roots = np.arange(count)
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, ends, roots[partners])
-        roots = roots[roots]
-    return roots
+def _joined(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The smallest row that each row reaches, once ``pairs`` are linked as well."""
+    ends, partners = roots[pairs.ravel()], roots[pairs[::-1].ravel()]
+    merged = np.arange(len(roots))
+    while (merged[ends] != merged[partners]).any():
+        np.minimum.at(merged, ends, merged[partners])
+        merged = merged[merged]
+    return merged[roots]

@@ -7,6 +7,7 @@ from nestweave.frames import small_table
 from nestweave.llm import embeddings
 from nestweave.llm.embeddings import StableHashTables, embedding_groups
 from nestweave.llm.queries import embedding_duplicates
+from nestweave.llm.sign_sketch import SignSketch
 from tests.llm.corpus import read_rows, smallest_reachable, with_clashing_columns
 from tests.support import assert_rows, rows
 
@@ -85,6 +86,29 @@ def test_tables_for_a_huge_corpus_keep_the_recall_and_part_strangers():
     assert (buckets == buckets[::-1]).any(axis=1).mean() < 0.01
 
 
+def test_sketches_keep_pairs_at_the_threshold_and_part_strangers():
+    random, sketch = np.random.default_rng(4), SignSketch.sized_for(10**6, 0.9, 0.001, 0)
+    firsts = units(random.normal(size=(20000, 64)))
+    signs = sketch.signs(sketch.pack(firsts).tolist())
+    partners = sketch.signs(sketch.pack(at_cosine(firsts, 0.9, random)).tolist())
+    assert ((signs * partners).sum(axis=1) >= sketch.least_product).mean() > 0.998
+    assert ((signs * signs[::-1]).sum(axis=1) >= sketch.least_product).mean() < 0.001
+
+
+def test_twins_fetch_their_vectors_once_and_lone_vectors_hardly_ever(spark, monkeypatch):
+    random, fetched, with_vectors = np.random.default_rng(5), [], embeddings._with_vectors
+    others = units(random.normal(size=(3000, 256)))
+    vectors = np.vstack([others, at_cosine(others[:300], 0.99, random)])
+
+    def noting(clusters, nodes):
+        fetched.append(clusters.rows)
+        return with_vectors(clusters, nodes)
+
+    monkeypatch.setattr(embeddings, "_with_vectors", noting)
+    assert_rows(embedding_groups(table(spark, enumerate(vectors.tolist()))), brute_force(vectors))
+    assert 600 <= fetched[0] < 750
+
+
 def test_odd_vectors_null_ids_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     given = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300])]
