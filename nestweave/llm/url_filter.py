@@ -2,8 +2,9 @@
 
 A list holds rules for a host and a path prefix, and single canonical URLs. Each page's URL is
 turned into the few entries that could fit it. A blocked Bloom filter discards nearly all that are
-not listed while the pages are scanned, and an exact hash join removes its false positives. Only
-Spark's own functions are used.
+not listed while the pages are scanned, and an exact hash join removes its false positives. This
+reads only the URLs. Whole rows then fetch their verdicts behind a second filter, so those that
+nothing fits are hardly ever shuffled. Only Spark's own functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -69,14 +70,14 @@ def judge_urls(
     hits = _hash_join(bloom.possible_hits(probes, "entry"), listed.table)
 
     best = F.max(F.struct("rank", "rule", "verdict")).alias("best")
-    judged = lookup(rows, hits.groupBy("url").agg(best), "url", "left")
+    decided = scratch.save(hits.groupBy("url").agg(best), "decided")
     added = {
         "host": url_host("url"),
         "path": url_path("url"),
         "rule": F.col("best.rule"),
         "verdict": F.coalesce("best.verdict", F.lit(default)),
     }
-    return unboxed(judged, added)
+    return unboxed(_with_decisions(rows, decided), added)
 
 
 def url_host(url: Column | str) -> Column:
@@ -142,3 +143,10 @@ def _hash_join(probes: DataFrame, listed: DataFrame) -> DataFrame:
         return probes.join(F.broadcast(listed), "entry")
     hot = HotKeys.find(probes, "entry")
     return hot.join(probes, listed.hint("shuffle_hash"), ["entry"], "inner")
+
+
+def _with_decisions(rows: DataFrame, decided: scratch.Saved) -> DataFrame:
+    """A left join on ``url`` that the rows which surely have no match bypass."""
+    bloom = BlockedBloomFilter.build(decided.table, "url", decided.rows)
+    joined = lookup(bloom.possible_hits(rows, "url"), decided.table, "url", "left")
+    return joined.unionByName(bloom.sure_misses(rows, "url"), allowMissingColumns=True)

@@ -6,7 +6,7 @@ from nestweave.llm import queries, queries_sql
 from nestweave.llm.bloom import BlockedBloomFilter
 from nestweave.llm.url_filter import canonical_url, judge_urls
 from tests.llm.corpus import sql_rows, with_clashing_columns
-from tests.support import assert_rows, physical_plan, rows
+from tests.support import assert_rows, rows
 
 RULES = "host STRING, path STRING, verdict STRING"
 LONG_HOST = "a." * 20_000 + "net"
@@ -37,15 +37,23 @@ def test_sample_pages_match_the_sql(spark, larger_dir, assert_native):
     assert_rows(judged, sql_rows(larger_dir, queries_sql.URL_VERDICTS))
 
 
-def test_odd_and_repeated_urls_with_a_partitioned_list(spark, at_scale):
+def test_odd_and_repeated_urls_with_a_partitioned_list(spark, at_scale, saved_plans):
     given = with_clashing_columns(pages(spark, [case[0] for case in CASES] * 2))
     rules = small_table(spark, queries.URL_RULES, RULES)
     judged = judge_urls(given.withColumn("rule", F.lit(1)), rules)
-    assert "ShuffledHashJoin" in physical_plan(judged)
+    assert "ShuffledHashJoin" in saved_plans[-1]
     assert judged.columns == [*given.columns, "rule", "host", "path", "verdict"]
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), CASES * 2)
 
 
+def test_pages_that_nothing_fits_stay_in_their_partitions(spark, at_scale):
+    url = F.format_string("http://site%d.org/", "id").alias("url")
+    given = spark.range(0, 1000, 1, 2).select(url, F.expr("id div 500").alias("half"))
+    judged = judge_urls(given, small_table(spark, [("site7.org", "/", "block")], RULES))
+    placed = judged.withColumn("task", F.spark_partition_id()).where("verdict = 'allow'")
+    assert rows(placed.groupBy("task", "half").count().drop("task")) == [(0, 499), (1, 500)]
+
+
 def test_ties_odd_entries_and_single_urls(spark):
     rules = [("a.org", "/x", "allow"), ("org", "/xyz", "block"), ("B.org", None, "allow")]
     rules += [("b.org", "", "block"), (None, "/", "allow"), ("c.org", "/", None)]
