@@ -5,13 +5,13 @@ reached, and writes only the distances that it improves. Chains of papers with a
 shortcut by pointer doubling, so they take passes in proportion to the logarithm of their length.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestweave.frames import narrowed, run_together, union_all
+from nestweave.frames import narrowed, union_all
 from nestweave.operators.adjacency import Adjacency
 from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
@@ -24,16 +24,9 @@ def citing_closure(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     The targets are the ids in the first column of ``targets`` and have 0 hops.
     """
-    return citing_closures(edges, [targets])[0]
-
-
-def citing_closures(edges: DataFrame, target_sets: Sequence[DataFrame]) -> list[DataFrame]:
-    """:func:`citing_closure` for a few sets of targets, side by side on one copy of the edges."""
     citations = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     with Adjacency(citations, backwards=True) as graph:
-        return run_together(
-            edges.sparkSession, lambda targets: _search(graph, citations, targets), target_sets
-        )
+        return _search(graph, citations, targets)
 
 
 def _search(graph: Adjacency, citations: DataFrame, targets: DataFrame) -> DataFrame:

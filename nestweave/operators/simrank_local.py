@@ -1,12 +1,13 @@
 """The SimRank scores of a few papers, without scoring all pairs."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestweave.frames import small_table, union_all
-from nestweave.operators.closure import citing_closures
+from nestweave.frames import run_together, small_table, union_all
+from nestweave.operators.closure import citing_closure
 from nestweave.operators.documents import distinct_keys, find_by_key
 from nestweave.operators.graph import in_degrees, transition_weights
 from nestweave.operators.ranking import require_fraction
@@ -19,7 +20,7 @@ from nestweave.sources import scratch
 # A change of a score that is below this is rounding noise.
 NEGLIGIBLE_CHANGE = 1e-12
 
-# So many papers, whose walks are likeliest to last so many steps, are watched for late changes.
+# So many of the likeliest walks of so many steps are watched for late changes.
 _WITNESSES = 64
 _WITNESS_STEPS = 10
 # The share of the error that may be spent on ending the walks early.
@@ -37,14 +38,16 @@ def simrank_of_paper(
     """``(paper, similar_paper, score)`` above 0 for one paper, as a run over all pairs gives them.
 
     They rest only on the pairs that hold the paper or a direct or indirect citer of it. All that
-    the rest of the graph decides is the iteration at which such a run stops. Any part of the graph
-    stops no later than the whole, so the parts around the paper and around a few slow ones give a
-    lower bound. If the paper's scores have ceased to change by then, that settles them. Only if
-    not are all pairs iterated.
+    the rest of the graph decides is the iteration at which such a run stops. Leaving pairs out only
+    lowers the terms of others, so a run over these pairs and those along a few long walks stops no
+    later than the whole. If the paper's scores have ceased to change by then, that settles them.
+    Only if not are all pairs iterated.
     """
-    asked = small_table(edges.sparkSession, [(paper,)], edges.select("dst").schema)
+    spark = edges.sparkSession
+    asked = small_table(spark, [(paper,)], edges.select("dst").schema)
+    searches = [partial(citing_closure, targets=asked), _papers_on_long_walks]
     with scratch.temporary(transition_weights(edges), "links") as weights:
-        own, slow = citing_closures(weights, [asked, _slowest_papers(weights)])
+        own, slow = run_together(spark, lambda search: search(weights).select("paper"), searches)
         run = iterate(wanting(weights, own.union(slow)), decay, tolerance, max_iterations, progress)
         if len(run.peaks) < max_iterations and _still_to_come(run, own) > NEGLIGIBLE_CHANGE:
             run = iterate(wanting(weights), decay, tolerance, max_iterations, progress)
@@ -84,15 +87,21 @@ def _still_to_come(run: SimRankRun, closure: DataFrame) -> float:
     return peak * run.decay ** (len(run.peaks) + 1) / (1 - run.decay)
 
 
-def _slowest_papers(weights: DataFrame) -> DataFrame:
+def _papers_on_long_walks(weights: DataFrame) -> DataFrame:
+    """Each ``paper`` on the main routes of the walks likeliest to end in a late meeting."""
+
     def step(alive: DataFrame) -> DataFrame:
-        moved = weights.join(alive.toDF("src", "chance"), "src").groupBy("dst")
-        return moved.agg(F.sum(F.col("weight") * F.col("chance")).alias("chance"))
+        chance = F.col("weight") * F.col("chance")
+        route = F.array_append(F.max(F.struct(chance, "route")).route, F.col("dst"))
+        moved = weights.join(alive.toDF("src", "chance", "route"), "src")
+        return moved.groupBy("dst").agg(F.sum(chance).alias("chance"), route.alias("route"))
 
     # Two walks can only meet at a paper that cites two, and no likelier than by its heaviest link.
     citers = weights.groupBy("src").agg(F.max("weight"), F.count("*").alias("cited"))
-    alive = scratch.repeat(citers.where("cited > 1").drop("cited"), step, _WITNESS_STEPS, "alive")
-    return alive.orderBy(F.col("chance").cast("float").desc(), "dst").limit(_WITNESSES)
+    ends = citers.where("cited > 1").drop("cited").withColumn("route", F.array("src"))
+    alive = scratch.repeat(ends, step, _WITNESS_STEPS, "alive")
+    likeliest = alive.orderBy(F.col("chance").cast("float").desc(), "dst").limit(_WITNESSES)
+    return scratch.materialize(likeliest.select(F.explode("route").alias("paper")), "witnesses")
 
 
 def _brackets(weights: DataFrame, papers: DataFrame, tail: float, decay: float) -> DataFrame:

@@ -128,6 +128,17 @@ def test_a_distant_component_can_decide_when_the_scores_of_one_paper_stop(spark,
     assert whole_graph_runs
 
 
+def test_a_long_walk_elsewhere_spares_the_run_over_all_pairs(spark, whole_graph_runs):
+    # Papers 4 and 8 meet after four steps, so late that their own part would have stopped before.
+    own = [*pairwise([0, 1, 2, 3, 4]), *pairwise([0, 5, 6, 7, 8])]
+    own += [(citer, 1) for citer in range(10, 30)]
+    ladder = [*pairwise([100, *range(101, 112)]), *pairwise([100, *range(201, 212)])]
+    expected = scores_of_paper(own + ladder, 4, tolerance=0.5)
+    assert expected and not scores_of_paper(own, 4, tolerance=0.5)
+    assert_rows(simrank_of_paper(edge_table(spark, own + ladder), 4, tolerance=0.5), expected)
+    assert not whole_graph_runs
+
+
 def test_zero_scores_fill_the_list_of_similar_papers(spark, delivery):
     found = jobs.similar_papers(spark, delivery, paper=4, k=3)
     assert_rows(found, [(1, 5, 0.4275), (2, 1, 0.0), (3, 2, 0.0)])
