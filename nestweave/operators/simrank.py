@@ -12,19 +12,23 @@ after ``t`` steps. Working with these terms instead of with the scores has sever
 * the largest term of a step is that iteration's largest change, so no two tables are compared;
 * the terms do not depend on the decay, so one run serves all smaller decays too.
 
+Small clusters of papers take their steps within tasks, so their pairs are never shuffled.
+
 All functions take the distinct ``(src, dst)`` citations, where ``src`` cites ``dst``.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestweave.frames import small_table
+from nestweave.frames import small_table, union_all
+from nestweave.operators.clusters import Clusters, max_papers, split
 from nestweave.operators.documents import find_by_key
 from nestweave.operators.graph import transition_weights, vertices_from_edges
 from nestweave.operators.ranking import require_fraction, require_positive
@@ -35,20 +39,29 @@ DECAY = 0.9
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 1000
 
+# The clusters are followed for at least this many steps in one pass.
+_STEPS_AHEAD = 40
+
 
 @dataclass(frozen=True)
 class SimRankRun:
-    """The saved terms of a finished run, and the largest term of each step in ``peaks``."""
+    """The saved terms of a finished run, and the largest term of each step in ``peaks``.
+
+    ``meetings`` lacks the pairs that belong to one of the ``clusters``. Their terms are added up
+    where they arise, and the sums are saved in ``folder``.
+    """
 
     papers: DataFrame
     meetings: DataFrame
     peaks: list[float]
     decay: float
     tolerance: float
+    clusters: Clusters | None
+    folder: str
 
     def scores(self) -> DataFrame:
         """``(a, b, score)`` for every ordered pair above 0, and each paper with itself."""
-        pairs = summed(self._terms(self.decay)).where(F.col("score") > 0)
+        pairs = self._pairs(self.decay).where(F.col("score") > 0)
         diagonal = self.papers.select("id", "id", F.lit(1.0)).toDF("a", "b", "score")
         return both_orders(pairs).unionByName(diagonal)
 
@@ -57,10 +70,11 @@ class SimRankRun:
 
         A smaller ``decay`` than the run's gives what a run with that decay would.
         """
-        terms = self._terms(self.decay if decay is None else decay)
+        decay = self.decay if decay is None else decay
         if papers is None:
-            pairs = both_orders(summed(terms))
+            pairs = both_orders(self._pairs(decay))
         else:
+            terms = self._with_clusters(self._terms(decay), decay)
             pairs = summed(find_by_key(both_orders(terms), "a", papers))
         return pairs.where(F.col("score") > 0).toDF("paper", "similar_paper", "score")
 
@@ -69,6 +83,7 @@ class SimRankRun:
         changes = list(enumerate(self.changes(self.decay), 1))
         steps = small_table(self.papers.sparkSession, changes, "step INT, max_change DOUBLE")
         first_steps = self.meetings.groupBy("a", "b").agg(F.min("step").alias("step"))
+        first_steps = self._with_clusters(first_steps, self.decay)
         # The window runs over one row per iteration.
         so_far = F.sum(F.coalesce("count", F.lit(0))).over(Window.orderBy("step"))
         pairs = self.papers.agg(F.count("*")).scalar() + 2 * so_far
@@ -87,6 +102,21 @@ class SimRankRun:
         small = (step for step, change in enumerate(self.changes(decay), 1) if change < tolerance)
         return next(small, len(self.peaks))
 
+    def _pairs(self, decay: float) -> DataFrame:
+        return self._with_clusters(summed(self._terms(decay)), decay)
+
+    def _with_clusters(self, pairs: DataFrame, decay: float) -> DataFrame:
+        """Add the clusters' own pairs, with their ``score`` or their first ``step``."""
+        if self.clusters is None:
+            return pairs
+        spark, steps = pairs.sparkSession, self.stopping_iteration(decay, self.tolerance)
+        scores = self.clusters.scores(decay, steps)
+        marker = f"{self.folder}/clusters-{decay}-{steps}.json"
+        if not files.exists(spark, marker):
+            _save_step(scores, self.folder, marker)
+        saved = f"{self.folder}/{json.loads(files.read_text(spark, marker))['folder']}"
+        return pairs.union(spark.read.schema(scores.schema).parquet(saved).select(pairs.columns))
+
     def _terms(self, decay: float) -> DataFrame:
         if not 0 < decay <= self.decay:
             raise ValueError(f"decay must be above 0 and at most {self.decay}, not {decay}")
@@ -123,26 +153,47 @@ def iterate(
     schema = f"a {ids}, b {ids}, score DOUBLE"
     saved = scratch.save(links, "links", digest=F.bit_xor(F.xxhash64("src", "dst", "wanted")))
     root = progress or scratch.new_folder(spark, "simrank")
-    # The folder is named after the links, so that steps saved for another graph are never used.
-    graph = f"{root}/graph-{saved.rows}-{saved.metrics['digest']}"
-    folders, peaks = [], []
-    with PairWalks(saved.table) as walks:
+    # Steps saved for other links, or for another choice of clusters, must never be used.
+    graph = f"{root}/graph-{saved.rows}-{saved.metrics['digest']}-{max_papers(saved.table)}"
+    clusters, rest = split(saved.table)
+    folders, peaks, ahead, has_rest = [], [], None, not (clusters and rest.isEmpty())
+    with PairWalks(rest) as walks:
         for step in range(1, max_iterations + 1):
             marker = f"{graph}/step={step}.json"
             if not files.exists(spark, marker):
                 previous = [spark.read.schema(schema).parquet(folder) for folder in folders[-1:]]
-                terms = summed(walks.advance(*previous)) if previous else walks.first_meetings()
-                _save_step(terms.withColumn("step", F.lit(step)), graph, marker)
+                parts, elsewhere = [], 0.0
+                if has_rest:
+                    parts.append(walks.advance(*previous) if previous else walks.first_meetings())
+                if clusters:
+                    ahead = ahead or _cluster_steps(clusters, step, max_iterations)
+                    shared, elsewhere = next(ahead)
+                    parts.append(shared)
+                terms = summed(union_all(parts)).withColumn("step", F.lit(step))
+                _save_step(terms, graph, marker, elsewhere)
             done = json.loads(files.read_text(spark, marker))
             folders.append(f"{graph}/{done['folder']}")
             peaks.append(done["peak"])
-            if decay**step * peaks[-1] < tolerance or not done["rows"]:
+            if decay**step * peaks[-1] < tolerance or not (done["rows"] or done["peak"]):
                 break
     terms = spark.read.schema(f"{schema}, step INT").parquet(*folders)
-    return SimRankRun(vertices_from_edges(saved.table), terms, peaks, decay, tolerance)
+    papers = vertices_from_edges(saved.table)
+    return SimRankRun(papers, terms, peaks, decay, tolerance, clusters, graph)
+
+
+def _cluster_steps(clusters: Clusters, first: int, last: int) -> Iterator[tuple[DataFrame, float]]:
+    """For each step, the clusters' terms for shared pairs and their largest for any other."""
+    while first <= last:
+        until = min(max(2 * first, _STEPS_AHEAD), last)
+        outline = scratch.materialize(clusters.outline(first, until), "outline")
+        peaks = dict(outline.where("NOT shared").groupBy("step").max("score").collect())
+        for step in range(first, until + 1):
+            shared = outline.where(F.col("shared") & (F.col("step") == step))
+            yield shared.select("a", "b", "score"), peaks.get(step, 0.0)
+        first = until + 1
 
 
-def _save_step(terms: DataFrame, graph: str, marker: str) -> None:
-    folder = files.unique_name("terms")
-    written = files.write_parquet(terms, f"{graph}/{folder}", peak=F.zeroifnull(F.max("score")))
+def _save_step(terms: DataFrame, graph: str, marker: str, peak_elsewhere: float = 0.0) -> None:
+    folder, peak = files.unique_name("terms"), F.greatest(F.max("score"), F.lit(peak_elsewhere))
+    written = files.write_parquet(terms, f"{graph}/{folder}", peak=peak)
     files.publish_text(terms.sparkSession, marker, json.dumps({"folder": folder, **written}))

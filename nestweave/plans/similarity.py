@@ -39,7 +39,9 @@ def simrank_early_stop_error(spark: SparkSession, data_dir: str, iterations: int
     """Measure how far any score after a few iterations still is from its settled value."""
     edges, progress = citations(spark, data_dir), scratch.new_folder(spark, "simrank")
     early = simrank(edges, max_iterations=iterations, progress=progress)
-    return max_abs_diff(early.scores(), simrank(edges, progress=progress).scores())
+    settled = simrank(edges, progress=progress)
+    # Scores are symmetric, and a paper's score with itself never changes.
+    return max_abs_diff(early.scores().where("a < b"), settled.scores().where("a < b"))
 
 
 def similar_papers(

@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import datetime
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -47,6 +48,21 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, action) -> int:
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """The rows of a DataFrame as sorted tuples."""
     return sorted(map(tuple, frame.collect()), key=_sort_key)
