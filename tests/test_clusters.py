@@ -57,3 +57,9 @@ def test_clusters_of_any_size_add_up_and_go_on_after_a_stop(spark, clustered, tm
         assert pairs == len(after)
         assert change == pytest.approx(max(after[pair] - before.get(pair, 0) for pair in after))
         before = after
+
+
+def test_closest_papers_are_chosen_before_their_pairs_are_shuffled(spark, survey_run):
+    closest = closest_papers(survey_run.similarities(), 1)
+    assert shuffled_rows(spark, closest.collect) < len(SURVEY_PAIRS) / 10
+    assert_rows(closest, [(paper, 1, 2 if paper == 1 else 1, 0.9) for paper in range(1, 201)])
