@@ -63,3 +63,9 @@ def test_closest_papers_are_chosen_before_their_pairs_are_shuffled(spark, survey
     closest = closest_papers(survey_run.similarities(), 1)
     assert shuffled_rows(spark, closest.collect) < len(SURVEY_PAIRS) / 10
     assert_rows(closest, [(paper, 1, 2 if paper == 1 else 1, 0.9) for paper in range(1, 201)])
+
+
+def test_the_scores_of_a_cluster_are_not_shuffled(spark, survey_run):
+    scores = survey_run.scores()
+    assert shuffled_rows(spark, scores.collect) < len(SURVEY_PAIRS) / 10
+    assert_rows(scores.where("a < b"), [(a, b, 0.9) for a, b in SURVEY_PAIRS])
