@@ -69,3 +69,9 @@ def test_the_scores_of_a_cluster_are_not_shuffled(spark, survey_run):
     scores = survey_run.scores()
     assert shuffled_rows(spark, scores.collect) < len(SURVEY_PAIRS) / 10
     assert_rows(scores.where("a < b"), [(a, b, 0.9) for a, b in SURVEY_PAIRS])
+
+
+def test_the_pairs_of_a_cluster_are_counted_without_a_shuffle(spark, survey_run):
+    report, pairs = survey_run.convergence(), 2 * len(SURVEY_PAIRS) + 201
+    assert shuffled_rows(spark, report.collect) < len(SURVEY_PAIRS) / 10
+    assert_rows(report, [(1, 0.9, pairs), (2, 0.0, pairs)])
