@@ -75,3 +75,8 @@ def test_the_pairs_of_a_cluster_are_counted_without_a_shuffle(spark, survey_run)
     report, pairs = survey_run.convergence(), 2 * len(SURVEY_PAIRS) + 201
     assert shuffled_rows(spark, report.collect) < len(SURVEY_PAIRS) / 10
     assert_rows(report, [(1, 0.9, pairs), (2, 0.0, pairs)])
+
+
+def test_a_smaller_decay_needs_no_saved_terms_of_a_cluster(survey_run):
+    assert survey_run.meetings.isEmpty()
+    assert_rows(survey_run.similarities(1, 0.7), [(1, paper, 0.7) for paper in range(2, 201)])
