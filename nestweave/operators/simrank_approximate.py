@@ -6,15 +6,21 @@ large. Once none exceeds ``error * (1 - decay)``, all that would follow from the
 ``error * decay``. That leaves room to omit the scores no larger than a residual.
 
 A state is ``(a, b, settled, residual)`` with ``a < b``. It forgets nothing, so the bound holds
-however often it is brought up to date.
+however often it is brought up to date. Small clusters of papers are settled within tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestweave.frames import union_all
-from nestweave.operators.documents import distinct_keys
-from nestweave.operators.graph import transition_weights, triplets
+from nestweave.operators.clusters import split
+from nestweave.operators.documents import distinct_keys, find_by_key
+from nestweave.operators.graph import (
+    induced_subgraph,
+    transition_weights,
+    triplets,
+    vertices_from_edges,
+)
 from nestweave.operators.ranking import require_fraction
 from nestweave.operators.simrank import DECAY
 from nestweave.operators.walks import PairWalks, summed, wanting
@@ -35,8 +41,11 @@ def approximate_simrank(edges: DataFrame, error: float, decay: float = DECAY) ->
 def solve(links: DataFrame, error: float, decay: float = DECAY) -> DataFrame:
     """A state that is within ``error`` for the pairs that the links want."""
     allowed = _allowed_residual(error, decay)
-    with scratch.temporary(links, "links") as saved, PairWalks(saved) as walks:
-        return _settle(walks, allowed, decay, _scaled(walks.first_meetings(), decay), [], [])
+    with scratch.temporary(links, "links") as saved:
+        clusters, rest = split(saved)
+        with PairWalks(rest) as walks:
+            state = _settle(walks, allowed, decay, _scaled(walks.first_meetings(), decay), [], [])
+    return _added(state, clusters.settle(decay, allowed * _EAGERNESS)) if clusters else state
 
 
 def refresh(
@@ -45,8 +54,33 @@ def refresh(
     """A state for ``edges``, from one for a graph where only ``changed`` papers had other citers.
 
     Only pairs with such a paper have a new equation, so only their residuals are worked out anew.
+    A small cluster with such a paper is settled afresh, which costs less than fetching its state.
     """
     allowed = _allowed_residual(error, decay)
+    with scratch.temporary(wanting(transition_weights(edges), changed), "links") as links:
+        clusters, rest = split(links)
+        if not clusters:
+            return _refresh_by_joins(state, links.drop("wanted"), changed, allowed, decay)
+    papers = scratch.materialize(vertices_from_edges(rest), "papers")
+    kept = induced_subgraph(state.withColumnsRenamed({"a": "src", "b": "dst"}), papers)
+    kept = scratch.materialize(kept.toDF(*state.columns), "state")
+    # The stored score of a shared paper includes the part that the clusters now give anew.
+    stale = find_by_key(distinct_keys(changed, "id").union(clusters.cited()), "id", papers)
+    stale = scratch.materialize(stale, "changed")
+    state = _refresh_by_joins(kept, rest.drop("wanted"), stale, allowed, decay)
+    return _added(state, clusters.settle(decay, allowed * _EAGERNESS, all_pairs=True))
+
+
+def scores_of(state: DataFrame, error: float, decay: float = DECAY) -> DataFrame:
+    """``(a, b, score)`` from a state, without the pairs that are too small to matter."""
+    score = F.col("settled") + F.col("residual")
+    mattering = state.where(score > _allowed_residual(error, decay))
+    return mattering.select("a", "b", F.least(score, F.lit(decay)).alias("score"))
+
+
+def _refresh_by_joins(
+    state: DataFrame, weights: DataFrame, changed: DataFrame, allowed: float, decay: float
+) -> DataFrame:
     changed = distinct_keys(changed, "id")
     marks = changed.withColumn("changed", F.lit(True))
     marked = triplets(marks, state.withColumnsRenamed({"a": "src", "b": "dst"}), "left")
@@ -54,19 +88,23 @@ def refresh(
     outdated = marked.where(touched).select("src", "dst", -F.col("settled")).toDF("a", "b", "score")
     standing = marked.where(~touched).select("src", "dst", "residual").toDF("a", "b", "score")
     settled = state.where("settled != 0").select("a", "b", F.col("settled").alias("score"))
-    with scratch.temporary(transition_weights(edges), "links") as weights:
-        with PairWalks(scratch.materialize(wanting(weights, changed), "links")) as walks:
-            asked = _scaled(walks.first_meetings().union(walks.advance_to_few(settled)), decay)
-            seeds = scratch.materialize(summed(asked.union(outdated)), "residuals")
-        with PairWalks(wanting(weights)) as walks:
-            return _settle(walks, allowed, decay, seeds, [settled], [standing])
+    with PairWalks(scratch.materialize(wanting(weights, changed), "links")) as walks:
+        asked = _scaled(walks.first_meetings().union(walks.advance_to_few(settled)), decay)
+        seeds = scratch.materialize(summed(asked.union(outdated)), "residuals")
+    with PairWalks(wanting(weights)) as walks:
+        return _settle(walks, allowed, decay, seeds, [settled], [standing])
 
 
-def scores_of(state: DataFrame, error: float, decay: float = DECAY) -> DataFrame:
-    """``(a, b, score)`` from a state, without the pairs that are too small to matter."""
-    score = F.col("settled") + F.col("residual")
-    mattering = state.where(score > _allowed_residual(error, decay))
-    return mattering.select("a", "b", F.least(score, F.lit(decay)).alias("score"))
+def _added(state: DataFrame, of_clusters: DataFrame) -> DataFrame:
+    """A state with that of some clusters. Only their shared pairs are shuffled."""
+    shared, own = (of_clusters.where(kind).drop("shared") for kind in ("shared", "NOT shared"))
+    return scratch.materialize(_totals([state, shared]), "state").unionByName(own)
+
+
+def _totals(states: list[DataFrame]) -> DataFrame:
+    both = union_all(state.toDF("a", "b", "settled", "residual") for state in states)
+    pairs = both.groupBy("a", "b")
+    return pairs.agg(F.sum("settled").alias("settled"), F.sum("residual").alias("residual"))
 
 
 def _settle(
@@ -90,9 +128,7 @@ def _settle(
             break
     parts = [part.select("a", "b", "score", F.lit(0.0)) for part in settled]
     parts.append(residuals.table.select("a", "b", F.lit(0.0), "score"))
-    both = union_all(part.toDF("a", "b", "settled", "residual") for part in parts)
-    pairs = both.groupBy("a", "b")
-    return pairs.agg(F.sum("settled").alias("settled"), F.sum("residual").alias("residual"))
+    return _totals(parts)
 
 
 def _allowed_residual(error: float, decay: float) -> float:

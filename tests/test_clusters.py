@@ -80,3 +80,14 @@ def test_the_pairs_of_a_cluster_are_counted_without_a_shuffle(spark, survey_run)
 def test_a_smaller_decay_needs_no_saved_terms_of_a_cluster(survey_run):
     assert survey_run.meetings.isEmpty()
     assert_rows(survey_run.similarities(1, 0.7), [(1, paper, 0.7) for paper in range(2, 201)])
+
+
+def test_a_refresh_replaces_only_what_changed_clusters_gave_to_shared_pairs(
+    spark, clustered, saved_plans
+):
+    store = jobs.load_links(scratch.new_store(spark), edge_table(spark, MIXED))
+    added = [(6, 2), (6, 3)]
+    store = jobs.load_links(jobs.refresh_scores(store, 0.002), edge_table(spark, added))
+    saved_plans.clear()
+    assert_within(jobs.refresh_scores(store, 0.002).read("scores"), MIXED + added, 0.002)
+    assert any("MapInArrow" in plan for plan in saved_plans)
