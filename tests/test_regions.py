@@ -38,3 +38,22 @@ def shuffled_for(spark, monkeypatch):
 def test_fitting_affiliations_leaves_the_edges_in_place(spark, shuffled_for):
     fit_affiliations(edge_table(spark, CLIQUES), max_iterations=2)
     assert 0 < shuffled_for("credit")[-1] < len(CLIQUES) / 2
+
+
+def test_all_labelings_count_the_votes_of_hubs_in_full(spark, at_scale):
+    edges, names = edge_table(spark, WITH_HUBS), ("majority", "min_label", "weighted")
+    with propagation.Regions(edges) as graph:
+        assert graph.hubs
+        found = propagation.labelings_on(graph, names, 2)
+        score = propagation.modularity_on(graph, found["weighted"])
+    assert dict(rows(found["majority"])) == brute_force.majority_labels(WITH_HUBS, 2)
+    assert rows(found["min_label"]) == sorted(brute_force.smallest_labels(WITH_HUBS, 2).items())
+    assert score == pytest.approx(brute_force.modularity(WITH_HUBS, dict(rows(found["weighted"]))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        unsplit = propagation.labelings(edges, ["weighted"], 2)["weighted"]
+    assert rows(found["weighted"]) == rows(unsplit)
+
+
+def test_voting_shuffles_no_row_per_edge(spark, shuffled_for):
+    propagation.labelings(edge_table(spark, CLIQUES), ["majority"], 2)
+    assert 0 < sum(shuffled_for("labels")) < len(CLIQUES) / 2
