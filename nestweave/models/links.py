@@ -13,17 +13,11 @@ from pyspark.sql import functions as F
 
 from nestweave.functions.numbers import stable_sum, uniform
 from nestweave.models.logistic import LogisticModel
-from nestweave.operators.graph import (
-    ENDS,
-    both_directions,
-    degrees,
-    simple_edges,
-    triplets,
-    vertex_index,
-)
+from nestweave.operators.graph import ENDS, simple_edges, triplets, vertex_index
 from nestweave.operators.merging import weighted_communities
 from nestweave.operators.modularity import community_sizes
-from nestweave.operators.skew import balanced_join, lookup
+from nestweave.operators.regions import REGION, Regions
+from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
 
 FEATURES = ("low_degree", "high_degree", "common_neighbors", "closeness")
@@ -92,11 +86,15 @@ def _communities(edges: DataFrame) -> DataFrame:
 
 
 def _features(pairs: DataFrame, edges: DataFrame, communities: DataFrame) -> DataFrame:
-    vertices = scratch.materialize(degrees(edges).join(communities, "id", "left"), "vertices")
-    described = triplets(vertices, pairs, "left").fillna(0, ["src_degree", "dst_degree"])
-    described = scratch.materialize(described, "pairs")
+    pairs = scratch.materialize(pairs, "pairs")
+    with Regions(edges) as graph:
+        vertices = graph.degrees().drop(REGION).join(communities, "id", "left")
+        vertices = scratch.materialize(vertices, "vertices")
+        described = triplets(vertices, pairs, "left").fillna(0, ["src_degree", "dst_degree"])
+        described = scratch.materialize(described, "pairs")
+        common = scratch.materialize(_common_neighbors(described, graph, vertices), "common")
     together = F.when(F.col("src_label") == F.col("dst_label"), F.col("src_rarity"))
-    return described.join(_common_neighbors(described, edges, vertices), list(ENDS), "left").select(
+    return described.join(common, list(ENDS), "left").select(
         *pairs.columns,
         F.log1p(F.least("src_degree", "dst_degree")).alias("low_degree"),
         F.log1p(F.greatest("src_degree", "dst_degree")).alias("high_degree"),
@@ -105,25 +103,35 @@ def _features(pairs: DataFrame, edges: DataFrame, communities: DataFrame) -> Dat
     )
 
 
-def _common_neighbors(described: DataFrame, edges: DataFrame, vertices: DataFrame) -> DataFrame:
+def _common_neighbors(described: DataFrame, graph: Regions, vertices: DataFrame) -> DataFrame:
     """``(src, dst, common)``, where a common neighbour counts the less the more links it has.
 
-    Only the neighbours of the end with fewer are listed; each is then looked up among the edges.
+    Only the neighbours of the end with fewer are listed; each is then looked up among the arcs of
+    the other end. The lists move to those arcs, which stay where they are.
     """
     from_src = F.col("src_degree") <= F.col("dst_degree")
     sides = described.select(
         F.when(from_src, F.col("src")).otherwise(F.col("dst")).alias("id"),
         F.when(from_src, F.col("dst")).otherwise(F.col("src")).alias("other"),
     )
-    paths = balanced_join(sides, both_directions(edges), "id").withColumns(
-        {"src": F.least("neighbor", "other"), "dst": F.greatest("neighbor", "other")}
-    )
-    # Very many paths ask about the same two hubs, so it is the pair that must be salted.
-    pair = F.xxhash64(*ENDS)
-    closed = lookup(paths.withColumn("pair", pair), edges.withColumn("pair", pair), ["pair", *ENDS])
+    regions = F.when(graph.is_hub("id"), graph.everywhere()).otherwise(F.array(graph.drawn("id")))
+    sides = graph.placed(sides.withColumn(REGION, F.explode(regions)))
+    paths = graph.arcs.hint("merge").join(sides, list(graph.keys))
+    closing = graph.arcs.select(REGION, F.col("id").alias("other"), "neighbor")
+    # Very many paths ask about the same two hubs, so the few arcs between hubs come to them.
+    two_hubs = graph.is_hub("other") & graph.is_hub("neighbor")
+    holder = F.when(graph.is_hub("other"), F.col("far")).otherwise(graph.drawn("other"))
+    lists = paths.where(~two_hubs).groupBy(*graph.keys, "other", holder.alias("holder"))
+    lists = lists.agg(F.collect_list("neighbor").alias("neighbor"))
+    moved = graph.placed(lists.drop(REGION).withColumnRenamed("holder", REGION))
+    asked = moved.withColumn("neighbor", F.explode("neighbor"))
+    closed = closing.hint("merge").join(asked, closing.columns)
+    if graph.hubs:
+        between_hubs = F.broadcast(closing.where(two_hubs).drop(REGION))
+        closed = closed.unionByName(paths.drop("far").join(between_hubs, ["other", "neighbor"]))
     weights = vertices.select(F.col("id").alias("neighbor"), "degree")
     return (
-        lookup(closed, weights, "neighbor", like=both_directions(edges))
+        lookup(closed.drop(REGION), weights, "neighbor", like=graph.arcs)
         .groupBy(F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst"))
         .agg(stable_sum(1 / F.sqrt("degree")).alias("common"))
     )

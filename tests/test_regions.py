@@ -57,3 +57,28 @@ def test_all_labelings_count_the_votes_of_hubs_in_full(spark, at_scale):
 def test_voting_shuffles_no_row_per_edge(spark, shuffled_for):
     propagation.labelings(edge_table(spark, CLIQUES), ["majority"], 2)
     assert 0 < sum(shuffled_for("labels")) < len(CLIQUES) / 2
+
+
+def common_neighbors(spark, pairs, edges):
+    labels = spark.range(0).selectExpr("id", "id AS label", "0D AS rarity")
+    features = links._features(edge_table(spark, pairs), edge_table(spark, edges), labels)
+    return features.select("src", "dst", "common_neighbors")
+
+
+def test_common_neighbours_of_hubs_are_all_found(spark, at_scale):
+    edges, pairs = brute_force.simple(WITH_HUBS), list(combinations(range(30), 2))
+    lists = {vertex: set(others) for vertex, others in brute_force.neighbors(edges).items()}
+    found = rows(common_neighbors(spark, pairs, edges))
+    assert [row[:2] for row in found] == pairs
+    for a, b, common in found:
+        both = lists.get(a, set()) & lists.get(b, set())
+        expected = math.log1p(sum(len(lists[vertex]) ** -0.5 for vertex in both))
+        assert common == pytest.approx(expected, abs=1e-5)
+
+
+def test_paths_that_do_not_close_are_not_shuffled_one_by_one(spark):
+    edges = [(vertex, 100 * vertex + at) for vertex in range(1, 41) for at in range(50)]
+    pairs = list(combinations(range(1, 41), 2))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = shuffled_rows(spark, lambda: common_neighbors(spark, pairs, edges).collect())
+    assert 0 < shuffled < 50 * len(pairs)
