@@ -91,3 +91,10 @@ def test_a_refresh_replaces_only_what_changed_clusters_gave_to_shared_pairs(
     saved_plans.clear()
     assert_within(jobs.refresh_scores(store, 0.002).read("scores"), MIXED + added, 0.002)
     assert any("MapInArrow" in plan for plan in saved_plans)
+
+
+def test_approximate_scores_of_a_cluster_are_not_shuffled(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scores = approximate_simrank(edge_table(spark, SURVEY), 0.02)
+    assert shuffled_rows(spark, scores.collect) < len(SURVEY_PAIRS) / 10
+    assert_rows(scores, [(a, b, 0.9) for a, b in SURVEY_PAIRS])
