@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from nestweave.frames import run_together, small_table, union_all
 from nestweave.operators.closure import citing_closure
+from nestweave.operators.clusters import split
 from nestweave.operators.documents import distinct_keys, find_by_key
 from nestweave.operators.graph import in_degrees, transition_weights
 from nestweave.operators.ranking import require_fraction
 from nestweave.operators.simrank import DECAY, MAX_ITERATIONS, TOLERANCE, SimRankRun, iterate
 from nestweave.operators.simrank_approximate import scores_of, solve
 from nestweave.operators.skew import lookup
-from nestweave.operators.walks import both_orders, confined, wanting
+from nestweave.operators.walks import both_orders, confined, summed, wanting
 from nestweave.sources import scratch
 
 # A change of a score that is below this is rounding noise.
@@ -25,6 +26,8 @@ _WITNESSES = 64
 _WITNESS_STEPS = 10
 # The share of the error that may be spent on ending the walks early.
 _TAIL_SHARE = 1 / 2
+# The share of the error that may be spent in small clusters, where further steps cost little.
+_CLUSTER_SHARE = 1 / 16
 
 
 def simrank_of_paper(
@@ -59,21 +62,37 @@ def single_source_simrank(
 ) -> DataFrame:
     """``(paper, similar_paper, score)`` for the given papers, within ``error`` of the limit.
 
-    Each paper's scores are first bracketed with vectors, whose size is linear in the papers. That
-    is tight for a widely cited paper, whose walks scatter. The others are solved on the pairs that
+    The small clusters that hold such a paper are settled within tasks. On the other links, each
+    paper's scores are first bracketed with vectors, whose size is linear in the papers. That is
+    tight for a widely cited paper, whose walks scatter. The others are solved on the pairs that
     hold them or their direct or indirect citers.
     """
     require_fraction("decay", decay)
     require_fraction("error", error)
-    with scratch.temporary(transition_weights(edges), "links") as weights:
-        brackets = _brackets(weights, distinct_keys(papers, "paper"), error * _TAIL_SHARE, decay)
-        too_wide = (F.col("high") - F.col("low")) / 2 > error * (1 - _TAIL_SHARE)
-        unsure = scratch.save(brackets.where(too_wide).select("paper").distinct(), "unsure")
-        middle = F.least((F.col("low") + F.col("high")) / 2, F.lit(decay))
-        found = [lookup(brackets, unsure.table, "paper", "left_anti").select("paper", "id", middle)]
-        if unsure.rows:
-            pairs = scores_of(solve(confined(weights, unsure.table), error, decay), error, decay)
-            found.append(find_by_key(both_orders(pairs), "a", unsure.table))
+    papers = scratch.materialize(distinct_keys(papers, "paper"), "papers")
+    with scratch.temporary(wanting(transition_weights(edges), papers), "links") as links:
+        clusters, rest = split(links)
+        if not clusters:
+            return _estimates(links.drop("wanted"), papers, error, decay)
+    state = clusters.settle(decay, error * _CLUSTER_SHARE * (1 - decay))
+    pairs = state.withColumn("score", F.col("settled") + F.col("residual"))
+    parts = find_by_key(both_orders(pairs), "a", papers)
+    if not rest.where("wanted").isEmpty():
+        remaining = error * (1 - _CLUSTER_SHARE)
+        parts = parts.union(_estimates(rest.drop("wanted"), papers, remaining, decay))
+    scores = summed(parts).withColumn("score", F.least("score", F.lit(decay)))
+    return scores.toDF("paper", "similar_paper", "score")
+
+
+def _estimates(weights: DataFrame, papers: DataFrame, error: float, decay: float) -> DataFrame:
+    brackets = _brackets(weights, papers, error * _TAIL_SHARE, decay)
+    too_wide = (F.col("high") - F.col("low")) / 2 > error * (1 - _TAIL_SHARE)
+    unsure = scratch.save(brackets.where(too_wide).select("paper").distinct(), "unsure")
+    middle = F.least((F.col("low") + F.col("high")) / 2, F.lit(decay))
+    found = [lookup(brackets, unsure.table, "paper", "left_anti").select("paper", "id", middle)]
+    if unsure.rows:
+        pairs = scores_of(solve(confined(weights, unsure.table), error, decay), error, decay)
+        found.append(find_by_key(both_orders(pairs), "a", unsure.table))
     return union_all(rows.toDF("paper", "similar_paper", "score") for rows in found)
 
 

@@ -98,3 +98,17 @@ def test_approximate_scores_of_a_cluster_are_not_shuffled(spark):
         scores = approximate_simrank(edge_table(spark, SURVEY), 0.02)
     assert shuffled_rows(spark, scores.collect) < len(SURVEY_PAIRS) / 10
     assert_rows(scores, [(a, b, 0.9) for a, b in SURVEY_PAIRS])
+
+
+def test_a_single_source_walks_only_the_links_outside_small_clusters(spark, clustered, monkeypatch):
+    walked, brackets = [], simrank_local._brackets
+
+    def noting(weights, *arguments):
+        walked.extend(rows(weights.select("src", "dst")))
+        return brackets(weights, *arguments)
+
+    monkeypatch.setattr(simrank_local, "_brackets", noting)
+    papers = small_table(spark, [(3,), (900,)], "paper BIGINT")
+    found = simrank_local.single_source_simrank(edge_table(spark, MIXED), papers, 0.005)
+    assert_within(found, MIXED, 0.005, lambda a, b: a != b and a in (3, 900))
+    assert walked and not set(walked) & set(SMALL)
