@@ -82,3 +82,16 @@ def test_paths_that_do_not_close_are_not_shuffled_one_by_one(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         shuffled = shuffled_rows(spark, lambda: common_neighbors(spark, pairs, edges).collect())
     assert 0 < shuffled < 50 * len(pairs)
+
+
+def test_a_trace_uses_more_tasks_for_more_edges(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(propagation, "_TRACED_ARCS_PER_REGION", len(WITH_HUBS) // 6)
+    trace = propagation.label_propagation_trace(edge_table(spark, WITH_HUBS), 2)
+    assert len(trace.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    expected = []
+    for done in (1, 2):
+        before, after = (brute_force.majority_labels(WITH_HUBS, at) for at in (done - 1, done))
+        changed = sum(before[vertex] != after[vertex] for vertex in after)
+        score = brute_force.modularity(WITH_HUBS, after)
+        expected.append((done, changed, len(set(after.values())), score))
+    assert_rows(trace, expected)
