@@ -95,3 +95,9 @@ def test_a_trace_uses_more_tasks_for_more_edges(spark, at_scale, monkeypatch):
         score = brute_force.modularity(WITH_HUBS, after)
         expected.append((done, changed, len(set(after.values())), score))
     assert_rows(trace, expected)
+
+
+def test_diffusion_shuffles_no_row_per_message(spark, shuffled_for):
+    start = membership.init_membership(spark.range(400))
+    membership.diffuse_membership(edge_table(spark, CLIQUES), start)
+    assert 0 < shuffled_for("membership")[-1] < len(CLIQUES) / 2
