@@ -101,3 +101,20 @@ def test_diffusion_shuffles_no_row_per_message(spark, shuffled_for):
     start = membership.init_membership(spark.range(400))
     membership.diffuse_membership(edge_table(spark, CLIQUES), start)
     assert 0 < shuffled_for("membership")[-1] < len(CLIQUES) / 2
+
+
+def diffused(edges, vectors, iterations):
+    lists = brute_force.neighbors(edges)
+    for _ in range(iterations):
+        sums = {vertex: sum(vectors[other] for other in lists[vertex]) for vertex in lists}
+        vectors = {vertex: total / (total.sum() or 1) for vertex, total in sums.items()}
+    return vectors
+
+
+def test_the_parts_of_a_hub_are_added_before_they_are_normalised(spark, at_scale, saved_plans):
+    vectors = {vertex: [float(vertex % 3), float(vertex % 2)] for vertex in range(61)}
+    start = small_table(spark, list(vectors.items()), "id BIGINT, membership ARRAY<DOUBLE>")
+    found = rows(membership.diffuse_membership(edge_table(spark, WITH_HUBS), start, 3, 2))
+    expected = diffused(WITH_HUBS, {at: np.array(vector) for at, vector in vectors.items()}, 3)
+    assert found == [(at, pytest.approx(list(expected[at]), abs=1e-12)) for at in sorted(expected)]
+    assert "arrays_zip" in saved_plans[-1]
