@@ -118,3 +118,10 @@ def test_the_parts_of_a_hub_are_added_before_they_are_normalised(spark, at_scale
     expected = diffused(WITH_HUBS, {at: np.array(vector) for at, vector in vectors.items()}, 3)
     assert found == [(at, pytest.approx(list(expected[at]), abs=1e-12)) for at in sorted(expected)]
     assert "arrays_zip" in saved_plans[-1]
+
+
+def test_overlaps_come_from_a_diffusion_that_shuffles_little(spark, shuffled_for, tmp_path):
+    data_dir = write_tables(tmp_path, social_edges=CLIQUES)
+    found = communities.overlapping_communities(spark, data_dir, threshold=0.2)
+    assert rows(found) == [(a, b, 400) for a in range(5) for b in range(a, 5)]
+    assert shuffled_for("membership")[-1] < len(CLIQUES) / 2
