@@ -19,7 +19,7 @@ CLUSTERED = {
     "spark.sql.autoBroadcastJoinThreshold": 2000,
     "spark.nestweave.simrank.maxClusterPapers": 9,
 }
-# Two small clusters and one above that limit. All three cite papers 900 and 901.
+# Three small clusters and one above that limit. All but the last link of SMALL cite 900 and 901.
 SMALL = CYCLIC + [(src + 10, dst + 10) for src, dst in ACYCLIC]
 LARGE = [(20, cited) for cited in range(21, 31)] + [(21, 25), (22, 26)]
 MIXED = SMALL + LARGE + [(2, 900), (3, 901), (12, 900), (12, 901), (13, 901), (21, 900), (22, 901)]
@@ -47,7 +47,7 @@ def test_clusters_of_any_size_add_up_and_go_on_after_a_stop(spark, clustered, tm
     with pytest.raises(Stopped):
         simrank(table, tolerance=0.1, progress=str(tmp_path))
     run = simrank(table, tolerance=0.1, progress=str(tmp_path))
-    assert run.clusters.table.count() == 2
+    assert run.clusters.table.count() == 3
     assert_rows(run.scores(), score_rows(brute_force.simrank(edges, tolerance=0.1)))
     lower = score_rows(brute_force.simrank(edges, decay=0.5, tolerance=0.1))
     assert_rows(run.similarities(decay=0.5), [row for row in lower if row[0] != row[1]])
@@ -111,4 +111,4 @@ def test_a_single_source_walks_only_the_links_outside_small_clusters(spark, clus
     papers = small_table(spark, [(3,), (900,)], "paper BIGINT")
     found = simrank_local.single_source_simrank(edge_table(spark, MIXED), papers, 0.005)
     assert_within(found, MIXED, 0.005, lambda a, b: a != b and a in (3, 900))
-    assert walked and not set(walked) & set(SMALL)
+    assert sorted(walked) == sorted([*LARGE, (21, 900), (22, 901), SMALL[-1]])

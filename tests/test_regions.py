@@ -37,7 +37,7 @@ def shuffled_for(spark, monkeypatch):
 
 def test_fitting_affiliations_leaves_the_edges_in_place(spark, shuffled_for):
     fit_affiliations(edge_table(spark, CLIQUES), max_iterations=2)
-    assert 0 < shuffled_for("credit")[-1] < len(CLIQUES) / 2
+    assert shuffled_for("credit")[1:] == [0, 0]
 
 
 def test_all_labelings_count_the_votes_of_hubs_in_full(spark, at_scale):
