@@ -85,7 +85,7 @@ def store_closest_papers(store: Store, edges: DataFrame, k: int = 5) -> Store:
     """Store the ``k`` most similar papers of every paper as ``closest_papers``."""
     with scratch.scope(store.spark):
         run = simrank(edges, progress=_progress(store))
-        return store.commit({"closest_papers": closest_papers(run.similarities(), k)})
+        return store.commit({"closest_papers": closest_papers(run.contenders(k), k)})
 
 
 def refresh_scores(store: Store, error: float, decay: float = DECAY) -> Store:

@@ -33,6 +33,8 @@ MAX_PAPERS_SETTING = "spark.nestweave.simrank.maxClusterPapers"
 DEFAULT_MAX_PAPERS = 1500
 
 _BATCH_ROWS = 50_000
+# Scores that lie further apart than this still differ when rounded to nine decimals.
+_TIE = 2e-9
 
 # The matrix steps travel with their tasks, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,6 +82,10 @@ class Clusters:
         """``(a, b, score, step)`` for the unshared pairs, with the step that first scored each."""
         return self._each(partial(_scores, decay=decay, steps=steps), "score DOUBLE, step INT")
 
+    def leading(self, decay: float, steps: int, k: int) -> DataFrame:
+        """``(a, b, score)`` for the unshared pairs that may be among a paper's ``k`` best."""
+        return self._each(partial(_leading, decay=decay, steps=steps, k=k), "score DOUBLE")
+
     def outline(self, first: int, last: int) -> DataFrame:
         """``(a, b, score, step, shared)``: each step's shared terms and largest other ones."""
         columns = "score DOUBLE, step INT, shared BOOLEAN"
@@ -149,14 +155,25 @@ class _Cluster:
             yield pa.table({"a": self.papers.take(a), "b": self.papers.take(b), **entries})
 
 
-def _scores(cluster: _Cluster, decay: float, steps: int) -> Iterator[pa.Table]:
+def _sums(cluster: _Cluster, decay: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
     score, first = np.zeros(cluster.upper.shape), np.zeros(cluster.upper.shape, np.int32)
     for step, term in enumerate(islice(cluster.terms(cluster.wanted), steps), 1):
         score += decay**step * term
         first[(first == 0) & (term > 0)] = step
+    return score, first
+
+
+def _scores(cluster: _Cluster, decay: float, steps: int) -> Iterator[pa.Table]:
+    score, first = _sums(cluster, decay, steps)
     yield from cluster.pairs((first > 0) & ~cluster.shared, score=score, step=first)
 
 
+def _leading(cluster: _Cluster, decay: float, steps: int, k: int) -> Iterator[pa.Table]:
+    score = _sums(cluster, decay, steps)[0] * ~cluster.shared
+    bars = np.sort(score)[:, -min(k, len(score))] - _TIE
+    yield from cluster.pairs((score > 0) & (score >= np.minimum.outer(bars, bars)), score=score)
+
+
 def _outline(cluster: _Cluster, first: int, last: int) -> Iterator[pa.Table]:
     for step, term in islice(enumerate(cluster.terms(cluster.wanted), 1), first - 1, last):
         chosen = cluster.shared.copy()

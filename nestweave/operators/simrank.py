@@ -78,6 +78,14 @@ class SimRankRun:
             pairs = summed(find_by_key(both_orders(terms), "a", papers))
         return pairs.where(F.col("score") > 0).toDF("paper", "similar_paper", "score")
 
+    def contenders(self, k: int) -> DataFrame:
+        """A part of all :meth:`similarities` that holds each paper's ``k`` best and their ties."""
+        require_positive("k", k)
+        pairs = summed(self._terms(self.decay))
+        if self.clusters:
+            pairs = pairs.union(self.clusters.leading(self.decay, len(self.peaks), k))
+        return both_orders(pairs).where(F.col("score") > 0).toDF("paper", "similar_paper", "score")
+
     def convergence(self) -> DataFrame:
         """Per iteration: ``round_no``, its ``max_change`` and the ordered ``pairs`` above 0."""
         changes = list(enumerate(self.changes(self.decay), 1))

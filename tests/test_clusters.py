@@ -10,7 +10,7 @@ from nestweave.operators import simrank_local
 from nestweave.operators.similarity import closest_papers
 from nestweave.operators.simrank import simrank
 from nestweave.operators.simrank_approximate import approximate_simrank
-from nestweave.sources import scratch
+from nestweave.sources import files, scratch
 from tests import brute_force
 from tests.support import Stopped, assert_rows, edge_table, rows, settings, shuffled_rows
 from tests.test_citations import ACYCLIC, CYCLIC, assert_within, score_rows
@@ -34,6 +34,21 @@ def clustered(spark):
         yield
 
 
+@pytest.fixture
+def saved_rows(spark, monkeypatch):
+    """The row counts of the saved tables whose names begin with a label, on the clustered path."""
+    counts, write = [], files.write_parquet
+
+    def counting(frame, path, **metrics):
+        written = write(frame, path, **metrics)
+        counts.append((path.rpartition("/")[2], written["rows"]))
+        return written
+
+    monkeypatch.setattr(files, "write_parquet", counting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield lambda label="": [count for name, count in counts if name.startswith(label)]
+
+
 @pytest.fixture(scope="module")
 def survey_run(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
@@ -112,3 +127,19 @@ def test_a_single_source_walks_only_the_links_outside_small_clusters(spark, clus
     found = simrank_local.single_source_simrank(edge_table(spark, MIXED), papers, 0.005)
     assert_within(found, MIXED, 0.005, lambda a, b: a != b and a in (3, 900))
     assert sorted(walked) == sorted([*LARGE, (21, 900), (22, 901), SMALL[-1]])
+
+
+def test_closest_papers_are_stored_without_saving_all_pairs(spark, saved_rows):
+    store = jobs.store_closest_papers(scratch.new_store(spark), edge_table(spark, SURVEY), 1)
+    expected = [(paper, 1, 2 if paper == 1 else 1, 0.9) for paper in range(1, 201)]
+    assert_rows(store.read("closest_papers"), expected)
+    assert max(saved_rows()) <= len(SURVEY)
+
+
+def test_contenders_give_the_same_lists_as_all_similarities(spark, clustered):
+    dense = [(src, dst) for src, dst in combinations(range(40, 48), 2) if (src * dst) % 5 != 1]
+    run = simrank(edge_table(spark, MIXED + dense + [(41, 900)]), tolerance=0.1)
+    assert run.contenders(1).count() < run.similarities().count()
+    for k in (1, 3, 20):
+        expected = rows(closest_papers(run.similarities(), k))
+        assert_rows(closest_papers(run.contenders(k), k), expected)
