@@ -143,3 +143,12 @@ def test_contenders_give_the_same_lists_as_all_similarities(spark, clustered):
     for k in (1, 3, 20):
         expected = rows(closest_papers(run.similarities(), k))
         assert_rows(closest_papers(run.contenders(k), k), expected)
+
+
+def test_the_largest_change_is_not_saved_for_every_cluster(spark, saved_rows):
+    edges = [(10 * at, 10 * at + cited) for at in range(300) for cited in (1, 2)]
+    run = simrank(edge_table(spark, edges))
+    assert run.peaks == [1.0, 0.0]
+    assert 0 < sum(saved_rows("outline")) < 100
+    expected = [(10 * at + 1, 10 * at + 2, 0.9) for at in range(300)]
+    assert_rows(run.scores().where("a < b"), expected)
