@@ -91,7 +91,9 @@ class SimRankRun:
         changes = list(enumerate(self.changes(self.decay), 1))
         steps = small_table(self.papers.sparkSession, changes, "step INT, max_change DOUBLE")
         first_steps = self.meetings.groupBy("a", "b").agg(F.min("step").alias("step"))
-        first_steps = self._with_clusters(first_steps, self.decay)
+        if self.clusters:
+            own = self.clusters.scores(self.decay, len(self.peaks))
+            first_steps = first_steps.unionByName(own.drop("score"))
         # The window runs over one row per iteration.
         so_far = F.sum(F.coalesce("count", F.lit(0))).over(Window.orderBy("step"))
         pairs = self.papers.agg(F.count("*")).scalar() + 2 * so_far
@@ -114,7 +116,7 @@ class SimRankRun:
         return self._with_clusters(summed(self._terms(decay)), decay)
 
     def _with_clusters(self, pairs: DataFrame, decay: float) -> DataFrame:
-        """Add the clusters' own pairs, with their ``score`` or their first ``step``."""
+        """Add the scores of the clusters' own pairs, which are saved once."""
         if self.clusters is None:
             return pairs
         spark, steps = pairs.sparkSession, self.stopping_iteration(decay, self.tolerance)

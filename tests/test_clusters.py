@@ -152,3 +152,9 @@ def test_the_largest_change_is_not_saved_for_every_cluster(spark, saved_rows):
     assert 0 < sum(saved_rows("outline")) < 100
     expected = [(10 * at + 1, 10 * at + 2, 0.9) for at in range(300)]
     assert_rows(run.scores().where("a < b"), expected)
+
+
+def test_pairs_are_counted_without_being_saved(spark, saved_rows):
+    report, pairs = simrank(edge_table(spark, SURVEY)).convergence(), 2 * len(SURVEY_PAIRS) + 201
+    assert_rows(report, [(1, 0.9, pairs), (2, 0.0, pairs)])
+    assert max(saved_rows()) <= len(SURVEY)
