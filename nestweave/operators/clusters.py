@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from nestweave.frames import fits_broadcast
 from nestweave.operators.components import connected_groups
+from nestweave.operators.documents import find_by_key
 from nestweave.operators.graph import ENDS, per_end
 from nestweave.operators.skew import lookup
 from nestweave.sources import scratch
@@ -106,6 +108,14 @@ class Clusters:
         """Each cluster's cited papers, as ``dst``."""
         return self.table.select(F.explode(F.array_distinct("links.dst")).alias("dst"))
 
+    def citing(self, papers: Any) -> Clusters:
+        """The clusters that cite one paper, or any in the first column of a table."""
+        # A citer belongs to one cluster only, so the first can stand for it.
+        named = self.table.withColumn("citer", F.col("links")[0]["src"])
+        cited = named.select("citer", F.explode(F.array_distinct("links.dst")).alias("dst"))
+        found = scratch.materialize(find_by_key(cited, "dst", papers, ["citer"]), "citers")
+        return Clusters(find_by_key(named, "citer", found, ["links"]))
+
     def _each(self, work: Callable[[_Cluster], Iterator[pa.Table]], columns: str) -> DataFrame:
         return self._per_task(lambda clusters: chain.from_iterable(map(work, clusters)), columns)
 

@@ -12,6 +12,7 @@ from nestweave.operators.graph import in_degrees, vertices_from_edges
 from nestweave.operators.ranking import require_positive, top_k, top_k_per_group
 from nestweave.operators.simrank import DECAY, MAX_ITERATIONS, TOLERANCE, simrank
 from nestweave.operators.simrank_local import simrank_of_paper, single_source_simrank
+from nestweave.sources import scratch
 
 
 def most_cited(edges: DataFrame, k: int) -> DataFrame:
@@ -60,7 +61,7 @@ def decay_sweep(
     edges: DataFrame, papers: DataFrame, decays: Sequence[float], k: int = 5
 ) -> DataFrame:
     """The closest papers to the given ones under each ``decay``, all from a single run."""
-    run = simrank(edges, max(decays))
+    run, papers = simrank(edges, max(decays)), scratch.materialize(papers, "papers")
     return union_all(
         closest_papers(run.similarities(papers, decay), k).select(F.lit(decay).alias("decay"), "*")
         for decay in decays

@@ -48,7 +48,7 @@ class SimRankRun:
     """The saved terms of a finished run, and the largest term of each step in ``peaks``.
 
     ``meetings`` lacks the pairs that belong to one of the ``clusters``. Their terms are added up
-    where they arise, and the sums are saved in ``folder``.
+    where they arise, and the sums are saved in ``folder`` if all of them are asked for.
     """
 
     papers: DataFrame
@@ -74,7 +74,10 @@ class SimRankRun:
         if papers is None:
             pairs = both_orders(self._pairs(decay))
         else:
-            terms = self._with_clusters(self._terms(decay), decay)
+            terms = self._terms(decay)
+            if self.clusters:
+                steps = self.stopping_iteration(decay, self.tolerance)
+                terms = terms.union(self.clusters.citing(papers).scores(decay, steps).drop("step"))
             pairs = summed(find_by_key(both_orders(terms), "a", papers))
         return pairs.where(F.col("score") > 0).toDF("paper", "similar_paper", "score")
 

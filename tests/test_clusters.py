@@ -7,7 +7,7 @@ import pytest
 from nestweave.frames import small_table
 from nestweave.jobs import citations as jobs
 from nestweave.operators import simrank_local
-from nestweave.operators.similarity import closest_papers
+from nestweave.operators.similarity import closest_papers, decay_sweep
 from nestweave.operators.simrank import simrank
 from nestweave.operators.simrank_approximate import approximate_simrank
 from nestweave.sources import files, scratch
@@ -158,3 +158,12 @@ def test_pairs_are_counted_without_being_saved(spark, saved_rows):
     report, pairs = simrank(edge_table(spark, SURVEY)).convergence(), 2 * len(SURVEY_PAIRS) + 201
     assert_rows(report, [(1, 0.9, pairs), (2, 0.0, pairs)])
     assert max(saved_rows()) <= len(SURVEY)
+
+
+def test_a_sweep_saves_no_pairs_of_other_papers(spark, saved_rows):
+    edges = SURVEY + [(300, 301), (300, 900), (400, 401), (400, 900)]
+    papers = small_table(spark, [(900,), (900,), (None,)], "paper BIGINT")
+    found = decay_sweep(edge_table(spark, edges), papers, (0.6, 0.8))
+    places = [(1, 301), (2, 401)]
+    assert_rows(found, [(decay, 900, *at, decay / 2) for decay in (0.6, 0.8) for at in places])
+    assert max(saved_rows()) <= len(edges)
