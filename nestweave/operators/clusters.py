@@ -59,9 +59,7 @@ def split(links: DataFrame) -> tuple[Clusters | None, DataFrame]:
         groups = scratch.materialize(connected_groups(inner).toDF("src", "cluster"), "groups")
     named = lookup(links, groups, "src", "left").withColumn("cluster", F.coalesce("cluster", "src"))
     with scratch.temporary(named, "links") as placed:
-        papers = placed.select("cluster", per_end(id=ENDS), "wanted").groupBy("cluster")
-        chosen = papers.agg(((F.count_distinct("id") <= limit) & F.max("wanted")).alias("gather"))
-        others = scratch.materialize(chosen.where("NOT gather").select("cluster"), "others")
+        others = _ungathered(placed, limit)
         listed = F.sort_array(F.collect_list(F.struct(*ENDS, "weight", "wanted"))).alias("links")
         gathered = lookup(placed, others, "cluster", "left_anti").groupBy("cluster").agg(listed)
         small = scratch.save(gathered.select("links"), "clusters")
@@ -71,6 +69,22 @@ def split(links: DataFrame) -> tuple[Clusters | None, DataFrame]:
         return Clusters(small.table), scratch.materialize(rest, "links")
 
 
+def _ungathered(placed: DataFrame, limit: int) -> DataFrame:
+    """Each ``cluster`` with no wanted paper or with more than ``limit`` papers."""
+    # A cluster is connected, so it has at most one paper more than it has links.
+    sizes = placed.groupBy("cluster").agg(
+        (F.count("*") >= limit).alias("long"), F.max("wanted").alias("wanted")
+    )
+    doubtful = scratch.save(sizes.where("long OR NOT wanted"), "doubtful", any=F.max("wanted"))
+    unwanted = doubtful.table.where("NOT wanted").select("cluster")
+    if not doubtful.metrics["any"]:
+        return unwanted
+    long = lookup(placed, doubtful.table.where("wanted").select("cluster"), "cluster", "left_semi")
+    papers = long.select("cluster", per_end(id=ENDS)).distinct().groupBy("cluster").count()
+    large = papers.where(F.col("count") > limit).select("cluster")
+    return scratch.materialize(unwanted.union(large), "others")
+
+
 @dataclass(frozen=True)
 class Clusters:
     """A table with the ``links`` of one cluster in each row.

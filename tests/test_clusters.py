@@ -6,7 +6,7 @@ import pytest
 
 from nestweave.frames import small_table
 from nestweave.jobs import citations as jobs
-from nestweave.operators import simrank_local
+from nestweave.operators import clusters, simrank_local
 from nestweave.operators.similarity import closest_papers, decay_sweep
 from nestweave.operators.simrank import simrank
 from nestweave.operators.simrank_approximate import approximate_simrank
@@ -167,3 +167,14 @@ def test_a_sweep_saves_no_pairs_of_other_papers(spark, saved_rows):
     places = [(1, 301), (2, 401)]
     assert_rows(found, [(decay, 900, *at, decay / 2) for decay in (0.6, 0.8) for at in places])
     assert max(saved_rows()) <= len(edges)
+
+
+def test_papers_are_counted_only_in_clusters_with_many_links(spark):
+    short = [(at, at, 1000 * at + cited, True) for at in range(10, 20) for cited in range(99)]
+    dense = [(1, src, dst, True) for src, dst in combinations(range(100, 115), 2)]
+    large = [(2, 2, cited, True) for cited in range(200, 300)]
+    schema = "cluster BIGINT, src BIGINT, dst BIGINT, wanted BOOLEAN"
+    placed, found = small_table(spark, [*short, *dense, *large, (3, 3, 4, False)], schema), []
+    shuffled = shuffled_rows(spark, lambda: found.extend(rows(clusters._ungathered(placed, 100))))
+    assert found == [(2,), (3,)]
+    assert shuffled < len(short) / 2
