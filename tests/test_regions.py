@@ -125,3 +125,29 @@ def test_overlaps_come_from_a_diffusion_that_shuffles_little(spark, shuffled_for
     found = communities.overlapping_communities(spark, data_dir, threshold=0.2)
     assert rows(found) == [(a, b, 400) for a in range(5) for b in range(a, 5)]
     assert shuffled_for("membership")[-1] < len(CLIQUES) / 2
+
+
+def test_diffusion_saves_no_routes_and_only_its_last_sums(spark, shuffled_for):
+    start = membership.init_membership(spark.range(400))
+    membership.diffuse_membership(edge_table(spark, CLIQUES), start)
+    assert not shuffled_for("routes")
+    assert len(shuffled_for("membership")) == 1
+
+
+@pytest.mark.parametrize(
+    ("edges", "iterations"),
+    [
+        (WITH_HUBS + [(1, 1), (1, 1), (0, 1), (7, 7), (7, 7), (70, 70), (8, 9), (9, 8)], 14),
+        ([(0, 1)] * 20, 1),
+        ([], 2),
+    ],
+)
+def test_diffusion_counts_loops_and_repeats_of_named_vertices(spark, at_scale, edges, iterations):
+    edges = [(f"v{src}", f"v{dst}") for src, dst in edges]
+    given = [(f"v{at}", [float(at % 3), float(at % 2)]) for at in [*range(50), 99]]
+    start = small_table(spark, given, "id STRING, membership ARRAY<DOUBLE>")
+    table = small_table(spark, edges, "src STRING, dst STRING")
+    found = rows(membership.diffuse_membership(table, start, iterations, 2))
+    vectors = {end: np.array(dict(given).get(end, [1.0, 1.0])) for edge in edges for end in edge}
+    expected = diffused(edges, vectors, iterations)
+    assert found == [(at, pytest.approx(list(expected[at]), abs=1e-12)) for at in sorted(expected)]
