@@ -151,3 +151,15 @@ def test_diffusion_counts_loops_and_repeats_of_named_vertices(spark, at_scale, e
     vectors = {end: np.array(dict(given).get(end, [1.0, 1.0])) for edge in edges for end in edge}
     expected = diffused(edges, vectors, iterations)
     assert found == [(at, pytest.approx(list(expected[at]), abs=1e-12)) for at in sorted(expected)]
+
+
+def test_overlaps_around_hubs_need_no_saved_routes(spark, at_scale, shuffled_for, tmp_path):
+    vectors = {at: np.eye(5)[at % 3] for at in range(61)}
+    developers = [(at, None, None, None, vector.tolist()) for at, vector in vectors.items()]
+    data_dir = write_tables(tmp_path, social_edges=WITH_HUBS, developer=developers)
+    found = communities.overlapping_communities(spark, data_dir)
+    strong = np.array([*diffused(WITH_HUBS, vectors, 10).values()]).T >= 0.25
+    assert strong.any()
+    expected = [(a, b, np.sum(strong[a] & strong[b])) for a in range(5) for b in range(a, 5)]
+    assert rows(found) == expected
+    assert not shuffled_for("routes")
