@@ -3,6 +3,7 @@
 Spark deals the arcs into the partitions of ``Regions`` and shuffles the parcels between them. A
 task only indexes and adds arrays, so a step sorts and groups no arcs and has none to spill. Edges
 are undirected, so two regions both know which vertices lie on their border: parcels need no ids.
+The edges reach their regions in compressed bundles, so Spark never sorts a row per arc either.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -27,9 +29,14 @@ from nestweave.sources import scratch
 
 # After so many votes, most edges of a social graph lie within a group.
 _GROUPING_VOTES = 5
+# Short labels are cheap to send, and groups that draw the same one merely share a home.
+_LABELS = 2**24
 _STEPS_PER_SAVE = 12
+_EDGES_PER_DEAL = 1_000_000
+_HOMES = ("src_home", "dst_home")
 _INDICES = ("home", "receiver", "sender", "outgoing", "bounds")
-_PARCELS = f"{REGION} INT, origin INT, body BINARY"
+_BUNDLES = f"{REGION} INT, edges BINARY"
+_PARCELS = f"{REGION} INT, origin INT, size BIGINT, body BINARY"
 # The home of a hub, whose value every region adds up from the parts of all regions.
 _EVERYWHERE = -1
 
@@ -44,8 +51,8 @@ def close_blocks(edges: DataFrame) -> Iterator[tuple[Blocks, DataFrame]]:
     Labels cost far less to pass around than vectors, so a few votes choose the homes first. Homes
     never affect a result.
     """
-    regions = Regions(edges)
-    graph = Blocks(regions, edges.select(*ENDS), tuple(map(regions.drawn, ENDS)))
+    regions = Regions(edges, small_hubs=True)
+    graph = Blocks.drawn(regions, edges)
     try:
         if fits_broadcast(edges, share=1 / 4):
             homes = vertices_from_edges(edges).withColumn(REGION, regions.drawn("id"))
@@ -61,23 +68,31 @@ def close_blocks(edges: DataFrame) -> Iterator[tuple[Blocks, DataFrame]]:
 class Blocks:
     """A cached table with the arcs of one region in each row."""
 
-    def __init__(self, regions: Regions, edges: DataFrame, homes: tuple[Column, Column]):
-        arcs = regions.arcs_of(edges, homes)
-        ids = arcs.schema["id"].dataType
-        self._regions, self._ids = regions, ids.simpleString()
-        hubs = pa.array(regions.hubs, to_arrow_type(ids))
+    def __init__(self, regions: Regions, hubs: pa.Array, bundles: DataFrame):
+        self._regions, self._hubs = regions, hubs
+        self._ids = regions.arcs.schema["id"].dataType.simpleString()
         pack = partial(_packed, hubs=hubs, count=regions.count)
         self._without_arcs = pack(0, hubs[:0], hubs[:0], pa.array([], pa.int32()))
         indices = ", ".join(f"{name} BINARY" for name in _INDICES)
 
         @F.arrow_udf(f"ids ARRAY<{self._ids}>, {indices}")
-        def packed(region: pa.Array, near: pa.Array, other: pa.Array, far: pa.Array) -> pa.Scalar:
-            return pack(region[0].as_py(), near, other, far)
-
-        block = packed(REGION, "id", "neighbor", "far").alias("block")
-        self.table = arcs.groupBy(REGION).agg(block).select(REGION, "block.*")
-        # Spark knows how a cached table is partitioned only once it has been filled.
-        self.table.persist().count()
+        def packed(region: pa.Array, edges: pa.Array) -> pa.Scalar:
+            return pack(region[0].as_py(), *_unbundled(edges, hubs))
+
+        block = packed(REGION, "edges").alias("block")
+        self.table = regions.placed(bundles).groupBy(REGION).agg(block).select(REGION, "block.*")
+        # Spark knows how a cached table is partitioned only once it has been filled. It lies on
+        # disk, because tasks need the heap for their untracked copies of these large rows.
+        self.table.persist(StorageLevel.DISK_ONLY).count()
+
+    @classmethod
+    def drawn(cls, regions: Regions, edges: DataFrame) -> Blocks:
+        """The edges with each vertex in the home that is drawn for its id."""
+        ids = regions.arcs.schema["id"].dataType
+        hubs = pa.array(regions.hubs, to_arrow_type(ids))
+        ends = [F.col(end).cast(ids) for end in ENDS]
+        housed = edges.select(*ends, *map(regions.drawn, ends)).toDF(*ENDS, *_HOMES)
+        return cls(regions, hubs, housed.mapInArrow(partial(_dealt, hubs=hubs), _BUNDLES))
 
     def groups(self, votes: int) -> DataFrame:
         """``(id, label, degree)`` after majority votes. Widely linked vertices do not vote."""
@@ -91,9 +106,9 @@ class Blocks:
         """The same edges with the vertices in other homes, if the present ones are drawn."""
         told = homes.select("id", F.col(REGION).alias("home"))
         sent = self._step(told, lambda block, rows: block.parcels(block.given(rows, ["home"])))
-        columns = f"src {self._ids}, dst {self._ids}, src_home INT, dst_home INT"
-        housed = self._step(sent, _housed_edges, columns)
-        return Blocks(self._regions, housed, (F.col("src_home"), F.col("dst_home")))
+        hubs = self._hubs
+        dealt = self._step(sent, lambda *held: _bundled(_housed_edges(*held), hubs), _BUNDLES)
+        return Blocks(self._regions, hubs, dealt)
 
     def diffused(self, start: DataFrame, names: Sequence[str], times: int) -> DataFrame:
         """Give each vertex the normalised sum of its neighbours' vectors, once or more.
@@ -163,21 +178,89 @@ class _Block:
         """For each region, this one's parts of the hubs' values and the others that it needs."""
         lists = np.split(self.outgoing, self.bounds)
         regions = [to for to, listed in enumerate(lists) if self.hubs or len(listed)]
-        bodies = [values[: self.hubs].tobytes() + values[lists[to]].tobytes() for to in regions]
-        origin = np.full(len(regions), self.region, np.int32)
-        columns = [pa.array(regions, pa.int32()), origin, pa.array(bodies, pa.binary())]
-        return pa.table(columns, [REGION, "origin", "body"])
+        contents = [np.concatenate([values[: self.hubs], values[lists[to]]]) for to in regions]
+        return pa.table(
+            {
+                REGION: pa.array(regions, pa.int32()),
+                "origin": np.full(len(regions), self.region, np.int32),
+                "size": pa.array([content.nbytes for content in contents], pa.int64()),
+                "body": pa.array(map(_compressed, contents), pa.binary()),
+            }
+        )
 
     def opened(self, parcels: pa.Table, kind: type, width: int = 1) -> np.ndarray:
         """A row for each vertex, from the parcels that this region got."""
         hubs, others = np.zeros((self.hubs, width), kind), []
-        for body in parcels.sort_by("origin")["body"]:
-            values = np.frombuffer(body.as_buffer(), kind).reshape(-1, width)
+        parcels = parcels.sort_by("origin")
+        for body, size in zip(parcels["body"], parcels["size"]):
+            values = _decompressed(body.as_buffer(), size.as_py(), kind).reshape(-1, width)
             hubs += values[: self.hubs]
             others.append(values[self.hubs :])
         return np.concatenate([hubs, *others]).reshape(self.size, width)
 
 
+def _compressed(values: np.ndarray) -> bytes:
+    """Exact. The numbers' leading bytes are much alike, so bytes of one position go together."""
+    by_position = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(by_position.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(body: pa.Buffer, size: int, kind: type) -> np.ndarray:
+    by_position = np.frombuffer(pa.decompress(body, size, "zstd"), np.uint8)
+    return np.column_stack(np.split(by_position, np.dtype(kind).itemsize)).view(kind)
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], hubs: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The bundles of a partition's edges, of which only a bounded number is held at a time."""
+    for first in batches:
+        held, edges = [first], len(first)
+        while edges < _EDGES_PER_DEAL and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            edges += len(batch)
+        yield from _bundled(pa.Table.from_batches(held), hubs).to_batches()
+
+
+def _holders(edges: pa.Table, hubs: pa.Array) -> list[np.ndarray]:
+    """The regions that hold each edge's arc into ``src``, and those for the arc into ``dst``."""
+    homes = [edges[name].to_numpy() for name in _HOMES]
+    return [
+        np.where(pc.is_in(edges[end], hubs.cast(edges[end].type)), far, near)
+        for end, near, far in zip(ENDS, homes, homes[::-1])
+    ]
+
+
+def _with_turned(edges: pa.Table, chosen: np.ndarray) -> pa.Table:
+    """All edges, followed by the chosen ones with their ends swapped."""
+    names, turned = [*ENDS, *_HOMES], edges.filter(chosen)
+    parts = (edges.select(names), turned.select([*ENDS[::-1], *_HOMES[::-1]]))
+    return pa.concat_tables(pa.table(part.columns, names) for part in parts)
+
+
+def _bundled(edges: pa.Table, hubs: pa.Array) -> pa.Table:
+    """For each region, the edges whose arc into ``src`` it holds. Inner edges travel only once."""
+    near, far = _holders(edges, hubs)
+    holder, edges = np.append(near, far[near != far]), _with_turned(edges, near != far)
+    order = np.argsort(holder, kind="stable")
+    regions, starts = np.unique(holder[order], return_index=True)
+    deltas = dict.fromkeys(ENDS, "DELTA_BINARY_PACKED") if pa.types.is_integer(hubs.type) else None
+    bundles = []
+    for chosen in np.split(order, starts)[1:]:
+        part, sink = edges.take(chosen).sort_by("src"), pa.BufferOutputStream()
+        pq.write_table(
+            part, sink, compression="zstd", use_dictionary=list(_HOMES), column_encoding=deltas
+        )
+        bundles.append(sink.getvalue().to_pybytes())
+    return pa.table({REGION: regions, "edges": pa.array(bundles, pa.binary())})
+
+
+def _unbundled(bundles: pa.Array, hubs: pa.Array) -> list[pa.Array]:
+    """The receiver, the sender and the sender's home for each arc of a region."""
+    readers = (pq.ParquetFile(pa.BufferReader(bundle.as_buffer())) for bundle in bundles)
+    edges = pa.concat_tables(reader.read(use_threads=False) for reader in readers)
+    arcs = _with_turned(edges, np.equal(*_holders(edges, hubs)))
+    return [arcs[name].combine_chunks() for name in (*ENDS, "dst_home")]
+
+
 def _packed(
     region: int, near: pa.Array, neighbor: pa.Array, far: pa.Array, hubs: pa.Array, count: int
 ) -> pa.StructScalar:
@@ -207,7 +290,7 @@ def _counted(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _first_labels(block: _Block, _: pa.Table, most: float) -> pa.Table:
-    labels = np.random.default_rng(block.region).integers(1, 2**31, block.size, np.int32)
+    labels = np.random.default_rng(block.region).integers(1, _LABELS, block.size, np.int32)
     degrees = np.bincount(block.receiver, minlength=block.size)
     return block.parcels(labels * ((degrees <= most) & (block.home == block.region)))
 
@@ -236,7 +319,7 @@ def _housed_edges(block: _Block, parcels: pa.Table) -> pa.Table:
     upward = rank[block.receiver] < rank[block.sender]
     src, dst = (np.append(end[upward], loops) for end in (block.receiver, block.sender))
     columns = [block.ids.take(src), block.ids.take(dst), homes[src], homes[dst]]
-    return pa.table(columns, ["src", "dst", "src_home", "dst_home"])
+    return pa.table(columns, [*ENDS, *_HOMES])
 
 
 def _sums(block: _Block, parcels: pa.Table, width: int, first: bool) -> np.ndarray:

@@ -9,7 +9,7 @@ import pytest
 from nestweave.frames import small_table
 from nestweave.models import links
 from nestweave.models.affiliation import fit_affiliations
-from nestweave.operators import membership, propagation
+from nestweave.operators import blocks, membership, propagation
 from nestweave.plans import communities
 from nestweave.sources import files
 from tests import brute_force
@@ -163,3 +163,41 @@ def test_overlaps_around_hubs_need_no_saved_routes(spark, at_scale, shuffled_for
     expected = [(a, b, np.sum(strong[a] & strong[b])) for a in range(5) for b in range(a, 5)]
     assert rows(found) == expected
     assert not shuffled_for("routes")
+
+
+def test_no_step_of_finding_overlaps_shuffles_a_row_per_edge(spark, at_scale, tmp_path):
+    edges = [(a, b) for a, b in combinations(range(300), 2) if a // 100 == b // 100]
+    developers = [(at, None, None, None, np.eye(5)[at // 100].tolist()) for at in range(300)]
+    data_dir, found = write_tables(tmp_path, social_edges=edges, developer=developers), []
+    shuffled = shuffled_rows(
+        spark, lambda: found.extend(rows(communities.overlapping_communities(spark, data_dir)))
+    )
+    assert found == [(a, b, 100 * (a == b < 3)) for a in range(5) for b in range(a, 5)]
+    assert 0 < shuffled < len(edges) / 2
+
+
+def test_the_neighbours_of_a_small_hub_are_not_copied_to_its_home(spark, at_scale):
+    fans = range(0, 400, 2)
+    edges = edge_table(spark, CLIQUES * 4 + [(1000, fan) for fan in fans])
+    with blocks.close_blocks(edges) as (graph, homes):
+        held = graph.table.selectExpr("sum(size(ids))").first()[0]
+        assert held - homes.count() < len(fans) / 2
+
+
+def test_edges_dealt_in_several_bundles_keep_tiny_and_huge_shares(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(blocks, "_EDGES_PER_DEAL", 7)
+    vectors = {at: [1e-150 * (at % 3), 1e100 / (at + 1), 0.0] for at in range(61)}
+    start = small_table(spark, list(vectors.items()), "id BIGINT, membership ARRAY<DOUBLE>")
+    edges = edge_table(spark, WITH_HUBS).selectExpr("coalesce(src, 0) AS src", "int(dst) AS dst")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        found = rows(membership.diffuse_membership(edges, start, 3, 3))
+    expected = diffused(WITH_HUBS, {at: np.array(vector) for at, vector in vectors.items()}, 3)
+    assert found == [
+        (at, pytest.approx(list(expected[at]), rel=1e-12, abs=0)) for at in sorted(expected)
+    ]
+
+
+def test_packed_regions_leave_the_heap_to_the_tasks(spark):
+    with blocks.close_blocks(edge_table(spark, CLIQUES)) as (graph, _):
+        level = graph.table.storageLevel
+        assert level.useDisk and not level.useMemory
